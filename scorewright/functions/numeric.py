@@ -16,6 +16,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def finite_sql(expression: str) -> str:
+    """``finite`` for formulas written as SQL text."""
+    return f"IF(abs({expression}) < double('infinity'), {expression}, NULL)"
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 if it is null."""
     return F.coalesce(value, F.lit(0))

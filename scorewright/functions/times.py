@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``F.lit`` would read the value in the machine's time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def midnight(value: datetime) -> Column:

@@ -6,10 +6,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorewright.config import MIN_OBS_COUNT, DateRange
-from scorewright.functions.numeric import finite
+from scorewright.functions.numeric import finite_sql
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
 from scorewright.sources.schemas import OBSERVATION, conform, extended
@@ -44,12 +43,12 @@ class Metric:
         NaN and infinite values become null.
         """
         schema = extended(OBSERVATION, **{name: extracted.schema[name].dataType for name in kept})
-        return conform(extracted, schema, f"the extract of {self.name!r}").select(
-            F.lit(self.metrics_id).alias("metrics_id"),
+        return conform(extracted, schema, f"the extract of {self.name!r}").selectExpr(
+            f"{self.metrics_id:d} AS metrics_id",
             "order_id",
             "writer_id",
             "date_observation",
-            finite(F.col("metrics_value")).alias("metrics_value"),
+            f"{finite_sql('metrics_value')} AS metrics_value",
             *kept,
         )
 

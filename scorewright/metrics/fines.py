@@ -7,17 +7,36 @@ with very many entries costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.config import DateRange, Rules
-from scorewright.functions.literals import record
-from scorewright.functions.numeric import or_zero
 from scorewright.metrics.orders import has_writer, is_concluded
 from scorewright.operators.joins import fan_out, union_all
 from scorewright.sources import Sources
 
-_AMOUNT = "decimal(28,2)"
+# Aggregates of an order's fines that need nothing from the order. The fallbacks are not known yet, so the last
+# fine is kept for each way in which one can be incomplete.
+_FINE_TOTALS = (
+    "max(struct(fined_at, user_id)) FILTER (WHERE fined_at IS NOT NULL AND user_id IS NOT NULL) AS last_complete",
+    "max(user_id) FILTER (WHERE fined_at IS NULL) AS untimed_user",
+    "max(fined_at) FILTER (WHERE user_id IS NULL) AS unnamed_time",
+    "bool_or(is_blank) AS has_blank",
+    "count(value_usd) FILTER (WHERE user_id IS NOT NULL) AS named_fines",
+    "sum(value_usd) FILTER (WHERE user_id IS NOT NULL) AS named_amount",
+    "count(value_usd) AS fines",
+    "sum(value_usd) AS amount",
+)
+
+# The last fine once the fallbacks are applied. An order without fines behaves as if it had a blank one.
+_LAST_FINE = """
+    greatest(
+        last_complete,
+        IF(untimed_user IS NULL, NULL, struct(order_date AS fined_at, untimed_user AS user_id)),
+        IF(writer_id IS NULL OR unnamed_time IS NULL, NULL, struct(unnamed_time AS fined_at, writer_id AS user_id)),
+        IF(writer_id IS NULL OR NOT has_blank, NULL, struct(order_date AS fined_at, writer_id AS user_id))
+    )
+"""
 
 
 def extract_fines(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
@@ -26,7 +45,7 @@ def extract_fines(sources: Sources, dates: DateRange = DateRange(), rules: Rules
     It belongs to whoever was fined last, at the time of that fine. An unfined order gives its writer a 0 at
     the order's date.
     """
-    fines = _settled_fines(sources, rules).groupBy("order_id").agg(*_fine_totals())
+    fines = _settled_fines(sources, rules).groupBy("order_id").agg(*map(F.expr, _FINE_TOTALS))
     return _order_observations(_concluded_orders(sources, dates, rules).join(fines, "order_id", "left"))
 
 
@@ -40,91 +59,67 @@ def extract_fines_from_streams(
     orders = _concluded_orders(sources, dates, rules)
     order_columns = [F.max(name).alias(name) for name in orders.columns if name != "order_id"]
     both = union_all([orders, _settled_fines(sources, rules)])
-    totals = both.groupBy("order_id").agg(*order_columns, *_fine_totals())
-    return _order_observations(totals.where(F.col("order_date").isNotNull()))
+    totals = both.groupBy("order_id").agg(*order_columns, *map(F.expr, _FINE_TOTALS))
+    return _order_observations(totals.where("order_date IS NOT NULL"))
 
 
 def extract_fines_by_writer(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
     """One observation per order and fined user, so that nobody is charged with another writer's fines."""
-    fines = _settled_fines(sources, rules).groupBy("order_id", "user_id").agg(
-        F.max("fined_at").alias("fined_at"),
-        F.bool_or(F.col("fined_at").isNull()).alias("has_untimed"),
-        F.count("value_usd").alias("fines"),
-        F.sum("value_usd").alias("amount"),
+    fines = (
+        _settled_fines(sources, rules)
+        .groupBy("order_id", "user_id")
+        .agg(
+            F.expr("max(fined_at) AS fined_at"),
+            F.expr("every(fined_at IS NOT NULL) AS all_timed"),
+            F.expr("count(value_usd) AS fines"),
+            F.expr("sum(value_usd) AS amount"),
+        )
     )
-    fallback_time = F.when(F.coalesce("has_untimed", F.lit(True)), F.col("order_date"))
     return (
         fan_out(_concluded_orders(sources, dates, rules), fines, "order_id")
         .withColumn("writer_id", F.coalesce("user_id", "writer_id"))
         .where(has_writer())
         .groupBy("order_id", "writer_id")
         .agg(
-            F.max(F.greatest("fined_at", fallback_time)).alias("date_observation"),
-            or_zero(F.sum("fines")).cast("double").alias("metrics_value"),
-            F.max("writer_total").alias("writer_total"),
-            or_zero(F.sum("amount")).cast(_AMOUNT).alias("total_fine_usd"),
+            F.expr("max(IF(all_timed, fined_at, greatest(fined_at, order_date))) AS date_observation"),
+            F.expr("double(coalesce(sum(fines), 0)) AS metrics_value"),
+            F.expr("max(writer_total) AS writer_total"),
+            F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_fine_usd"),
         )
     )
 
 
 def _concluded_orders(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:
-    orders = sources["work_orders"].where(is_concluded(dates, rules) & F.col("order_id").isNotNull())
+    orders = sources["work_orders"].where(is_concluded(dates, rules))
     return orders.select("order_id", "writer_id", "order_date", "writer_total")
 
 
 def _settled_fines(sources: Sources, rules: Rules) -> DataFrame:
     is_fine = (F.col("state_id") == rules.settled_state) & (F.col("type") == rules.fine_type)
-    fines = sources["balance_transactions"].where(is_fine & F.col("order_id").isNotNull())
-    time = F.col("date_state_change")
-    is_blank = F.col("user_id").isNull() & time.isNull()
-    return fines.select("order_id", "user_id", "value_usd", time.alias("fined_at"), is_blank.alias("is_blank"))
-
-
-def _fine_totals() -> list[Column]:
-    """Aggregates of an order's fines that need nothing from the order.
-
-    The fallbacks are not known yet, so the last fine is kept for each way in which one can be incomplete.
-    """
-    user, time, amount = F.col("user_id"), F.col("fined_at"), F.col("value_usd")
-    named, timed = user.isNotNull(), time.isNotNull()
-    return [
-        F.max(F.when(named & timed, record(time=time, writer=user))).alias("last_complete"),
-        F.max(F.when(~timed, user)).alias("untimed_user"),
-        F.max(F.when(~named, time)).alias("unnamed_time"),
-        F.bool_or(F.col("is_blank")).alias("has_blank"),
-        F.count(F.when(named, amount)).alias("named_fines"),
-        F.sum(F.when(named, amount)).alias("named_amount"),
-        F.count(amount).alias("fines"),
-        F.sum(amount).alias("amount"),
-    ]
+    return (
+        sources["balance_transactions"]
+        .where(is_fine)
+        .selectExpr(
+            "order_id",
+            "user_id",
+            "value_usd",
+            "date_state_change AS fined_at",
+            "user_id IS NULL AND date_state_change IS NULL AS is_blank",
+        )
+    )
 
 
 def _order_observations(orders: DataFrame) -> DataFrame:
     """Apply each order's writer and date to the totals of its fines, which are null if it has none."""
-
-    def entry(time: Column, writer: Column) -> Column:
-        return F.when(time.isNotNull() & writer.isNotNull(), record(time=time, writer=writer))
-
-    def charged(total: str) -> Column:
-        return or_zero(F.when(has_writer(), F.col(total)).otherwise(F.col(f"named_{total}")))
-
-    placed, writer = F.col("order_date"), F.col("writer_id")
-    last = F.greatest(
-        "last_complete",
-        entry(placed, F.col("untimed_user")),
-        entry(F.col("unnamed_time"), writer),
-        F.when(F.coalesce("has_blank", F.lit(True)), entry(placed, writer)),
-    )
-    has_someone = has_writer() | F.col("last_complete").isNotNull() | F.col("untimed_user").isNotNull()
     return (
-        orders.where(has_someone)
-        .withColumn("last", last)
-        .select(
+        orders.where("writer_id IS NOT NULL OR last_complete IS NOT NULL OR untimed_user IS NOT NULL")
+        .withColumn("last_fine", F.expr(_LAST_FINE))
+        .selectExpr(
             "order_id",
-            F.col("last.writer").alias("writer_id"),
-            F.col("last.time").alias("date_observation"),
-            charged("fines").cast("double").alias("metrics_value"),
+            "last_fine.user_id AS writer_id",
+            "last_fine.fined_at AS date_observation",
+            "double(coalesce(IF(writer_id IS NULL, named_fines, fines), 0)) AS metrics_value",
             "writer_total",
-            charged("amount").cast(_AMOUNT).alias("total_fine_usd"),
+            "CAST(coalesce(IF(writer_id IS NULL, named_amount, amount), 0) AS DECIMAL(28, 2)) AS total_fine_usd",
         )
     )

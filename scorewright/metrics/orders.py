@@ -10,7 +10,7 @@ from scorewright.functions.times import before_day, midnight
 
 
 def is_not_test() -> Column:
-    return F.col("test_order") == 0
+    return F.expr("test_order = 0")
 
 
 def is_on_public_site(rules: Rules) -> Column:
@@ -29,16 +29,16 @@ def is_closed(rules: Rules) -> Column:
 
 def is_paid() -> Column:
     """Paid according to the order's flag, which cancellations and fines go by."""
-    return F.col("is_paid_order") == 1
+    return F.expr("is_paid_order = 1")
 
 
 def has_price() -> Column:
     """Paid according to the order's amount, which reassignments go by."""
-    return F.col("order_total_usd") > 0
+    return F.expr("order_total_usd > 0")
 
 
 def has_writer() -> Column:
-    return F.col("writer_id").isNotNull()
+    return F.expr("writer_id IS NOT NULL")
 
 
 def is_placed_within(dates: DateRange) -> Column:

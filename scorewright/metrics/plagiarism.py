@@ -40,15 +40,13 @@ def complete_draft_checks(sources: Sources, dates: DateRange, rules: Rules) -> D
     )
     lengths = _shortest_products(sources).join(orders.select("order_id"), "order_id", "left_semi")
 
-    words = F.col("words_count")
-    pages = F.when(words >= 0, F.col("pages")).otherwise(F.col("negative_pages"))
-    drafts = lookup(sources["revisions"], lengths, "order_id").select(
-        F.col("id").alias("revision_id"),
+    drafts = lookup(sources["revisions"], lengths, "order_id").selectExpr(
+        "id AS revision_id",
         "order_id",
-        F.col("upload_user_id").alias("writer_id"),
-        F.try_divide(words, pages * float(rules.words_per_page)).alias("completeness"),
+        "upload_user_id AS writer_id",
+        f"words_count / (IF(words_count < 0, negative_pages, pages) * {rules.words_per_page:d}D) AS completeness",
     )
-    results = sources["reports"].where(F.col("external_percent").isNotNull())
+    results = sources["reports"].where("external_percent IS NOT NULL")
     return results.withColumnRenamed("updated_at", "date_observation").join(
         drafts.where(F.col("completeness") >= rules.min_completeness), "revision_id"
     )
@@ -60,13 +58,12 @@ def _shortest_products(sources: Sources) -> DataFrame:
     Only the page count nearest to zero can decide. Counts entered with a minus sign are kept apart, because
     they give a positive share only together with a negative word count.
     """
-    pages = F.col("pages")
     return (
         sources["products"]
-        .where(pages != 0)
+        .where("pages <> 0")
         .groupBy("order_id")
         .agg(
-            F.min(F.when(pages > 0, pages)).alias("pages"),
-            F.max(F.when(pages < 0, pages)).alias("negative_pages"),
+            F.expr("min(pages) FILTER (WHERE pages > 0) AS pages"),
+            F.expr("max(pages) FILTER (WHERE pages < 0) AS negative_pages"),
         )
     )

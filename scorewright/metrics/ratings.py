@@ -36,8 +36,7 @@ def rating_candidates(
 ) -> DataFrame:
     """Every rating of a rated writer in the date range, once per link to an order."""
     ratings = lookup(ratings_within(sources, dates), rated_writers(sources, rules, writers), "writer_id", "left_semi")
-    linked = fan_out(ratings.where(F.col("rating_id").isNotNull()), sources["rating_orders"], "rating_id")
-    return linked.select("order_id", "writer_id", "rating_id", "date_observation", "metrics_value")
+    return fan_out(ratings, sources["rating_orders"], "rating_id")
 
 
 def ratings_within(sources: Sources, dates: DateRange) -> DataFrame:
@@ -46,11 +45,11 @@ def ratings_within(sources: Sources, dates: DateRange) -> DataFrame:
     return (
         sources["ratings"]
         .where((edited > midnight(dates.start)) & before_day(edited, dates.end))
-        .select(
+        .selectExpr(
             "rating_id",
-            F.col("receiver_id").alias("writer_id"),
-            edited.alias("date_observation"),
-            F.col("value_id").cast("double").alias("metrics_value"),
+            "receiver_id AS writer_id",
+            "date_upd AS date_observation",
+            "double(value_id) AS metrics_value",
         )
     )
 
@@ -64,7 +63,7 @@ def writer_accounts(sources: Sources, rules: Rules) -> DataFrame:
 def unrated_role_holders(sources: Sources, rules: Rules) -> DataFrame:
     """The distinct ``writer_id`` of users whose role keeps them out of this metric."""
     grants = sources["user_roles"].where(F.col("role_id") == rules.unrated_role)
-    return grants.select(F.col("user_id").alias("writer_id")).distinct()
+    return grants.selectExpr("user_id AS writer_id").distinct()
 
 
 def rated_writers(sources: Sources, rules: Rules = Rules(), writers: WriterList = ()) -> DataFrame:
@@ -72,11 +71,11 @@ def rated_writers(sources: Sources, rules: Rules = Rules(), writers: WriterList
 
     Test accounts and holders of the unrated role are left out even if they are listed.
     """
-    accounts = writer_accounts(sources, rules).where(F.col("is_test_user") == 0)
+    accounts = writer_accounts(sources, rules).where("is_test_user = 0")
     if isinstance(writers, DataFrame) and not writers.isEmpty():
         accounts = accounts.join(writers.select("writer_id").distinct(), "writer_id", "left_semi")
     elif not isinstance(writers, DataFrame) and len(writers):
         accounts = accounts.where(F.col("writer_id").isin(*map(int, writers)))
     else:
-        accounts = accounts.where(F.col("is_active") == 1)
+        accounts = accounts.where("is_active = 1")
     return accounts.select("writer_id").join(unrated_role_holders(sources, rules), "writer_id", "left_anti")

@@ -30,13 +30,7 @@ def removals(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Ru
         sources["reassignments"]
         .where((happened > moment(dates.start)) & before_day(happened, dates.end))
         .join(orders.select("order_id"), "order_id", "left_semi")
-        .select(
-            "order_id",
-            "writer_id",
-            happened.alias("date_observation"),
-            F.lit(1.0).alias("metrics_value"),
-            "reason_id",
-        )
+        .selectExpr("order_id", "writer_id", "date_create AS date_observation", "1D AS metrics_value", "reason_id")
     )
 
 
@@ -46,16 +40,11 @@ def closures(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Ru
     return (
         sources["work_orders"]
         .where(counts & (F.col("order_date") > moment(dates.start)))
-        .select(
-            "order_id",
-            "writer_id",
-            F.col("date_state_change").alias("date_observation"),
-            F.lit(0.0).alias("metrics_value"),
-        )
+        .selectExpr("order_id", "writer_id", "date_state_change AS date_observation", "0D AS metrics_value")
     )
 
 
 def with_reason(rows: DataFrame, sources: Sources) -> DataFrame:
     """Replace ``reason_id`` by ``reason``, its name as staff typed it, or null if the id is unknown."""
-    names = sources["reasons"].select(F.col("id").alias("reason_id"), F.col("name").alias("reason"))
+    names = sources["reasons"].selectExpr("id AS reason_id", "name AS reason")
     return rows.join(names, "reason_id", "left").drop("reason_id")

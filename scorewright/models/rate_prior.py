@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.metrics.orders import has_writer
+from scorewright.models.optimise import golden_section
 from scorewright.storage import materialize
 
 # The range within which alpha and beta are sought.
@@ -51,7 +51,7 @@ def fit_beta_binomial(counts: DataFrame, hits: str, trials: str) -> tuple[float,
         """With alpha + beta fixed, the log-likelihood is concave in alpha."""
         total = math.exp(log_total)
         low, high = max(MIN_SHAPE, total - MAX_SHAPE), min(MAX_SHAPE, total - MIN_SHAPE)
-        alpha = _peak(lambda candidate: log_likelihood(candidate, total - candidate), low, high)
+        alpha = golden_section(lambda candidate: log_likelihood(candidate, total - candidate), low, high)
         return alpha, total - alpha
 
     def profile(log_total: float) -> float:
@@ -60,23 +60,6 @@ def fit_beta_binomial(counts: DataFrame, hits: str, trials: str) -> tuple[float,
     # Along alpha + beta there can be several peaks, so a grid finds the highest before it is refined.
     grid = np.linspace(math.log(2 * MIN_SHAPE), math.log(2 * MAX_SHAPE), 48)
     best = int(np.argmax([profile(each) for each in grid]))
-    log_total = _peak(profile, grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)])
+    log_total = golden_section(profile, grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)])
     alpha, beta = np.clip(best_split(log_total), MIN_SHAPE, MAX_SHAPE)
     return float(alpha), float(beta)
-
-
-def _peak(function: Callable[[float], float], low: float, high: float, steps: int = 36) -> float:
-    """Golden-section search for the maximum of a function with one peak between ``low`` and ``high``."""
-    golden = (math.sqrt(5) - 1) / 2
-    left, right = high - golden * (high - low), low + golden * (high - low)
-    at_left, at_right = function(left), function(right)
-    for _ in range(steps):
-        if at_left < at_right:
-            low, left, at_left = left, right, at_right
-            right = low + golden * (high - low)
-            at_right = function(right)
-        else:
-            high, right, at_right = right, left, at_left
-            left = high - golden * (high - low)
-            at_left = function(left)
-    return (low + high) / 2

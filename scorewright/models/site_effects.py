@@ -1,104 +1,78 @@
 """Cancellation risk split into a factor per writer and a factor per site.
 
 An order is expected to be cancelled at the overall rate times its writer's and its site's factor. Each factor
-is (cancellations + prior) / (cancellations expected from the other side's factors + prior). The equations have
-one solution, which alternating between the two sides approaches; Anderson acceleration (Walker and Ni, 2011)
-cuts the hundreds of passes that this would take to about a dozen.
+is (cancellations + prior) / (cancellations expected from the other side's factors + prior). Once the writers'
+factors are substituted, the sites' equations say that a strictly concave function of the sites' log factors is
+at its peak. So the model has one parameter per site, and the writers never leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.models.optimise import maximise_concave
 from scorewright.storage import materialize
 
-# How many of the latest passes the next guess is mixed from.
-_MEMORY = 8
-
 
 def site_adjusted_risk(
     cancellations: DataFrame, prior: float = 2.0, tolerance: float = 1e-11, max_passes: int = 500
 ) -> DataFrame:
     """Each writer's cancellations, those expected on the sites they work for, and their ``risk_factor``.
 
-    ``cancellations`` is the cancellation extract, with its ``site_id``. The fit ends when a pass moves no
-    site's factor by more than the relative ``tolerance``, and fails if that takes more than ``max_passes``.
+    ``cancellations`` is the cancellation extract, with its ``site_id``. The fit ends when every site's equation
+    holds within the relative ``tolerance``, and fails if that takes more than ``max_passes``.
     """
     cells = materialize(
         cancellations.groupBy("writer_id", "site_id").agg(
             F.count("*").alias("orders"), F.count_if(F.col("metrics_value") == 1).alias("cancelled")
         )
     )
-    rate = cells.agg(F.try_divide(F.sum("cancelled"), F.sum("orders"))).first()[0] or 0.0
-    cells = cells.withColumn("baseline", F.col("orders") * rate)
     writers = (
-        cells.join(_site_factors(cells, prior, tolerance, max_passes), "site_id")
+        cells.join(_site_rates(cells, prior, tolerance, max_passes), "site_id")
         .groupBy("writer_id")
         .agg(
             F.sum("orders").alias("order_count"),
             F.sum("cancelled").alias("cancellations"),
-            F.sum(F.col("baseline") * F.exp("guess")).alias("expected_cancellations"),
+            F.sum(F.col("orders") * F.col("site_rate")).alias("expected_cancellations"),
         )
     )
     factor = (F.col("cancellations") + prior) / (F.col("expected_cancellations") + prior)
     return writers.withColumn("risk_factor", factor)
 
 
-def _site_factors(cells: DataFrame, prior: float, tolerance: float, max_passes: int) -> DataFrame:
-    """Per site, the logarithm of its factor in column ``guess``.
+def _site_rates(cells: DataFrame, prior: float, tolerance: float, max_passes: int) -> DataFrame:
+    """Per site, its fitted factor times the overall rate. Spark broadcasts the table only if it is small."""
+    sites = _site_totals(cells, "orders", "cancelled")
+    cancelled = sites["cancelled"].to_numpy()
+    overall_rate = cancelled.sum() / max(sites["orders"].to_numpy().sum(), 1)
 
-    The cells stay partitioned by writer, with one row per site the writer worked for, so a pass shuffles only
-    partial sums per site. A lost partition of that cache is rebuilt from the stored cells.
-    """
-    by_writer = cells.repartition("writer_id").sortWithinPartitions("writer_id").persist()
-    sites = materialize(cells.select("site_id").distinct()).withColumn("guess", F.lit(0.0))
-    try:
-        for number in range(max_passes):
-            remembered = range(max(0, number - _MEMORY + 1), number + 1)
-            step = {f"answer{number}": F.col("answer"), f"miss{number}": F.col("answer") - F.col("guess")}
-            kept = [f"{name}{each}" for each in remembered for name in ("answer", "miss")]
-            answers = _alternate(by_writer, sites, prior)
-            sites = materialize(sites.join(answers, "site_id").withColumns(step).select("site_id", *kept))
+    def as_table(log_factors: np.ndarray) -> DataFrame:
+        rates = pa.table({"site_id": sites["site_id"], "site_rate": overall_rate * np.exp(log_factors)})
+        return cells.sparkSession.createDataFrame(rates)
 
-            largest_miss, weights = _mixing_weights(sites, remembered)
-            sites = sites.withColumn("guess", _mix(remembered, weights))
-            if largest_miss <= tolerance:
-                return sites.select("site_id", "guess")
-    finally:
-        by_writer.unpersist()
-    raise ArithmeticError(f"the site factors did not settle within {max_passes} passes")
+    # A writer has one cell per site. With the cells kept by writer, a pass shuffles only partial sums per site.
+    writer, expected = Window.partitionBy("writer_id"), F.col("orders") * F.col("site_rate")
+    share = expected / (F.sum(expected).over(writer) + prior)
+    fitted = F.col("share") * (F.col("writer_cancelled") + prior)
+    terms = {"fitted": fitted, "curvature": fitted * (1 - F.col("share"))}
+    by_writer = cells.withColumn("writer_cancelled", F.sum("cancelled").over(writer))
 
+    def slopes(log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shares = by_writer.join(as_table(log_factors), "site_id", "left").withColumn("share", share)
+        totals, pull = _site_totals(shares.withColumns(terms), *terms), prior * np.exp(log_factors)
+        return cancelled + prior - totals["fitted"].to_numpy() - pull, totals["curvature"].to_numpy() + pull
 
-def _alternate(cells: DataFrame, sites: DataFrame, prior: float) -> DataFrame:
-    """Derive the writers' factors from the guessed site factors, and from those each site's log ``answer``."""
-    writer = Window.partitionBy("writer_id")
-    expected = F.sum(F.col("baseline") * F.exp("guess")).over(writer)
-    return (
-        cells.join(sites.select("site_id", "guess"), "site_id")
-        .withColumn("expected", F.col("baseline") * (F.sum("cancelled").over(writer) + prior) / (expected + prior))
-        .groupBy("site_id")
-        .agg(F.log((F.sum("cancelled") + prior) / (F.sum("expected") + prior)).alias("answer"))
-    )
-
-
-def _mixing_weights(sites: DataFrame, passes: Sequence[int]) -> tuple[float, np.ndarray]:
-    """The last pass's largest miss, and the weights, adding up to 1, under which the passes' misses cancel best."""
-    last = f"miss{passes[-1]}"
-    terms = [*(f"({last} - miss{each})" for each in passes[:-1]), last]
-    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a in terms for b in terms)
-    largest_miss, sums = sites.selectExpr(f"coalesce(max(abs({last})), 0)", f"array({products})").first()
-
-    gram = np.reshape(sums, (len(terms), len(terms)))
-    # The misses shrink by orders of magnitude, so the columns are scaled to one length before solving.
-    lengths = np.sqrt(np.maximum(np.diag(gram)[:-1], np.finfo(float).tiny))
-    scaled = gram[:-1, :-1] / np.outer(lengths, lengths)
-    older = np.linalg.lstsq(scaled, gram[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
-    return largest_miss, np.append(older, 1 - older.sum())
+    # A lost partition of this cache is rebuilt from the stored cells.
+    by_writer.persist()
+    try:
+        return as_table(maximise_concave(slopes, tolerance * (cancelled + prior), max_passes))
+    finally:
+        by_writer.unpersist()
 
 
-def _mix(passes: Sequence[int], weights: np.ndarray) -> Column:
-    return sum(F.col(f"answer{each}") * float(weight) for each, weight in zip(passes, weights))
+def _site_totals(cells: DataFrame, *columns: str) -> pa.Table:
+    """The columns' sums with one row per parameter, in the order of the site ids."""
+    return cells.groupBy("site_id").agg(*(F.sum(name).alias(name) for name in columns)).toArrow().sort_by("site_id")

@@ -25,11 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str =
 
 
 def fan_out(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
-    """Left join from rows with a unique key to links in which one key may be very frequent.
+    """Left join from rows with a unique, non-null key to links in which one key may be very frequent.
 
     Adaptive execution cannot split the right side of a left join, but it can split either side of an inner
     join. So the linked rows come from an inner join, and the others from an anti-join on the distinct keys.
     """
+    # With the same filter and column order on both paths, Spark shuffles the rows once and reads them twice.
+    rows = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"* EXCEPT ({key})")
     unlinked = rows.join(links.select(key).distinct(), key, "left_anti")
     return rows.join(links, key).unionByName(unlinked, allowMissingColumns=True)
 

@@ -16,7 +16,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
     latest = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order, *others)).alias("_latest"),
+        F.expr(f"max(struct({', '.join([*order, *others])})) AS _latest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *aggregates)
+    return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *aggregates)

@@ -12,27 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorewright.functions.numeric import finite, or_zero, ratio
+from scorewright.functions.numeric import finite_sql, or_zero
 
+_MOMENTS = ("value_count", "value_sum", "squared_deviations")
 
-def moments(value: Column | str) -> list[Column]:
-    """Aggregates: the moments of a group's non-null values."""
+
+def moments(value: str) -> list[Column]:
+    """Aggregates: the moments of the non-null values in a column."""
     return [
-        F.count(value).alias("value_count"),
-        or_zero(F.sum(value)).alias("value_sum"),
-        or_zero(F.var_pop(value) * F.count(value)).alias("squared_deviations"),
+        F.expr(f"count({value}) AS value_count"),
+        F.expr(f"coalesce(sum({value}), 0) AS value_sum"),
+        F.expr(f"coalesce(var_pop({value}) * count({value}), 0) AS squared_deviations"),
     ]
 
 
 def mean() -> Column:
     """The mean. For whole numbers it is one exact division, so equal fractions give equal results."""
-    return ratio("value_sum", "value_count")
+    return F.expr(finite_sql("try_divide(value_sum, value_count)"))
 
 
 def sample_std() -> Column:
     """The sample standard deviation, null for fewer than two values."""
-    count = F.col("value_count")
-    return F.when(count > 1, finite(F.sqrt(F.col("squared_deviations") / (count - 1))))
+    return F.expr(finite_sql("IF(value_count > 1, sqrt(try_divide(squared_deviations, value_count - 1)), NULL)"))
 
 
 def pool_moments(parts: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -43,7 +44,7 @@ def pool_moments(parts: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return (
         parts.withColumn("squared_deviations", F.col("squared_deviations") + between)
         .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in ("value_count", "value_sum", "squared_deviations")), *aggregates)
+        .agg(*(F.sum(name).alias(name) for name in _MOMENTS), *aggregates)
     )
 
 
@@ -54,22 +55,20 @@ def accumulate_moments(parts: DataFrame, window: WindowSpec, **columns: Column)
     """
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    count, total = F.col("value_count"), F.col("value_sum")
-    earlier_count, earlier_total = F.col("_earlier_count"), F.col("_earlier_sum")
-
-    gap = F.try_divide(total, count) - F.try_divide(earlier_total, earlier_count)
-    between = or_zero(gap**2 * count * F.try_divide(earlier_count, earlier_count + count))
+    gap = "try_divide(value_sum, value_count) - try_divide(_earlier_sum, _earlier_count)"
+    weight = "value_count * try_divide(_earlier_count, _earlier_count + value_count)"
+    added_deviations = F.expr(f"squared_deviations + coalesce(power({gap}, 2) * {weight}, 0)")
     with_earlier = parts.withColumns(
         {
-            "_earlier_count": or_zero(F.sum(count).over(earlier)),
-            "_earlier_sum": or_zero(F.sum(total).over(earlier)),
+            "_earlier_count": F.sum("value_count").over(earlier),
+            "_earlier_sum": F.sum("value_sum").over(earlier),
             **columns,
         }
     )
     return with_earlier.withColumns(
         {
-            "value_count": earlier_count + count,
-            "value_sum": earlier_total + total,
-            "squared_deviations": F.sum(F.col("squared_deviations") + between).over(so_far),
+            "value_count": F.expr("value_count + coalesce(_earlier_count, 0)"),
+            "value_sum": F.expr("value_sum + coalesce(_earlier_sum, 0)"),
+            "squared_deviations": F.sum(added_deviations).over(so_far),
         }
     ).drop("_earlier_count", "_earlier_sum")

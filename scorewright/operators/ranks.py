@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.operators.scan import scan, total, total_before
+from scorewright.storage import materialize
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,7 +19,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("ties"))
     ties = F.col("ties")
-    return scan(counts, keys, [value], below=total_before(ties), population=total(ties))
+    return scan(materialize(counts), keys, [value], below=total_before(ties), population=total(ties))
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

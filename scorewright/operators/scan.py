@@ -1,8 +1,8 @@
-"""Ordered window calculations that do not put a whole group into one task.
+"""Ordered window calculations that do not put a large group into one task.
 
-``Window.partitionBy(key)`` sorts all rows of a key in a single task. Here the rows are first cut into slices of
-similar size along (key, order), so a hot key spans many slices. The window runs inside each slice, and what the
-other slices of the key contribute is added from one summary row per slice.
+``Window.partitionBy(key)`` sorts all rows of a key in a single task. Here every large key is first cut into
+slices along its order. The window runs inside each slice, and what the key's other slices contribute is added
+from one summary row per slice. The rows are still shuffled only once.
 """
 
 from __future__ import annotations
@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import or_zero
 from scorewright.operators.joins import join_null_safe
+from scorewright.session import shuffle_partitions
 from scorewright.storage import materialize
 
-SLICE = "_slice"
+MIN_SLICE_ROWS = 50_000
 
-
-def range_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Add a ``SLICE`` number that never falls along ``order``. Rows that tie in the order share a slice.
-
-    Spark finds the boundaries by sampling, so the result is written down to give all readers the same ones.
-    Without ``slices``, the session's shuffle settings decide how many there are.
-    """
-    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+_SLICES_PER_PARTITION = 4
+_PROBES_PER_SLICE = 50
 
 
 @dataclass(frozen=True)
@@ -91,31 +85,64 @@ def first_after(value: Column) -> Scan:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None, **scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None, **scans: Scan
 ) -> DataFrame:
     """Add one column per named scan, evaluated per key in ascending ``order`` with nulls first.
 
-    The order must tell the rows of a key apart; count equal rows into one beforehand.
+    The order must tell the rows of a key apart. ``rows`` is read several times, so it should be a stored table.
+    Keys are cut every ``slice_rows`` rows or so, by default at a fraction of an average shuffle partition.
     """
-    sliced = range_slices(rows, [*keys, *order], slices)
-    position = F.struct(*order)
-    summaries = sliced.groupBy(*keys, SLICE).agg(
-        *(each.summarise(each.value, position).alias(name) for name, each in scans.items())
+    cuts = _cut_points(rows, keys, order, slice_rows)
+    if cuts is None:
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(
+            {name: each.combine(each.over(each.value, whole_key), F.lit(None)) for name, each in scans.items()}
+        )
+
+    sliced, slice_key = _with_slice(rows, cuts, keys, order), [*keys, "_slice"]
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (
+        sliced.where("_is_cut")
+        .groupBy(*slice_key)
+        .agg(*(each.summarise(each.value, F.struct(*order)).alias(name) for name, each in scans.items()))
+        .select(*slice_key, *(each.over(F.col(name), across).alias(f"_others_{name}") for name, each in scans.items()))
     )
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = summaries.select(
-        *keys,
-        SLICE,
-        F.count("*").over(_whole(across)).alias("_key_slices"),
-        *(each.over(F.col(name), across).alias(f"_carried_{name}") for name, each in scans.items()),
+    within = Window.partitionBy(*slice_key).orderBy(*order)
+    local = sliced.withColumns({f"_own_{name}": each.over(each.value, within) for name, each in scans.items()})
+    results = [each.combine(F.col(f"_own_{name}"), F.col(f"_others_{name}")).alias(name) for name, each in scans.items()]
+    # One row per slice is broadcast.
+    return join_null_safe(local, F.broadcast(carried), slice_key, "left").select(*rows.columns, *results)
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None) -> DataFrame | None:
+    """For each large key, the sorted positions at which to cut it; None if the whole table fits into a slice.
+
+    As in Spark's range partitioning, the positions come from a sample. They affect the balance of the work but
+    never its result, and are written down so that every reader sees the same ones.
+    """
+    count = rows.count()
+    if slice_rows is None:
+        slice_rows = max(MIN_SLICE_ROWS, count // (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    if count <= slice_rows:
+        return None
+    probes = min(_PROBES_PER_SLICE, slice_rows)
+    return materialize(
+        rows.select(*keys, F.struct(*order).alias("_cut"))
+        .sample(probes / slice_rows, seed=0)
+        .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        .where(F.col("_probe") % probes == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    # Only its first and last key can reach beyond a slice, so at most two rows per slice are broadcast.
-    carried = F.broadcast(carried.where(F.col("_key_slices") > 1))
 
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = sliced.withColumns({f"_own_{name}": each.over(each.value, within) for name, each in scans.items()})
-    results = [
-        each.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(name)
-        for name, each in scans.items()
-    ]
-    return join_null_safe(local, carried, [*keys, SLICE], "left").select(*rows.columns, *results)
+
+def _with_slice(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's ``_slice`` by a binary search in its key's cuts. A key without cuts is all slice 0."""
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    # There are about as many cuts in all as there are slices, a small multiple of the shuffle partitions.
+    searched = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_past = F.try_element_at("_cuts", further) <= F.struct(*order)
+        searched = searched.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+    return searched.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))

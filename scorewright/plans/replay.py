@@ -72,9 +72,19 @@ EXPANDING_SUMMARY_SQL = f"""
         SELECT metrics_id, metrics_value, value_std, observation_count,
                unnest(range(snapshot_no, coalesce(superseded, snapshots + 1))) AS snapshot_no
         FROM spans JOIN (SELECT metrics_id, count(*) AS snapshots FROM cutoffs GROUP BY ALL) USING (metrics_id)
+    ),
+    sorted AS (
+        SELECT *, row_number() OVER (one_snapshot ORDER BY metrics_value NULLS LAST) - 1 AS place,
+               count(metrics_value) OVER one_snapshot - 1 AS last_place
+        FROM everyone
+        WINDOW one_snapshot AS (PARTITION BY metrics_id, snapshot_no)
     )
-    SELECT metrics_id, snapshot_no, cutoff, {sql.QUANTILES}, {sql.signal_and_noise(50)}
-    FROM everyone JOIN cutoffs USING (metrics_id, snapshot_no)
+    SELECT metrics_id, snapshot_no, cutoff,
+           sum(metrics_value * greatest(0, 1 - abs(place - 0.5 * last_place))) AS median,
+           sum(metrics_value * greatest(0, 1 - abs(place - 0.2 * last_place))) AS q20,
+           sum(metrics_value * greatest(0, 1 - abs(place - 0.8 * last_place))) AS q80,
+           {sql.signal_and_noise(50)}
+    FROM sorted JOIN cutoffs USING (metrics_id, snapshot_no)
     GROUP BY metrics_id, snapshot_no, cutoff
 """
 

@@ -77,21 +77,18 @@ def split_halves(observations: DataFrame, min_observations: int = MIN_OBS_COUNT)
 
     ``reliability`` is the Spearman-Brown estimate of that agreement for the whole record instead of a half.
     """
-    order = ["date_observation", "order_id", "metrics_value"]
-    copies, value = F.col("copies"), F.col("metrics_value")
-    counted = (
-        observations.where("writer_id IS NOT NULL AND metrics_value IS NOT NULL")
-        .groupBy(*SCORE_KEY, *order)
-        .agg(F.count("*").alias("copies"))
-    )
-    odd = F.expr("(earlier + copies + 1) div 2 - (earlier + 1) div 2")
+    usable = observations.where("writer_id IS NOT NULL AND metrics_value IS NOT NULL")
+    # Which of several equal rows comes first does not matter, but numbering them lets a run of them be cut.
+    usable = materialize(usable.withColumn("copy", F.monotonically_increasing_id()))
+    order = ["date_observation", "order_id", "metrics_value", "copy"]
+    value, is_odd = F.col("metrics_value"), F.col("earlier") % 2 == 0
     halves = (
-        scan(counted, SCORE_KEY, order, earlier=total_before(copies))
+        scan(usable, SCORE_KEY, order, earlier=total_before(F.lit(1)))
         .groupBy(*SCORE_KEY)
         .agg(
-            F.sum(copies).alias("observations"),
-            ratio(F.sum(odd * value), F.sum(odd)).alias("odd_mean"),
-            ratio(F.sum((copies - odd) * value), F.sum(copies - odd)).alias("even_mean"),
+            F.count("*").alias("observations"),
+            F.avg(F.when(is_odd, value)).alias("odd_mean"),
+            F.avg(F.when(~is_odd, value)).alias("even_mean"),
         )
     )
     agreement = F.col("half_correlation")

@@ -103,7 +103,8 @@ def composite_ranking(
         .where(F.col("metrics_used") >= min_metrics)
     )
     above = F.col("population") - F.col("below") - F.col("ties")
-    return with_ranks(materialize(composites), [], "composite").select(*composites.columns, (above + 1).alias("place"))
+    ranked = with_ranks(materialize(composites.withColumn("league", F.lit("all"))), ["league"], "composite")
+    return ranked.select(*composites.columns, (above + 1).alias("place"))
 
 
 def shrink_scores(statistics: DataFrame, min_obs_count: int = MIN_OBS_COUNT) -> DataFrame:

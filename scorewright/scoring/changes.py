@@ -5,11 +5,10 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import record
-from scorewright.functions.numeric import or_zero
 from scorewright.operators.latest import keep_latest
 from scorewright.scoring.scores import SCORE_KEY
 from scorewright.storage import materialize
@@ -24,7 +23,8 @@ VERSIONS_PER_BLOCK = 16_384
 
 def compared_values() -> Column:
     """What the rule looks at in a score, as a struct with 0 for null. The time is not compared."""
-    return record(**{name: or_zero(name) for name in ("observation_count", *TOLERANT_COLUMNS)})
+    fields = (f"coalesce({name}, 0) AS {name}" for name in ("observation_count", *TOLERANT_COLUMNS))
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def has_changed(old: Column, new: Column, leeway: float = 1.0) -> Column:
@@ -52,6 +52,22 @@ def mark_changes(scores: DataFrame, history: DataFrame) -> DataFrame:
     return paired.withColumn("appended", has_changed(F.col("stored"), compared_values())).drop("stored")
 
 
+def drop_unchanged_in_short_runs(versions: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """What ``drop_unchanged`` gives, in a single window pass, if no four versions in a row share their count.
+
+    ``versions`` needs the writer's ``stored`` values, which count as a version before the first. A new count is
+    always kept, so the last version kept is then one of the two before.
+    """
+    values = compared_values()
+    before, two_before = F.col("before"), F.col("two_before")
+    lagged = versions.withColumns({"before": F.lag(values).over(in_order), "two_before": F.lag(values, 2).over(in_order)})
+    lagged = lagged.withColumns(
+        {"before": F.coalesce(before, "stored"), "two_before": F.coalesce(two_before, "stored")}
+    )
+    last_kept = F.when(has_changed(two_before, before), before).otherwise(two_before)
+    return lagged.where(has_changed(last_kept, values)).drop("stored", "before", "two_before")
+
+
 def drop_unchanged(versions: DataFrame, block_size: int = VERSIONS_PER_BLOCK) -> DataFrame:
     """Of each writer's versions in turn, keep those that differ from the last one kept.
 

@@ -53,7 +53,7 @@ def tally(observations: DataFrame, *more_keys: str) -> DataFrame:
     rows without a value enter that count but not the mean.
     """
     return (
-        observations.where(F.col("writer_id").isNotNull())
+        observations.where("writer_id IS NOT NULL")
         .groupBy(*SCORE_KEY, *more_keys)
         .agg(
             *moments("metrics_value"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.numeric import finite
 from scorewright.metrics import Metric
 from scorewright.scoring import SCORE_KEY
+from scorewright.session import shuffle_partitions
 from scorewright.sinks.commits import Commits
 from scorewright.sources import Database
 from scorewright.sources.schemas import (
@@ -175,14 +176,12 @@ def _with_provenance(rows: DataFrame) -> DataFrame:
 def _as_versions(scores: DataFrame, greatest_id: int) -> DataFrame:
     """Give scores unique ids above ``greatest_id`` that rise with each writer's ``snapshot_no``.
 
-    Writers are dealt into lanes that are numbered in parallel, each lane using every n-th id. The ids depend
-    only on the rows, so a retried task hands out the same ones.
+    Each partition of writers numbers its sorted rows with every n-th id, so none waits for another and a
+    retried task hands out the same ids. A replay's rows are already laid out this way and are not shuffled again.
     """
     scores = _storable(conform(_with_provenance(scores), extended(SCORE, **_PROVENANCE), "the scores"))
-    lanes = 4 * int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.row_number().over(Window.partitionBy("lane").orderBy(*SCORE_KEY, "snapshot_no")).cast("long")
-    return (
-        scores.withColumn("lane", F.pmod(F.xxhash64(*SCORE_KEY), F.lit(lanes)))
-        .withColumn("id", (place - 1) * lanes + F.col("lane") + (greatest_id + 1))
-        .drop("lane")
-    )
+    # Spark's increasing id holds a row's place in its partition in the lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    number = place * shuffle_partitions(scores.sparkSession) + F.spark_partition_id()
+    ordered = scores.repartition(*SCORE_KEY).sortWithinPartitions(*SCORE_KEY, "snapshot_no")
+    return ordered.withColumn("id", number + (greatest_id + 1))

@@ -129,7 +129,7 @@ class RevisableScores(LiveScores):
     def _latest_times(self, writers: DataFrame) -> DataFrame:
         """A maximum cannot be undone, so it is looked up afresh for writers who lost their latest observation."""
         ever_theirs = self._observations.versions().join(writers, SCORE_KEY, "left_semi")
-        standing = self._observations.lookup(ever_theirs)
+        standing = self._observations.lookup(materialize(ever_theirs))
         return standing.groupBy(*SCORE_KEY).agg(F.max("date_observation").alias("looked_up"))
 
 

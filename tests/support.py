@@ -49,7 +49,7 @@ def write_tables(folder: Path, **tables: Rows) -> str:
 
 
 def run_sql(query: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(query).to_arrow_table()
