@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 
-def golden_section(function: Callable[[float], float], low: float, high: float, steps: int = 36) -> float:
+def golden_section(function: Callable[[float], float], low: float, high: float, steps: int = 50) -> float:
     """Where a function with one peak between ``low`` and ``high`` is greatest."""
     golden = (math.sqrt(5) - 1) / 2
     left, right = high - golden * (high - low), low + golden * (high - low)

@@ -33,7 +33,7 @@ class Scan:
     over: Callable[[Column, WindowSpec], Column]
     # The aggregate of (value, order) that stands for a whole slice.
     summarise: Callable[[Column, Column], Column]
-    # The result from what the row's own slice and what the other slices give. Either can be null.
+    # The final value from the results within the row's slice and across slices. The latter is null without cuts.
     combine: Callable[[Column, Column], Column]
 
 
@@ -45,23 +45,24 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum_over(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
+def total(value: Column) -> Scan:
+    """The sum over all rows of the key."""
     return Scan(
         value,
-        over=lambda column, window: F.sum(column).over(frame(window)),
+        over=lambda column, window: F.sum(column).over(_whole(window)),
         summarise=lambda column, _: F.sum(column),
-        combine=lambda own, others: or_zero(own) + or_zero(others),
+        combine=lambda within, across: or_zero(F.coalesce(across, within)),
     )
 
 
-def total(value: Column) -> Scan:
-    """The sum over all rows of the key."""
-    return _sum_over(value, _whole)
-
-
 def total_before(value: Column) -> Scan:
     """The sum over the key's earlier rows, 0 for the first."""
-    return _sum_over(value, _preceding)
+    return Scan(
+        value,
+        over=lambda column, window: F.sum(column).over(_preceding(window)),
+        summarise=lambda column, _: F.sum(column),
+        combine=lambda within, across: or_zero(within) + or_zero(across),
+    )
 
 
 def last_before(value: Column) -> Scan:
@@ -105,11 +106,11 @@ def scan(
         sliced.where("_is_cut")
         .groupBy(*slice_key)
         .agg(*(each.summarise(each.value, F.struct(*order)).alias(name) for name, each in scans.items()))
-        .select(*slice_key, *(each.over(F.col(name), across).alias(f"_others_{name}") for name, each in scans.items()))
+        .select(*slice_key, *(each.over(F.col(name), across).alias(f"_across_{name}") for name, each in scans.items()))
     )
     within = Window.partitionBy(*slice_key).orderBy(*order)
-    local = sliced.withColumns({f"_own_{name}": each.over(each.value, within) for name, each in scans.items()})
-    results = [each.combine(F.col(f"_own_{name}"), F.col(f"_others_{name}")).alias(name) for name, each in scans.items()]
+    local = sliced.withColumns({f"_within_{name}": each.over(each.value, within) for name, each in scans.items()})
+    results = [each.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name) for name, each in scans.items()]
     # One row per slice is broadcast.
     return join_null_safe(local, F.broadcast(carried), slice_key, "left").select(*rows.columns, *results)
 

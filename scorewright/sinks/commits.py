@@ -56,6 +56,10 @@ class Commits:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, numbers)).select(*schema.names)
 
+    def feed(self) -> DataFrame:
+        """The rows of all commits, present and future, as a stream. There must be a commit with rows already."""
+        return self.spark.readStream.schema(extended(self.schema, **{self.column: BIGINT})).parquet(self.path)
+
     def newest(self) -> DataFrame:
         """The rows of the last commit alone, for tables in which each commit replaces the one before."""
         return self.read(self.numbers()[-1:]).drop(self.column)
@@ -82,14 +86,14 @@ class KeyedTable:
         """The numbers of the upserts applied so far, in ascending order."""
         return self._changes.numbers()
 
-    def upsert(self, rows: DataFrame, commit: int | None = None, delete: Column | None = None) -> int:
+    def upsert(self, rows: DataFrame, commit: int | None = None, delete: Column | bool = False) -> int:
         """Insert or replace rows, which must differ in their keys. Rows that meet ``delete`` remove their key."""
         applied = self.commits()
         if commit is None:
             commit = max(applied, default=0) + 1
         if applied and commit <= applied[-1]:
             raise ValueError(f"{self.path} is at commit {applied[-1]} and cannot take commit {commit}")
-        self._changes.write(rows.withColumn("is_deleted", F.lit(False if delete is None else delete)), commit)
+        self._changes.write(rows.withColumn("is_deleted", F.lit(delete).eqNullSafe(True)), commit)
         if len(self._layers(commit)[1]) >= self._compact_after:
             self._copies.write(self.read(commit).hint("rebalance"), commit)
         return commit

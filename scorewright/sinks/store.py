@@ -79,6 +79,10 @@ class ParquetStore(ResultStore):
     def summaries(self) -> DataFrame:
         return self._editions.newest()
 
+    def history_feed(self) -> DataFrame:
+        """The history, which must not be empty, as a stream that goes on with every later run."""
+        return self._runs.feed()
+
     def import_history(self, versions: DataFrame) -> None:
         """Start an empty store with a copy of an existing history, which becomes run 0 and keeps its ids."""
         if self._runs.numbers():
@@ -87,7 +91,7 @@ class ParquetStore(ResultStore):
 
     def append_scores(self, scores: DataFrame) -> None:
         runs = self._runs.numbers()
-        self._runs.write(_as_versions(scores, self._greatest_id(runs)), max(runs, default=0) + 1)
+        self._runs.write(as_versions(scores, self._greatest_id(runs)), max(runs, default=0) + 1)
 
     def upsert_summaries(self, summaries: DataFrame) -> None:
         editions = self._editions.numbers()
@@ -138,7 +142,7 @@ class DatabaseStore(ResultStore):
 
     def append_scores(self, scores: DataFrame) -> None:
         greatest_id = self._database.key_range(self._spark, self._history_table, "id")[1]
-        versions = _as_versions(scores, greatest_id).select(*VERSION.names)
+        versions = as_versions(scores, greatest_id).select(*VERSION.names)
         with self._staged(versions, self._history_table) as (_, _, insert):
             self._database.execute(self._spark, insert)
 
@@ -173,7 +177,7 @@ def _with_provenance(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing)
 
 
-def _as_versions(scores: DataFrame, greatest_id: int) -> DataFrame:
+def as_versions(scores: DataFrame, greatest_id: int) -> DataFrame:
     """Give scores unique ids above ``greatest_id`` that rise with each writer's ``snapshot_no``.
 
     Each partition of writers numbers its sorted rows with every n-th id, so none waits for another and a

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from scorewright import build_session
+from scorewright import Database, DatabaseStore, ParquetStore, build_session
+from scorewright.sinks import ResultStore
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -22,3 +25,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty database in Spark's bundled Derby, which lives in this process's memory and opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(params=["parquet", "database"])
+def store(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> ResultStore:
+    """An empty result store of each kind."""
+    if request.param == "parquet":
+        return ParquetStore(spark, str(tmp_path))
+    in_database = DatabaseStore(spark, request.getfixturevalue("database"))
+    in_database.create_tables()
+    return in_database

@@ -83,6 +83,11 @@ def assert_rows(actual: DataFrame, expected: Rows, tolerance: float = 1e-9) -> N
     assert_same_rows(actual, arrow_table(nullable, expected), tolerance)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After the rows were collected, it is the final one that adaptive execution chose."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

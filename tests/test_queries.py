@@ -1,44 +1,50 @@
-"""Every ready-made query against the SQL that stands beside it."""
+"""Every ready-made query against the SQL that stands beside it, on the supplied tables and on odd rows."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from scorewright.plans import QUERIES
 from scorewright.storage import scratch_scope
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, data_dir, run_sql, settings, write_tables
+from tests.support import assert_same_rows, data_dir, run_sql, write_tables
 
-STATED = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
+@pytest.fixture(scope="module", params=["supplied", "odd"])
+def folder(request, tmp_path_factory) -> str:
+    if request.param == "supplied":
+        return data_dir("sf0.01")
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(autouse=True)
-def scratch() -> Iterator[None]:
-    with scratch_scope():
-        yield
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The selected queries, run several at a time, since a small one leaves most cores idle.
+
+    The session has a time zone with daylight saving, which must not affect any result.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
 
+    def run(name: str) -> pa.Table:
+        with scratch_scope():
+            return QUERIES[name](session, folder).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, name):
-    folder = data_dir("sf0.01")
-    expected = run_sql(STATED[name], folder)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_odd_rows_in_any_time_zone(spark, odd_dir, name):
-    expected = run_sql(STATED[name], odd_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_equals_its_sql(folder, results, name):
+    expected = run_sql(SQL[name], folder)
     assert expected.num_rows > 0
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)
