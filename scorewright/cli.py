@@ -71,7 +71,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
     sources = settings.source.open(spark, arguments.source)
     live = follow(sources, arguments.state, **feeds, dates=DateRange(arguments.start), rules=settings.rules)
 
-    listeners = [streaming.record_history(store, metrics), streaming.keep_summary(store, metrics, arguments.min_obs_count)]
+    listeners = [
+        streaming.record_history(store, metrics),
+        streaming.keep_summary(store, metrics, arguments.min_obs_count),
+    ]
     if arguments.alerts:
         listeners.append(streaming.BandAlerts(spark, arguments.alerts, metrics))
     live.start(listeners, arguments.every).awaitTermination()
@@ -93,7 +96,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace, settings: Setting
 
 
 def _chosen_metrics(arguments: argparse.Namespace, settings: Settings) -> tuple[list[Metric], dict[int, DateRange]]:
-    """The metrics named as ``NAME`` or ``module:ATTRIBUTE``, each with the start given after ``=`` or the common one."""
+    """The chosen metrics and their date ranges. A start given after ``=`` overrides the common one."""
     builtin = builtin_metrics(settings.rules, arguments.writer)
     metrics, dates = [], {}
     for choice in arguments.metric or builtin:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import or_zero
 from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER
-from scorewright.operators.joins import join_null_safe
 from scorewright.scoring import SCORE_KEY
 from scorewright.scoring.scores import TALLY, merge_tallies, tally, tally_statistics
 from scorewright.sinks import KeyedTable
@@ -24,6 +22,12 @@ STORED_RATING = table(
 )
 
 
+def grown_tallies(stored: KeyedTable, observations: DataFrame) -> DataFrame:
+    """The tallies of the observed writers once the observations are added to what is stored for them."""
+    added = materialize(tally(observations))
+    return merge_tallies(stored.lookup(added), added)
+
+
 class IncrementalScores:
     """Writers' scores over numbered loads of observations that are never revised."""
 
@@ -42,8 +46,7 @@ class IncrementalScores:
         if load_no in self.merged_loads():
             return False
         with scratch_scope():
-            added = materialize(tally(observations))
-            self._tallies.upsert(merge_tallies(self._tallies.lookup(added), added), load_no)
+            self._tallies.upsert(grown_tallies(self._tallies, observations), load_no)
         return True
 
     def statistics(self, after_load: int | None = None) -> DataFrame:
@@ -59,15 +62,9 @@ class RatingTable:
 
     def upsert(self, ratings: DataFrame) -> None:
         """Store those rows of a rating extract that are new or newer. Applying a load again changes nothing."""
-        recency = F.struct(*RATING_ORDER)
         with scratch_scope():
-            incoming = materialize(ratings)
-            stored = self._ratings.lookup(incoming).select(*RATING_KEY, recency.alias("stored"), "times_written")
-            self._ratings.upsert(
-                join_null_safe(incoming, stored, RATING_KEY, "left")
-                .where(F.col("stored").isNull() | (recency > F.col("stored")))
-                .withColumn("times_written", or_zero("times_written") + 1)
-            )
+            newer = self._ratings.newer(ratings, RATING_ORDER)
+            self._ratings.upsert(newer.withColumn("times_written", or_zero("stored.times_written") + 1))
 
     def read(self) -> DataFrame:
         """The standing ratings. ``times_written`` counts the loads that inserted or replaced each."""

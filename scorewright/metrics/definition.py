@@ -49,7 +49,7 @@ class Metric:
             "writer_id",
             "date_observation",
             f"{finite_sql('metrics_value')} AS metrics_value",
-            *kept,
+            *(name for name in kept if name not in OBSERVATION.names),
         )
 
 

@@ -12,24 +12,22 @@ from scorewright.metrics.orders import is_real
 from scorewright.operators.joins import lookup
 from scorewright.operators.latest import keep_latest
 from scorewright.sources import Sources
+from scorewright.sources.schemas import BIGINT, DOUBLE, TIME
 
 # Of all checks of one uploader's drafts for an order, the last in this order gives the verdict.
 CHECK_KEY = ("order_id", "writer_id")
-CHECK_ORDER = ("date_observation", "revision_id", "external_percent")
+CHECK_ORDER = {"date_observation": TIME, "revision_id": BIGINT, "external_percent": DOUBLE}
 
 
 def extract_plagiarism(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
     """One observation per order and uploader: 1 if the latest check of their complete drafts failed, else 0."""
     checks = complete_draft_checks(sources, dates, rules).select(*CHECK_KEY, *CHECK_ORDER)
-    return keep_latest(checks, CHECK_KEY, CHECK_ORDER).select(
-        *CHECK_KEY,
-        "date_observation",
-        indicator(F.col("external_percent") >= rules.plagiarism_percent).alias("metrics_value"),
-    )
+    failed = indicator(F.col("external_percent") >= rules.plagiarism_percent)
+    return keep_latest(checks, CHECK_KEY, CHECK_ORDER).withColumn("metrics_value", failed)
 
 
 def complete_draft_checks(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:
-    """Every check result of a draft that is long enough to be judged, with the draft's ``completeness``.
+    """Every check result of a draft that is long enough to count, with the draft's ``completeness``.
 
     Completeness is the draft's share of the ordered length, by whichever product of the order favours it most.
     Drafts of real orders count whatever the order's state or payment, from the start day's midnight inclusive.

@@ -12,10 +12,11 @@ from scorewright.functions.times import before_day, midnight
 from scorewright.operators.joins import fan_out, lookup
 from scorewright.operators.latest import keep_latest
 from scorewright.sources import Sources
+from scorewright.sources.schemas import BIGINT, TIME
 
 # A customer can rate an order again; the last edit stands.
 RATING_KEY = ("order_id", "writer_id")
-RATING_ORDER = ("date_observation", "rating_id")
+RATING_ORDER = {"date_observation": TIME, "rating_id": BIGINT}
 
 # Writer ids, as a Python collection or as a table with a ``writer_id`` column.
 WriterList = Collection[int] | DataFrame

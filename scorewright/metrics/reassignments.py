@@ -29,7 +29,7 @@ def removals(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Ru
     return (
         sources["reassignments"]
         .where((happened > moment(dates.start)) & before_day(happened, dates.end))
-        .join(orders.select("order_id"), "order_id", "left_semi")
+        .join(orders.select("order_id"), "order_id")
         .selectExpr("order_id", "writer_id", "date_create AS date_observation", "1D AS metrics_value", "reason_id")
     )
 

@@ -90,7 +90,8 @@ def forecast_values(
         return F.sum(of_metric(metric, column))
 
     usual = [or_zero(F.try_divide(total(metric, value * copies), total(metric, copies))) for metric in predictors]
-    lowest, highest, *means = known.agg(F.min(of_metric(target, value)), F.max(of_metric(target, value)), *usual).first()
+    target_value = of_metric(target, value)
+    lowest, highest, *means = known.agg(F.min(target_value), F.max(target_value), *usual).first()
     if lowest == highest:
         return later.withColumn("forecast", F.lit(lowest).cast("double"))
 

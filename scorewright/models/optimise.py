@@ -32,7 +32,7 @@ def maximise_concave(
     """The point, sought from zero by L-BFGS, at which each of the gradient's entries is within its tolerance.
 
     ``slopes`` gives the gradient at a point and the curvature along each axis, as positive numbers. Steps are
-    judged by the gradient alone, which stays accurate much closer to the peak than the function's value does.
+    accepted on the gradient alone, which stays accurate much closer to the peak than the function's value does.
     """
     point = np.zeros(len(tolerances))
     gradient, curvature = slopes(point)

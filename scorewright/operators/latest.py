@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Collection[str], **aggregates: Column) -> DataFrame:
     """Per key, the whole row that is greatest in the ``order`` columns, with any named aggregates beside it.
 
     Nulls sort lowest and null keys form a group. As an aggregation, this reduces a hot key to one row per task

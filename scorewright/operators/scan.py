@@ -110,7 +110,9 @@ def scan(
     )
     within = Window.partitionBy(*slice_key).orderBy(*order)
     local = sliced.withColumns({f"_within_{name}": each.over(each.value, within) for name, each in scans.items()})
-    results = [each.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name) for name, each in scans.items()]
+    results = [
+        each.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name) for name, each in scans.items()
+    ]
     # One row per slice is broadcast.
     return join_null_safe(local, F.broadcast(carried), slice_key, "left").select(*rows.columns, *results)
 

@@ -48,6 +48,20 @@ BACKFILL_RESUME_SQL = f"""
 """
 
 
+def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions appended when the whole past is replayed on top of the stored history, as after a source repair."""
+    store = trial_store(spark, stored_history(spark, data_dir))
+    backfill(parquet_sources(spark, data_dir), store, resume=False)
+    return _appended(store)
+
+
+BACKFILL_RERUN_SQL = f"""
+    WITH {sql.replayed(sql.OBSERVATIONS)}
+    SELECT {sql.SCORE_COLUMNS}, snapshot_no, cutoff
+    FROM ({sql.real_changes(sql.statistics_at_gains(), "cutoff", sql.CURRENT_VERSIONS)})
+"""
+
+
 def backfill_metric_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table that the hourly replay leaves, describing each metric's last snapshot."""
     store = trial_store(spark)

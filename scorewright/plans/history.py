@@ -22,7 +22,8 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_SCORES_SQL = f"""
     FROM ({sql.CURRENT_VERSIONS})
-    JOIN (SELECT metrics_id, writer_id, count(*) AS versions FROM score_history GROUP BY ALL) USING (metrics_id, writer_id)
+    JOIN (SELECT metrics_id, writer_id, count(*) AS versions FROM score_history GROUP BY ALL)
+        USING (metrics_id, writer_id)
 """
 
 
@@ -79,7 +80,8 @@ def history_rerun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_RERUN_AUDIT_SQL = f"""
     WITH marked AS (
         SELECT *, row_number() OVER (PARTITION BY {sql.SCORE_COLUMNS} ORDER BY id) > 1 AS is_repeat,
-               date_observation < lag(date_observation) OVER (PARTITION BY metrics_id, writer_id ORDER BY id) AS is_rewind
+               date_observation < lag(date_observation) OVER (PARTITION BY metrics_id, writer_id ORDER BY id)
+                   AS is_rewind
         FROM score_history
     )
     SELECT metrics_id, writer_id, count(*) AS versions, count(*) FILTER (is_repeat) AS repeated_versions,

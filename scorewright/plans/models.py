@@ -36,7 +36,7 @@ def cancel_rate_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancel_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:
-    """How likely each order from the cutoff on was to be cancelled, judged by the orders before it."""
+    """How likely each order from the cutoff on was to be cancelled, learnt from the orders before it."""
     return forecast_cancellations(extract_cancellations(parquet_sources(spark, data_dir)), cutoff)
 
 

@@ -68,7 +68,9 @@ def refresh_fine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_FINE_RATE_SQL = _marked_scores(sql.fines("2017-01-01"))
 
 
-def refresh_successive_runs(spark: SparkSession, data_dir: str, first_end: datetime = datetime(2018, 10, 1)) -> DataFrame:
+def refresh_successive_runs(
+    spark: SparkSession, data_dir: str, first_end: datetime = datetime(2018, 10, 1)
+) -> DataFrame:
     """The history after three refreshes: one up to an earlier date, one on all data, and one that finds no change."""
     sources, store = parquet_sources(spark, data_dir), trial_store(spark)
     for end in (first_end, None, None):
@@ -95,7 +97,7 @@ CUSTOM_METRIC_REFRESH_SQL = sql.scores(sql.events(6, "CASE WHEN isfinite(value)
 
 
 def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary table after three metrics were summarised since 2018, and then three others or the same since 2017."""
+    """The summary table after metrics 1 to 3 were summarised since 2018, and then metrics 3 to 5 since 2017."""
     sources, store = parquet_sources(spark, data_dir), trial_store(spark)
     refresh_summaries(sources, store, [CUSTOMER_RATING, REASSIGN_RATE, CANCEL_RATE], DateRange(), MIN_OBS_COUNT)
     refresh_summaries(sources, store, [CANCEL_RATE, PLAGIARISM_RATE, FINE_RATE], DateRange(REFRESH_START))

@@ -36,7 +36,9 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRIC_CORRELATIONS_SQL = f"""
     WITH reliable AS (FROM ({sql.STATISTICS}) WHERE observation_count >= 20 AND metrics_value IS NOT NULL),
-    pairs AS (SELECT id::INT AS metrics_id_a, unnest(range(id + 1, 6))::INT AS metrics_id_b FROM range(1, 5) AS ids(id)),
+    pairs AS (
+        SELECT id::INT AS metrics_id_a, unnest(range(id + 1, 6))::INT AS metrics_id_b FROM range(1, 5) AS ids(id)
+    ),
     ranked AS (
         SELECT a.metrics_id AS metrics_id_a, b.metrics_id AS metrics_id_b, a.metrics_value AS x, b.metrics_value AS y,
                (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
@@ -53,14 +55,15 @@ METRIC_CORRELATIONS_SQL = f"""
 
 
 def split_half_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each metric measures a stable trait, judged by two halves of every writer's observations."""
+    """Whether each metric measures a stable trait, seen from two halves of every writer's observations."""
     return reliability.split_halves(all_observations(spark, data_dir))
 
 
 SPLIT_HALF_RELIABILITY_SQL = f"""
     WITH numbered AS (
         SELECT *, row_number() OVER (
-            PARTITION BY metrics_id, writer_id ORDER BY date_observation NULLS FIRST, order_id NULLS FIRST, metrics_value
+            PARTITION BY metrics_id, writer_id
+            ORDER BY date_observation NULLS FIRST, order_id NULLS FIRST, metrics_value
         ) & 1 = 1 AS is_odd
         FROM ({sql.OBSERVATIONS})
         WHERE writer_id IS NOT NULL AND metrics_value IS NOT NULL

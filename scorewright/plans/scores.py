@@ -77,7 +77,8 @@ def selected_writer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _IS_LISTED = """
-    if((SELECT count(writer_id) FROM reassignments) = 0, is_active = 1, user_id IN (SELECT writer_id FROM reassignments))
+    user_id IN (SELECT writer_id FROM reassignments)
+    OR is_active = 1 AND (SELECT count(writer_id) FROM reassignments) = 0
 """
 SELECTED_WRITER_RATINGS_SQL = f"""
     SELECT * EXCLUDE (metrics_id, top_quantile) FROM ({sql.scores(sql.ratings(covered=_IS_LISTED))})

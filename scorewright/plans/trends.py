@@ -29,8 +29,8 @@ SCORE_SHIFTS_SQL = f"""
     )
     SELECT metrics_id, writer_id, earlier.n AS earlier_count, recent.n AS recent_count,
            earlier.mean AS earlier_mean, recent.mean AS recent_mean,
-           CASE WHEN abs(recent.mean - earlier.mean) <= 1.96 * sqrt(earlier.spread / earlier.n + recent.spread / recent.n)
-                THEN 'steady'
+           CASE WHEN abs(recent.mean - earlier.mean)
+                    <= 1.96 * sqrt(earlier.spread / earlier.n + recent.spread / recent.n) THEN 'steady'
                 WHEN (recent.mean > earlier.mean) = (metrics_id = 1) THEN 'better'
                 ELSE 'worse' END AS verdict
     FROM (FROM parts WHERE NOT is_recent) AS earlier

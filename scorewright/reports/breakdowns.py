@@ -116,9 +116,11 @@ def sweep_plagiarism_settings(
         latest = F.max(F.when(F.col("completeness") >= percent / 100, F.struct(*CHECK_ORDER)))
         return record(min_complete_percent=percent, external_percent=latest["external_percent"])
 
-    verdicts = checks.where(has_writer()).groupBy(*CHECK_KEY).agg(F.array(*map(verdict, complete_percents)).alias("all"))
     totals = (
-        verdicts.select("writer_id", F.inline("all"))
+        checks.where(has_writer())
+        .groupBy(*CHECK_KEY)
+        .agg(F.array(*map(verdict, complete_percents)).alias("verdicts"))
+        .select("writer_id", F.inline("verdicts"))
         .withColumn("threshold_percent", each_of(threshold_percents))
         .groupBy(*setting_key, "writer_id")
         .agg(

@@ -59,13 +59,10 @@ def drop_unchanged_in_short_runs(versions: DataFrame, in_order: WindowSpec) -> D
     always kept, so the last version kept is then one of the two before.
     """
     values = compared_values()
-    before, two_before = F.col("before"), F.col("two_before")
-    lagged = versions.withColumns({"before": F.lag(values).over(in_order), "two_before": F.lag(values, 2).over(in_order)})
-    lagged = lagged.withColumns(
-        {"before": F.coalesce(before, "stored"), "two_before": F.coalesce(two_before, "stored")}
-    )
+    lagged = versions.withColumns({f"lag{steps}": F.lag(values, steps).over(in_order) for steps in (1, 2)})
+    before, two_before = F.coalesce("lag1", "stored"), F.coalesce("lag2", "stored")
     last_kept = F.when(has_changed(two_before, before), before).otherwise(two_before)
-    return lagged.where(has_changed(last_kept, values)).drop("stored", "before", "two_before")
+    return lagged.where(has_changed(last_kept, values)).drop("stored", "lag1", "lag2")
 
 
 def drop_unchanged(versions: DataFrame, block_size: int = VERSIONS_PER_BLOCK) -> DataFrame:

@@ -6,7 +6,7 @@ for Spark's own streaming checkpoints.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructType
 from scorewright.operators.joins import join_null_safe
 from scorewright.operators.latest import keep_latest
 from scorewright.sources.schemas import BIGINT, conform, empty, extended
-from scorewright.storage import list_folder, staged_folder
+from scorewright.storage import list_folder, materialize, staged_folder
 
 
 @dataclass(frozen=True)
@@ -111,6 +111,20 @@ class KeyedTable:
         wanted = keys.select(*self.key)
         return self._merged(as_of, lambda layer: join_null_safe(layer, wanted, self.key, "left_semi"))
 
+    def newer(self, rows: DataFrame, order: Collection[str]) -> DataFrame:
+        """The rows whose key is new or that are greater in ``order`` than the ``stored`` row, which is added."""
+        rows = materialize(rows)
+        stored = self.lookup(rows).select(*self.key, F.struct(*self._columns).alias("stored"))
+        stored_order = F.struct(*(F.col("stored")[name].alias(name) for name in order))
+        paired = join_null_safe(rows, stored, self.key, "left")
+        return paired.where(F.col("stored").isNull() | (F.struct(*order) > stored_order))
+
+    def superseded(self) -> list[str]:
+        """The folders that only reads of past commits need. A retention job may remove them."""
+        copies = self._copies.numbers()
+        changes = [number for number in self.commits() if copies and number < copies[-1]]
+        return [*map(self._copies.folder, copies[:-1]), *map(self._changes.folder, changes)]
+
     def versions(self, as_of: int | None = None) -> DataFrame:
         """All rows that a read would consider, superseded ones included. Unlike a read, it needs no shuffle."""
         copy, changes = self._layers(as_of)

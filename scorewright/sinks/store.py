@@ -7,11 +7,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import finite
 from scorewright.metrics import Metric
+from scorewright.operators.latest import keep_latest
 from scorewright.scoring import SCORE_KEY
 from scorewright.session import shuffle_partitions
 from scorewright.sinks.commits import Commits
@@ -97,10 +98,8 @@ class ParquetStore(ResultStore):
         editions = self._editions.numbers()
         number = max(editions, default=0) + 1
         incoming = _storable(conform(summaries, SUMMARY, "the summaries")).withColumn("edition", F.lit(number))
-        # Both sides have one row per metric.
-        both = self._editions.read(editions[-1:]).unionByName(incoming).repartition(1)
-        newest = F.max("edition").over(Window.partitionBy("metrics_id"))
-        self._editions.write(both.withColumn("newest", newest).where("edition = newest"), number)
+        both = self._editions.read(editions[-1:]).unionByName(incoming)
+        self._editions.write(keep_latest(both, ["metrics_id"], ["edition"]), number)
 
     def _greatest_id(self, runs: list[int]) -> int:
         """Ids rise from run to run, so only the last run that stored anything is read."""

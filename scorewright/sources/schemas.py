@@ -21,8 +21,8 @@ def table(**columns: T.DataType) -> T.StructType:
 
 
 def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
-    """The schema with more columns at its end."""
-    return T.StructType([*schema, *table(**columns)])
+    """The schema with those of the columns that it lacks added at its end."""
+    return T.StructType([*schema, *(field for field in table(**columns) if field.name not in schema.names)])
 
 
 # What a metric's extract must deliver: one row per scored event.

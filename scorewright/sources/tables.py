@@ -14,21 +14,21 @@ from scorewright.sources.schemas import SIDE_TABLES, TABLES, conform
 
 @dataclass(frozen=True)
 class Sources:
-    """``sources["work_orders"]`` is that table with its declared schema. Tables are opened on first use."""
+    """``sources["work_orders"]`` is that table as it is now, with its declared schema."""
 
     read: Callable[[str, StructType], DataFrame]
-    opened: dict[str, DataFrame] = field(default_factory=dict)
+    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.opened:
-            if name not in TABLES:
-                raise KeyError(f"no schema is declared for table {name!r}; supply it through with_tables()")
-            self.opened[name] = self.read(name, TABLES[name])
-        return self.opened[name]
+        if name in self.supplied:
+            return self.supplied[name]
+        if name not in TABLES:
+            raise KeyError(f"no schema is declared for table {name!r}; supply it through with_tables()")
+        return self.read(name, TABLES[name])
 
     def with_tables(self, **tables: DataFrame) -> Sources:
-        """These sources with some tables added or swapped, for example for streams."""
-        return replace(self, opened={**self.opened, **tables})
+        """These sources with some tables added or swapped, for example for a stream or one load."""
+        return replace(self, supplied={**self.supplied, **tables})
 
     def with_side_tables(self) -> Sources:
         """Take uploaders from a ``files`` table and page counts from an ``essays`` table.
@@ -45,7 +45,7 @@ class Sources:
             side = self.read(side_name, StructType([key, schema[column]]))
             return main.join(side, key.name, "left").select(*schema.names)
 
-        return Sources(read, {name: rows for name, rows in self.opened.items() if name not in SIDE_TABLES})
+        return replace(self, read=read)
 
 
 def parquet_sources(spark: SparkSession, folder: str) -> Sources:

@@ -9,11 +9,19 @@ from scorewright.streaming.metrics import (
     live_reassign_rate,
 )
 from scorewright.streaming.monitors import LiveTable, live_current_versions, live_hourly_cancellations
-from scorewright.streaming.scores import AccumulatingScores, Listener, LiveScores, RevisableScores, ScoreBatch
+from scorewright.streaming.scores import (
+    AccumulatingScores,
+    JoinedScores,
+    Listener,
+    LiveScores,
+    RevisableScores,
+    ScoreBatch,
+)
 
 __all__ = [
     "AccumulatingScores",
     "BandAlerts",
+    "JoinedScores",
     "Listener",
     "LiveScores",
     "LiveTable",

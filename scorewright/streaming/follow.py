@@ -1,4 +1,4 @@
-"""The loop that all streaming jobs share: keep a keyed table equal to a streaming aggregation."""
+"""The loop that all streaming jobs share: apply each batch of a stream to a keyed table exactly once."""
 
 from __future__ import annotations
 
@@ -13,30 +13,30 @@ from scorewright.storage import scratch_scope
 
 
 def follow(
-    updates: DataFrame,
+    stream: DataFrame,
     table: KeyedTable,
-    after_batch: Callable[[int], None] | None = None,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    after_batch: Callable[[int], None] = lambda number: None,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Upsert the rows that each batch changes into the table, as the commit with the batch's number.
+    """Upsert ``to_rows`` of each batch into the table, as the commit with the batch's number.
 
-    The aggregation has no watermark, so no row is ever too late. Progress is saved in the table's folder. After
-    a stop, Spark delivers the unfinished batch again: its commit is not repeated, but ``after_batch`` is called
-    again and must tolerate that. The query looks for data every ``interval``, or without one stops when it has
-    worked off what is there.
+    Of a streaming aggregation, a batch holds the groups that changed. Progress is saved in the table's folder.
+    After a stop, Spark delivers the unfinished batch again: its commit is not repeated, but ``after_batch`` is
+    called again and must tolerate that. The query looks for data every ``interval``, or without one stops when
+    it has worked off what is there.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.commits()[-1:] == [number]:
-            # Spark updates its own state only as far as the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, number)
-        if after_batch:
-            with scratch_scope():
-                after_batch(number)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+        with scratch_scope():
+            if table.commits()[-1:] == [number]:
+                # Spark updates its own state only as far as the batch is consumed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.upsert(to_rows(batch), number)
+            after_batch(number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:

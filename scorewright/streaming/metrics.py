@@ -1,6 +1,7 @@
 """The built-in metrics on streams. Each runs the same extract as the batch jobs, so both give the same scores.
 
-Tables that are not streamed come from ``sources`` and must hold a row's partners by the time the row arrives.
+Tables that are not streamed are read from ``sources`` anew for every batch, and must hold a row's partners by the
+time the row arrives.
 """
 
 from __future__ import annotations
@@ -11,20 +12,23 @@ from scorewright.config import DateRange, Rules
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE, PLAGIARISM_RATE, REASSIGN_RATE
 from scorewright.metrics.cancellations import extract_cancellations
 from scorewright.metrics.fines import extract_fines_from_streams
-from scorewright.metrics.plagiarism import CHECK_KEY, extract_plagiarism
-from scorewright.metrics.ratings import RATING_KEY, extract_ratings
+from scorewright.metrics.plagiarism import CHECK_KEY, CHECK_ORDER, extract_plagiarism
+from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER, extract_ratings
 from scorewright.metrics.reassignments import closures, removals
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
-from scorewright.streaming.scores import AccumulatingScores, LiveScores, RevisableScores
+from scorewright.streaming.scores import AccumulatingScores, JoinedScores, LiveScores, RevisableScores
 
 
 def live_customer_rating(
     sources: Sources, folder: str, ratings: DataFrame, dates: DateRange = DateRange(), rules: Rules = Rules()
 ) -> LiveScores:
     """Customer ratings from a stream in which a newer rating of an order replaces the older one."""
-    extracted = extract_ratings(sources.with_tables(ratings=ratings), dates, rules)
-    return RevisableScores(CUSTOMER_RATING.label(extracted), RATING_KEY, folder)
+
+    def observe(batch: DataFrame) -> DataFrame:
+        return CUSTOMER_RATING.label(extract_ratings(sources.with_tables(ratings=batch), dates, rules), *RATING_ORDER)
+
+    return RevisableScores(ratings, folder, observe, RATING_KEY, RATING_ORDER)
 
 
 def live_reassign_rate(
@@ -36,9 +40,14 @@ def live_reassign_rate(
     rules: Rules = Rules(),
 ) -> LiveScores:
     """Reassignment rates from two streams. A reassignment's order is looked up in the whole table."""
-    taken_off = removals(sources.with_tables(reassignments=reassignments), dates, rules)
     closed = closures(sources.with_tables(work_orders=work_orders), dates, rules)
-    return AccumulatingScores(REASSIGN_RATE.label(union_all([taken_off, closed])), folder)
+
+    def observe(batch: DataFrame) -> DataFrame:
+        taken_off = removals(sources.with_tables(reassignments=batch.where("metrics_value IS NULL")), dates, rules)
+        return REASSIGN_RATE.label(union_all([taken_off, batch.where("metrics_value IS NOT NULL")]))
+
+    # Closed orders are observations already; reassignments get their value only once they are joined.
+    return JoinedScores(union_all([reassignments, closed]), folder, observe)
 
 
 def live_cancel_rate(
@@ -53,8 +62,11 @@ def live_plagiarism_rate(
     sources: Sources, folder: str, reports: DataFrame, dates: DateRange = DateRange(), rules: Rules = Rules()
 ) -> LiveScores:
     """Plagiarism rates from a stream of check results, in which a recheck can overturn a verdict."""
-    extracted = extract_plagiarism(sources.with_tables(reports=reports), dates, rules)
-    return RevisableScores(PLAGIARISM_RATE.label(extracted), CHECK_KEY, folder)
+
+    def observe(batch: DataFrame) -> DataFrame:
+        return PLAGIARISM_RATE.label(extract_plagiarism(sources.with_tables(reports=batch), dates, rules), *CHECK_ORDER)
+
+    return RevisableScores(reports, folder, observe, CHECK_KEY, CHECK_ORDER)
 
 
 def live_fine_rate(
@@ -67,4 +79,4 @@ def live_fine_rate(
 ) -> LiveScores:
     """Fine rates from streams of orders and ledger entries. A fine may come before its order or long after."""
     streamed = sources.with_tables(work_orders=work_orders, balance_transactions=balance_transactions)
-    return RevisableScores(FINE_RATE.label(extract_fines_from_streams(streamed, dates, rules)), ["order_id"], folder)
+    return RevisableScores(extract_fines_from_streams(streamed, dates, rules), folder, FINE_RATE.label, ["order_id"])

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from scorewright.functions.numeric import or_zero
+from scorewright.jobs.loads import grown_tallies
 from scorewright.operators.joins import union_all
-from scorewright.scoring import SCORE_KEY, writer_statistics
-from scorewright.scoring.scores import STATISTICS, tally_statistics
+from scorewright.scoring import SCORE_KEY
+from scorewright.scoring.scores import TALLY, tally, tally_statistics
 from scorewright.sinks import KeyedTable
 from scorewright.sources.schemas import BIGINT, INT, OBSERVATION, TIME, extended, table
 from scorewright.storage import materialize
@@ -36,38 +37,58 @@ Listener = Callable[[ScoreBatch], None]
 
 
 class LiveScores(ABC):
-    """Writers' statistics in a folder, kept current from a stream and continued after a stop."""
+    """Writers' statistics in a folder, kept current from a stream. No row is ever too late."""
+
+    def __init__(self, stream: DataFrame, folder: str, schema: StructType = TALLY):
+        self._stream = stream
+        self._scores = KeyedTable(stream.sparkSession, f"{folder}/scores", schema, SCORE_KEY)
 
-    @abstractmethod
     def start(self, listeners: Sequence[Listener] = (), interval: timedelta | None = None) -> StreamingQuery:
-        """Follow the stream, every ``interval`` or else until what has arrived is worked off."""
+        """Follow the stream from where it last stopped, every ``interval`` or else until it is worked off."""
+
+        def notify(number: int) -> None:
+            if listeners:
+                touched = self._as_statistics(self._scores.written(number))
+                batch = ScoreBatch(number, touched, materialize(self.statistics()))
+                for listener in listeners:
+                    listener(batch)
+
+        return self._follow(notify, interval)
 
-    @abstractmethod
     def statistics(self) -> DataFrame:
         """One row per metric and writer that has an observation, as of the last batch."""
+        return self._as_statistics(self._scores.read())
 
-    def _notify(self, listeners: Sequence[Listener], number: int, touched: DataFrame) -> None:
-        if listeners:
-            batch = ScoreBatch(number, touched, materialize(self.statistics()))
-            for listener in listeners:
-                listener(batch)
+    @abstractmethod
+    def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
+        """Start a query that commits each batch to the scores table and then calls ``notify``."""
+
+    def _as_statistics(self, scores: DataFrame) -> DataFrame:
+        return tally_statistics(scores)
 
 
 class AccumulatingScores(LiveScores):
-    """For observations that are final when they arrive. Spark's state is one tally per writer."""
+    """For a stream of observations that are final when they arrive. Spark's state is one tally per writer."""
 
-    def __init__(self, observations: DataFrame, folder: str):
-        self._observations = observations
-        self._scores = KeyedTable(observations.sparkSession, f"{folder}/scores", STATISTICS, SCORE_KEY)
+    def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
+        return follow(tally(self._stream), self._scores, after_batch=notify, interval=interval)
 
-    def start(self, listeners: Sequence[Listener] = (), interval: timedelta | None = None) -> StreamingQuery:
-        def after_batch(number: int) -> None:
-            self._notify(listeners, number, self._scores.written(number))
 
-        return follow(writer_statistics(self._observations), self._scores, after_batch, interval)
+class JoinedScores(LiveScores):
+    """For final observations that ``observe`` makes from each batch by joining it to other tables.
 
-    def statistics(self) -> DataFrame:
-        return self._scores.read()
+    In a stateful query Spark would not split the hot keys of those joins, so the state is the table itself.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, observe: Callable[[DataFrame], DataFrame]):
+        super().__init__(stream, folder)
+        self._observe = observe
+
+    def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
+        def to_tallies(batch: DataFrame) -> DataFrame:
+            return grown_tallies(self._scores, self._observe(batch))
+
+        return follow(self._stream, self._scores, to_tallies, notify, interval)
 
 
 # Sums from which an observation can be taken out again without a trace, as they have no rounding error.
@@ -83,38 +104,52 @@ _TOTALS = table(metrics_id=INT, writer_id=BIGINT, **_SUMS, date_observation=TIME
 
 
 class RevisableScores(LiveScores):
-    """For observations that a later row with the same ``key`` replaces, even under another writer.
+    """For observations that a later one with the same ``key`` replaces, even under another writer.
 
-    ``observations`` must come from a streaming aggregation by that key. Each batch takes the replaced rows out
-    of their writers' totals and adds the new ones, so a writer's other observations are not read again. Values
+    ``observe`` turns a batch into at most one observation per key. It replaces the stored one only if it is
+    greater in the ``order`` columns, or always if there are none. The replaced observations are taken out of
+    their writers' totals and the new ones added, so a writer's other observations are not scored again. Values
     count to six decimals.
     """
 
-    def __init__(self, observations: DataFrame, key: Sequence[str], folder: str):
-        spark = observations.sparkSession
-        self._revisions = observations
-        self._observations = KeyedTable(
-            spark, f"{folder}/observations", extended(OBSERVATION, metrics_id=INT), ["metrics_id", *key]
-        )
-        self._totals = KeyedTable(spark, f"{folder}/scores", _TOTALS, SCORE_KEY)
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: str,
+        observe: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        order: Mapping[str, DataType] | None = None,
+    ):
+        super().__init__(stream, folder, _TOTALS)
+        self._observe = observe
+        self._order = order or {}
+        schema = extended(OBSERVATION, metrics_id=INT, **self._order)
+        self._observations = KeyedTable(stream.sparkSession, f"{folder}/observations", schema, ["metrics_id", *key])
+
+    def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
+        def to_revisions(batch: DataFrame) -> DataFrame:
+            observed = self._observe(batch)
+            return self._observations.newer(observed, self._order) if self._order else observed
 
-    def start(self, listeners: Sequence[Listener] = (), interval: timedelta | None = None) -> StreamingQuery:
         def after_batch(number: int) -> None:
-            if number not in self._totals.commits():
-                self._totals.upsert(self._revised_totals(number), number, delete=F.col("row_count") == 0)
-            self._notify(listeners, number, _statistics(self._totals.written(number)))
+            if number not in self._scores.commits():
+                self._scores.upsert(self._revised_totals(number), number, delete=F.col("row_count") == 0)
+            notify(number)
 
-        return follow(self._revisions, self._observations, after_batch, interval)
+        return follow(self._stream, self._observations, to_revisions, after_batch, interval)
 
-    def statistics(self) -> DataFrame:
-        return _statistics(self._totals.read())
+    def _as_statistics(self, scores: DataFrame) -> DataFrame:
+        total = F.col("value_sum").cast("double")
+        deviations = F.col("square_sum").cast("double") - total * F.try_divide(total, "value_count")
+        tallies = scores.withColumns({"value_sum": total, "squared_deviations": F.greatest(deviations, F.lit(0.0))})
+        return tally_statistics(tallies.select(*TALLY.names))
 
     def _revised_totals(self, number: int) -> DataFrame:
         """The totals after a batch, for the writers who gained or lost an observation in it."""
         added = self._observations.written(number)
         withdrawn = self._observations.lookup(added, as_of=number - 1)
         steps = materialize(_add_up([_contribution(added, "added"), _contribution(withdrawn, "withdrawn")]))
-        totals = materialize(_add_up([steps, self._totals.lookup(steps)]))
+        totals = materialize(_add_up([steps, self._scores.lookup(steps)]))
 
         latest = F.greatest("date_observation", "added")
         was_latest = F.col("withdrawn") == F.col("date_observation")
@@ -154,10 +189,3 @@ def _add_up(parts: Sequence[DataFrame]) -> DataFrame:
     rows = union_all(parts)
     columns = [name for name in rows.columns if name not in SCORE_KEY]
     return rows.groupBy(*SCORE_KEY).agg(*((F.sum if name in _SUMS else F.max)(name).alias(name) for name in columns))
-
-
-def _statistics(totals: DataFrame) -> DataFrame:
-    value_sum = F.col("value_sum").cast("double")
-    deviations = F.col("square_sum").cast("double") - value_sum * F.try_divide(value_sum, "value_count")
-    tallies = totals.withColumns({"value_sum": value_sum, "squared_deviations": F.greatest(deviations, F.lit(0.0))})
-    return tally_statistics(tallies.drop("row_count", "square_sum"))

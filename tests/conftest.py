@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def database(spark: SparkSession) -> Database:
     """An empty database in Spark's bundled Derby, which lives in this process's memory and opens no port."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
 
 
 @pytest.fixture(params=["parquet", "database"])

@@ -64,7 +64,12 @@ def odd_tables(seed: int = 0, orders: int = 2_500) -> dict[str, list[tuple]]:
     def order(order_id: int) -> tuple:
         state = mostly(draw.choice([3, 3, 3, 4, 5, 6]), 1, 2, 7, -1)
         site = mostly(draw.randrange(1, 4), 31, -2)
-        return order_id, skewed(writers), time(), time(), state, mostly(1, 0, 2), site, mostly(0, 1, 2), money(), money()
+        is_paid, is_test = mostly(1, 0, 2), mostly(0, 1, 2)
+        return order_id, skewed(writers), time(), time(), state, is_paid, site, is_test, money(), money()
+
+    def event(number: int) -> tuple:
+        value = mostly(number / 7, math.nan, -math.inf)
+        return number // 2, time(), skewed(writers), pick("error", "Error", "view"), value
 
     def fine() -> tuple:
         user, charged_at = pick(skewed(writers), skewed(writers), None), pick(time(), time(), None)
@@ -101,10 +106,5 @@ def odd_tables(seed: int = 0, orders: int = 2_500) -> dict[str, list[tuple]]:
         "reports": with_repeats([(skewed(keys), pick(0.0, 5.0, 9.99, 10.0, 30.0), time()) for _ in range(3 * orders)]),
         "balance_transactions": with_repeats([fine() for _ in range(orders)]),
         "score_history": [version(BIG + 3 * number) for number in draw.sample(keys, orders)],
-        "events": with_repeats(
-            [
-                (key // 2, time(), skewed(writers), pick("error", "Error", "view"), mostly(key / 7, math.nan, -math.inf))
-                for key in keys
-            ]
-        ),
+        "events": with_repeats([*map(event, keys)]),
     }

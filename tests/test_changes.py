@@ -40,7 +40,8 @@ def test_the_change_rule(spark):
         fresh.append(BASE._replace(writer_id=writer, **score))
     history = frame(spark, VERSION, [(number, *score) for number, score in enumerate(stored)])
     marked = tuples(mark_changes(frame(spark, SCORE, fresh), history), "writer_id", "appended")
-    assert {name: appended for name, (_, appended) in zip(CASES, marked)} == {name: case[2] for name, case in CASES.items()}
+    for (name, (_, _, expected)), (_, appended) in zip(CASES.items(), marked, strict=True):
+        assert appended == expected, name
 
 
 def test_the_current_version_is_the_last_written_with_its_nulls(spark):

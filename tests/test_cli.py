@@ -17,9 +17,8 @@ ORDERS = [order(1), order(2, state_id=4, date_state_change=minute(50)), order(3,
 @pytest.fixture
 def tables(spark, tmp_path) -> str:
     version = (3, 1, 0.5, 0.8, 2, 0.5, minute(50))
-    return write_tables(
-        tmp_path, work_orders=ORDERS, events=[(1, minute(0), 9, "error", 1.0)], score_history=[(1, *version), (2, *version)]
-    )
+    history = [(1, *version), (2, *version)]
+    return write_tables(tmp_path, work_orders=ORDERS, events=[(1, minute(0), 9, "error", 1.0)], score_history=history)
 
 
 @pytest.fixture

@@ -81,7 +81,8 @@ def test_active_writer_estimates_of_the_supplied_tables(spark):
         WHERE day BETWEEN last_day - 29 AND last_day
         GROUP BY ALL ORDER BY ALL
     """
-    exact, estimated = run_sql(counted, folder), approx_active_writers(spark, folder).sort("metrics_id", "last_day").toArrow()
+    exact = run_sql(counted, folder)
+    estimated = approx_active_writers(spark, folder).sort("metrics_id", "last_day").toArrow()
     for name in ("metrics_id", "last_day", "observations"):
         assert estimated[name].equals(exact[name])
     np.testing.assert_allclose(estimated["active_writers"], exact["active_writers"], rtol=0.05)
@@ -97,6 +98,8 @@ def test_the_window_of_active_writers_has_thirty_calendar_days(spark):
 
 def test_many_active_writers_are_estimated_within_five_percent(spark):
     rows = spark.range(400_000).selectExpr(
-        "1 AS metrics_id", "id div 2 AS writer_id", "make_timestamp_ntz(2018, 1, 1 + id % 3, 0, 0, 0) AS date_observation"
+        "1 AS metrics_id",
+        "id div 2 AS writer_id",
+        "make_timestamp_ntz(2018, 1, 1 + id % 3, 0, 0, 0) AS date_observation",
     )
     assert tuples(active_writers(rows))[-1][2:] == (400_000, pytest.approx(200_000, rel=0.05))

@@ -133,8 +133,9 @@ def test_a_late_or_repeated_load_cannot_replace_a_newer_rating(spark, tmp_path):
 
 
 def test_new_scorecards_replace_the_old_without_disturbing_their_readers(spark, tmp_path):
-    old, new = (
-        export_scorecards(small_sources(spark, work_orders=[order(1, writer_id=writer)]), str(tmp_path), {"c": CANCEL_RATE})
-        for writer in (1, 2)
-    )
+    def export(writer):
+        sources = small_sources(spark, work_orders=[order(1, writer_id=writer)])
+        return export_scorecards(sources, str(tmp_path), {"c": CANCEL_RATE})
+
+    old, new = export(1), export(2)
     assert (tuples(old, "writer_id", "c_count"), tuples(new, "writer_id", "c_count")) == ([(1, 1)], [(2, 1)])

@@ -52,7 +52,8 @@ def test_strata_leave_the_bootstrap_as_it_is_and_it_repeats_exactly(spark):
         return metrics_id, writer_id, draw.expovariate(1) if writer_id % 50 else None, spread, 20, None, None
 
     large = [writer(1, number, draw.choice([None, draw.random()])) for number in range(1_000)]
-    too_few, noiseless = [writer(2, number, 1.0) for number in range(9)], [writer(3, number, 0.0) for number in range(30)]
+    too_few = [writer(2, number, 1.0) for number in range(9)]
+    noiseless = [writer(3, number, 0.0) for number in range(30)]
     statistics = frame(spark, STATISTICS, large + too_few + noiseless)
     intervals = bootstrap_signal_to_noise(statistics, writers_per_stratum=200)
     first, *others = sorted(intervals.collect())
@@ -69,7 +70,8 @@ def assert_likelihood_is_greatest(alpha: float, beta: float, counts: list[tuple[
         return sum(np.sum(lengths > step) * np.log(shapes + step) for step in range(max(lengths.max(), 1)))
 
     def per_writer(alphas, betas):
-        return (log_rising(alphas, hits) + log_rising(betas, trials - hits) - log_rising(alphas + betas, trials)) / len(hits)
+        total = log_rising(alphas, hits) + log_rising(betas, trials - hits) - log_rising(alphas + betas, trials)
+        return total / len(hits)
 
     grid = np.geomspace(0.01, 1000, 250)
     assert 0.01 <= min(alpha, beta) and max(alpha, beta) <= 1000
@@ -86,13 +88,20 @@ def test_the_prior_of_the_supplied_tables_is_the_most_likely(spark):
     assert_same_rows(rates.select("writer_id", "order_count", "cancellations"), run_sql(counted, folder))
     [(alpha, beta)] = tuples(rates.select("alpha", "beta").distinct())
     assert_likelihood_is_greatest(alpha, beta, tuples(rates, "cancellations", "order_count"))
-    assert all(row.smoothed_rate == (row.cancellations + alpha) / (row.order_count + alpha + beta) for row in rates.collect())
+    for row in rates.collect():
+        assert row.smoothed_rate == (row.cancellations + alpha) / (row.order_count + alpha + beta)
 
 
 @pytest.mark.parametrize(
     "counts",
-    [[(0, 5), (0, 900)], [(4, 4)], [(0, 1), (1, 1)], [(0, 60), (60, 60)], [(30, 300)] * 9, [(50, 100)] * 6 + [(0, 4), (4, 4)] * 5],
-    ids=["none", "all", "single orders", "opposites", "no spread", "two peaks"],
+    [
+        pytest.param([(0, 5), (0, 900)], id="none"),
+        pytest.param([(4, 4)], id="all"),
+        pytest.param([(0, 1), (1, 1)], id="single orders"),
+        pytest.param([(0, 60), (60, 60)], id="opposites"),
+        pytest.param([(30, 300)] * 9, id="no spread"),
+        pytest.param([(50, 100)] * 6 + [(0, 4), (4, 4)] * 5, id="two peaks"),
+    ],
 )
 def test_the_prior_is_found_at_the_edges_of_its_range(spark, counts):
     alpha, beta = fit_beta_binomial(frame(spark, table(hits=BIGINT, trials=BIGINT), counts), "hits", "trials")
@@ -158,7 +167,10 @@ def test_outcomes_from_the_cutoff_on_do_not_influence_any_risk(spark):
     def with_outcomes(state):
         still_open = order(70, date_state_change=CUTOFF, state_id=state)
         later = [order(80 + n, writer_id=n, order_date=CUTOFF, state_id=state) for n in range(2)]
-        odd = [order(90 + n, writer_id=99, site_id=n, order_date=CUTOFF, order_total_usd=price) for n, price in enumerate([None, Decimal(-1)])]
+        odd = [
+            order(90 + n, writer_id=99, site_id=n, order_date=CUTOFF, order_total_usd=price)
+            for n, price in enumerate([None, Decimal(-1)])
+        ]
         return risks(spark, [*past, still_open, *later, *odd])
 
     reliable, unreliable, *newcomers = with_outcomes(3)
@@ -182,7 +194,8 @@ def test_rating_forecasts_beat_the_training_mean_on_later_ratings(spark):
     training = run_sql(f"FROM ({sql.ratings()}) WHERE date_observation < '{CUTOFF}'", folder).to_pandas().metrics_value
     scored = forecasts.toPandas()
     assert scored.predicted_rating.between(training.min(), training.max()).all()
-    assert np.linalg.norm(scored.rating - scored.predicted_rating) <= 0.97 * np.linalg.norm(scored.rating - training.mean())
+    error = np.linalg.norm(scored.rating - scored.predicted_rating)
+    assert error <= 0.97 * np.linalg.norm(scored.rating - training.mean())
 
 
 def rating_forecasts(spark, rows):
@@ -226,5 +239,6 @@ def test_few_distinct_profiles_each_get_a_segment(spark, values):
     constant = [(3, writer, 0.1, None, 10, None, None) for writer in range(len(values) + 1)]
     found = segment_writers(frame(spark, STATISTICS, varying + constant), [CUSTOMER_RATING, CANCEL_RATE]).collect()
     assert len(found) == len(values)
-    assert len({row.segment for row in found}) == len({(row.segment, values[row.writer_id]) for row in found}) == len(set(values))
+    pairings = {(row.segment, values[row.writer_id]) for row in found}
+    assert len({row.segment for row in found}) == len(pairings) == len(set(values))
     assert all(row.distance == pytest.approx(0, abs=1e-9) for row in found)

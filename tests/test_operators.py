@@ -121,7 +121,9 @@ def test_every_rank_of_every_step_is_found(members):
     spans = [(0, start, start + length, float(value)) for start, length, value in members]
     events = [(step, value, change) for _, start, stop, value in spans for step, change in ((start, 1), (stop, -1))]
     expected = [
-        (step, rank, value) for (_, step), held in values_by_step(spans).items() for rank, value in enumerate(sorted(held))
+        (step, rank, value)
+        for (_, step), held in values_by_step(spans).items()
+        for rank, value in enumerate(sorted(held))
     ]
     wanted = pd.DataFrame(expected, columns=["step", "rank_in_slice", "expected"])
     found = values_at_ranks(pd.DataFrame(events, columns=["step", "value", "change"]), wanted)

@@ -54,7 +54,9 @@ def test_top_quantile_can_be_any_expression(example):
     assert tuples(scores, "writer_id", "top_quantile") == [(1, 1.0), (2, 0.75), (3, 0.25), (4, 0.5)]
 
 
-@pytest.mark.parametrize(("metric", "shares"), [(CUSTOMER_RATING, [0.75, 0.75, 0.25, 1]), (CANCEL_RATE, [0.75, 0.75, 1, 0.25])])
+@pytest.mark.parametrize(
+    ("metric", "shares"), [(CUSTOMER_RATING, [0.75, 0.75, 0.25, 1]), (CANCEL_RATE, [0.75, 0.75, 1, 0.25])]
+)
 def test_equal_fractions_share_their_standing(spark, metric, shares):
     records = [[1.0, 0.0, 0.0], [1.0, 0.0, 0.0] * 2, [0.0], [1.0], [None]]
     rows = [(metric.metrics_id, 1, writer, None, value) for writer, values in enumerate(records) for value in values]
@@ -65,7 +67,8 @@ def test_equal_fractions_share_their_standing(spark, metric, shares):
 def test_merged_tallies_equal_one_tally_even_far_from_zero(spark):
     rows = frame(spark, LABELLED, random_observations(1, orderless=0.2))
     rows = rows.withColumn("metrics_value", F.col("metrics_value") + 1e8)
-    merged = merge_tallies(tally(rows.where("order_id < 150")), tally(rows.where("order_id >= 150 OR order_id IS NULL")))
+    first, second = rows.where("order_id < 150"), rows.where("order_id >= 150 OR order_id IS NULL")
+    merged = merge_tallies(tally(first), tally(second))
     assert_same_rows(tally_statistics(merged), writer_statistics(rows), tolerance=1e-6)
 
 

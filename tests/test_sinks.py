@@ -42,7 +42,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert dict(tuples(keyed.read(as_of=commit))) == states[commit]
     assert sorted(tuples(keyed.read()), key=str) == sorted(states[-1].items(), key=str)
     probes = frame(spark, PAIRS, [(None, 0), (1, 0), (1, 0), (2, 0), (99, 0)])
-    assert dict(tuples(keyed.lookup(probes))) == {key: value for key, value in states[-1].items() if key in (None, 1, 2)}
+    assert dict(tuples(keyed.lookup(probes))) == {key: states[-1][key] for key in (None, 1, 2) if key in states[-1]}
+    needed = " ".join(keyed.read().inputFiles())
+    assert len(keyed.superseded()) == 6 and not any(folder in needed for folder in keyed.superseded())
     with pytest.raises(ValueError, match="cannot take commit 4"):
         keyed.upsert(probes, commit=4)
 
@@ -110,7 +112,8 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database,
 
 def test_a_rejected_upsert_keeps_the_old_summary_in_an_existing_table(spark, database):
     numbers = ", ".join(f"{name} DOUBLE" for name in SUMMARY.names[2:])
-    database.execute(spark, f"CREATE TABLE kpis (metrics_id INT, metrics_name VARCHAR(40), {numbers}, CHECK (median < 1))")
+    columns = f"metrics_id INT, metrics_name VARCHAR(40), {numbers}"
+    database.execute(spark, f"CREATE TABLE kpis ({columns}, CHECK (median < 1))")
     store = DatabaseStore(spark, database, summary_table="kpis")
     store.upsert_summaries(frame(spark, SUMMARY, [summary(1, 0.1)]))
     with pytest.raises(Py4JJavaError, match="check constraint"):

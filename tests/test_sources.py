@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, data_dir, frame, physical_plan, smal
 def test_every_declared_column_is_in_the_supplied_tables(spark):
     folder = data_dir("sf0.001")
     for name in TABLES:
-        assert set(parquet_sources(spark, folder)[name].dtypes) <= set(spark.read.parquet(f"{folder}/{name}.parquet").dtypes)
+        declared, stored = parquet_sources(spark, folder)[name], spark.read.parquet(f"{folder}/{name}.parquet")
+        assert set(declared.dtypes) <= set(stored.dtypes)
 
 
 def test_an_undeclared_table_is_reported(spark):
@@ -56,7 +57,7 @@ def test_rows_survive_a_database_and_are_read_in_parallel_with_filters_pushed_do
 
     observed = CANCEL_RATE.observe(sources)
     assert tuples(observed, "order_id") == [(-5,), (2**62,)]
-    assert "numPartitions=8" in physical_plan(observed)
+    assert "numPartitions=3" in physical_plan(observed)
     assert "Filter " not in physical_plan(observed)
 
 

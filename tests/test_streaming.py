@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scorewright import ParquetStore, streaming
-from scorewright.metrics import CANCEL_RATE
+from scorewright import ParquetStore, parquet_sources, streaming
+from scorewright.metrics import CANCEL_RATE, REASSIGN_RATE
 from scorewright.metrics.cancellations import extract_cancellations
 from scorewright.sources import read_feed
 from scorewright.sources.schemas import SCORE, TABLES, VERSION
 from tests.examples import minute, order
-from tests.support import arrow_table, frame, settings, small_sources, tuples
+from tests.support import arrow_table, frame, physical_plan, settings, small_sources, tuples
 
 CANCELLED = 4
 
@@ -135,6 +135,23 @@ def test_reassignments_and_orders_are_followed_together(spark, tmp_path, state):
     assert caught_up(live) == [(1, 0.5, 2, minute(5))]
 
 
+def test_a_batch_is_joined_adaptively_and_to_the_tables_as_they_are_then(spark, tmp_path, state):
+    removals, orders = Feed(spark, tmp_path, "reassignments"), tmp_path / "work_orders.parquet"
+    sources, plans = parquet_sources(spark, str(tmp_path)), []
+
+    def observe(batch):
+        observations = REASSIGN_RATE.observe(sources.with_tables(reassignments=batch)).where("metrics_value = 1")
+        plans.append(physical_plan(observations))
+        return observations
+
+    live = streaming.JoinedScores(removals.stream, state, observe)
+    for number in (1, 2):
+        frame(spark, TABLES["work_orders"], [order(number)]).write.mode("append").parquet(str(orders))
+        removals.deliver((number, 1, None, minute(number)))
+        assert caught_up(live) == [(1, 1.0, number, minute(number))]
+    assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
+
+
 def test_a_writer_is_alerted_on_entering_the_band_and_again_only_after_leaving_it(spark, tmp_path, state):
     orders = Feed(spark, tmp_path, "work_orders")
     live = streaming.live_cancel_rate(small_sources(spark), state, orders.stream)
@@ -179,7 +196,7 @@ def test_an_older_version_that_arrives_late_changes_nothing(spark, tmp_path, sta
 
 def test_a_stores_own_history_can_be_followed(spark, tmp_path, state):
     store = ParquetStore(spark, f"{tmp_path}/store")
-    store.import_history(frame(spark, VERSION, [(5, 1, 1, 0.5, 0.8, 1, None, None), (6, 2, 1, 0.5, 0.8, 1, None, None)]))
+    store.import_history(frame(spark, VERSION, [(metric, metric, 1, 0.5, 0.8, 1, None, None) for metric in (1, 2)]))
     current = streaming.live_current_versions(store.history_feed(), state)
     current.start().awaitTermination()
     store.append_scores(frame(spark, SCORE, [(2, 1, 0.5, 0.8, 2, None, None)]))
