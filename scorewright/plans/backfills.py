@@ -1,7 +1,9 @@
-"""Trial runs of the backfill on a scratch store, returning what it stored."""
+"""Trial runs of the backfill on a scratch store. ``options``, such as dates and period, go to ``backfill``."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.jobs import backfill, store_final_summaries
@@ -10,20 +12,19 @@ from scorewright.metrics.events import ERROR_RATE
 from scorewright.plans import sql
 from scorewright.plans.inputs import all_observations, stored_history, trial_store
 from scorewright.scoring import plan_replay
-from scorewright.sinks import ParquetStore
 from scorewright.sources import parquet_sources
 from scorewright.sources.schemas import SCORE
 
 
-def _appended(store: ParquetStore) -> DataFrame:
+def _appended(spark: SparkSession, data_dir: str, history: DataFrame | None = None, **options: Any) -> DataFrame:
+    store = trial_store(spark, history)
+    backfill(parquet_sources(spark, data_dir), store, **options)
     return store.history().where("run_seq > 0").select(*SCORE.names, "snapshot_no", "cutoff")
 
 
-def backfill_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_all_metrics(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The history that replaying all five metrics hour by hour leaves in an empty store."""
-    store = trial_store(spark)
-    backfill(parquet_sources(spark, data_dir), store)
-    return _appended(store)
+    return _appended(spark, data_dir, **options)
 
 
 BACKFILL_ALL_METRICS_SQL = f"""
@@ -32,11 +33,9 @@ BACKFILL_ALL_METRICS_SQL = f"""
 """
 
 
-def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_resume(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The versions that the hourly replay appends when it continues from the stored history."""
-    store = trial_store(spark, stored_history(spark, data_dir))
-    backfill(parquet_sources(spark, data_dir), store)
-    return _appended(store)
+    return _appended(spark, data_dir, stored_history(spark, data_dir), **options)
 
 
 BACKFILL_RESUME_SQL = f"""
@@ -48,11 +47,9 @@ BACKFILL_RESUME_SQL = f"""
 """
 
 
-def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_rerun(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The versions appended when the whole past is replayed on top of the stored history, as after a source repair."""
-    store = trial_store(spark, stored_history(spark, data_dir))
-    backfill(parquet_sources(spark, data_dir), store, resume=False)
-    return _appended(store)
+    return _appended(spark, data_dir, stored_history(spark, data_dir), resume=False, **options)
 
 
 BACKFILL_RERUN_SQL = f"""
@@ -75,11 +72,9 @@ _IN_LAST_SNAPSHOT = """
 BACKFILL_METRIC_SUMMARIES_SQL = f"WITH {sql.replayed(sql.OBSERVATIONS)} {sql.summary(_IN_LAST_SNAPSHOT, 50)}"
 
 
-def custom_metric_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_metric_backfill(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The history that replaying a user-defined metric, the error rate of the activity log, leaves."""
-    store = trial_store(spark)
-    backfill(parquet_sources(spark, data_dir), store, [ERROR_RATE])
-    return _appended(store)
+    return _appended(spark, data_dir, metrics=[ERROR_RATE], **options)
 
 
 CUSTOM_METRIC_BACKFILL_SQL = f"""

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.metrics import REASSIGN_RATE
 from scorewright.metrics.fines import extract_fines
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations
+from scorewright.plans.inputs import all_observations, tables
 from scorewright.reports import breakdowns
-from scorewright.sources import parquet_sources
 
 VOLUME_GROUPS = [0, 1, 10, 20, 50, 200]
 COMPLETE_PERCENTS = [50, 80, 95]
@@ -36,7 +35,7 @@ ORDER_OUTCOMES_SQL = f"""
 
 def reassign_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each writer was taken off orders."""
-    return breakdowns.reassignment_reasons(parquet_sources(spark, data_dir))
+    return breakdowns.reassignment_reasons(tables(spark, data_dir))
 
 
 REASSIGN_REASON_BREAKDOWN_SQL = f"""
@@ -54,7 +53,7 @@ REASSIGN_REASON_BREAKDOWN_SQL = f"""
 
 def reassign_rate_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writers' reassignment rates against the number of orders they closed."""
-    return breakdowns.reassignments_by_volume(REASSIGN_RATE.observe(parquet_sources(spark, data_dir)), VOLUME_GROUPS)
+    return breakdowns.reassignments_by_volume(REASSIGN_RATE.observe(tables(spark, data_dir)), VOLUME_GROUPS)
 
 
 REASSIGN_RATE_BY_VOLUME_SQL = f"""
@@ -74,7 +73,7 @@ REASSIGN_RATE_BY_VOLUME_SQL = f"""
 
 def fine_share_of_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each writer's fines as a share of the pay on their orders."""
-    return breakdowns.fines_against_pay(extract_fines(parquet_sources(spark, data_dir)))
+    return breakdowns.fines_against_pay(extract_fines(tables(spark, data_dir)))
 
 
 FINE_SHARE_OF_PAY_SQL = f"""
@@ -88,7 +87,7 @@ FINE_SHARE_OF_PAY_SQL = f"""
 
 def plagiarism_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the plagiarism metric depends on the required completeness and the match threshold."""
-    return breakdowns.sweep_plagiarism_settings(parquet_sources(spark, data_dir), COMPLETE_PERCENTS, THRESHOLD_PERCENTS)
+    return breakdowns.sweep_plagiarism_settings(tables(spark, data_dir), COMPLETE_PERCENTS, THRESHOLD_PERCENTS)
 
 
 PLAGIARISM_THRESHOLD_SWEEP_SQL = " UNION ALL ".join(

@@ -13,6 +13,7 @@ from scorewright.metrics.fines import extract_fines, extract_fines_by_writer
 from scorewright.metrics.reassignments import closures, removals, with_reason
 from scorewright.operators.joins import union_all
 from scorewright.plans import sql
+from scorewright.plans.inputs import tables
 from scorewright.sources import parquet_sources
 from scorewright.storage import scratch_folder
 
@@ -21,7 +22,7 @@ _AMOUNTS = ("writer_total", "total_fine_usd")
 
 def rating_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest customer rating per order and active, rated writer."""
-    return CUSTOMER_RATING.observe(parquet_sources(spark, data_dir))
+    return CUSTOMER_RATING.observe(tables(spark, data_dir))
 
 
 RATING_OBSERVATIONS_SQL = sql.ratings()
@@ -29,7 +30,7 @@ RATING_OBSERVATIONS_SQL = sql.ratings()
 
 def reassign_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1 for each reassignment, with the name of its reason, and a 0 for each closed order."""
-    sources = parquet_sources(spark, data_dir)
+    sources = tables(spark, data_dir)
     return REASSIGN_RATE.label(union_all([with_reason(removals(sources), sources), closures(sources)]), "reason")
 
 
@@ -38,7 +39,7 @@ REASSIGN_OBSERVATIONS_SQL = sql.reassignments()
 
 def cancel_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each real, paid, closed order was cancelled."""
-    return CANCEL_RATE.observe(parquet_sources(spark, data_dir))
+    return CANCEL_RATE.observe(tables(spark, data_dir))
 
 
 CANCEL_OBSERVATIONS_SQL = sql.cancellations()
@@ -46,7 +47,7 @@ CANCEL_OBSERVATIONS_SQL = sql.cancellations()
 
 def plagiarism_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest check of an uploader's complete drafts for an order found plagiarism."""
-    return PLAGIARISM_RATE.observe(parquet_sources(spark, data_dir))
+    return PLAGIARISM_RATE.observe(tables(spark, data_dir))
 
 
 PLAGIARISM_OBSERVATIONS_SQL = sql.plagiarism()
@@ -54,7 +55,7 @@ PLAGIARISM_OBSERVATIONS_SQL = sql.plagiarism()
 
 def fine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and sum of settled fines on each real, paid, closed order."""
-    return FINE_RATE.label(extract_fines(parquet_sources(spark, data_dir)), *_AMOUNTS)
+    return FINE_RATE.label(extract_fines(tables(spark, data_dir)), *_AMOUNTS)
 
 
 FINE_OBSERVATIONS_SQL = sql.fines()
@@ -62,7 +63,7 @@ FINE_OBSERVATIONS_SQL = sql.fines()
 
 def fine_observations_by_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and sum of settled fines per order and fined user."""
-    return FINE_RATE.label(extract_fines_by_writer(parquet_sources(spark, data_dir)), *_AMOUNTS)
+    return FINE_RATE.label(extract_fines_by_writer(tables(spark, data_dir)), *_AMOUNTS)
 
 
 FINE_OBSERVATIONS_BY_WRITER_SQL = sql.fines(grain="order_id, charged")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from scorewright.jobs import compact_history
 from scorewright.metrics import METRICS_BY_NAME
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, stored_history, trial_store
+from scorewright.plans.inputs import all_observations, stored_history, trial_store, tables
 from scorewright.reports import history
 from scorewright.scoring import current_versions, score_writers
-from scorewright.sources import parquet_sources
 from scorewright.sources.schemas import VERSION
 
 
@@ -105,7 +104,7 @@ HISTORY_COMPACTION_SQL = sql.real_changes(f"SELECT id, {sql.SCORE_COLUMNS} FROM
 
 def scores_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the five scores that its writer had when it was placed."""
-    sources = parquet_sources(spark, data_dir)
+    sources = tables(spark, data_dir)
     return history.scores_when_ordered(sources["work_orders"], sources["score_history"], METRICS_BY_NAME)
 
 

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.metrics import METRICS, observe_all
 from scorewright.scoring import writer_statistics
 from scorewright.sinks import ParquetStore
-from scorewright.sources import parquet_sources
+from scorewright.sources import Sources, parquet_sources
 from scorewright.storage import scratch_folder
 
 
+def tables(spark: SparkSession, data_dir: str) -> Sources:
+    """The tables for a query that only reads. Jobs and the quality report also check the files' columns."""
+    return parquet_sources(spark, data_dir, check_columns=False)
+
+
 def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of the five built-in metrics from the default start date."""
-    return observe_all(parquet_sources(spark, data_dir), METRICS)
+    return observe_all(tables(spark, data_dir), METRICS)
 
 
 def all_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def all_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that earlier runs stored."""
-    return parquet_sources(spark, data_dir)["score_history"]
+    return tables(spark, data_dir)["score_history"]
 
 
 def trial_store(spark: SparkSession, history: DataFrame | None = None) -> ParquetStore:

@@ -13,9 +13,8 @@ from scorewright.models.forecasts import forecast_cancellations, forecast_values
 from scorewright.models.rate_prior import smoothed_cancel_rates
 from scorewright.models.segments import segment_writers
 from scorewright.models.site_effects import site_adjusted_risk
-from scorewright.plans.inputs import all_observations, all_statistics, stored_history
+from scorewright.plans.inputs import all_observations, all_statistics, stored_history, tables
 from scorewright.scoring import current_versions
-from scorewright.sources import parquet_sources
 
 TRAINING_END = datetime(2018, 10, 1)
 
@@ -27,17 +26,17 @@ def signal_to_noise_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_adjusted_cancel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writers' cancellation risk, separated from that of the sites they work for."""
-    return site_adjusted_risk(extract_cancellations(parquet_sources(spark, data_dir)))
+    return site_adjusted_risk(extract_cancellations(tables(spark, data_dir)))
 
 
 def cancel_rate_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation rates smoothed by a fitted prior, so that they are fair even after few orders."""
-    return smoothed_cancel_rates(extract_cancellations(parquet_sources(spark, data_dir)))
+    return smoothed_cancel_rates(extract_cancellations(tables(spark, data_dir)))
 
 
 def cancel_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:
     """How likely each order from the cutoff on was to be cancelled, learnt from the orders before it."""
-    return forecast_cancellations(extract_cancellations(parquet_sources(spark, data_dir)), cutoff)
+    return forecast_cancellations(extract_cancellations(tables(spark, data_dir)), cutoff)
 
 
 def rating_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:

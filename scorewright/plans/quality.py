@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
+from scorewright.plans.inputs import tables
 from scorewright.reports import quality
 from scorewright.sources import parquet_sources
 
@@ -30,7 +31,7 @@ OBSERVATION_QUALITY_REPORT_SQL = f"""
 
 def writer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rating metric covers each writer account, why not, and how many ratings that affects."""
-    return quality.rating_coverage(parquet_sources(spark, data_dir))
+    return quality.rating_coverage(tables(spark, data_dir))
 
 
 WRITER_ELIGIBILITY_SQL = """
@@ -47,7 +48,7 @@ WRITER_ELIGIBILITY_SQL = """
 
 def order_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order accounted for: scored for cancellations, or kept out by which rule."""
-    return quality.cancellation_funnel(parquet_sources(spark, data_dir))
+    return quality.cancellation_funnel(tables(spark, data_dir))
 
 
 ORDER_EXCLUSION_FUNNEL_SQL = f"""
@@ -68,7 +69,7 @@ ORDER_EXCLUSION_FUNNEL_SQL = f"""
 
 def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link that the extracts follow, checked for nulls, missing targets and keys that multiply rows."""
-    return quality.audit_links(parquet_sources(spark, data_dir))
+    return quality.audit_links(tables(spark, data_dir))
 
 
 def _audit(link: str, target: str) -> str:

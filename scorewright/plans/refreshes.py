@@ -1,8 +1,9 @@
-"""Trial runs of the refresh on a scratch store."""
+"""Trial runs of the refresh on a scratch store. ``options``, such as dates and minimum count, go to ``refresh``."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,9 @@ from scorewright.sources import parquet_sources
 from scorewright.sources.schemas import SCORE
 
 
-def _refresh_copy(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
+def _refresh_copy(spark: SparkSession, data_dir: str, metric: Metric, **options: Any) -> DataFrame:
     store = trial_store(spark, stored_history(spark, data_dir))
-    return refresh(parquet_sources(spark, data_dir), store, [metric])
+    return refresh(parquet_sources(spark, data_dir), store, [metric], **options)
 
 
 def _marked_scores(observed: str) -> str:
@@ -28,41 +29,41 @@ def _marked_scores(observed: str) -> str:
     """
 
 
-def refresh_customer_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_customer_rating(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Customer ratings since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, CUSTOMER_RATING)
+    return _refresh_copy(spark, data_dir, CUSTOMER_RATING, **options)
 
 
 REFRESH_CUSTOMER_RATING_SQL = _marked_scores(sql.ratings("2017-01-01"))
 
 
-def refresh_reassign_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reassign_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Reassignment rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, REASSIGN_RATE)
+    return _refresh_copy(spark, data_dir, REASSIGN_RATE, **options)
 
 
 REFRESH_REASSIGN_RATE_SQL = _marked_scores(sql.reassignments("2017-01-01"))
 
 
-def refresh_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_cancel_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Cancellation rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, CANCEL_RATE)
+    return _refresh_copy(spark, data_dir, CANCEL_RATE, **options)
 
 
 REFRESH_CANCEL_RATE_SQL = _marked_scores(sql.cancellations("2017-01-01"))
 
 
-def refresh_plagiarism_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_plagiarism_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Plagiarism rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, PLAGIARISM_RATE)
+    return _refresh_copy(spark, data_dir, PLAGIARISM_RATE, **options)
 
 
 REFRESH_PLAGIARISM_RATE_SQL = _marked_scores(sql.plagiarism("2017-01-01"))
 
 
-def refresh_fine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_fine_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Fine rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, FINE_RATE)
+    return _refresh_copy(spark, data_dir, FINE_RATE, **options)
 
 
 REFRESH_FINE_RATE_SQL = _marked_scores(sql.fines("2017-01-01"))
@@ -86,10 +87,10 @@ _SCORES_OF_EACH_RUN = f"""
 REFRESH_SUCCESSIVE_RUNS_SQL = sql.real_changes(_SCORES_OF_EACH_RUN, "run_seq")
 
 
-def custom_metric_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_metric_refresh(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The history after one refresh of a user-defined metric, the mean event value of the activity log."""
     store = trial_store(spark)
-    refresh(parquet_sources(spark, data_dir), store, [EVENT_VALUE])
+    refresh(parquet_sources(spark, data_dir), store, [EVENT_VALUE], **options)
     return store.history().select(*SCORE.names)
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.config import REPLAY_PERIOD
 from scorewright.metrics import CANCEL_RATE
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations
+from scorewright.plans.inputs import all_observations, tables
 from scorewright.scoring import SCORE_KEY, plan_replay
 from scorewright.scoring.replay import SNAPSHOT_KEY
 from scorewright.scoring.scores import MEASURES
-from scorewright.sources import parquet_sources
 
 
 def replay_cutoffs(spark: SparkSession, data_dir: str, period: timedelta = REPLAY_PERIOD) -> DataFrame:
@@ -91,5 +90,5 @@ EXPANDING_SUMMARY_SQL = f"""
 
 def approx_expanding_quantiles(spark: SparkSession, data_dir: str, resolution: float = 1 / 128) -> DataFrame:
     """The cancellation rate's quantiles in every hourly snapshot, to within 0.004: enough for a chart."""
-    replay = plan_replay(CANCEL_RATE.observe(parquet_sources(spark, data_dir)))
+    replay = plan_replay(CANCEL_RATE.observe(tables(spark, data_dir)))
     return replay.coarse_quantiles(resolution).drop("metrics_id")

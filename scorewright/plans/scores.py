@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.config import MIN_OBS_COUNT
 from scorewright.metrics import METRICS, builtin_metrics
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, all_statistics
+from scorewright.plans.inputs import all_observations, all_statistics, tables
 from scorewright.scoring import (
     SCORE_KEY,
     approximate_quantiles,
@@ -20,7 +20,6 @@ from scorewright.scoring import (
     trailing_statistics,
 )
 from scorewright.scoring.scores import MEASURES
-from scorewright.sources import parquet_sources
 from scorewright.storage import materialize
 
 
@@ -70,7 +69,7 @@ RANKED_TOP_QUANTILE_SQL = f"""
 
 def selected_writer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ratings of a list of writers, active or not: here, all who were ever taken off an order."""
-    sources = parquet_sources(spark, data_dir)
+    sources = tables(spark, data_dir)
     listed = sources["reassignments"].select("writer_id").dropna()
     rating = builtin_metrics(rated_writers=listed)["customer_rating"]
     return score_writers(rating.observe(sources)).select("writer_id", *MEASURES)

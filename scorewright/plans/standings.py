@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.jobs import export_scorecards
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_statistics, stored_history
+from scorewright.plans.inputs import all_statistics, stored_history, tables
 from scorewright.reports import standings
 from scorewright.scoring import current_versions
 from scorewright.sources import parquet_sources
@@ -67,7 +67,7 @@ WRITER_QUANTILE_BANDS_SQL = f"""
 
 def ban_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active writers whose current score reaches a metric's ban threshold."""
-    sources = parquet_sources(spark, data_dir)
+    sources = tables(spark, data_dir)
     return standings.at_ban_threshold(current_versions(sources["score_history"]), sources["site_users"], METRICS)
 
 

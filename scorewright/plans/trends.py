@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS, observe_all
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations
+from scorewright.plans.inputs import all_observations, tables
 from scorewright.reports import trends
-from scorewright.sources import parquet_sources
 
 
 def score_shifts(spark: SparkSession, data_dir: str, today: datetime = datetime(2019, 1, 1)) -> DataFrame:
@@ -40,7 +39,7 @@ SCORE_SHIFTS_SQL = f"""
 
 def site_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric by site and month, with subtotals and totals."""
-    sources = parquet_sources(spark, data_dir)
+    sources = tables(spark, data_dir)
     return trends.by_site_and_month(observe_all(sources, METRICS), sources["work_orders"])
 
 

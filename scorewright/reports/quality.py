@@ -118,26 +118,24 @@ def audit_links(sources: Sources, links: Mapping[str, Sequence[str]] = LINKS) ->
 
 def _audit_target(sources: Sources, target: str, links: Sequence[str]) -> DataFrame:
     """All links to one table are counted in one aggregation with its keys, so no join can meet a hot key."""
-    key, origin = F.col("key"), F.col("origin")
     columns = [(target, sources[target].columns[0]), *(link.split(".") for link in links)]
     keys = union_all(
-        sources[table].select(F.col(column).alias("key"), F.lit(index).alias("origin"))
+        sources[table].selectExpr(f"{column} AS key", f"{index} AS origin")
         for index, (table, column) in enumerate(columns)
     )
-    counts = keys.groupBy(key).agg(*(F.count_if(origin == index).alias(f"n{index}") for index in range(len(columns))))
+    counts = [F.expr(f"count_if(origin = {index}) AS n{index}") for index in range(len(columns))]
 
-    def audit(index: int, link: str) -> Column:
-        rows = F.col(f"n{index}")
+    def audit(link: str, rows: str) -> Column:
         return record(
             link=link,
-            row_count=or_zero(F.sum(rows)),
-            null_refs=or_zero(F.sum(F.when(key.isNull(), rows))),
-            dangling_refs=or_zero(F.sum(F.when(key.isNotNull() & (F.col("n0") == 0), rows))),
-            max_rows_per_value=or_zero(F.max(F.when(key.isNotNull(), rows))),
+            row_count=F.sum(rows),
+            null_refs=F.expr(f"sum({rows}) FILTER (WHERE key IS NULL)"),
+            dangling_refs=F.expr(f"sum({rows}) FILTER (WHERE key IS NOT NULL AND n0 = 0)"),
+            max_rows_per_value=F.expr(f"max({rows}) FILTER (WHERE key IS NOT NULL)"),
         )
 
-    audits = F.array(*(audit(index, link) for index, link in enumerate(links, start=1)))
-    return counts.agg(audits.alias("audits")).select(F.inline("audits"))
+    audits = F.array(*(audit(link, f"n{index}") for index, link in enumerate(links, start=1)))
+    return keys.groupBy("key").agg(*counts).agg(audits.alias("audits")).select(F.inline("audits")).fillna(0)
 
 
 def _first_failure(tests: Mapping[str, Column], passed: str) -> Column:

@@ -58,11 +58,12 @@ def drop_unchanged_in_short_runs(versions: DataFrame, in_order: WindowSpec) -> D
     ``versions`` needs the writer's ``stored`` values, which count as a version before the first. A new count is
     always kept, so the last version kept is then one of the two before.
     """
-    values = compared_values()
-    lagged = versions.withColumns({f"lag{steps}": F.lag(values, steps).over(in_order) for steps in (1, 2)})
-    before, two_before = F.coalesce("lag1", "stored"), F.coalesce("lag2", "stored")
-    last_kept = F.when(has_changed(two_before, before), before).otherwise(two_before)
-    return lagged.where(has_changed(last_kept, values)).drop("stored", "lag1", "lag2")
+    lags = {f"lag{steps}": F.lag("values", steps).over(in_order) for steps in (1, 2)}
+    lagged = versions.withColumn("values", compared_values()).withColumns(lags)
+    values, before, two_before = F.col("values"), F.coalesce("lag1", "stored"), F.coalesce("lag2", "stored")
+    # Choosing between two comparisons, not between two operands, keeps the generated code small enough to compile.
+    keep = F.when(has_changed(two_before, before), has_changed(before, values))
+    return lagged.where(keep.otherwise(has_changed(two_before, values))).drop("stored", "values", *lags)
 
 
 def drop_unchanged(versions: DataFrame, block_size: int = VERSIONS_PER_BLOCK) -> DataFrame:

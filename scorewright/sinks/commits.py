@@ -1,7 +1,7 @@
 """Parquet tables that change by adding folders, so that a stopped job never leaves half a write behind.
 
-Nothing that was published is modified or removed. The file system must rename folders atomically, as it must
-for Spark's own streaming checkpoints.
+Nothing that was published is modified or removed. The file system must rename folders atomically, as HDFS
+does and plain object stores do not.
 """
 
 from __future__ import annotations

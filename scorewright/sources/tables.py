@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorewright.sources.database import Database
-from scorewright.sources.schemas import SIDE_TABLES, TABLES, conform
+from scorewright.sources.schemas import SIDE_TABLES, TABLES, conform, require_columns
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,22 @@ class Sources:
         return replace(self, read=read)
 
 
-def parquet_sources(spark: SparkSession, folder: str) -> Sources:
-    """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-    return Sources(lambda name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}.parquet"))
+def parquet_sources(spark: SparkSession, folder: str, check_columns: bool = True) -> Sources:
+    """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    Spark fills a declared column that the files lack with nulls. ``check_columns`` makes that an error, at the
+    price of one small job per table.
+    """
+    checked = set()
+
+    def read(name: str, schema: StructType) -> DataFrame:
+        path = f"{folder}/{name}.parquet"
+        if check_columns and name not in checked:
+            require_columns(spark.read.parquet(path), schema.names, path)
+            checked.add(name)
+        return spark.read.schema(schema).parquet(path)
+
+    return Sources(read)
 
 
 def catalog_sources(spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Sources:

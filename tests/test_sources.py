@@ -22,6 +22,12 @@ def test_every_declared_column_is_in_the_supplied_tables(spark):
         assert set(declared.dtypes) <= set(stored.dtypes)
 
 
+def test_parquet_files_that_lack_a_declared_column_are_rejected(spark, tmp_path):
+    frame(spark, TABLES["reasons"], [(1, "Late")]).drop("name").write.parquet(f"{tmp_path}/reasons.parquet")
+    with pytest.raises(MissingColumnError, match="name"):
+        parquet_sources(spark, str(tmp_path))["reasons"]
+
+
 def test_an_undeclared_table_is_reported(spark):
     with pytest.raises(KeyError, match="with_tables"):
         small_sources(spark)["invoices"]
