@@ -7,13 +7,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import finite
 from scorewright.metrics import Metric
+from scorewright.operators.joins import union_all
 from scorewright.operators.latest import keep_latest
-from scorewright.scoring import SCORE_KEY
+from scorewright.scoring import SCORE_KEY, current_versions
 from scorewright.session import shuffle_partitions
 from scorewright.sinks.commits import Commits
 from scorewright.sources import Database
@@ -55,7 +56,11 @@ class ResultStore(ABC):
 
     def history_of(self, metrics: Sequence[Metric]) -> DataFrame:
         """The stored versions of some metrics. The others are not read."""
-        return self.history().where(F.col("metrics_id").isin([metric.metrics_id for metric in metrics]))
+        return self.history().where(_is_one_of(metrics))
+
+    def recent_history_of(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Enough of these metrics' versions to include each writer's current one."""
+        return self.history_of(metrics)
 
     def summary_of(self, metric: Metric) -> Row | None:
         """One metric's stored summary, if it has one."""
@@ -67,12 +72,16 @@ class ParquetStore(ResultStore):
 
     ``history/`` is an ordinary Parquet table, partitioned by ``run_seq`` and ``metrics_id``, to which every
     append adds one run. ``summary/`` holds numbered editions of the summary table, the greatest being current.
+    Every ``digest_after`` runs, the current versions are copied to ``digest/``, so that comparing new scores
+    with the stored ones does not get slower as the history grows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, digest_after: int = 16):
         self._spark = spark
         self._runs = Commits(spark, f"{folder}/history", extended(VERSION, **_PROVENANCE), "run_seq", ["metrics_id"])
         self._editions = Commits(spark, f"{folder}/summary", SUMMARY, "edition")
+        self._digests = Commits(spark, f"{folder}/digest", VERSION, "run_seq", ["metrics_id"])
+        self._digest_after = digest_after
 
     def history(self) -> DataFrame:
         return self._runs.read()
@@ -80,6 +89,9 @@ class ParquetStore(ResultStore):
     def summaries(self) -> DataFrame:
         return self._editions.newest()
 
+    def recent_history_of(self, metrics: Sequence[Metric]) -> DataFrame:
+        return self._recent_history().where(_is_one_of(metrics))
+
     def history_feed(self) -> DataFrame:
         """The history, which must not be empty, as a stream that goes on with every later run."""
         return self._runs.feed()
@@ -92,7 +104,9 @@ class ParquetStore(ResultStore):
 
     def append_scores(self, scores: DataFrame) -> None:
         runs = self._runs.numbers()
-        self._runs.write(as_versions(scores, self._greatest_id(runs)), max(runs, default=0) + 1)
+        run = self._runs.write(as_versions(scores, self._greatest_id(runs)), max(runs, default=0) + 1)
+        if run - max(self._digests.numbers(), default=0) >= self._digest_after:
+            self._digests.write(current_versions(self._recent_history()), run)
 
     def upsert_summaries(self, summaries: DataFrame) -> None:
         editions = self._editions.numbers()
@@ -101,6 +115,12 @@ class ParquetStore(ResultStore):
         both = self._editions.read(editions[-1:]).unionByName(incoming)
         self._editions.write(keep_latest(both, ["metrics_id"], ["edition"]), number)
 
+    def _recent_history(self) -> DataFrame:
+        """The last digest, if there is one, and the runs after it."""
+        digest = self._digests.numbers()[-1:]
+        runs = self._runs.read([run for run in self._runs.numbers() if not digest or run > digest[0]])
+        return (union_all([self._digests.read(digest), runs]) if digest else runs).select(*VERSION.names)
+
     def _greatest_id(self, runs: list[int]) -> int:
         """Ids rise from run to run, so only the last run that stored anything is read."""
         for run in reversed(runs):
@@ -166,6 +186,10 @@ class DatabaseStore(ResultStore):
             self._database.execute(self._spark, f"DROP TABLE {staging}")
 
 
+def _is_one_of(metrics: Sequence[Metric]) -> Column:
+    return F.col("metrics_id").isin([metric.metrics_id for metric in metrics])
+
+
 def _storable(rows: DataFrame) -> DataFrame:
     """NaN and infinity become null, which is how the result tables say 'undefined'."""
     return rows.withColumns({each.name: finite(F.col(each.name)) for each in rows.schema if each.dataType == DOUBLE})

@@ -30,7 +30,7 @@ def record_history(store: ResultStore, metrics: Sequence[Metric]) -> Listener:
     """Append new and changed scores to the history. A batch delivered again finds its scores unchanged."""
 
     def listener(batch: ScoreBatch) -> None:
-        relevant = store.history_of(metrics).join(batch.touched.select(*SCORE_KEY), SCORE_KEY, "left_semi")
+        relevant = store.recent_history_of(metrics).join(batch.touched.select(*SCORE_KEY), SCORE_KEY, "left_semi")
         store.append_scores(mark_changes(with_top_quantile(batch.touched), relevant).where("appended"))
 
     return listener

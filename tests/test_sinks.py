@@ -17,7 +17,7 @@ from scorewright.sinks import KeyedTable
 from scorewright.sources import Database
 from scorewright.sources.schemas import BIGINT, SCORE, SUMMARY, VERSION, extended, table
 from tests.examples import minute
-from tests.support import frame, physical_plan, settings, tuples
+from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
 PAIRS = table(key=BIGINT, value=BIGINT)
 
@@ -97,6 +97,16 @@ def test_an_imported_history_keeps_its_ids_and_is_continued(spark, tmp_path):
         store.import_history(imported)
 
 
+def test_current_versions_are_found_without_reading_the_runs_before_a_digest(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), digest_after=2)
+    for run in range(1, 6):
+        store.append_scores(frame(spark, SCORE, [score(0, run), score(run, run), score(0, run, metrics_id=1)]))
+    recent = store.recent_history_of([CANCEL_RATE])
+    assert_same_rows(current_versions(recent), current_versions(store.history_of([CANCEL_RATE]).select(*VERSION.names)))
+    folders_read = {"/".join(file.split("/")[-4:-2]) for file in recent.inputFiles()}
+    assert folders_read == {"digest/run_seq=4", "history/run_seq=5"}
+
+
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database, monkeypatch):
     store, write = DatabaseStore(spark, database), Database.write
     store.create_tables()
