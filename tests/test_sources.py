@@ -67,6 +67,18 @@ def test_rows_survive_a_database_and_are_read_in_parallel_with_filters_pushed_do
     assert "Filter " not in physical_plan(observed)
 
 
+def test_reading_a_database_outside_utc_warns(spark, database):
+    database.write(frame(spark, TABLES["reasons"], []), "reasons")
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    try:
+        with pytest.warns(UserWarning, match="Europe/London"):
+            database_sources(spark, database)["reasons"]
+    finally:
+        zones.setDefault(before)
+
+
 def test_credentials_are_not_shown():
     # The address and password are made up for this test.
     assert "made-up" not in repr(Database("jdbc:mysql://host/db?password=made-up", {"password": "made-up"}))
