@@ -20,6 +20,7 @@ from scorewright.session import build_session
 from scorewright.settings import Settings, load_settings
 from scorewright.sinks import ParquetStore
 from scorewright.sources import read_feed
+from scorewright.sources.schemas import VERSION
 
 # Per metric, the job that follows it and the tables that the job reads as streams.
 _LIVE_METRICS = {
@@ -91,7 +92,13 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace, settings: Setti
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    rows = QUERIES[arguments.name](spark, arguments.data)
+    if settings.rules != config.Rules():
+        raise ValueError("the ready-made queries apply the default rules; leave [rules] out of their settings")
+    sources = settings.source.open(spark, arguments.source)
+    if arguments.store:
+        history = settings.store.open(spark, arguments.store).history()
+        sources = sources.with_tables(score_history=history.select(*VERSION.names))
+    rows = QUERIES[arguments.name](spark, sources)
     (jobs.publish(rows, arguments.output) if arguments.output else rows).show(truncate=False)
 
 
@@ -132,7 +139,6 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     parser = argparse.ArgumentParser(prog="scorewright", description="Score the writers of an order marketplace.")
-    parser.set_defaults(settings=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     command = commands.add_parser(
@@ -178,12 +184,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser(
         "query",
+        parents=[settings, source],
         help="run a ready-made query",
         epilog="\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(run=_query)
     command.add_argument("name", choices=QUERIES, metavar="NAME")
-    command.add_argument("--data", required=True, help="folder of Parquet tables")
+    command.add_argument("--store", help="result tables whose history to read instead of the source's score_history")
     command.add_argument("--output", help="folder in which to publish the whole result")
     return parser

@@ -1,6 +1,6 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
+"""Ready-made queries. Each makes a DataFrame from a session and a folder of Parquet tables or other ``Sources``.
 
-Queries that run a job do so on a scratch store and never write to the folder. Where SQL can state a query's
+Queries that run a job do so on a scratch store and never write to their input. Where SQL can state a query's
 result, it stands beside the query as ``<NAME>_SQL``.
 """
 

@@ -10,21 +10,20 @@ from scorewright.jobs import backfill, store_final_summaries
 from scorewright.metrics import METRICS
 from scorewright.metrics.events import ERROR_RATE
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, stored_history, trial_store
+from scorewright.plans.inputs import Data, all_observations, checked_tables, stored_history, trial_store
 from scorewright.scoring import plan_replay
-from scorewright.sources import parquet_sources
 from scorewright.sources.schemas import SCORE
 
 
-def _appended(spark: SparkSession, data_dir: str, history: DataFrame | None = None, **options: Any) -> DataFrame:
+def _appended(spark: SparkSession, data: Data, history: DataFrame | None = None, **options: Any) -> DataFrame:
     store = trial_store(spark, history)
-    backfill(parquet_sources(spark, data_dir), store, **options)
+    backfill(checked_tables(spark, data), store, **options)
     return store.history().where("run_seq > 0").select(*SCORE.names, "snapshot_no", "cutoff")
 
 
-def backfill_all_metrics(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def backfill_all_metrics(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The history that replaying all five metrics hour by hour leaves in an empty store."""
-    return _appended(spark, data_dir, **options)
+    return _appended(spark, data, **options)
 
 
 BACKFILL_ALL_METRICS_SQL = f"""
@@ -33,9 +32,9 @@ BACKFILL_ALL_METRICS_SQL = f"""
 """
 
 
-def backfill_resume(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def backfill_resume(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The versions that the hourly replay appends when it continues from the stored history."""
-    return _appended(spark, data_dir, stored_history(spark, data_dir), **options)
+    return _appended(spark, data, stored_history(spark, data), **options)
 
 
 BACKFILL_RESUME_SQL = f"""
@@ -47,9 +46,9 @@ BACKFILL_RESUME_SQL = f"""
 """
 
 
-def backfill_rerun(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def backfill_rerun(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The versions appended when the whole past is replayed on top of the stored history, as after a source repair."""
-    return _appended(spark, data_dir, stored_history(spark, data_dir), resume=False, **options)
+    return _appended(spark, data, stored_history(spark, data), resume=False, **options)
 
 
 BACKFILL_RERUN_SQL = f"""
@@ -59,10 +58,10 @@ BACKFILL_RERUN_SQL = f"""
 """
 
 
-def backfill_metric_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_metric_summaries(spark: SparkSession, data: Data) -> DataFrame:
     """The summary table that the hourly replay leaves, describing each metric's last snapshot."""
     store = trial_store(spark)
-    store_final_summaries(plan_replay(all_observations(spark, data_dir)), store, METRICS)
+    store_final_summaries(plan_replay(all_observations(spark, data)), store, METRICS)
     return store.summaries()
 
 
@@ -72,9 +71,9 @@ _IN_LAST_SNAPSHOT = """
 BACKFILL_METRIC_SUMMARIES_SQL = f"WITH {sql.replayed(sql.OBSERVATIONS)} {sql.summary(_IN_LAST_SNAPSHOT, 50)}"
 
 
-def custom_metric_backfill(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def custom_metric_backfill(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The history that replaying a user-defined metric, the error rate of the activity log, leaves."""
-    return _appended(spark, data_dir, metrics=[ERROR_RATE], **options)
+    return _appended(spark, data, metrics=[ERROR_RATE], **options)
 
 
 CUSTOM_METRIC_BACKFILL_SQL = f"""

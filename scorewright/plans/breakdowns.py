@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.metrics import REASSIGN_RATE
 from scorewright.metrics.fines import extract_fines
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, tables
+from scorewright.plans.inputs import Data, all_observations, tables
 from scorewright.reports import breakdowns
 
 VOLUME_GROUPS = [0, 1, 10, 20, 50, 200]
@@ -15,9 +15,9 @@ COMPLETE_PERCENTS = [50, 80, 95]
 THRESHOLD_PERCENTS = [5, 10, 20, 30]
 
 
-def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """All five metrics' evidence side by side per order, to trace a score back to its orders."""
-    return breakdowns.evidence_by_order(all_observations(spark, data_dir))
+    return breakdowns.evidence_by_order(all_observations(spark, data))
 
 
 ORDER_OUTCOMES_SQL = f"""
@@ -33,9 +33,9 @@ ORDER_OUTCOMES_SQL = f"""
 """
 
 
-def reassign_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassign_reason_breakdown(spark: SparkSession, data: Data) -> DataFrame:
     """Why each writer was taken off orders."""
-    return breakdowns.reassignment_reasons(tables(spark, data_dir))
+    return breakdowns.reassignment_reasons(tables(spark, data))
 
 
 REASSIGN_REASON_BREAKDOWN_SQL = f"""
@@ -51,9 +51,9 @@ REASSIGN_REASON_BREAKDOWN_SQL = f"""
 """
 
 
-def reassign_rate_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassign_rate_by_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Writers' reassignment rates against the number of orders they closed."""
-    return breakdowns.reassignments_by_volume(REASSIGN_RATE.observe(tables(spark, data_dir)), VOLUME_GROUPS)
+    return breakdowns.reassignments_by_volume(REASSIGN_RATE.observe(tables(spark, data)), VOLUME_GROUPS)
 
 
 REASSIGN_RATE_BY_VOLUME_SQL = f"""
@@ -71,9 +71,9 @@ REASSIGN_RATE_BY_VOLUME_SQL = f"""
 """
 
 
-def fine_share_of_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def fine_share_of_pay(spark: SparkSession, data: Data) -> DataFrame:
     """Each writer's fines as a share of the pay on their orders."""
-    return breakdowns.fines_against_pay(extract_fines(tables(spark, data_dir)))
+    return breakdowns.fines_against_pay(extract_fines(tables(spark, data)))
 
 
 FINE_SHARE_OF_PAY_SQL = f"""
@@ -85,9 +85,9 @@ FINE_SHARE_OF_PAY_SQL = f"""
 """
 
 
-def plagiarism_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def plagiarism_threshold_sweep(spark: SparkSession, data: Data) -> DataFrame:
     """How the plagiarism metric depends on the required completeness and the match threshold."""
-    return breakdowns.sweep_plagiarism_settings(tables(spark, data_dir), COMPLETE_PERCENTS, THRESHOLD_PERCENTS)
+    return breakdowns.sweep_plagiarism_settings(tables(spark, data), COMPLETE_PERCENTS, THRESHOLD_PERCENTS)
 
 
 PLAGIARISM_THRESHOLD_SWEEP_SQL = " UNION ALL ".join(

@@ -13,57 +13,56 @@ from scorewright.metrics.fines import extract_fines, extract_fines_by_writer
 from scorewright.metrics.reassignments import closures, removals, with_reason
 from scorewright.operators.joins import union_all
 from scorewright.plans import sql
-from scorewright.plans.inputs import tables
-from scorewright.sources import parquet_sources
+from scorewright.plans.inputs import Data, checked_tables, tables
 from scorewright.storage import scratch_folder
 
 _AMOUNTS = ("writer_total", "total_fine_usd")
 
 
-def rating_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_observations(spark: SparkSession, data: Data) -> DataFrame:
     """The latest customer rating per order and active, rated writer."""
-    return CUSTOMER_RATING.observe(tables(spark, data_dir))
+    return CUSTOMER_RATING.observe(tables(spark, data))
 
 
 RATING_OBSERVATIONS_SQL = sql.ratings()
 
 
-def reassign_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassign_observations(spark: SparkSession, data: Data) -> DataFrame:
     """A 1 for each reassignment, with the name of its reason, and a 0 for each closed order."""
-    sources = tables(spark, data_dir)
+    sources = tables(spark, data)
     return REASSIGN_RATE.label(union_all([with_reason(removals(sources), sources), closures(sources)]), "reason")
 
 
 REASSIGN_OBSERVATIONS_SQL = sql.reassignments()
 
 
-def cancel_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_observations(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each real, paid, closed order was cancelled."""
-    return CANCEL_RATE.observe(tables(spark, data_dir))
+    return CANCEL_RATE.observe(tables(spark, data))
 
 
 CANCEL_OBSERVATIONS_SQL = sql.cancellations()
 
 
-def plagiarism_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def plagiarism_observations(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the latest check of an uploader's complete drafts for an order found plagiarism."""
-    return PLAGIARISM_RATE.observe(tables(spark, data_dir))
+    return PLAGIARISM_RATE.observe(tables(spark, data))
 
 
 PLAGIARISM_OBSERVATIONS_SQL = sql.plagiarism()
 
 
-def fine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def fine_observations(spark: SparkSession, data: Data) -> DataFrame:
     """The number and sum of settled fines on each real, paid, closed order."""
-    return FINE_RATE.label(extract_fines(tables(spark, data_dir)), *_AMOUNTS)
+    return FINE_RATE.label(extract_fines(tables(spark, data)), *_AMOUNTS)
 
 
 FINE_OBSERVATIONS_SQL = sql.fines()
 
 
-def fine_observations_by_writer(spark: SparkSession, data_dir: str) -> DataFrame:
+def fine_observations_by_writer(spark: SparkSession, data: Data) -> DataFrame:
     """The number and sum of settled fines per order and fined user."""
-    return FINE_RATE.label(extract_fines_by_writer(tables(spark, data_dir)), *_AMOUNTS)
+    return FINE_RATE.label(extract_fines_by_writer(tables(spark, data)), *_AMOUNTS)
 
 
 FINE_OBSERVATIONS_BY_WRITER_SQL = sql.fines(grain="order_id, charged")
@@ -71,12 +70,12 @@ FINE_OBSERVATIONS_BY_WRITER_SQL = sql.fines(grain="order_id, charged")
 
 def date_bounded_observations(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     start: datetime = datetime(2018, 3, 1, 15, 30),
     end: datetime = datetime(2018, 10, 1, 9),
 ) -> DataFrame:
     """All five metrics' observations for a date range, each by its own bound rules, written as one table."""
-    return export_observations(parquet_sources(spark, data_dir), scratch_folder(spark), dates=DateRange(start, end))
+    return export_observations(checked_tables(spark, data), scratch_folder(spark), dates=DateRange(start, end))
 
 
 DATE_BOUNDED_OBSERVATIONS_SQL = sql.observations("2018-03-01 15:30:00", "2018-10-01 09:00:00")

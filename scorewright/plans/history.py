@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from scorewright.jobs import compact_history
 from scorewright.metrics import METRICS_BY_NAME
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, stored_history, trial_store, tables
+from scorewright.plans.inputs import Data, all_observations, stored_history, tables, trial_store
 from scorewright.reports import history
 from scorewright.scoring import current_versions, score_writers
 from scorewright.sources.schemas import VERSION
 
 
-def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Each writer's current score per metric, with the number of versions stored for it."""
-    return current_versions(stored_history(spark, data_dir), versions=F.count("*"))
+    return current_versions(stored_history(spark, data), versions=F.count("*"))
 
 
 CURRENT_SCORES_SQL = f"""
@@ -26,9 +26,9 @@ CURRENT_SCORES_SQL = f"""
 """
 
 
-def changed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Fresh scores beside the stored ones: a preview of what a refresh would append."""
-    return history.preview_changes(score_writers(all_observations(spark, data_dir)), stored_history(spark, data_dir))
+    return history.preview_changes(score_writers(all_observations(spark, data)), stored_history(spark, data))
 
 
 CHANGED_SCORES_SQL = f"""
@@ -43,9 +43,9 @@ CHANGED_SCORES_SQL = f"""
 """
 
 
-def summary_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_from_history(spark: SparkSession, data: Data) -> DataFrame:
     """The summary statistics rebuilt from the stored scores alone."""
-    return history.summarise_history(stored_history(spark, data_dir))
+    return history.summarise_history(stored_history(spark, data))
 
 
 SUMMARY_FROM_HISTORY_SQL = f"""
@@ -55,9 +55,9 @@ SUMMARY_FROM_HISTORY_SQL = f"""
 """
 
 
-def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_versions(spark: SparkSession, data: Data) -> DataFrame:
     """Each writer's score timeline: version numbers, steps, and when each version was superseded."""
-    return history.version_timeline(stored_history(spark, data_dir))
+    return history.version_timeline(stored_history(spark, data))
 
 
 HISTORY_VERSIONS_SQL = """
@@ -71,9 +71,9 @@ HISTORY_VERSIONS_SQL = """
 """
 
 
-def history_rerun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_rerun_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The damage that doubled inserts and rerun backfills left in the history."""
-    return history.rerun_damage(stored_history(spark, data_dir))
+    return history.rerun_damage(stored_history(spark, data))
 
 
 HISTORY_RERUN_AUDIT_SQL = f"""
@@ -92,19 +92,19 @@ HISTORY_RERUN_AUDIT_SQL = f"""
 """
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(spark: SparkSession, data: Data) -> DataFrame:
     """The history rewritten, as a new table, without the versions that record no real change."""
     compacted = trial_store(spark)
-    compact_history(stored_history(spark, data_dir), compacted)
+    compact_history(stored_history(spark, data), compacted)
     return compacted.history().select(*VERSION.names)
 
 
 HISTORY_COMPACTION_SQL = sql.real_changes(f"SELECT id, {sql.SCORE_COLUMNS} FROM score_history", "id")
 
 
-def scores_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_at_order_time(spark: SparkSession, data: Data) -> DataFrame:
     """Each order with the five scores that its writer had when it was placed."""
-    sources = tables(spark, data_dir)
+    sources = tables(spark, data)
     return history.scores_when_ordered(sources["work_orders"], sources["score_history"], METRICS_BY_NAME)
 
 

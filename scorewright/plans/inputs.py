@@ -1,4 +1,4 @@
-"""What most queries start from, given a folder of Parquet tables."""
+"""What most queries start from."""
 
 from __future__ import annotations
 
@@ -10,25 +10,33 @@ from scorewright.sinks import ParquetStore
 from scorewright.sources import Sources, parquet_sources
 from scorewright.storage import scratch_folder
 
+# A folder of Parquet tables, or sources that are open already, such as a catalog or a database.
+Data = str | Sources
 
-def tables(spark: SparkSession, data_dir: str) -> Sources:
-    """The tables for a query that only reads. Jobs and the quality report also check the files' columns."""
-    return parquet_sources(spark, data_dir, check_columns=False)
 
+def checked_tables(spark: SparkSession, data: Data) -> Sources:
+    """The tables for a query that stores results or vouches for its input: a missing column is an error."""
+    return data if isinstance(data, Sources) else parquet_sources(spark, data)
 
-def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def tables(spark: SparkSession, data: Data) -> Sources:
+    """The tables for a query that only reads, opened without a look at the files' columns."""
+    return data if isinstance(data, Sources) else parquet_sources(spark, data, check_columns=False)
+
+
+def all_observations(spark: SparkSession, data: Data) -> DataFrame:
     """The observations of the five built-in metrics from the default start date."""
-    return observe_all(tables(spark, data_dir), METRICS)
+    return observe_all(tables(spark, data), METRICS)
 
 
-def all_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_statistics(spark: SparkSession, data: Data) -> DataFrame:
     """Every writer's statistics in the five built-in metrics."""
-    return writer_statistics(all_observations(spark, data_dir))
+    return writer_statistics(all_observations(spark, data))
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_history(spark: SparkSession, data: Data) -> DataFrame:
     """The versions that earlier runs stored."""
-    return tables(spark, data_dir)["score_history"]
+    return tables(spark, data)["score_history"]
 
 
 def trial_store(spark: SparkSession, history: DataFrame | None = None) -> ParquetStore:

@@ -13,38 +13,38 @@ from scorewright.models.forecasts import forecast_cancellations, forecast_values
 from scorewright.models.rate_prior import smoothed_cancel_rates
 from scorewright.models.segments import segment_writers
 from scorewright.models.site_effects import site_adjusted_risk
-from scorewright.plans.inputs import all_observations, all_statistics, stored_history, tables
+from scorewright.plans.inputs import Data, all_observations, all_statistics, stored_history, tables
 from scorewright.scoring import current_versions
 
 TRAINING_END = datetime(2018, 10, 1)
 
 
-def signal_to_noise_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_to_noise_intervals(spark: SparkSession, data: Data) -> DataFrame:
     """A 90 percent bootstrap interval around each metric's signal-to-noise ratio."""
-    return bootstrap_signal_to_noise(all_statistics(spark, data_dir))
+    return bootstrap_signal_to_noise(all_statistics(spark, data))
 
 
-def site_adjusted_cancel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_adjusted_cancel_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Writers' cancellation risk, separated from that of the sites they work for."""
-    return site_adjusted_risk(extract_cancellations(tables(spark, data_dir)))
+    return site_adjusted_risk(extract_cancellations(tables(spark, data)))
 
 
-def cancel_rate_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_rate_prior_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Cancellation rates smoothed by a fitted prior, so that they are fair even after few orders."""
-    return smoothed_cancel_rates(extract_cancellations(tables(spark, data_dir)))
+    return smoothed_cancel_rates(extract_cancellations(tables(spark, data)))
 
 
-def cancel_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:
+def cancel_risk_model(spark: SparkSession, data: Data, cutoff: datetime = TRAINING_END) -> DataFrame:
     """How likely each order from the cutoff on was to be cancelled, learnt from the orders before it."""
-    return forecast_cancellations(extract_cancellations(tables(spark, data_dir)), cutoff)
+    return forecast_cancellations(extract_cancellations(tables(spark, data)), cutoff)
 
 
-def rating_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:
+def rating_forecast(spark: SparkSession, data: Data, cutoff: datetime = TRAINING_END) -> DataFrame:
     """Each rating from the cutoff on, beside its forecast from the writer's earlier record in all five metrics."""
-    forecasts = forecast_values(all_observations(spark, data_dir), CUSTOMER_RATING, METRICS, cutoff)
+    forecasts = forecast_values(all_observations(spark, data), CUSTOMER_RATING, METRICS, cutoff)
     return forecasts.selectExpr("order_id", "writer_id", "metrics_value AS rating", "forecast AS predicted_rating")
 
 
-def writer_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def writer_segments(spark: SparkSession, data: Data, segments: int = 4) -> DataFrame:
     """Writers grouped into segments with similar current scores across the five metrics."""
-    return segment_writers(current_versions(stored_history(spark, data_dir)), METRICS, segments)
+    return segment_writers(current_versions(stored_history(spark, data)), METRICS, segments)

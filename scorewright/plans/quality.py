@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import tables
+from scorewright.plans.inputs import Data, checked_tables, tables
 from scorewright.reports import quality
-from scorewright.sources import parquet_sources
 
 
-def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each metric's extract can be scored, and how many of its rows are incomplete or repeated."""
-    return quality.extract_quality(parquet_sources(spark, data_dir), METRICS)
+    return quality.extract_quality(checked_tables(spark, data), METRICS)
 
 
 OBSERVATION_QUALITY_REPORT_SQL = f"""
@@ -29,9 +28,9 @@ OBSERVATION_QUALITY_REPORT_SQL = f"""
 """
 
 
-def writer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_eligibility(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the rating metric covers each writer account, why not, and how many ratings that affects."""
-    return quality.rating_coverage(tables(spark, data_dir))
+    return quality.rating_coverage(tables(spark, data))
 
 
 WRITER_ELIGIBILITY_SQL = """
@@ -46,9 +45,9 @@ WRITER_ELIGIBILITY_SQL = """
 """
 
 
-def order_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_exclusion_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Every order accounted for: scored for cancellations, or kept out by which rule."""
-    return quality.cancellation_funnel(tables(spark, data_dir))
+    return quality.cancellation_funnel(tables(spark, data))
 
 
 ORDER_EXCLUSION_FUNNEL_SQL = f"""
@@ -67,9 +66,9 @@ ORDER_EXCLUSION_FUNNEL_SQL = f"""
 """
 
 
-def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_link_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Each link that the extracts follow, checked for nulls, missing targets and keys that multiply rows."""
-    return quality.audit_links(tables(spark, data_dir))
+    return quality.audit_links(tables(spark, data))
 
 
 def _audit(link: str, target: str) -> str:

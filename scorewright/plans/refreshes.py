@@ -12,14 +12,13 @@ from scorewright.jobs import refresh, refresh_summaries
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE, PLAGIARISM_RATE, REASSIGN_RATE, Metric
 from scorewright.metrics.events import EVENT_VALUE
 from scorewright.plans import sql
-from scorewright.plans.inputs import stored_history, trial_store
-from scorewright.sources import parquet_sources
+from scorewright.plans.inputs import Data, checked_tables, stored_history, trial_store
 from scorewright.sources.schemas import SCORE
 
 
-def _refresh_copy(spark: SparkSession, data_dir: str, metric: Metric, **options: Any) -> DataFrame:
-    store = trial_store(spark, stored_history(spark, data_dir))
-    return refresh(parquet_sources(spark, data_dir), store, [metric], **options)
+def _refresh_copy(spark: SparkSession, data: Data, metric: Metric, **options: Any) -> DataFrame:
+    store = trial_store(spark, stored_history(spark, data))
+    return refresh(checked_tables(spark, data), store, [metric], **options)
 
 
 def _marked_scores(observed: str) -> str:
@@ -29,51 +28,51 @@ def _marked_scores(observed: str) -> str:
     """
 
 
-def refresh_customer_rating(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def refresh_customer_rating(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """Customer ratings since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, CUSTOMER_RATING, **options)
+    return _refresh_copy(spark, data, CUSTOMER_RATING, **options)
 
 
 REFRESH_CUSTOMER_RATING_SQL = _marked_scores(sql.ratings("2017-01-01"))
 
 
-def refresh_reassign_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def refresh_reassign_rate(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """Reassignment rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, REASSIGN_RATE, **options)
+    return _refresh_copy(spark, data, REASSIGN_RATE, **options)
 
 
 REFRESH_REASSIGN_RATE_SQL = _marked_scores(sql.reassignments("2017-01-01"))
 
 
-def refresh_cancel_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def refresh_cancel_rate(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """Cancellation rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, CANCEL_RATE, **options)
+    return _refresh_copy(spark, data, CANCEL_RATE, **options)
 
 
 REFRESH_CANCEL_RATE_SQL = _marked_scores(sql.cancellations("2017-01-01"))
 
 
-def refresh_plagiarism_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def refresh_plagiarism_rate(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """Plagiarism rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, PLAGIARISM_RATE, **options)
+    return _refresh_copy(spark, data, PLAGIARISM_RATE, **options)
 
 
 REFRESH_PLAGIARISM_RATE_SQL = _marked_scores(sql.plagiarism("2017-01-01"))
 
 
-def refresh_fine_rate(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def refresh_fine_rate(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """Fine rates since 2017, marking those that a refresh appended to a copy of the history."""
-    return _refresh_copy(spark, data_dir, FINE_RATE, **options)
+    return _refresh_copy(spark, data, FINE_RATE, **options)
 
 
 REFRESH_FINE_RATE_SQL = _marked_scores(sql.fines("2017-01-01"))
 
 
 def refresh_successive_runs(
-    spark: SparkSession, data_dir: str, first_end: datetime = datetime(2018, 10, 1)
+    spark: SparkSession, data: Data, first_end: datetime = datetime(2018, 10, 1)
 ) -> DataFrame:
     """The history after three refreshes: one up to an earlier date, one on all data, and one that finds no change."""
-    sources, store = parquet_sources(spark, data_dir), trial_store(spark)
+    sources, store = checked_tables(spark, data), trial_store(spark)
     for end in (first_end, None, None):
         refresh(sources, store, dates=DateRange(end=end), allow_empty=True)
     return store.history().select(*SCORE.names, "run_seq")
@@ -87,19 +86,19 @@ _SCORES_OF_EACH_RUN = f"""
 REFRESH_SUCCESSIVE_RUNS_SQL = sql.real_changes(_SCORES_OF_EACH_RUN, "run_seq")
 
 
-def custom_metric_refresh(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def custom_metric_refresh(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The history after one refresh of a user-defined metric, the mean event value of the activity log."""
     store = trial_store(spark)
-    refresh(parquet_sources(spark, data_dir), store, [EVENT_VALUE], **options)
+    refresh(checked_tables(spark, data), store, [EVENT_VALUE], **options)
     return store.history().select(*SCORE.names)
 
 
 CUSTOM_METRIC_REFRESH_SQL = sql.scores(sql.events(6, "CASE WHEN isfinite(value) THEN value END"))
 
 
-def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """The summary table after metrics 1 to 3 were summarised since 2018, and then metrics 3 to 5 since 2017."""
-    sources, store = parquet_sources(spark, data_dir), trial_store(spark)
+    sources, store = checked_tables(spark, data), trial_store(spark)
     refresh_summaries(sources, store, [CUSTOMER_RATING, REASSIGN_RATE, CANCEL_RATE], DateRange(), MIN_OBS_COUNT)
     refresh_summaries(sources, store, [CANCEL_RATE, PLAGIARISM_RATE, FINE_RATE], DateRange(REFRESH_START))
     return store.summaries()

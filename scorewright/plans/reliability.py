@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, all_statistics
+from scorewright.plans.inputs import Data, all_observations, all_statistics
 from scorewright.reports import reliability
 
 
@@ -16,9 +16,9 @@ def _correlation(x: str, y: str) -> str:
     return f"CASE WHEN count(DISTINCT {x}) > 1 AND count(DISTINCT {y}) > 1 THEN corr({x}, {y}) END"
 
 
-def signal_to_noise_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_to_noise_sweep(spark: SparkSession, data: Data) -> DataFrame:
     """How the minimum observation count trades cohort size against each metric's signal-to-noise ratio."""
-    return reliability.sweep_minimum_counts(all_statistics(spark, data_dir), [1, 5, 10, 20, 50, 100, 200])
+    return reliability.sweep_minimum_counts(all_statistics(spark, data), [1, 5, 10, 20, 50, 100, 200])
 
 
 SIGNAL_TO_NOISE_SWEEP_SQL = f"""
@@ -29,9 +29,9 @@ SIGNAL_TO_NOISE_SWEEP_SQL = f"""
 """
 
 
-def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """How far each two of the five metrics agree about writers."""
-    return reliability.correlate_metrics(all_statistics(spark, data_dir), METRICS)
+    return reliability.correlate_metrics(all_statistics(spark, data), METRICS)
 
 
 METRIC_CORRELATIONS_SQL = f"""
@@ -54,9 +54,9 @@ METRIC_CORRELATIONS_SQL = f"""
 """
 
 
-def split_half_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_half_reliability(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each metric measures a stable trait, seen from two halves of every writer's observations."""
-    return reliability.split_halves(all_observations(spark, data_dir))
+    return reliability.split_halves(all_observations(spark, data))
 
 
 SPLIT_HALF_RELIABILITY_SQL = f"""
@@ -81,9 +81,9 @@ SPLIT_HALF_RELIABILITY_SQL = f"""
 """
 
 
-def band_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2018, 7, 1)) -> DataFrame:
+def band_backtest(spark: SparkSession, data: Data, cutoff: datetime = datetime(2018, 7, 1)) -> DataFrame:
     """Whether writers' quantile bands at a past cutoff predicted their later results."""
-    return reliability.backtest_bands(all_observations(spark, data_dir), cutoff)
+    return reliability.backtest_bands(all_observations(spark, data), cutoff)
 
 
 BAND_BACKTEST_SQL = f"""

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.config import REPLAY_PERIOD
 from scorewright.metrics import CANCEL_RATE
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, tables
+from scorewright.plans.inputs import Data, all_observations, tables
 from scorewright.scoring import SCORE_KEY, plan_replay
 from scorewright.scoring.replay import SNAPSHOT_KEY
 from scorewright.scoring.scores import MEASURES
 
 
-def replay_cutoffs(spark: SparkSession, data_dir: str, period: timedelta = REPLAY_PERIOD) -> DataFrame:
+def replay_cutoffs(spark: SparkSession, data: Data, period: timedelta = REPLAY_PERIOD) -> DataFrame:
     """Every hourly snapshot with its cutoff, its numbers of observations and writers, and its latest time."""
-    observations = all_observations(spark, data_dir).select(*SCORE_KEY, "date_observation")
+    observations = all_observations(spark, data).select(*SCORE_KEY, "date_observation")
     snapshots = plan_replay(observations, period).snapshots()
     return snapshots.select(*SNAPSHOT_KEY, "cutoff", "observations", "writers", "last_observation")
 
@@ -35,9 +35,9 @@ REPLAY_CUTOFFS_SQL = f"""
 """
 
 
-def expanding_scores(spark: SparkSession, data_dir: str, period: timedelta = timedelta(weeks=1)) -> DataFrame:
+def expanding_scores(spark: SparkSession, data: Data, period: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Every writer's cumulative score at every weekly cutoff, changed or not, and in a closing snapshot."""
-    replay = plan_replay(all_observations(spark, data_dir), period, include_tail=True)
+    replay = plan_replay(all_observations(spark, data), period, include_tail=True)
     return replay.statistics().select(*SCORE_KEY, "snapshot_no", "cutoff", *MEASURES)
 
 
@@ -56,9 +56,9 @@ EXPANDING_SCORES_SQL = f"""
 """
 
 
-def expanding_summary(spark: SparkSession, data_dir: str, period: timedelta = REPLAY_PERIOD) -> DataFrame:
+def expanding_summary(spark: SparkSession, data: Data, period: timedelta = REPLAY_PERIOD) -> DataFrame:
     """The exact quantiles and the signal-to-noise ratio of every hourly snapshot."""
-    return plan_replay(all_observations(spark, data_dir), period).summaries()
+    return plan_replay(all_observations(spark, data), period).summaries()
 
 
 EXPANDING_SUMMARY_SQL = f"""
@@ -88,7 +88,7 @@ EXPANDING_SUMMARY_SQL = f"""
 """
 
 
-def approx_expanding_quantiles(spark: SparkSession, data_dir: str, resolution: float = 1 / 128) -> DataFrame:
+def approx_expanding_quantiles(spark: SparkSession, data: Data, resolution: float = 1 / 128) -> DataFrame:
     """The cancellation rate's quantiles in every hourly snapshot, to within 0.004: enough for a chart."""
-    replay = plan_replay(CANCEL_RATE.observe(tables(spark, data_dir)))
+    replay = plan_replay(CANCEL_RATE.observe(tables(spark, data)))
     return replay.coarse_quantiles(resolution).drop("metrics_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.config import MIN_OBS_COUNT
 from scorewright.metrics import METRICS, builtin_metrics
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, all_statistics, tables
+from scorewright.plans.inputs import Data, all_observations, all_statistics, tables
 from scorewright.scoring import (
     SCORE_KEY,
     approximate_quantiles,
@@ -23,38 +23,38 @@ from scorewright.scoring.scores import MEASURES
 from scorewright.storage import materialize
 
 
-def writer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every writer's mean, count, standard error and last observation time in all five metrics."""
-    return score_writers(all_observations(spark, data_dir))
+    return score_writers(all_observations(spark, data))
 
 
 WRITER_SCORES_SQL = sql.scores(sql.OBSERVATIONS)
 
 
-def metric_summary(spark: SparkSession, data_dir: str, min_obs_count: int = MIN_OBS_COUNT) -> DataFrame:
+def metric_summary(spark: SparkSession, data: Data, min_obs_count: int = MIN_OBS_COUNT) -> DataFrame:
     """Each metric's median, 20th and 80th percentiles and signal-to-noise ratio."""
-    return summarise(materialize(all_statistics(spark, data_dir)), METRICS, min_obs_count)
+    return summarise(materialize(all_statistics(spark, data)), METRICS, min_obs_count)
 
 
 METRIC_SUMMARY_SQL = sql.summary(sql.OBSERVATIONS, 20)
 
 
-def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Each metric's quantiles estimated in one pass, for very large populations."""
-    return approximate_quantiles(all_statistics(spark, data_dir))
+    return approximate_quantiles(all_statistics(spark, data))
 
 
-def scores_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2018, 7, 1)) -> DataFrame:
+def scores_as_of(spark: SparkSession, data: Data, cutoff: datetime = datetime(2018, 7, 1)) -> DataFrame:
     """The scores that today's extract gives for a past moment."""
-    return score_writers(as_of(all_observations(spark, data_dir), cutoff))
+    return score_writers(as_of(all_observations(spark, data), cutoff))
 
 
 SCORES_AS_OF_SQL = sql.scores(f"FROM ({sql.OBSERVATIONS}) WHERE date_observation < '2018-07-01'")
 
 
-def ranked_top_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_top_quantile(spark: SparkSession, data: Data) -> DataFrame:
     """The scores with each writer's real standing in the metric as ``top_quantile``."""
-    return score_writers(all_observations(spark, data_dir), top_quantile=ranked_standing(METRICS))
+    return score_writers(all_observations(spark, data), top_quantile=ranked_standing(METRICS))
 
 
 RANKED_TOP_QUANTILE_SQL = f"""
@@ -67,9 +67,9 @@ RANKED_TOP_QUANTILE_SQL = f"""
 """
 
 
-def selected_writer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_writer_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """The customer ratings of a list of writers, active or not: here, all who were ever taken off an order."""
-    sources = tables(spark, data_dir)
+    sources = tables(spark, data)
     listed = sources["reassignments"].select("writer_id").dropna()
     rating = builtin_metrics(rated_writers=listed)["customer_rating"]
     return score_writers(rating.observe(sources)).select("writer_id", *MEASURES)
@@ -84,9 +84,9 @@ SELECTED_WRITER_RATINGS_SQL = f"""
 """
 
 
-def trailing_window_scores(spark: SparkSession, data_dir: str, length: timedelta = timedelta(days=90)) -> DataFrame:
+def trailing_window_scores(spark: SparkSession, data: Data, length: timedelta = timedelta(days=90)) -> DataFrame:
     """Scores at the start of each month over only the last 90 days, so that old work drops out."""
-    return trailing_statistics(all_observations(spark, data_dir), length).select(*SCORE_KEY, "cutoff", *MEASURES)
+    return trailing_statistics(all_observations(spark, data), length).select(*SCORE_KEY, "cutoff", *MEASURES)
 
 
 _IN_TRAILING_WINDOWS = f"""

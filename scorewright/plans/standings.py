@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.jobs import export_scorecards
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_statistics, stored_history, tables
+from scorewright.plans.inputs import Data, all_statistics, checked_tables, stored_history, tables
 from scorewright.reports import standings
 from scorewright.scoring import current_versions
-from scorewright.sources import parquet_sources
 from scorewright.storage import scratch_folder
 
 
-def writer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """One wide row per writer with all five scores and their counts, published as a table."""
-    return export_scorecards(parquet_sources(spark, data_dir), scratch_folder(spark))
+    return export_scorecards(checked_tables(spark, data), scratch_folder(spark))
 
 
 _SCORECARD_COLUMNS = "".join(
@@ -33,9 +32,9 @@ WRITER_SCORECARD_SQL = f"""
 """
 
 
-def writer_leaderboard(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+def writer_leaderboard(spark: SparkSession, data: Data, places: int = 20) -> DataFrame:
     """The best and the worst reliably scored writers of each metric."""
-    return standings.leaderboard(current_versions(stored_history(spark, data_dir)), METRICS, places)
+    return standings.leaderboard(current_versions(stored_history(spark, data)), METRICS, places)
 
 
 WRITER_LEADERBOARD_SQL = f"""
@@ -51,9 +50,9 @@ WRITER_LEADERBOARD_SQL = f"""
 """
 
 
-def writer_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_quantile_bands(spark: SparkSession, data: Data) -> DataFrame:
     """Each current score placed against its metric's 20th and 80th percentiles and its median."""
-    return standings.quantile_bands(current_versions(stored_history(spark, data_dir)))
+    return standings.quantile_bands(current_versions(stored_history(spark, data)))
 
 
 WRITER_QUANTILE_BANDS_SQL = f"""
@@ -65,9 +64,9 @@ WRITER_QUANTILE_BANDS_SQL = f"""
 """
 
 
-def ban_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def ban_threshold_review(spark: SparkSession, data: Data) -> DataFrame:
     """The active writers whose current score reaches a metric's ban threshold."""
-    sources = tables(spark, data_dir)
+    sources = tables(spark, data)
     return standings.at_ban_threshold(current_versions(sources["score_history"]), sources["site_users"], METRICS)
 
 
@@ -80,9 +79,9 @@ BAN_THRESHOLD_REVIEW_SQL = f"""
 """
 
 
-def composite_writer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_writer_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """All writers ranked on one standardised score that combines the five metrics."""
-    return standings.composite_ranking(all_statistics(spark, data_dir), METRICS)
+    return standings.composite_ranking(all_statistics(spark, data), METRICS)
 
 
 COMPOSITE_WRITER_RANKING_SQL = f"""
@@ -103,9 +102,9 @@ COMPOSITE_WRITER_RANKING_SQL = f"""
 """
 
 
-def shrunken_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrunken_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Scores pulled towards the typical one, as far as their counts and the metric's noise warrant."""
-    return standings.shrink_scores(all_statistics(spark, data_dir))
+    return standings.shrink_scores(all_statistics(spark, data))
 
 
 SHRUNKEN_SCORES_SQL = f"""

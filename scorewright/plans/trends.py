@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS, observe_all
 from scorewright.plans import sql
-from scorewright.plans.inputs import all_observations, tables
+from scorewright.plans.inputs import Data, all_observations, tables
 from scorewright.reports import trends
 
 
-def score_shifts(spark: SparkSession, data_dir: str, today: datetime = datetime(2019, 1, 1)) -> DataFrame:
+def score_shifts(spark: SparkSession, data: Data, today: datetime = datetime(2019, 1, 1)) -> DataFrame:
     """Whether each writer's last 90 days are clearly better or worse than their earlier record."""
-    return trends.recent_shifts(all_observations(spark, data_dir), METRICS, today)
+    return trends.recent_shifts(all_observations(spark, data), METRICS, today)
 
 
 SCORE_SHIFTS_SQL = f"""
@@ -37,9 +37,9 @@ SCORE_SHIFTS_SQL = f"""
 """
 
 
-def site_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_month_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each metric by site and month, with subtotals and totals."""
-    sources = tables(spark, data_dir)
+    sources = tables(spark, data)
     return trends.by_site_and_month(observe_all(sources, METRICS), sources["work_orders"])
 
 
@@ -57,6 +57,6 @@ SITE_MONTH_ROLLUP_SQL = f"""
 """
 
 
-def approx_active_writers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def approx_active_writers(spark: SparkSession, data: Data, days: int = 30) -> DataFrame:
     """Day by day, about how many distinct writers each metric observed in the last 30 days."""
-    return trends.active_writers(all_observations(spark, data_dir), days)
+    return trends.active_writers(all_observations(spark, data), days)

@@ -1,7 +1,6 @@
 """Parquet tables that change by adding folders, so that a stopped job never leaves half a write behind.
 
-Nothing that was published is modified or removed. The file system must rename folders atomically, as HDFS
-does and plain object stores do not.
+Nothing that was published is ever modified or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 from scorewright.operators.joins import join_null_safe
 from scorewright.operators.latest import keep_latest
 from scorewright.sources.schemas import BIGINT, conform, empty, extended
-from scorewright.storage import list_folder, materialize, staged_folder
+from scorewright.storage import hide_unpublished, is_published, list_folder, materialize, staged_folder
 
 
 @dataclass(frozen=True)
@@ -31,18 +30,21 @@ class Commits:
 
     def numbers(self) -> list[int]:
         """The published commits, in ascending order."""
-        prefix = f"{self.column}="
-        names = list_folder(self.spark, self.path)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return self._listing()[0]
 
     def folder(self, number: int) -> str:
         return f"{self.path}/{self.column}={number}"
 
     def write(self, rows: DataFrame, number: int | None = None) -> int:
-        """Publish rows under the given number, or else the next one. Fails if that commit exists."""
-        if number is None:
-            number = max(self.numbers(), default=0) + 1
+        """Publish rows under the given number, which must be above all others, or else the next one."""
         rows = conform(rows, self.schema, f"the rows for {self.path}")
+        published, unfinished = self._listing()
+        if unfinished is not None:
+            hide_unpublished(self.spark, self.folder(unfinished))
+        if number is None:
+            number = max(published, default=0) + 1
+        if published and number <= published[-1]:
+            raise ValueError(f"{self.path} is at commit {published[-1]} and cannot take commit {number}")
         with staged_folder(self.spark, self.path, f"{self.column}={number}") as draft:
             rows.write.partitionBy(*self.partition_by).mode("append").parquet(draft)
         return number
@@ -64,6 +66,15 @@ class Commits:
         """The rows of the last commit alone, for tables in which each commit replaces the one before."""
         return self.read(self.numbers()[-1:]).drop(self.column)
 
+    def _listing(self) -> tuple[list[int], int | None]:
+        """The published numbers and, if a stop interrupted the last commit, its number. No other can be unfinished."""
+        prefix = f"{self.column}="
+        names = list_folder(self.spark, self.path)
+        numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        if numbers and not is_published(self.spark, self.folder(numbers[-1])):
+            return numbers[:-1], numbers[-1]
+        return numbers, None
+
 
 class KeyedTable:
     """A table with one row per key, in which null keys match each other.
@@ -88,12 +99,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, commit: int | None = None, delete: Column | bool = False) -> int:
         """Insert or replace rows, which must differ in their keys. Rows that meet ``delete`` remove their key."""
-        applied = self.commits()
-        if commit is None:
-            commit = max(applied, default=0) + 1
-        if applied and commit <= applied[-1]:
-            raise ValueError(f"{self.path} is at commit {applied[-1]} and cannot take commit {commit}")
-        self._changes.write(rows.withColumn("is_deleted", F.lit(delete).eqNullSafe(True)), commit)
+        commit = self._changes.write(rows.withColumn("is_deleted", F.lit(delete).eqNullSafe(True)), commit)
         if len(self._layers(commit)[1]) >= self._compact_after:
             self._copies.write(self.read(commit).hint("rebalance"), commit)
         return commit

@@ -18,17 +18,7 @@ from scorewright.scoring import SCORE_KEY, current_versions
 from scorewright.session import shuffle_partitions
 from scorewright.sinks.commits import Commits
 from scorewright.sources import Database
-from scorewright.sources.schemas import (
-    BIGINT,
-    DOUBLE,
-    SCORE,
-    SUMMARY,
-    TIME,
-    VERSION,
-    conform,
-    empty,
-    extended,
-)
+from scorewright.sources.schemas import BIGINT, DOUBLE, SCORE, SUMMARY, TIME, VERSION, conform, empty, extended
 from scorewright.storage import list_folder
 
 # Where in a replay a version arose. Both are null for versions that a refresh or a stream wrote.
@@ -161,7 +151,7 @@ class DatabaseStore(ResultStore):
 
     def append_scores(self, scores: DataFrame) -> None:
         greatest_id = self._database.key_range(self._spark, self._history_table, "id")[1]
-        versions = as_versions(scores, greatest_id).select(*VERSION.names)
+        versions = as_versions(scores, greatest_id, self._database.connections).select(*VERSION.names)
         with self._staged(versions, self._history_table) as (_, _, insert):
             self._database.execute(self._spark, insert)
 
@@ -200,15 +190,16 @@ def _with_provenance(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing)
 
 
-def as_versions(scores: DataFrame, greatest_id: int) -> DataFrame:
+def as_versions(scores: DataFrame, greatest_id: int, partitions: int | None = None) -> DataFrame:
     """Give scores unique ids above ``greatest_id`` that rise with each writer's ``snapshot_no``.
 
     Each partition of writers numbers its sorted rows with every n-th id, so none waits for another and a
     retried task hands out the same ids. A replay's rows are already laid out this way and are not shuffled again.
+    A fixed number of ``partitions`` costs that shuffle but leaves fewer gaps between the ids.
     """
     scores = _storable(conform(_with_provenance(scores), extended(SCORE, **_PROVENANCE), "the scores"))
+    dealt = scores.repartition(partitions, *SCORE_KEY) if partitions else scores.repartition(*SCORE_KEY)
     # Spark's increasing id holds a row's place in its partition in the lower 33 bits.
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    number = place * shuffle_partitions(scores.sparkSession) + F.spark_partition_id()
-    ordered = scores.repartition(*SCORE_KEY).sortWithinPartitions(*SCORE_KEY, "snapshot_no")
-    return ordered.withColumn("id", number + (greatest_id + 1))
+    number = place * (partitions or shuffle_partitions(scores.sparkSession)) + F.spark_partition_id()
+    return dealt.sortWithinPartitions(*SCORE_KEY, "snapshot_no").withColumn("id", number + (greatest_id + 1))

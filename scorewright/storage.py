@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PUBLISHED = "_PUBLISHED"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -35,24 +36,39 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """Give a hidden folder to fill, and rename it to ``parent/name`` if the block succeeds.
+    """Give a hidden folder to fill, and publish it as ``parent/name`` if the block succeeds.
 
-    Readers see the folder whole or not at all. An existing folder of that name is never replaced.
+    Object stores rename a folder file by file, so it is marked as published only after the rename. An existing
+    folder of that name is never replaced.
     """
     draft_name = f"_staging-{uuid.uuid4().hex}"
     files, draft = _locate(spark, f"{parent}/{draft_name}")
     _, target = _locate(spark, f"{parent}/{name}")
-    files.mkdirs(draft)
+    # This file travels with the draft and becomes the mark, so nobody can mark a folder that is not theirs.
+    files.createNewFile(draft.suffix(f"/{draft_name}"))
     try:
         yield f"{parent}/{draft_name}"
-        renamed = not files.exists(target) and files.rename(draft, target)
-        # If another writer creates the target first, Hadoop moves the draft into it and reports success.
-        if not renamed or files.exists(target.suffix(f"/{draft_name}")):
+        seal = target.suffix(f"/{draft_name}")
+        moved = not files.exists(target) and files.rename(draft, target)
+        if not (moved and files.isFile(seal) and files.rename(seal, target.suffix(f"/{_PUBLISHED}"))):
             raise OSError(f"could not publish {parent}/{name}: it exists already or cannot be written")
     finally:
         files.delete(draft, True)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``staged_folder`` finished this folder."""
+    files, mark = _locate(spark, f"{path}/{_PUBLISHED}")
+    return files.exists(mark)
+
+
+def hide_unpublished(spark: SparkSession, path: str) -> None:
+    """Free the name of a folder that a stopped job left unfinished. Its files are kept under a hidden name."""
+    files, folder = _locate(spark, path)
+    if not files.rename(folder, folder.getParent().suffix(f"/_unfinished-{uuid.uuid4().hex}")):
+        raise OSError(f"could not set the unfinished folder {path} aside")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -7,7 +7,7 @@ import pytest
 
 from scorewright import DatabaseStore, ParquetStore
 from scorewright.cli import main
-from scorewright.sources.schemas import TABLES
+from scorewright.sources.schemas import TABLES, VERSION
 from tests.examples import minute, order
 from tests.support import arrow_table, frame, tuples, write_tables
 
@@ -59,9 +59,13 @@ def test_stream(spark, tables, results, tmp_path):
     assert tuples(ParquetStore(spark, results).summaries(), "metrics_id", "median") == [(3, 0.5)]
 
 
-def test_query(spark, tables, results):
-    main(["query", "current_scores", "--data", tables, "--output", results])
-    assert tuples(spark.read.parquet(results), "id", "versions", "edition") == [(2, 2, 1)]
+def test_query_on_the_sources_history_or_a_stores(spark, tables, results, tmp_path):
+    command = ["query", "current_scores", "--source", tables, "--output", results]
+    main(command)
+    store = f"{tmp_path}/store"
+    ParquetStore(spark, store).import_history(frame(spark, VERSION, [(7, 1, 1, 5.0, 0.8, 1, None, None)]))
+    main([*command, "--store", store])
+    assert tuples(spark.read.parquet(results), "id", "versions", "edition") == [(2, 2, 1), (7, 1, 2)]
 
 
 def test_mistakes_are_reported(tables, results, tmp_path):

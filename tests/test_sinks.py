@@ -84,6 +84,19 @@ def test_a_write_that_fails_half_way_leaves_nothing(spark, store):
     assert store.history().isEmpty()
 
 
+def test_a_run_whose_rename_was_cut_short_is_ignored_and_written_again(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.append_scores(frame(spark, SCORE, [score(1, 1)]))
+    # What a stop leaves on an object store: some of the files under the final name, but no mark.
+    partial = frame(spark, VERSION, [(99, *score(1, 2))])
+    partial.write.partitionBy("metrics_id").parquet(f"{tmp_path}/history/run_seq=2")
+    assert store.history().count() == 1
+
+    store.append_scores(frame(spark, SCORE, [score(1, 2), score(2, 2)]))
+    for history in (store.history(), spark.read.parquet(f"{tmp_path}/history")):
+        assert tuples(history, "run_seq", "writer_id") == [(1, 1), (2, 1), (2, 2)]
+
+
 def test_an_imported_history_keeps_its_ids_and_is_continued(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     imported = frame(spark, VERSION, [(900, *score(1, 7)), (5, *score(1, 8)), (70, *score(1, 9, metrics_id=1))])

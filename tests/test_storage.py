@@ -40,4 +40,4 @@ def test_a_published_folder_is_never_replaced(spark, tmp_path):
         Path(draft, "first").touch()
     with pytest.raises(OSError, match="exists"), staged_folder(spark, str(tmp_path), "table") as draft:
         Path(draft, "second").touch()
-    assert [entry.name for entry in tmp_path.rglob("*")] == ["table", "first"]
+    assert sorted(entry.name for entry in tmp_path.rglob("[!.]*")) == ["_PUBLISHED", "first", "table"]
