@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorewright.operators.scan import last_before, scan, total_before
 from scorewright.scoring import SCORE_KEY
-from scorewright.scoring.changes import VERSIONS_PER_BLOCK, compared_values, drop_unchanged
+from scorewright.scoring.changes import compared_values
+from scorewright.scoring.sequences import VERSIONS_PER_BLOCK, drop_unchanged
 from scorewright.sinks import ParquetStore
 from scorewright.storage import scratch_scope
 

@@ -1,25 +1,21 @@
-"""The rule that decides whether a score is worth storing, and its use on whole sequences of scores."""
+"""The rule that decides whether a score is worth storing."""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.literals import record
 from scorewright.operators.latest import keep_latest
 from scorewright.scoring.scores import SCORE_KEY
-from scorewright.storage import materialize
 
 # A score has changed if its count differs, or one of these columns by more than the two tolerances together.
 TOLERANT_COLUMNS = ("metrics_value", "std_error", "top_quantile")
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
-VERSIONS_PER_BLOCK = 16_384
-
 
 def compared_values() -> Column:
     """What the rule looks at in a score, as a struct with 0 for null. The time is not compared."""
@@ -50,95 +46,3 @@ def mark_changes(scores: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``appended``: whether the score is the writer's first or differs from their current version."""
     paired = scores.join(stored_values(history), SCORE_KEY, "left")
     return paired.withColumn("appended", has_changed(F.col("stored"), compared_values())).drop("stored")
-
-
-def drop_unchanged_in_short_runs(versions: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """What ``drop_unchanged`` gives, in a single window pass, if no four versions in a row share their count.
-
-    ``versions`` needs the writer's ``stored`` values, which count as a version before the first. A new count is
-    always kept, so the last version kept is then one of the two before.
-    """
-    lags = {f"lag{steps}": F.lag("values", steps).over(in_order) for steps in (1, 2)}
-    lagged = versions.withColumn("values", compared_values()).withColumns(lags)
-    values, before, two_before = F.col("values"), F.coalesce("lag1", "stored"), F.coalesce("lag2", "stored")
-    # Choosing between two comparisons, not between two operands, keeps the generated code small enough to compile.
-    keep = F.when(has_changed(two_before, before), has_changed(before, values))
-    return lagged.where(keep.otherwise(has_changed(two_before, values))).drop("stored", "values", *lags)
-
-
-def drop_unchanged(versions: DataFrame, block_size: int = VERSIONS_PER_BLOCK) -> DataFrame:
-    """Of each writer's versions in turn, keep those that differ from the last one kept.
-
-    ``versions`` needs two more columns, which the result lacks: ``position`` numbers a writer's versions from 1,
-    and ``previous`` holds the ``compared_values`` of the one before, or for the first those already stored.
-
-    Small drifts add up, so the rule is sequential. But the version before is within one tolerance of the last
-    one kept, so a version three tolerances away from it is certain to be kept. Only the few others are walked
-    through in order, in blocks of bounded size.
-    """
-    columns = [name for name in versions.columns if name not in ("position", "previous")]
-    is_certain = has_changed(F.col("previous"), compared_values(), leeway=3.0)
-    versions = materialize(versions.withColumn("previous", F.when(~is_certain, F.col("previous"))))
-
-    in_doubt, position = F.col("previous").isNotNull(), F.col("position")
-    member = record(position=position, previous=F.col("previous"), values=compared_values(), row=F.struct(*columns))
-    blocks = (
-        # The version that ends a block is always walked, since the next block starts from its outcome.
-        versions.where(in_doubt | (position % block_size == block_size - 1))
-        .groupBy(*SCORE_KEY, (position - position % block_size).alias("block_start"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .withColumn("entry", F.col("members")[0]["previous"])
-    )
-    is_split = not versions.where(in_doubt & (position % block_size == 0)).isEmpty()
-    walked = _walk_until_consistent(blocks) if is_split else _walk(blocks)
-
-    kept = (
-        walked.select(F.inline(F.arrays_zip("members", "verdicts")))
-        .where((F.col("verdicts") == "1") & F.col("members.previous").isNotNull())
-        .select("members.row.*")
-    )
-    return versions.where(~in_doubt).select(*columns).unionByName(kept)
-
-
-def _walk(blocks: DataFrame) -> DataFrame:
-    """Apply the rule to each block's members in order, taking ``entry`` as the last version kept before it.
-
-    Adds one of ``verdicts`` per member, '1' to keep it, and ``exit``: the last version kept within the block.
-    """
-
-    def step(state: Column, member: Column) -> Column:
-        # Between two members that do not follow each other lie only versions that are certain to be kept.
-        follows = member["position"] == state["position"] + 1
-        last_kept = F.when(follows, state["last_kept"]).otherwise(member["previous"])
-        keep = member["previous"].isNull() | has_changed(F.coalesce(last_kept, "entry"), member["values"])
-        return record(
-            position=member["position"],
-            last_kept=F.when(keep, member["values"]).otherwise(last_kept),
-            # The state is copied at every step, which is far cheaper for a string than for an array.
-            verdicts=F.concat(state["verdicts"], F.when(keep, "1").otherwise("0")),
-        )
-
-    nothing = F.lit(None).cast(blocks.schema["entry"].dataType)
-    start = record(position=F.col("block_start") - 1, last_kept=nothing, verdicts="")
-    outcome = F.aggregate(
-        "members", start, step, lambda state: record(verdicts=F.split(state["verdicts"], ""), exit=state["last_kept"])
-    )
-    return blocks.select(*SCORE_KEY, "block_start", "members", "entry", F.inline(F.array(outcome)))
-
-
-def _walk_until_consistent(blocks: DataFrame) -> DataFrame:
-    """Walk all blocks at once from guessed entries, then walk again those whose guess proves wrong.
-
-    Every pass settles at least one more block of each writer, and usually all of them.
-    """
-    block_key = [*SCORE_KEY, "block_start"]
-    earlier = Window.partitionBy(*SCORE_KEY).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.last("exit", ignorenulls=True).over(earlier)
-    walked = materialize(_walk(blocks))
-    while True:
-        entries = walked.select(*block_key, "entry", reached.alias("reached"))
-        corrections = materialize(entries.where(F.col("reached") != F.col("entry")).drop("entry"))
-        if corrections.isEmpty():
-            return walked
-        redone = _walk(walked.join(corrections, block_key).withColumn("entry", F.col("reached")))
-        walked = materialize(walked.join(corrections, block_key, "left_anti").unionByName(redone))
