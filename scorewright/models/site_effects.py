@@ -8,71 +8,107 @@ at its peak. So the model has one parameter per site, and the writers never leav
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.models.optimise import maximise_concave
+from scorewright.operators.joins import MAX_BROADCAST_ROWS
 from scorewright.storage import materialize
 
 
 def site_adjusted_risk(
-    cancellations: DataFrame, prior: float = 2.0, tolerance: float = 1e-11, max_passes: int = 500
+    cancellations: DataFrame,
+    prior: float = 2.0,
+    tolerance: float = 1e-11,
+    max_passes: int = 1_000,
+    max_parameters: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each writer's cancellations, those expected on the sites they work for, and their ``risk_factor``.
 
     ``cancellations`` is the cancellation extract, with its ``site_id``. The fit ends when every site's equation
-    holds within the relative ``tolerance``, and fails if that takes more than ``max_passes``.
+    holds within the relative ``tolerance``, and fails if that takes more than ``max_passes``. With more than
+    ``max_parameters`` sites, their factors stay on the cluster too, at the price of more passes.
     """
     cells = materialize(
         cancellations.groupBy("writer_id", "site_id").agg(
             F.count("*").alias("orders"), F.count_if(F.col("metrics_value") == 1).alias("cancelled")
         )
     )
+    rate, site_count = cells.selectExpr("try_divide(sum(cancelled), sum(orders))", "count(DISTINCT site_id)").first()
+    cells = cells.withColumn("baseline", F.col("orders") * (rate or 0.0))
+
+    # A writer has one cell per site. With the cells cached by writer, a pass shuffles only partial sums per site,
+    # and a lost partition of the cache is rebuilt from the stored cells.
+    by_writer = cells.withColumn("writer_cancelled", F.sum("cancelled").over(Window.partitionBy("writer_id")))
+    fit = _SiteFit(by_writer.persist(), prior, tolerance, max_passes)
+    try:
+        factors = fit.by_quasi_newton() if site_count <= max_parameters else fit.by_alternation()
+    finally:
+        by_writer.unpersist()
+
     writers = (
-        cells.join(_site_rates(cells, prior, tolerance, max_passes), "site_id")
+        cells.join(factors, "site_id")
         .groupBy("writer_id")
         .agg(
             F.sum("orders").alias("order_count"),
             F.sum("cancelled").alias("cancellations"),
-            F.sum(F.col("orders") * F.col("site_rate")).alias("expected_cancellations"),
+            F.sum(F.col("baseline") * F.col("factor")).alias("expected_cancellations"),
         )
     )
     factor = (F.col("cancellations") + prior) / (F.col("expected_cancellations") + prior)
     return writers.withColumn("risk_factor", factor)
 
 
-def _site_rates(cells: DataFrame, prior: float, tolerance: float, max_passes: int) -> DataFrame:
-    """Per site, its fitted factor times the overall rate. Spark broadcasts the table only if it is small."""
-    sites = _site_totals(cells, "orders", "cancelled")
-    cancelled = sites["cancelled"].to_numpy()
-    overall_rate = cancelled.sum() / max(sites["orders"].to_numpy().sum(), 1)
+@dataclass(frozen=True)
+class _SiteFit:
+    """Two ways to the same table of each site's ``factor``."""
 
-    def as_table(log_factors: np.ndarray) -> DataFrame:
-        rates = pa.table({"site_id": sites["site_id"], "site_rate": overall_rate * np.exp(log_factors)})
-        return cells.sparkSession.createDataFrame(rates)
+    cells: DataFrame
+    prior: float
+    tolerance: float
+    max_passes: int
 
-    # A writer has one cell per site. With the cells kept by writer, a pass shuffles only partial sums per site.
-    writer, expected = Window.partitionBy("writer_id"), F.col("orders") * F.col("site_rate")
-    share = expected / (F.sum(expected).over(writer) + prior)
-    fitted = F.col("share") * (F.col("writer_cancelled") + prior)
-    terms = {"fitted": fitted, "curvature": fitted * (1 - F.col("share"))}
-    by_writer = cells.withColumn("writer_cancelled", F.sum("cancelled").over(writer))
+    def by_quasi_newton(self) -> DataFrame:
+        """About a dozen passes, with the factors held as a vector and broadcast."""
+        sites = self.cells.groupBy("site_id").agg(F.sum("cancelled").alias("cancelled")).toArrow().sort_by("site_id")
+        observed = sites["cancelled"].to_numpy() + self.prior
 
-    def slopes(log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shares = by_writer.join(as_table(log_factors), "site_id", "left").withColumn("share", share)
-        totals, pull = _site_totals(shares.withColumns(terms), *terms), prior * np.exp(log_factors)
-        return cancelled + prior - totals["fitted"].to_numpy() - pull, totals["curvature"].to_numpy() + pull
+        def as_table(log_factors: np.ndarray) -> DataFrame:
+            factors = pa.table({"site_id": sites["site_id"], "factor": np.exp(log_factors)})
+            return F.broadcast(self.cells.sparkSession.createDataFrame(factors))
 
-    # A lost partition of this cache is rebuilt from the stored cells.
-    by_writer.persist()
-    try:
-        return as_table(maximise_concave(slopes, tolerance * (cancelled + prior), max_passes))
-    finally:
-        by_writer.unpersist()
+        def slopes(log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            totals = self._one_pass(as_table(log_factors)).toArrow().sort_by("site_id")
+            return observed - totals["fitted"].to_numpy(), totals["curvature"].to_numpy()
 
+        return as_table(maximise_concave(slopes, self.tolerance * observed, self.max_passes))
 
-def _site_totals(cells: DataFrame, *columns: str) -> pa.Table:
-    """The columns' sums with one row per parameter, in the order of the site ids."""
-    return cells.groupBy("site_id").agg(*(F.sum(name).alias(name) for name in columns)).toArrow().sort_by("site_id")
+    def by_alternation(self) -> DataFrame:
+        """Solve the writers' and the sites' equations in turn, with the factors in a stored table."""
+        factors = materialize(self.cells.select("site_id").distinct()).withColumn("factor", F.lit(1.0))
+        correction = F.col("observed") / F.col("fitted")
+        for _ in range(self.max_passes):
+            totals = materialize(self._one_pass(factors))
+            factors = totals.select("site_id", (F.col("factor") * correction).alias("factor"))
+            if totals.where(F.abs(correction - 1) > self.tolerance).isEmpty():
+                return factors
+        raise ArithmeticError(f"the fit did not settle within {self.max_passes} passes")
+
+    def _one_pass(self, factors: DataFrame) -> DataFrame:
+        """Per site, the ``observed`` and ``fitted`` cancellations, prior included, and the ``curvature``."""
+        expected, prior = F.expr("baseline * factor"), float(self.prior)
+        share = expected / (F.sum(expected).over(Window.partitionBy("writer_id")) + prior)
+        return (
+            self.cells.join(factors, "site_id", "left")
+            .withColumn("share", share)
+            .groupBy("site_id", "factor")
+            .agg(
+                F.expr(f"sum(cancelled) + {prior}D AS observed"),
+                F.expr(f"sum((writer_cancelled + {prior}D) * share) + {prior}D * factor AS fitted"),
+                F.expr(f"sum((writer_cancelled + {prior}D) * share * (1 - share)) + {prior}D * factor AS curvature"),
+            )
+        )

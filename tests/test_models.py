@@ -140,6 +140,11 @@ def test_site_factors_when_every_writer_keeps_to_one_site(spark, cancel_every):
     assert_factors_solve_their_equations(fitted, pd.DataFrame(rows, columns=ORDERS.names))
 
 
+def test_too_many_sites_are_fitted_on_the_cluster_with_the_same_result(spark):
+    orders = frame(spark, ORDERS, [(number % 4, number % 5, float(number in (0, 5))) for number in range(12)])
+    assert_same_rows(site_adjusted_risk(orders, max_parameters=4), site_adjusted_risk(orders, max_parameters=5))
+
+
 def test_cancellation_risk_beats_the_training_rate_on_later_orders(spark):
     folder = data_dir("sf0.01")
     scored = models.cancel_risk_model(spark, folder).toPandas()
