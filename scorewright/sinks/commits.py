@@ -126,10 +126,18 @@ class KeyedTable:
         return paired.where(F.col("stored").isNull() | (F.struct(*order) > stored_order))
 
     def superseded(self) -> list[str]:
-        """The folders that only reads of past commits need. A retention job may remove them."""
-        copies = self._copies.numbers()
-        changes = [number for number in self.commits() if copies and number < copies[-1]]
-        return [*map(self._copies.folder, copies[:-1]), *map(self._changes.folder, changes)]
+        """The folders that a retention job may remove.
+
+        The state before the last commit stays readable, since a batch that is delivered again starts from it.
+        """
+        commits = self.commits()
+        oldest_needed = max(self._layers(max(commits, default=0) - 1)[0], default=0)
+        return [
+            layer.folder(number)
+            for layer in (self._copies, self._changes)
+            for number in layer.numbers()
+            if number < oldest_needed
+        ]
 
     def versions(self, as_of: int | None = None) -> DataFrame:
         """All rows that a read would consider, superseded ones included. Unlike a read, it needs no shuffle."""

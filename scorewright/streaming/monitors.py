@@ -49,3 +49,7 @@ def live_hourly_cancellations(cancellations: DataFrame, folder: str) -> LiveTabl
         .withColumn("cancel_rate", F.col("cancelled_orders") / F.col("closed_orders"))
     )
     return LiveTable(hourly, ["site_id", "hour_start"], folder)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier batches that a retention job may remove."""
+        return self._table.superseded()

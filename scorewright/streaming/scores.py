@@ -59,6 +59,10 @@ class LiveScores(ABC):
         """One row per metric and writer that has an observation, as of the last batch."""
         return self._as_statistics(self._scores.read())
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier batches that a retention job may remove."""
+        return self._scores.superseded()
+
     @abstractmethod
     def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
         """Start a query that commits each batch to the scores table and then calls ``notify``."""
@@ -126,6 +130,9 @@ class RevisableScores(LiveScores):
         schema = extended(OBSERVATION, metrics_id=INT, **self._order)
         self._observations = KeyedTable(stream.sparkSession, f"{folder}/observations", schema, ["metrics_id", *key])
 
+    def superseded(self) -> list[str]:
+        return [*super().superseded(), *self._observations.superseded()]
+
     def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
         def to_revisions(batch: DataFrame) -> DataFrame:
             observed = self._observe(batch)

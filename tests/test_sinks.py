@@ -37,14 +37,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         changes = {key: draw.choice([None, commit, -1]) for key in draw.sample(keys, 4)}
         keyed.upsert(frame(spark, PAIRS, changes.items()), delete=F.col("value") < 0)
         states.append({key: value for key, value in (states[-1] | changes).items() if value != -1})
+        needed = " ".join([*keyed.read().inputFiles(), *keyed.read(as_of=commit - 1).inputFiles()])
+        assert not any(folder in needed for folder in keyed.superseded())
 
     for commit in (0, 1, 2, 3, 5):
         assert dict(tuples(keyed.read(as_of=commit))) == states[commit]
     assert sorted(tuples(keyed.read()), key=str) == sorted(states[-1].items(), key=str)
     probes = frame(spark, PAIRS, [(None, 0), (1, 0), (1, 0), (2, 0), (99, 0)])
     assert dict(tuples(keyed.lookup(probes))) == {key: states[-1][key] for key in (None, 1, 2) if key in states[-1]}
-    needed = " ".join(keyed.read().inputFiles())
-    assert len(keyed.superseded()) == 6 and not any(folder in needed for folder in keyed.superseded())
+    assert len(keyed.superseded()) == 6
     with pytest.raises(ValueError, match="cannot take commit 4"):
         keyed.upsert(probes, commit=4)
 
