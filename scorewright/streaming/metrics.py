@@ -17,6 +17,7 @@ from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER, extract_rating
 from scorewright.metrics.reassignments import closures, removals
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
+from scorewright.streaming.batches import with_batch
 from scorewright.streaming.scores import AccumulatingScores, JoinedScores, LiveScores, RevisableScores
 
 
@@ -26,7 +27,8 @@ def live_customer_rating(
     """Customer ratings from a stream in which a newer rating of an order replaces the older one."""
 
     def observe(batch: DataFrame) -> DataFrame:
-        return CUSTOMER_RATING.label(extract_ratings(sources.with_tables(ratings=batch), dates, rules), *RATING_ORDER)
+        extracted = extract_ratings(with_batch(sources, "ratings", batch), dates, rules)
+        return CUSTOMER_RATING.label(extracted, *RATING_ORDER)
 
     return RevisableScores(ratings, folder, observe, RATING_KEY, RATING_ORDER)
 
@@ -43,7 +45,7 @@ def live_reassign_rate(
     closed = closures(sources.with_tables(work_orders=work_orders), dates, rules)
 
     def observe(batch: DataFrame) -> DataFrame:
-        taken_off = removals(sources.with_tables(reassignments=batch.where("metrics_value IS NULL")), dates, rules)
+        taken_off = removals(with_batch(sources, "reassignments", batch.where("metrics_value IS NULL")), dates, rules)
         return REASSIGN_RATE.label(union_all([taken_off, batch.where("metrics_value IS NOT NULL")]))
 
     # Closed orders are observations already; reassignments get their value only once they are joined.
@@ -64,7 +66,8 @@ def live_plagiarism_rate(
     """Plagiarism rates from a stream of check results, in which a recheck can overturn a verdict."""
 
     def observe(batch: DataFrame) -> DataFrame:
-        return PLAGIARISM_RATE.label(extract_plagiarism(sources.with_tables(reports=batch), dates, rules), *CHECK_ORDER)
+        extracted = extract_plagiarism(with_batch(sources, "reports", batch), dates, rules)
+        return PLAGIARISM_RATE.label(extracted, *CHECK_ORDER)
 
     return RevisableScores(reports, folder, observe, CHECK_KEY, CHECK_ORDER)
 

@@ -13,10 +13,15 @@ from pyspark.errors import StreamingQueryException
 from scorewright import ParquetStore, parquet_sources, streaming
 from scorewright.metrics import CANCEL_RATE, REASSIGN_RATE
 from scorewright.metrics.cancellations import extract_cancellations
+from scorewright.metrics.plagiarism import extract_plagiarism
+from scorewright.metrics.ratings import extract_ratings
+from scorewright.metrics.reassignments import removals
 from scorewright.sources import read_feed
 from scorewright.sources.schemas import SCORE, TABLES, VERSION
+from scorewright.streaming.batches import with_batch
 from tests.examples import minute, order
-from tests.support import arrow_table, frame, physical_plan, settings, small_sources, tuples
+from tests.odd_tables import odd_tables
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan, settings, small_sources, tuples
 
 CANCELLED = 4
 
@@ -125,18 +130,18 @@ def test_a_fine_can_come_first_and_can_move_an_order_to_another_writer(spark, tm
 
 
 def test_reassignments_and_orders_are_followed_together(spark, tmp_path, state):
-    removals, orders = Feed(spark, tmp_path, "reassignments"), Feed(spark, tmp_path, "work_orders")
+    reassigned, orders = Feed(spark, tmp_path, "reassignments"), Feed(spark, tmp_path, "work_orders")
     sources = small_sources(spark, work_orders=[order(1), order(2, test_order=1)])
-    live = streaming.live_reassign_rate(sources, state, removals.stream, orders.stream)
+    live = streaming.live_reassign_rate(sources, state, reassigned.stream, orders.stream)
 
-    removals.deliver((1, 1, None, minute(1)), (2, 1, None, minute(2)))
+    reassigned.deliver((1, 1, None, minute(1)), (2, 1, None, minute(2)))
     assert caught_up(live) == [(1, 1.0, 1, minute(1))]
     orders.deliver(order(1))
     assert caught_up(live) == [(1, 0.5, 2, minute(5))]
 
 
 def test_a_batch_is_joined_adaptively_and_to_the_tables_as_they_are_then(spark, tmp_path, state):
-    removals, orders = Feed(spark, tmp_path, "reassignments"), tmp_path / "work_orders.parquet"
+    reassigned, orders = Feed(spark, tmp_path, "reassignments"), tmp_path / "work_orders.parquet"
     sources, plans = parquet_sources(spark, str(tmp_path)), []
 
     def observe(batch):
@@ -144,14 +149,32 @@ def test_a_batch_is_joined_adaptively_and_to_the_tables_as_they_are_then(spark,
         plans.append(physical_plan(observations))
         return observations
 
-    live = streaming.JoinedScores(removals.stream, state, observe)
+    live = streaming.JoinedScores(reassigned.stream, state, observe)
     for number in (1, 2):
         frame(spark, TABLES["work_orders"], [order(number)]).write.mode("append").parquet(str(orders))
-        removals.deliver((number, 1, None, minute(number)))
+        reassigned.deliver((number, 1, None, minute(number)))
         assert caught_up(live) == [(1, 1.0, number, minute(number))]
     assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
 
 
+@pytest.mark.parametrize(
+    ("name", "extract", "static"),
+    [
+        ("ratings", extract_ratings, "rating_orders"),
+        ("reassignments", removals, "work_orders"),
+        ("reports", extract_plagiarism, "products"),
+    ],
+)
+def test_narrowing_the_static_tables_to_a_small_batch_changes_no_result(spark, name, extract, static):
+    tables = odd_tables(orders=400)
+    sources, batch = small_sources(spark, **tables), frame(spark, TABLES[name], tables[name][:100])
+    narrowed, whole = (with_batch(sources, name, batch, max_keys) for max_keys in (100, 99))
+    assert narrowed[static].count() < whole[static].count() == len(tables[static])
+    expected = extract(whole).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(extract(narrowed), expected)
+
+
 def test_a_writer_is_alerted_on_entering_the_band_and_again_only_after_leaving_it(spark, tmp_path, state):
     orders = Feed(spark, tmp_path, "work_orders")
     live = streaming.live_cancel_rate(small_sources(spark), state, orders.stream)
