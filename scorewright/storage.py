@@ -34,6 +34,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host spelled out, so that it means the same outside Spark."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Give a hidden folder to fill, and publish it as ``parent/name`` if the block succeeds.
