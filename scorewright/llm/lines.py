@@ -77,7 +77,7 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5
 
         repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("earlier"))
         copies = lookup(hashed, repeated, _DIGEST).where("earlier < place")
-        found = copies.select("place", "earlier", F.lit(0).alias("distance"))
+        found = copies.select("place", "earlier", F.lit(0).alias("distance")).distinct()
         if max_edits:
             suspects = lines.join(_sharing_a_segment(firsts).hint("merge"), "place", "left_semi")
             suspects = save(suspects.dropDuplicates(["place"]).select("place", words))
