@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,11 @@ def _decode(ids: pa.ListArray, inside: pa.Array, at_start: list[bytes | None]) -
     def text(begin: int, end: int) -> str:
         for first in range(begin, end):
             if (head := at_start[values[first]]) is not None:
-                return _as_text(head + data[ends[first + 1] : ends[end]].to_pybytes())
+                # An id without text still separates the bytes on either side of it.
+                span = ends[first + 1 : end + 1]
+                cuts = [span[0], *span[1:][span[1:] == span[:-1]], span[-1]]
+                opening, *rest = (data[left:right].to_pybytes() for left, right in pairwise(cuts))
+                return "".join(map(_as_text, [head + opening, *rest]))
         return ""
 
     return pa.array(map(text, edges[:-1], edges[1:]), pa.string())
