@@ -13,7 +13,7 @@ from scorewright.metrics.fines import extract_fines, extract_fines_by_writer
 from scorewright.metrics.reassignments import closures, removals, with_reason
 from scorewright.operators.joins import union_all
 from scorewright.plans import sql
-from scorewright.plans.inputs import Data, checked_tables, tables
+from scorewright.plans.inputs import Data, tables
 from scorewright.storage import scratch_folder
 
 _AMOUNTS = ("writer_total", "total_fine_usd")
@@ -75,7 +75,7 @@ def date_bounded_observations(
     end: datetime = datetime(2018, 10, 1, 9),
 ) -> DataFrame:
     """All five metrics' observations for a date range, each by its own bound rules, written as one table."""
-    return export_observations(checked_tables(spark, data), scratch_folder(spark), dates=DateRange(start, end))
+    return export_observations(tables(spark, data), scratch_folder(spark), dates=DateRange(start, end))
 
 
 DATE_BOUNDED_OBSERVATIONS_SQL = sql.observations("2018-03-01 15:30:00", "2018-10-01 09:00:00")

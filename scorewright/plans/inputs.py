@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewright.metrics import METRICS, observe_all
+from scorewright.metrics import METRICS, Metric, observe_all
 from scorewright.scoring import writer_statistics
 from scorewright.sinks import ParquetStore
 from scorewright.sources import Sources, parquet_sources
@@ -14,14 +16,9 @@ from scorewright.storage import scratch_folder
 Data = str | Sources
 
 
-def checked_tables(spark: SparkSession, data: Data) -> Sources:
-    """The tables for a query that stores results or vouches for its input: a missing column is an error."""
-    return data if isinstance(data, Sources) else parquet_sources(spark, data)
-
-
 def tables(spark: SparkSession, data: Data) -> Sources:
-    """The tables for a query that only reads, opened without a look at the files' columns."""
-    return data if isinstance(data, Sources) else parquet_sources(spark, data, check_columns=False)
+    """The input tables. Opening one that lacks a declared column is an error."""
+    return data if isinstance(data, Sources) else parquet_sources(spark, data)
 
 
 def all_observations(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,3 +42,9 @@ def trial_store(spark: SparkSession, history: DataFrame | None = None) -> Parque
     if history is not None:
         store.import_history(history)
     return store
+
+
+def copy_of_store(spark: SparkSession, data: Data, metrics: Sequence[Metric] = METRICS) -> ParquetStore:
+    """A trial store with a copy of the stored history. It is made only if the metrics' tables have their columns."""
+    observe_all(tables(spark, data), metrics)
+    return trial_store(spark, stored_history(spark, data))

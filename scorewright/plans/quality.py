@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import Data, checked_tables, tables
+from scorewright.plans.inputs import Data, tables
 from scorewright.reports import quality
 
 
 def observation_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each metric's extract can be scored, and how many of its rows are incomplete or repeated."""
-    return quality.extract_quality(checked_tables(spark, data), METRICS)
+    return quality.extract_quality(tables(spark, data), METRICS)
 
 
 OBSERVATION_QUALITY_REPORT_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.jobs import export_scorecards
 from scorewright.metrics import METRICS
 from scorewright.plans import sql
-from scorewright.plans.inputs import Data, all_statistics, checked_tables, stored_history, tables
+from scorewright.plans.inputs import Data, all_statistics, stored_history, tables
 from scorewright.reports import standings
 from scorewright.scoring import current_versions
 from scorewright.storage import scratch_folder
@@ -15,7 +15,7 @@ from scorewright.storage import scratch_folder
 
 def writer_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """One wide row per writer with all five scores and their counts, published as a table."""
-    return export_scorecards(checked_tables(spark, data), scratch_folder(spark))
+    return export_scorecards(tables(spark, data), scratch_folder(spark))
 
 
 _SCORECARD_COLUMNS = "".join(

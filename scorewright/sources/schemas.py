@@ -82,6 +82,9 @@ TABLES = {
     "score_history": VERSION,
 }
 
+# What can be read as a stream: the rows of any table, or the numbered states that orders go through.
+FEEDS = {**TABLES, "order_versions": extended(TABLES["work_orders"], version=BIGINT)}
+
 # Columns that an operational database keeps in a table of their own: main table -> (side table, column).
 # The side table has the key of the main table, which is the first column of both.
 SIDE_TABLES = {"revisions": ("files", "upload_user_id"), "products": ("essays", "pages")}

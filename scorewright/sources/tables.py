@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorewright.sources.database import Database
-from scorewright.sources.schemas import SIDE_TABLES, TABLES, conform, require_columns
+from scorewright.sources.schemas import FEEDS, SIDE_TABLES, TABLES, conform, require_columns
 
 
 @dataclass(frozen=True)
@@ -36,36 +36,49 @@ class Sources:
         A draft without a file record has a null uploader, and a product that is no essay has null pages.
         """
 
+        def part(name: str, schema: StructType) -> DataFrame:
+            return conform(self.supplied[name], schema, name) if name in self.supplied else self.read(name, schema)
+
         def read(name: str, schema: StructType) -> DataFrame:
             if name not in SIDE_TABLES:
                 return self.read(name, schema)
             side_name, column = SIDE_TABLES[name]
             key = schema.fields[0]
-            main = self.read(name, StructType([each for each in schema if each.name != column]))
-            side = self.read(side_name, StructType([key, schema[column]]))
+            main = part(name, StructType([each for each in schema if each.name != column]))
+            side = part(side_name, StructType([key, schema[column]]))
             return main.join(side, key.name, "left").select(*schema.names)
 
-        return replace(self, read=read)
+        return Sources(read, {name: rows for name, rows in self.supplied.items() if name not in SIDE_TABLES})
 
 
-def parquet_sources(spark: SparkSession, folder: str, check_columns: bool = True) -> Sources:
+def parquet_sources(spark: SparkSession, folder: str) -> Sources:
     """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    Spark fills a declared column that the files lack with nulls. ``check_columns`` makes that an error, at the
-    price of one small job per table.
+    Spark would fill a declared column that the files lack with nulls. Here that raises ``MissingColumnError``.
     """
-    checked = set()
 
     def read(name: str, schema: StructType) -> DataFrame:
         path = f"{folder}/{name}.parquet"
-        if check_columns and name not in checked:
+        rows = spark.read.schema(schema).parquet(path)
+        if not _columns_of_first_file(rows).issuperset(schema.names):
+            # They may still be partition columns, or differ in case. Finding out costs a Spark job.
             require_columns(spark.read.parquet(path), schema.names, path)
-            checked.add(name)
-        return spark.read.schema(schema).parquet(path)
+        return rows
 
     return Sources(read)
 
 
+def _columns_of_first_file(scan: DataFrame) -> set[str]:
+    """The names in one Parquet footer, which is also all that Spark's own inference looks at."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return set()
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    fields = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path).getFileMetaData().getSchema()
+    return {fields.getFieldName(index) for index in range(fields.getFieldCount())}
+
+
 def catalog_sources(spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Sources:
     """Tables or views in a namespace of the session's catalog. ``names`` lists those named differently there."""
     names = names or {}
@@ -84,8 +97,8 @@ def database_sources(spark: SparkSession, database: Database, names: Mapping[str
 
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of table ``name`` as a stream of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(TABLES[name])
+    """The rows of feed ``name`` as a stream of the Parquet files that arrive in a folder."""
+    reader = spark.readStream.schema(FEEDS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
