@@ -1,16 +1,23 @@
-"""The two calculations that run in NumPy, each on one bounded group that Spark has cut out for it."""
+"""The few calculations that run in Python, each on one bounded group that Spark has cut out for it."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from fractions import Fraction
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive these functions themselves, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Where the digits of a double are cut in two, so that the product of any two parts fits a long.
+LOW_BITS = 28
+
 
 def values_at_ranks(events: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
     """Add to each wanted (``step``, ``rank_in_slice``) the ``value`` that has this rank, from 0, at that step.
@@ -44,18 +51,58 @@ def values_at_ranks(events: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
     return wanted.assign(value=values[found])
 
 
-def resample_stratum(writers: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:
-    """Draw a stratum's writers with replacement, ``resamples`` times, and reduce each draw to its moments."""
-    metrics_id, stratum = int(writers["metrics_id"].iat[0]), int(writers["stratum"].iat[0])
-    generator = np.random.default_rng([seed, abs(metrics_id), stratum])
+def stratum_draws(stratum: int, stratum_size: int, cohort: int, resamples: int, seed: Sequence[int]) -> np.ndarray:
+    """Per resample, how many of its ``cohort`` draws fall on one stratum of consecutive writers.
+
+    The draws are halved between the strata, binomially, down to this one. All strata seed a halving alike, so
+    their counts are one multinomial although none sees the others.
+    """
+    draws, low, high = np.full(resamples, cohort), 0, -(-cohort // stratum_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * stratum_size / (min(high * stratum_size, cohort) - low * stratum_size)
+        lower = np.random.default_rng([*seed, low, high]).binomial(draws, share)
+        draws, low, high = (lower, low, middle) if stratum < middle else (draws - lower, middle, high)
+    return draws
+
+
+def resample_stratum(writers: pd.DataFrame, stratum_size: int, resamples: int, seed: int) -> pd.DataFrame:
+    """Make a stratum's part of each resample's draws, with replacement, and reduce it to its moments."""
+    metrics_id, stratum, cohort = (int(writers[name].iat[0]) for name in ("metrics_id", "stratum", "cohort_writers"))
+    seeds = [seed, abs(metrics_id)]
+    generator = np.random.default_rng([*seeds, stratum, stratum + 1])
     writers = writers.sort_values("writer_id")
     means, spreads = writers["metrics_value"].to_numpy(), writers["value_std"].to_numpy()
 
-    def draw() -> tuple[int, float, float, int, float]:
-        drawn = generator.integers(len(writers), size=len(writers))
+    def draw(count: int) -> tuple[int, float, float, int, float]:
+        drawn = generator.integers(len(writers), size=count)
         mean, spread = (values[~np.isnan(values)] for values in (means[drawn], spreads[drawn]))
         return len(mean), mean.sum(), mean.var() * len(mean) if len(mean) else 0.0, len(spread), spread.sum()
 
     columns = ["value_count", "value_sum", "squared_deviations", "std_count", "std_sum"]
-    draws = pd.DataFrame([draw() for _ in range(resamples)], columns=columns)
+    draws = pd.DataFrame(map(draw, stratum_draws(stratum, stratum_size, cohort, resamples, seeds)), columns=columns)
     return draws.assign(metrics_id=metrics_id, resample=np.arange(resamples))
+
+
+def add_exactly(stored: pa.Array, terms: pa.Array, counts: pa.Array) -> pa.Array:
+    """Per writer: add terms to the ``stored`` sums of values and squares, which are fractions, and give the moments.
+
+    A term holds, for the values ``(high * 2 ** LOW_BITS + low) * 2 ** exponent``, sums of those parts and products.
+    """
+
+    def add(before: list[str] | None, changes: list[dict[str, Any]], count: int) -> dict[str, Any]:
+        total, squares = map(Fraction, before or (0, 0))
+        for change in changes:
+            high, low, high_high, high_low, low_low = map(int, change["sums"])
+            unit = Fraction(2) ** change["exponent"]
+            total += ((high << LOW_BITS) + low) * unit
+            squares += ((high_high << 2 * LOW_BITS) + (high_low << LOW_BITS + 1) + low_low) * unit**2
+        deviations = squares - total**2 / max(count, 1)
+        exact = [str(total), str(squares)]
+        return {"exact_sums": exact, "value_sum": _rounded(total), "squared_deviations": _rounded(deviations)}
+
+    return pa.array(list(map(add, stored.to_pylist(), terms.to_pylist(), counts.to_pylist())))
+
+
+def _rounded(value: Fraction) -> float:
+    return float(value) if abs(value) <= sys.float_info.max else np.nan

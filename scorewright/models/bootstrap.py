@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorewright.config import MIN_OBS_COUNT
 from scorewright.functions.vectorised import resample_stratum
+from scorewright.operators.scan import scan, total_before
 from scorewright.scoring import SCORE_KEY
 from scorewright.scoring.summary import is_reliable, pool_cohort, signal_and_noise
 from scorewright.sources.schemas import BIGINT, DOUBLE, INT, table
@@ -37,9 +38,9 @@ def bootstrap_signal_to_noise(
 ) -> DataFrame:
     """Per metric, its ratio and the percentile interval from ``ratio_low`` to ``ratio_high`` around it.
 
-    A resample draws the cohort's writers with replacement. A large cohort is dealt at random into strata that
-    are resampled in parallel and pooled; as the strata are large and alike, that leaves the distribution as it
-    is. The draws depend only on the seed and the writers. Cohorts under ``MIN_COHORT`` get no interval.
+    A resample draws the cohort's writers uniformly and with replacement. Strata of the cohort share that work:
+    a multinomial decides how many draws fall on each, so it is the plain bootstrap whatever their size. The draws
+    depend only on the settings and the writers. Cohorts under ``MIN_COHORT`` get no interval.
     """
     in_cohort, ratio = is_reliable(min_obs_count), F.col("signal2noise_ratio")
     statistics = materialize(statistics.select(*SCORE_KEY, "metrics_value", "value_std", "observation_count"))
@@ -49,15 +50,15 @@ def bootstrap_signal_to_noise(
     cohorts = cohorts.select("metrics_id", "cohort_writers", ratio)
 
     def resample(writers: pd.DataFrame) -> pd.DataFrame:
-        return resample_stratum(writers, resamples, seed)
+        return resample_stratum(writers, writers_per_stratum, resamples, seed)
 
     # One row per metric definition is broadcast.
     estimable = F.broadcast(cohorts.where((F.col("cohort_writers") >= MIN_COHORT) & ratio.isNotNull()))
-    stratum = F.pmod(F.xxhash64("writer_id"), F.ceil(F.col("cohort_writers") / writers_per_stratum))
+    stratum = F.expr(f"place div {writers_per_stratum:d}")
     parts = (
-        statistics.where(in_cohort)
+        scan(statistics.where(in_cohort), ["metrics_id"], ["writer_id"], place=total_before(F.lit(1)))
         .join(estimable, "metrics_id")
-        .select(*SCORE_KEY, "metrics_value", "value_std", stratum.alias("stratum"))
+        .select(*SCORE_KEY, "metrics_value", "value_std", "cohort_writers", stratum.alias("stratum"))
         .groupBy("metrics_id", "stratum")
         .applyInPandas(resample, _RESAMPLED)
     )

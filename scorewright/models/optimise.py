@@ -1,12 +1,15 @@
-"""Two small maximisers. They see only a model's few parameters; Spark evaluates the data."""
+"""Two small maximisers. They see only a few numbers; Spark evaluates the data."""
 
 from __future__ import annotations
 
 import math
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scorewright.storage import materialize
 
 
 def golden_section(function: Callable[[float], float], low: float, high: float, steps: int = 50) -> float:
@@ -27,43 +30,68 @@ def golden_section(function: Callable[[float], float], low: float, high: float,
 
 
 def maximise_concave(
-    slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], tolerances: np.ndarray, max_calls: int
-) -> np.ndarray:
-    """The point, sought from zero by L-BFGS, at which each of the gradient's entries is within its tolerance.
+    keys: DataFrame, slopes: Callable[[DataFrame], DataFrame], max_passes: int, memory: int = 20
+) -> DataFrame:
+    """The ``point``, one coordinate per key, at which a concave function peaks. It is sought from zero by L-BFGS.
 
-    ``slopes`` gives the gradient at a point and the curvature along each axis, as positive numbers. Steps are
-    accepted on the gradient alone, which stays accurate much closer to the peak than the function's value does.
+    For a table of keys and ``point``, ``slopes`` gives each key's ``gradient``, the ``tolerance`` within which that
+    counts as zero, and its positive ``curvature``. All vectors stay in a table, and only their inner products
+    are collected. Steps are accepted on the gradient alone, which stays accurate much closer to the peak than the
+    function's value does.
     """
-    point = np.zeros(len(tolerances))
-    gradient, curvature = slopes(point)
-    memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=30)
-    step = None
-    for _ in range(max_calls):
-        if np.all(np.abs(gradient) <= tolerances):
-            return point
-        if step is None:
-            step = _quasi_newton_step(gradient, curvature, memory)
-            step /= max(1.0, np.abs(step).max())
-        new_gradient, new_curvature = slopes(point + step)
-        rise, new_rise = gradient @ step, new_gradient @ step
-        if new_rise < -0.5 * rise:
-            step *= rise / (rise - new_rise)
-            continue
-        if new_rise < rise:
-            memory.append((step, gradient - new_gradient))
-        point, gradient, curvature, step = point + step, new_gradient, new_curvature, None
-    raise ArithmeticError(f"the fit did not settle within {max_calls} passes")
-
-
-def _quasi_newton_step(
-    gradient: np.ndarray, curvature: np.ndarray, memory: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """The two-loop recursion over the remembered steps and the changes of gradient that they caused."""
-    step, weights = gradient.copy(), []
-    for moved, change in reversed(memory):
-        weights.append(moved @ step / (moved @ change))
-        step -= weights[-1] * change
-    step /= curvature
-    for (moved, change), weight in zip(memory, reversed(weights)):
-        step += (weight - change @ step / (moved @ change)) * moved
-    return step
+    none = F.array().cast("array<double>")
+    start = keys.withColumns({"point": F.lit(0.0), "moves": none, "changes": none})
+    state = materialize(start.join(slopes(start), keys.columns))
+    (moved, scaled, is_settled), length = _inner_products(state), 1.0
+    for _ in range(max_passes):
+        if is_settled:
+            return state.select(*keys.columns, "point")
+        terms = F.zip_with(_directions(), F.lit(_quasi_newton_weights(moved, scaled)), lambda value, by: value * by)
+        aimed = state.withColumn("step", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        step = F.col("step") * length / aimed.agg(F.greatest(F.max(F.abs("step")), F.lit(1.0))).scalar()
+        advanced = "point + step AS point", "gradient AS before", "array_prepend(moves, step) AS moves"
+        stepped = aimed.withColumn("step", step).selectExpr(*keys.columns, *advanced, "changes")
+        changes = F.array_prepend("changes", F.col("before") - F.col("gradient"))
+        remembered = {"moves": F.slice("moves", 1, memory), "changes": F.slice(changes, 1, memory)}
+        trial = materialize(stepped.join(slopes(stepped), keys.columns).withColumns(remembered))
+
+        products = _inner_products(trial)
+        new_rise, fall = products[0][0, :2]
+        if new_rise < -0.5 * (rise := new_rise + fall):
+            length *= rise / fall
+        else:
+            state, (moved, scaled, is_settled), length = trial, products, 1.0
+    raise ArithmeticError(f"the fit did not settle within {max_passes} passes")
+
+
+def _gradients() -> Column:
+    """The gradient and its remembered changes, the newest first."""
+    return F.array_prepend("changes", F.col("gradient"))
+
+
+def _directions() -> Column:
+    """What a step is combined from: the remembered moves, and the ``_gradients`` over the curvature."""
+    return F.concat("moves", F.transform(_gradients(), lambda each: each / F.col("curvature")))
+
+
+def _inner_products(state: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Of both kinds of ``_directions`` with the ``_gradients``, and whether the gradient is within its tolerance."""
+    products = F.flatten(F.transform(_directions(), lambda left: F.transform(_gradients(), lambda right: left * right)))
+    is_open = (F.abs("gradient") > F.col("tolerance")).cast("double")
+    cells = state.select(F.posexplode(F.array_prepend(products, is_open))).groupBy("pos").sum("col")
+    unsettled, *sums = [total for _, total in sorted(cells.collect())] or [0.0, 0.0]
+    # With m moves there are (2m + 1)(m + 1) products.
+    moves = (math.isqrt(8 * len(sums) + 1) - 3) // 4
+    return *np.split(np.reshape(sums, (-1, moves + 1)), [moves]), not unsettled
+
+
+def _quasi_newton_weights(moved: np.ndarray, scaled: np.ndarray) -> list[float]:
+    """The two-loop recursion, carried out on the weights of the ``_directions`` instead of on vectors."""
+    of_moves, of_gradients = np.zeros(len(moved)), np.eye(len(scaled))[0]
+    usable = [index for index in range(len(moved)) if moved[index, index + 1] > 0]
+    for index in usable:
+        of_gradients[index + 1] = -(moved[index] @ of_gradients) / moved[index, index + 1]
+    for index in reversed(usable):
+        so_far = of_moves @ moved[:, index + 1] + of_gradients @ scaled[:, index + 1]
+        of_moves[index] = -of_gradients[index + 1] - so_far / moved[index, index + 1]
+    return np.concatenate([of_moves, of_gradients]).tolist()

@@ -16,7 +16,13 @@ from scorewright.storage import materialize
 MIN_SHAPE = 0.01
 MAX_SHAPE = 1000.0
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+def log_gamma(values: np.ndarray) -> np.ndarray:
+    """The log of the gamma function of positive values, by Stirling's series taken ten steps further out."""
+    far = values + 10.0
+    series = np.polyval([1 / 1188, -1 / 1680, 1 / 1260, -1 / 360, 1 / 12], far**-2) / far
+    steps = np.log((values[:, None] + np.arange(10.0)).prod(axis=1))
+    return (far - 0.5) * np.log(far) - far + math.log(math.tau) / 2 + series - steps
 
 
 def smoothed_cancel_rates(cancellations: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def fit_beta_binomial(counts: DataFrame, hits: str, trials: str) -> tuple[float,
 
     def log_likelihood(alpha: float, beta: float) -> float:
         shapes = np.array([alpha, beta, alpha + beta])
-        return float(signed_rows @ (_log_gamma(size + shapes[kind]) - _log_gamma(shapes)[kind]))
+        return float(signed_rows @ (log_gamma(size + shapes[kind]) - log_gamma(shapes)[kind]))
 
     def best_split(log_total: float) -> tuple[float, float]:
         """With alpha + beta fixed, the log-likelihood is concave in alpha."""

@@ -3,112 +3,70 @@
 An order is expected to be cancelled at the overall rate times its writer's and its site's factor. Each factor
 is (cancellations + prior) / (cancellations expected from the other side's factors + prior). Once the writers'
 factors are substituted, the sites' equations say that a strictly concave function of the sites' log factors is
-at its peak. So the model has one parameter per site, and the writers never leave the cluster.
+at its peak. So the model has one parameter per site, and neither sites nor writers ever leave the cluster.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.models.optimise import maximise_concave
-from scorewright.operators.joins import MAX_BROADCAST_ROWS
 from scorewright.storage import materialize
 
 
 def site_adjusted_risk(
-    cancellations: DataFrame,
-    prior: float = 2.0,
-    tolerance: float = 1e-11,
-    max_passes: int = 1_000,
-    max_parameters: int = MAX_BROADCAST_ROWS,
+    cancellations: DataFrame, prior: float = 2.0, tolerance: float = 1e-11, max_passes: int = 1_000
 ) -> DataFrame:
     """Each writer's cancellations, those expected on the sites they work for, and their ``risk_factor``.
 
     ``cancellations`` is the cancellation extract, with its ``site_id``. The fit ends when every site's equation
-    holds within the relative ``tolerance``, and fails if that takes more than ``max_passes``. With more than
-    ``max_parameters`` sites, their factors stay on the cluster too, at the price of more passes.
+    holds within the relative ``tolerance``, usually after a dozen passes or two, and fails after ``max_passes``.
     """
     cells = materialize(
         cancellations.groupBy("writer_id", "site_id").agg(
             F.count("*").alias("orders"), F.count_if(F.col("metrics_value") == 1).alias("cancelled")
         )
     )
-    rate, site_count = cells.selectExpr("try_divide(sum(cancelled), sum(orders))", "count(DISTINCT site_id)").first()
+    rate = cells.selectExpr("try_divide(sum(cancelled), sum(orders))").first()[0]
     cells = cells.withColumn("baseline", F.col("orders") * (rate or 0.0))
 
     # A writer has one cell per site. With the cells cached by writer, a pass shuffles only partial sums per site,
     # and a lost partition of the cache is rebuilt from the stored cells.
     by_writer = cells.withColumn("writer_cancelled", F.sum("cancelled").over(Window.partitionBy("writer_id")))
-    fit = _SiteFit(by_writer.persist(), prior, tolerance, max_passes)
+    by_writer.persist()
     try:
-        factors = fit.by_quasi_newton() if site_count <= max_parameters else fit.by_alternation()
+        sites = cells.select("site_id").distinct()
+        peak = maximise_concave(sites, lambda point: _slopes(by_writer, point, prior, tolerance), max_passes)
     finally:
         by_writer.unpersist()
 
     writers = (
-        cells.join(factors, "site_id")
+        cells.join(peak, "site_id")
         .groupBy("writer_id")
         .agg(
             F.sum("orders").alias("order_count"),
             F.sum("cancelled").alias("cancellations"),
-            F.sum(F.col("baseline") * F.col("factor")).alias("expected_cancellations"),
+            F.sum(F.col("baseline") * F.exp("point")).alias("expected_cancellations"),
         )
     )
     factor = (F.col("cancellations") + prior) / (F.col("expected_cancellations") + prior)
     return writers.withColumn("risk_factor", factor)
 
 
-@dataclass(frozen=True)
-class _SiteFit:
-    """Two ways to the same table of each site's ``factor``."""
-
-    cells: DataFrame
-    prior: float
-    tolerance: float
-    max_passes: int
-
-    def by_quasi_newton(self) -> DataFrame:
-        """About a dozen passes, with the factors held as a vector and broadcast."""
-        sites = self.cells.groupBy("site_id").agg(F.sum("cancelled").alias("cancelled")).toArrow().sort_by("site_id")
-        observed = sites["cancelled"].to_numpy() + self.prior
-
-        def as_table(log_factors: np.ndarray) -> DataFrame:
-            factors = pa.table({"site_id": sites["site_id"], "factor": np.exp(log_factors)})
-            return F.broadcast(self.cells.sparkSession.createDataFrame(factors))
-
-        def slopes(log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            totals = self._one_pass(as_table(log_factors)).toArrow().sort_by("site_id")
-            return observed - totals["fitted"].to_numpy(), totals["curvature"].to_numpy()
-
-        return as_table(maximise_concave(slopes, self.tolerance * observed, self.max_passes))
-
-    def by_alternation(self) -> DataFrame:
-        """Solve the writers' and the sites' equations in turn, with the factors in a stored table."""
-        factors = materialize(self.cells.select("site_id").distinct()).withColumn("factor", F.lit(1.0))
-        correction = F.col("observed") / F.col("fitted")
-        for _ in range(self.max_passes):
-            totals = materialize(self._one_pass(factors))
-            factors = totals.select("site_id", (F.col("factor") * correction).alias("factor"))
-            if totals.where(F.abs(correction - 1) > self.tolerance).isEmpty():
-                return factors
-        raise ArithmeticError(f"the fit did not settle within {self.max_passes} passes")
-
-    def _one_pass(self, factors: DataFrame) -> DataFrame:
-        """Per site, the ``observed`` and ``fitted`` cancellations, prior included, and the ``curvature``."""
-        expected, prior = F.expr("baseline * factor"), float(self.prior)
-        share = expected / (F.sum(expected).over(Window.partitionBy("writer_id")) + prior)
-        return (
-            self.cells.join(factors, "site_id", "left")
-            .withColumn("share", share)
-            .groupBy("site_id", "factor")
-            .agg(
-                F.expr(f"sum(cancelled) + {prior}D AS observed"),
-                F.expr(f"sum((writer_cancelled + {prior}D) * share) + {prior}D * factor AS fitted"),
-                F.expr(f"sum((writer_cancelled + {prior}D) * share * (1 - share)) + {prior}D * factor AS curvature"),
-            )
+def _slopes(cells: DataFrame, sites: DataFrame, prior: float, tolerance: float) -> DataFrame:
+    """Per site, at the log factors ``point``: observed less fitted cancellations, prior included, and the curvature."""
+    expected = F.expr("baseline * factor")
+    share = expected / (F.sum(expected).over(Window.partitionBy("writer_id")) + prior)
+    observed, from_prior = F.sum("cancelled") + prior, F.col("factor") * prior
+    fitted = (F.col("writer_cancelled") + prior) * F.col("share")
+    return (
+        cells.join(sites.select("site_id", F.exp("point").alias("factor")), "site_id")
+        .withColumn("share", share)
+        .groupBy("site_id", "factor")
+        .agg(
+            (observed - F.sum(fitted) - from_prior).alias("gradient"),
+            (observed * tolerance).alias("tolerance"),
+            (F.sum(fitted * (1 - F.col("share"))) + from_prior).alias("curvature"),
         )
+    )

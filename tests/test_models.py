@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -10,11 +11,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scorewright.functions.vectorised import stratum_draws
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, METRICS
 from scorewright.metrics.cancellations import extract_cancellations
 from scorewright.models.bootstrap import bootstrap_signal_to_noise
 from scorewright.models.forecasts import forecast_cancellations, forecast_values
-from scorewright.models.rate_prior import fit_beta_binomial
+from scorewright.models.rate_prior import fit_beta_binomial, log_gamma
 from scorewright.models.segments import segment_writers
 from scorewright.models.site_effects import site_adjusted_risk
 from scorewright.plans import models, sql
@@ -63,6 +65,25 @@ def test_strata_leave_the_bootstrap_as_it_is_and_it_repeats_exactly(spark):
     assert tuples(bootstrap_signal_to_noise(statistics.repartition(3), writers_per_stratum=200)) == tuples(intervals)
 
 
+def test_strata_of_two_writers_still_give_the_plain_bootstrap(spark):
+    # Neighbours are alike, so drawing within fixed strata would give an interval of no width.
+    writers = [(1, number, 1.2 ** (number // 2), 1.0 + number // 2 % 3, 20, None, None) for number in range(41)]
+    [row] = bootstrap_signal_to_noise(frame(spark, STATISTICS, writers), writers_per_stratum=2).collect()
+    assert_interval_matches_plain_bootstrap(row, pd.DataFrame(writers, columns=STATISTICS.names))
+
+
+def test_the_strata_s_draws_are_one_multinomial():
+    draws = np.array([stratum_draws(stratum, 4, 18, 50_000, [0]) for stratum in range(5)])
+    shares = np.array([4, 4, 4, 4, 2]) / 18
+    assert (draws.sum(axis=0) == 18).all()
+    np.testing.assert_allclose(np.cov(draws), 18 * (np.diag(shares) - np.outer(shares, shares)), atol=0.06)
+
+
+def test_the_array_log_gamma_equals_the_scalar_one():
+    values = np.geomspace(0.01, 1e13, 300)
+    np.testing.assert_allclose(log_gamma(values), list(map(math.lgamma, values)), rtol=1e-14, atol=1e-13)
+
+
 def assert_likelihood_is_greatest(alpha: float, beta: float, counts: list[tuple[int, int]]):
     hits, trials = np.array(counts).T
 
@@ -140,9 +161,15 @@ def test_site_factors_when_every_writer_keeps_to_one_site(spark, cancel_every):
     assert_factors_solve_their_equations(fitted, pd.DataFrame(rows, columns=ORDERS.names))
 
 
-def test_too_many_sites_are_fitted_on_the_cluster_with_the_same_result(spark):
-    orders = frame(spark, ORDERS, [(number % 4, number % 5, float(number in (0, 5))) for number in range(12)])
-    assert_same_rows(site_adjusted_risk(orders, max_parameters=4), site_adjusted_risk(orders, max_parameters=5))
+def test_a_writer_alone_on_a_site_with_many_orders_settles_quickly(spark):
+    shared = [(number % 40, number % 7, float(number % 9 == 0)) for number in range(600)]
+    rows = shared + [(99, 99, float(number % 3 == 0)) for number in range(2_000)]
+    fitted = site_adjusted_risk(frame(spark, ORDERS, rows), max_passes=30)
+    assert_factors_solve_their_equations(fitted, pd.DataFrame(rows, columns=ORDERS.names))
+
+
+def test_no_orders_give_no_site_factors(spark):
+    assert site_adjusted_risk(frame(spark, ORDERS, [])).isEmpty()
 
 
 def test_cancellation_risk_beats_the_training_rate_on_later_orders(spark):
