@@ -105,14 +105,21 @@ def values_by_step(spans: list[tuple]) -> dict[tuple[int, int], list[float]]:
     return held
 
 
-def test_moving_quantiles_equal_those_of_every_step(spark):
+@pytest.mark.parametrize("steps_per_block", [16, 1_000])
+def test_moving_quantiles_equal_those_of_every_step_and_no_group_exceeds_a_block(spark, monkeypatch, steps_per_block):
+    def bounded(events: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if wanted["step"].nunique() > steps_per_block:
+            raise ValueError("a group holds too many steps")
+        return values_at_ranks(events, wanted)
+
+    monkeypatch.setattr("scorewright.operators.moving_quantiles.values_at_ranks", bounded)
     spans = random_spans(600)
     expected = [
         (*at, len(values), *np.quantile(values, list(PROBABILITIES.values())))
         for at, values in values_by_step(spans).items()
     ]
-    found = moving_quantiles(frame(spark, SPANS, spans), ["key"], "start", "stop", "value", PROBABILITIES, 50)
-    assert_rows(found, expected)
+    rows = frame(spark, SPANS, spans)
+    assert_rows(moving_quantiles(rows, ["key"], "start", "stop", "value", PROBABILITIES, 50, steps_per_block), expected)
 
 
 @settings(deadline=None, derandomize=True)
@@ -145,6 +152,12 @@ def test_long_and_empty_spans_are_expanded(spark):
     assert tuples(extent) == [(1, 5, 25_004, 25_000, 25_000)]
 
 
+def test_one_long_span_is_expanded_by_many_tasks(spark):
+    steps = each_step(frame(spark, SPANS, [(1, 0, 3_000_000, None)]), F.col("start"), F.col("stop"), "step")
+    loads = [rows for _, rows in steps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3_000_000 and max(loads) < 500_000
+
+
 def test_fan_out_is_a_left_join(spark):
     rows = frame(spark, KEYED, [(1, 0.1), (2, 0.2), (3, None)])
     links = frame(spark, table(key=BIGINT, target=BIGINT), [(1, 7), (1, 7), (1, 8), (3, None), (None, 9), (4, 9)])
