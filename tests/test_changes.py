@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
 from scorewright.jobs.compaction import real_changes
 from scorewright.scoring import current_versions, mark_changes
 from scorewright.sources.schemas import SCORE, VERSION
+from scorewright.storage import materialize
 from tests import brute_force
 from tests.brute_force import Score
 from tests.examples import minute
@@ -68,14 +71,33 @@ def drifting_history() -> list[tuple[int, Score]]:
     ]
 
 
-@pytest.mark.parametrize("block_size", [16, 1_000])
-def test_compaction_compares_with_the_last_version_kept_across_blocks(spark, block_size):
-    versions, last_kept, expected = drifting_history(), {}, []
+def kept_one_by_one(versions: list[tuple[int, Score]]) -> list[tuple]:
+    last_kept, expected = {}, []
     for number, score in sorted(versions):
         if brute_force.has_changed(last_kept.get(score.writer_id), score):
             last_kept[score.writer_id] = score
             expected.append((number, *score))
+    return expected
+
 
+@pytest.mark.parametrize("block_size", [3, 16, 1_000])
+def test_compaction_compares_with_the_last_version_kept_across_blocks(spark, block_size):
+    expected = kept_one_by_one(versions := drifting_history())
     history = frame(spark, VERSION, [(number, *score) for number, score in versions])
     assert tuples(real_changes(history, block_size)) == expected
     assert tuples(real_changes(frame(spark, VERSION, expected))) == expected
+
+
+def test_a_drift_over_hundreds_of_blocks_is_written_once(spark):
+    draw = random.Random(6)
+    # The last stretch keeps only about one version in five blocks.
+    steps = [draw.gauss(pace, abs(pace)) for pace in (1e-6, -2e-7, 2e-8) for _ in range(8_000)]
+    errors = accumulate(draw.gauss(0, 5e-8) for _ in steps)
+    drift = (BASE._replace(metrics_value=0.5 + a, std_error=0.1 + b) for a, b in zip(accumulate(steps), errors))
+    versions = list(enumerate(drift))
+
+    with patch("scorewright.scoring.sequences.materialize", wraps=materialize) as write:
+        kept = real_changes(frame(spark, VERSION, [(number, *score) for number, score in versions]), block_size=50)
+    assert tuples(kept) == kept_one_by_one(versions)
+    # The versions themselves, and one entry for each block after the first.
+    assert [call.args[0].count() for call in write.call_args_list] == [24_000, 480]
