@@ -8,7 +8,7 @@ from scorewright.functions.numeric import or_zero
 from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER
 from scorewright.scoring import SCORE_KEY
 from scorewright.scoring.scores import TALLY, merge_tallies, tally, tally_statistics
-from scorewright.sinks import KeyedTable
+from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.sources.schemas import BIGINT, DOUBLE, INT, TIME, table
 from scorewright.storage import materialize, scratch_scope
 
@@ -32,7 +32,7 @@ class IncrementalScores:
     """Writers' scores over numbered loads of observations that are never revised."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tallies = KeyedTable(spark, folder, TALLY, SCORE_KEY)
+        self._tallies = KeyedTable(spark, folder, TALLY, SCORE_KEY, KeyRanges("writer_id"))
 
     def merged_loads(self) -> list[int]:
         """The numbers of the loads that are in the scores. After a stop, continue behind the last."""

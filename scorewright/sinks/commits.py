@@ -5,17 +5,19 @@ Nothing that was published is ever modified or removed. A table has one writer a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scorewright.operators.joins import join_null_safe
-from scorewright.operators.latest import keep_latest
 from scorewright.sources.schemas import BIGINT, conform, empty, extended
-from scorewright.storage import hide_unpublished, is_published, list_folder, materialize, staged_folder
+from scorewright.storage import hide_unpublished, is_published, list_folder, staged_folder
+
+
+class NothingToCommit(Exception):
+    """Raised while a commit is being finished, to leave the table as it is."""
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,13 @@ class Commits:
     def folder(self, number: int) -> str:
         return f"{self.path}/{self.column}={number}"
 
-    def write(self, rows: DataFrame, number: int | None = None) -> int:
-        """Publish rows under the given number, which must be above all others, or else the next one."""
+    def write(
+        self, rows: DataFrame, number: int | None = None, finish: Callable[[str], None] = lambda draft: None
+    ) -> int | None:
+        """Publish rows under the given number, which must be above all others, or else the next one.
+
+        ``finish`` sees the written folder first. It may add files, or call the commit off, which returns None.
+        """
         rows = conform(rows, self.schema, f"the rows for {self.path}")
         published, unfinished = self._listing()
         if unfinished is not None:
@@ -45,18 +52,28 @@ class Commits:
             number = max(published, default=0) + 1
         if published and number <= published[-1]:
             raise ValueError(f"{self.path} is at commit {published[-1]} and cannot take commit {number}")
-        with staged_folder(self.spark, self.path, f"{self.column}={number}") as draft:
+        with suppress(NothingToCommit), staged_folder(self.spark, self.path, f"{self.column}={number}") as draft:
             rows.write.partitionBy(*self.partition_by).mode("append").parquet(draft)
-        return number
+            finish(draft)
+            return number
+        return None
+
+    def partitions(self, folder: str) -> set[int]:
+        """The values that the rows in a commit's folder have in the first partition column."""
+        prefix = f"{self.partition_by[0]}="
+        return {int(name.removeprefix(prefix)) for name in list_folder(self.spark, folder) if name.startswith(prefix)}
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of these commits, or of all, with their commit number. Later commits do not show in it."""
-        numbers = self.numbers() if numbers is None else numbers
+        return self.read_folders([self.folder(number) for number in (self.numbers() if numbers is None else numbers)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in the folders of some commits, or of some of their partitions."""
         schema = extended(self.schema, **{self.column: BIGINT})
-        if not numbers:
+        if not folders:
             return empty(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, numbers)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     def feed(self) -> DataFrame:
         """The rows of all commits, present and future, as a stream. There must be a commit with rows already."""
@@ -74,94 +91,3 @@ class Commits:
         if numbers and not is_published(self.spark, self.folder(numbers[-1])):
             return numbers[:-1], numbers[-1]
         return numbers, None
-
-
-class KeyedTable:
-    """A table with one row per key, in which null keys match each other.
-
-    An upsert writes only the rows that it changes, and reading lays those over the last full copy. A new full
-    copy is written whenever ``compact_after`` upserts have gathered.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 16
-    ):
-        self.path = path
-        self.key = list(key)
-        self._columns = schema.names
-        self._compact_after = compact_after
-        self._changes = Commits(spark, f"{path}/changes", extended(schema, is_deleted=BooleanType()))
-        self._copies = Commits(spark, f"{path}/copies", schema)
-
-    def commits(self) -> list[int]:
-        """The numbers of the upserts applied so far, in ascending order."""
-        return self._changes.numbers()
-
-    def upsert(self, rows: DataFrame, commit: int | None = None, delete: Column | bool = False) -> int:
-        """Insert or replace rows, which must differ in their keys. Rows that meet ``delete`` remove their key."""
-        commit = self._changes.write(rows.withColumn("is_deleted", F.lit(delete).eqNullSafe(True)), commit)
-        if len(self._layers(commit)[1]) >= self._compact_after:
-            self._copies.write(self.read(commit).hint("rebalance"), commit)
-        return commit
-
-    def written(self, commit: int) -> DataFrame:
-        """The rows that one upsert inserted or replaced."""
-        return self._live(self._changes.read([commit]))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after commit ``as_of``."""
-        return self._merged(as_of, lambda layer: layer)
-
-    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``. The others are dropped before the layers are merged."""
-        wanted = keys.select(*self.key)
-        return self._merged(as_of, lambda layer: join_null_safe(layer, wanted, self.key, "left_semi"))
-
-    def newer(self, rows: DataFrame, order: Collection[str]) -> DataFrame:
-        """The rows whose key is new or that are greater in ``order`` than the ``stored`` row, which is added."""
-        rows = materialize(rows)
-        stored = self.lookup(rows).select(*self.key, F.struct(*self._columns).alias("stored"))
-        stored_order = F.struct(*(F.col("stored")[name].alias(name) for name in order))
-        paired = join_null_safe(rows, stored, self.key, "left")
-        return paired.where(F.col("stored").isNull() | (F.struct(*order) > stored_order))
-
-    def superseded(self) -> list[str]:
-        """The folders that a retention job may remove.
-
-        The state before the last commit stays readable, since a batch that is delivered again starts from it.
-        """
-        commits = self.commits()
-        oldest_needed = max(self._layers(max(commits, default=0) - 1)[0], default=0)
-        return [
-            layer.folder(number)
-            for layer in (self._copies, self._changes)
-            for number in layer.numbers()
-            if number < oldest_needed
-        ]
-
-    def versions(self, as_of: int | None = None) -> DataFrame:
-        """All rows that a read would consider, superseded ones included. Unlike a read, it needs no shuffle."""
-        copy, changes = self._layers(as_of)
-        return self._copies.read(copy).select(*self._columns).unionByName(self._live(self._changes.read(changes)))
-
-    def _layers(self, as_of: int | None) -> tuple[list[int], list[int]]:
-        """The last full copy, if there is one, and the upserts after it."""
-
-        def visible(commits: Commits) -> list[int]:
-            return [number for number in commits.numbers() if as_of is None or number <= as_of]
-
-        copy = visible(self._copies)[-1:]
-        return copy, [number for number in visible(self._changes) if not copy or number > copy[0]]
-
-    def _merged(self, as_of: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        copy, numbers = self._layers(as_of)
-        changes = narrow(self._changes.read(numbers))
-        latest = keep_latest(changes, self.key, ["commit_no"]) if len(numbers) > 1 else changes
-        if not copy:
-            return self._live(latest)
-        copied = narrow(self._copies.read(copy)).select(*self._columns)
-        untouched = join_null_safe(copied, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._live(latest))
-
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("is_deleted")).select(*self._columns)

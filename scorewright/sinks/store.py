@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorewright.functions.numeric import finite
 from scorewright.metrics import Metric
@@ -16,13 +17,28 @@ from scorewright.operators.joins import union_all
 from scorewright.operators.latest import keep_latest
 from scorewright.scoring import SCORE_KEY, current_versions
 from scorewright.session import shuffle_partitions
-from scorewright.sinks.commits import Commits
+from scorewright.sinks.commits import Commits, NothingToCommit
 from scorewright.sources import Database
-from scorewright.sources.schemas import BIGINT, DOUBLE, SCORE, SUMMARY, TIME, VERSION, conform, empty, extended
-from scorewright.storage import list_folder
+from scorewright.sources.schemas import (
+    BIGINT,
+    DOUBLE,
+    INT,
+    SCORE,
+    STRING,
+    SUMMARY,
+    TIME,
+    VERSION,
+    conform,
+    empty,
+    extended,
+    table,
+)
+from scorewright.storage import read_note, write_note
 
 # Where in a replay a version arose. Both are null for versions that a refresh or a stream wrote.
 _PROVENANCE = {"snapshot_no": BIGINT, "cutoff": TIME}
+_RUN_KEY = "_run_key"
+_RUN = table(last_id=BIGINT, run_key=STRING)
 
 
 class ResultStore(ABC):
@@ -37,8 +53,20 @@ class ResultStore(ABC):
         """The stored summary of each metric."""
 
     @abstractmethod
-    def append_scores(self, scores: DataFrame) -> None:
-        """Store scores as the newest versions. Several for one writer must be ordered by a ``snapshot_no``."""
+    def append_scores(self, scores: DataFrame, run_key: uuid.UUID | None = None, run_seq: int | None = None) -> None:
+        """Store scores as the newest versions. Several for one writer must be ordered by a ``snapshot_no``.
+
+        No scores write nothing. A ``run_key`` is stored in the same step, for ``was_last_run``. A store that numbers
+        its runs uses ``run_seq`` if it is given, and else the next number.
+        """
+
+    @abstractmethod
+    def was_last_run(self, run_key: uuid.UUID, metrics: Sequence[Metric]) -> bool:
+        """Whether the newest version of any of these metrics was appended under this key."""
+
+    @abstractmethod
+    def recent_history_of(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Enough of these metrics' versions to include each writer's current one."""
 
     @abstractmethod
     def upsert_summaries(self, summaries: DataFrame) -> None:
@@ -48,9 +76,9 @@ class ResultStore(ABC):
         """The stored versions of some metrics. The others are not read."""
         return self.history().where(_is_one_of(metrics))
 
-    def recent_history_of(self, metrics: Sequence[Metric]) -> DataFrame:
-        """Enough of these metrics' versions to include each writer's current one."""
-        return self.history_of(metrics)
+    def latest_observations(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Per ``metrics_id``, the latest ``date_observation`` that any version records."""
+        return self.history_of(metrics).groupBy("metrics_id").agg(F.max("date_observation").alias("date_observation"))
 
     def summary_of(self, metric: Metric) -> Row | None:
         """One metric's stored summary, if it has one."""
@@ -60,8 +88,8 @@ class ResultStore(ABC):
 class ParquetStore(ResultStore):
     """Results in a folder.
 
-    ``history/`` is an ordinary Parquet table, partitioned by ``run_seq`` and ``metrics_id``, to which every
-    append adds one run. ``summary/`` holds numbered editions of the summary table, the greatest being current.
+    ``history/`` is an ordinary Parquet table, partitioned by ``run_seq`` and ``metrics_id``, to which every append
+    with rows adds one run. ``summary/`` holds numbered editions of the summary table, the greatest being current.
     Every ``digest_after`` runs, the current versions are copied to ``digest/``, so that comparing new scores
     with the stored ones does not get slower as the history grows.
     """
@@ -92,12 +120,23 @@ class ParquetStore(ResultStore):
             raise ValueError(f"{self._runs.path} already holds a history")
         self._runs.write(_with_provenance(versions), 0)
 
-    def append_scores(self, scores: DataFrame) -> None:
-        runs = self._runs.numbers()
-        run = self._runs.write(as_versions(scores, self._greatest_id(runs)), max(runs, default=0) + 1)
-        if run - max(self._digests.numbers(), default=0) >= self._digest_after:
+    def append_scores(self, scores: DataFrame, run_key: uuid.UUID | None = None, run_seq: int | None = None) -> None:
+        def finish(draft: str) -> None:
+            if not self._runs.partitions(draft):
+                raise NothingToCommit
+            if run_key:
+                write_note(self._spark, f"{draft}/{_RUN_KEY}", run_key.hex)
+
+        run = self._runs.write(as_versions(scores, self._greatest_id()), run_seq, finish)
+        if run and len(self._runs_after_digest()) >= self._digest_after:
             self._digests.write(current_versions(self._recent_history()), run)
 
+    def was_last_run(self, run_key: uuid.UUID, metrics: Sequence[Metric]) -> bool:
+        for folder in map(self._runs.folder, reversed(self._runs.numbers())):
+            if self._runs.partitions(folder).intersection(_ids(metrics)):
+                return read_note(self._spark, f"{folder}/{_RUN_KEY}") == run_key.hex
+        return False
+
     def upsert_summaries(self, summaries: DataFrame) -> None:
         editions = self._editions.numbers()
         number = max(editions, default=0) + 1
@@ -107,14 +146,17 @@ class ParquetStore(ResultStore):
 
     def _recent_history(self) -> DataFrame:
         """The last digest, if there is one, and the runs after it."""
-        digest = self._digests.numbers()[-1:]
-        runs = self._runs.read([run for run in self._runs.numbers() if not digest or run > digest[0]])
+        digest, runs = self._digests.numbers()[-1:], self._runs.read(self._runs_after_digest())
         return (union_all([self._digests.read(digest), runs]) if digest else runs).select(*VERSION.names)
 
-    def _greatest_id(self, runs: list[int]) -> int:
+    def _runs_after_digest(self) -> list[int]:
+        digested = max(self._digests.numbers(), default=-1)
+        return [run for run in self._runs.numbers() if run > digested]
+
+    def _greatest_id(self) -> int:
         """Ids rise from run to run, so only the last run that stored anything is read."""
-        for run in reversed(runs):
-            if any(name.startswith("metrics_id=") for name in list_folder(self._spark, self._runs.folder(run))):
+        for run in reversed(self._runs.numbers()):
+            if self._runs.partitions(self._runs.folder(run)):
                 return self._runs.read([run]).agg(F.max("id")).first()[0]
         return 0
 
@@ -123,7 +165,8 @@ class DatabaseStore(ResultStore):
     """Results in two tables of a SQL database, with the columns of ``VERSION`` and ``SUMMARY``.
 
     Executors fill a staging table in parallel, and one transaction moves its rows into place. A task that is
-    retried after it committed leaves copies there, which that transaction drops.
+    retried after it committed leaves copies there, which that transaction drops. ``snapshot_no`` and ``cutoff`` are
+    stored if the history has such columns. Run keys go to a third table, ``<history>_runs``, made when first needed.
     """
 
     def __init__(
@@ -137,23 +180,55 @@ class DatabaseStore(ResultStore):
         self._database = database
         self._history_table = history_table
         self._summary_table = summary_table
+        self._runs_table = f"{history_table}_runs"
 
     def create_tables(self) -> None:
-        """Create the result tables that do not exist yet."""
-        self._database.write(empty(self._spark, VERSION), self._history_table, mode="ignore")
+        """Create the result tables that do not exist yet, the history with an index on its ids."""
+        history = self._history_table
+        if not self._database.has_table(self._spark, history):
+            self._database.write(empty(self._spark, extended(VERSION, **_PROVENANCE)), history)
+            index = f"CREATE UNIQUE INDEX {history.rpartition('.')[2]}_id ON {history} ({self._columns('id')})"
+            self._database.execute(self._spark, index)
         self._database.write(empty(self._spark, SUMMARY), self._summary_table, mode="ignore")
 
     def history(self) -> DataFrame:
-        return self._database.read(self._spark, self._history_table, VERSION)
+        return self._database.read(self._spark, self._history_table, self._history_schema())
 
     def summaries(self) -> DataFrame:
         return self._database.read(self._spark, self._summary_table, SUMMARY)
 
-    def append_scores(self, scores: DataFrame) -> None:
+    def recent_history_of(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Just the current versions, which the database picks out."""
+        key = self._columns("id")
+        newest = f"SELECT MAX({key}) AS newest {self._versions_of(metrics)} GROUP BY {self._columns(*SCORE_KEY)}"
+        joined = f"({newest}) writers JOIN {self._history_table} ON {key} = newest"
+        current = f"(SELECT {self._columns(*VERSION.names)} FROM {joined}) versions"
+        bounds = self._database.key_range(self._spark, self._history_table, "id")
+        return self._database.read(self._spark, current, VERSION, bounds)
+
+    def latest_observations(self, metrics: Sequence[Metric]) -> DataFrame:
+        metric, time = self._columns("metrics_id"), self._columns("date_observation")
+        latest = f"(SELECT {metric}, MAX({time}) AS {time} {self._versions_of(metrics)} GROUP BY {metric}) latest"
+        return self._database.read(self._spark, latest, table(metrics_id=INT, date_observation=TIME), bounds=(0, 0))
+
+    def append_scores(self, scores: DataFrame, run_key: uuid.UUID | None = None, run_seq: int | None = None) -> None:
         greatest_id = self._database.key_range(self._spark, self._history_table, "id")[1]
-        versions = as_versions(scores, greatest_id, self._database.connections).select(*VERSION.names)
-        with self._staged(versions, self._history_table) as (_, _, insert):
-            self._database.execute(self._spark, insert)
+        versions = as_versions(scores, greatest_id, self._database.connections).select(*self._history_schema().names)
+        with self._staged(versions, self._history_table) as (staging, key, insert):
+            statements = [insert]
+            if run_key:
+                self._database.write(empty(self._spark, _RUN), self._runs_table, mode="ignore")
+                run = f"SELECT MAX({key}), '{run_key.hex}' FROM {staging} HAVING COUNT(*) > 0"
+                statements.append(f"INSERT INTO {self._runs_table} {run}")
+            self._database.execute(self._spark, *statements)
+
+    def was_last_run(self, run_key: uuid.UUID, metrics: Sequence[Metric]) -> bool:
+        if not self._database.has_table(self._spark, self._runs_table):
+            return False
+        versions = f"(SELECT {self._columns('id')} {self._versions_of(metrics)}) versions"
+        newest = self._database.key_range(self._spark, versions, "id")[1]
+        runs = self._database.read(self._spark, self._runs_table, _RUN)
+        return not runs.where((F.col("last_id") == newest) & (F.col("run_key") == run_key.hex)).isEmpty()
 
     def upsert_summaries(self, summaries: DataFrame) -> None:
         summaries = _storable(conform(summaries, SUMMARY, "the summaries"))
@@ -161,23 +236,40 @@ class DatabaseStore(ResultStore):
             replaced = f"DELETE FROM {self._summary_table} WHERE {key} IN (SELECT {key} FROM {staging})"
             self._database.execute(self._spark, replaced, insert)
 
+    def _history_schema(self) -> StructType:
+        present = self._database.spellings(self._spark, self._history_table)
+        return extended(VERSION, **{name: kind for name, kind in _PROVENANCE.items() if name in present})
+
+    def _columns(self, *names: str) -> str:
+        """Columns of the history as a list in this database's SQL."""
+        spelled = self._database.column_names(self._spark, self._history_table, list(names))
+        return ", ".join(self._database.quoted(self._spark, spelled))
+
+    def _versions_of(self, metrics: Sequence[Metric]) -> str:
+        ids = ", ".join(f"{each:d}" for each in _ids(metrics))
+        return f"FROM {self._history_table} WHERE {self._columns('metrics_id')} IN ({ids})"
+
     @contextmanager
-    def _staged(self, rows: DataFrame, table: str) -> Iterator[tuple[str, str, str]]:
+    def _staged(self, rows: DataFrame, target: str) -> Iterator[tuple[str, str, str]]:
         """Write rows to a new table. Gives its name, its first column and the statement that copies it over."""
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        names = self._database.column_names(self._spark, table, rows.columns)
+        staging = f"{target}_{uuid.uuid4().hex[:12]}"
+        names = self._database.column_names(self._spark, target, rows.columns)
         quoted = self._database.quoted(self._spark, names)
         columns = ", ".join(quoted)
         self._database.write(rows.toDF(*names).limit(0), staging)
         try:
             self._database.write(rows.toDF(*names), staging, mode="append")
-            yield staging, quoted[0], f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+            yield staging, quoted[0], f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         finally:
             self._database.execute(self._spark, f"DROP TABLE {staging}")
 
 
+def _ids(metrics: Sequence[Metric]) -> list[int]:
+    return [metric.metrics_id for metric in metrics]
+
+
 def _is_one_of(metrics: Sequence[Metric]) -> Column:
-    return F.col("metrics_id").isin([metric.metrics_id for metric in metrics])
+    return F.col("metrics_id").isin(_ids(metrics))
 
 
 def _storable(rows: DataFrame) -> DataFrame:

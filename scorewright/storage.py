@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -24,7 +24,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a folder on any storage that the session can reach."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +34,22 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text into a new file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` stored, if the file exists."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host spelled out, so that it means the same outside Spark."""
     files, location = _locate(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from scorewright import DatabaseStore, ParquetStore
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE
 from scorewright.scoring import current_versions
-from scorewright.sinks import KeyedTable
+from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.sources import Database
 from scorewright.sources.schemas import BIGINT, SCORE, SUMMARY, VERSION, extended, table
 from tests.examples import minute
@@ -50,6 +51,50 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         keyed.upsert(probes, commit=4)
 
 
+def test_a_change_reads_and_rewrites_only_its_own_key_range(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], KeyRanges("key", width=100, count=30), compact_after=1)
+    keyed.upsert(spark.range(6_000).selectExpr("id AS key", "0 AS value"))
+    change = frame(spark, PAIRS, [(3_250, 7)])
+    assert len(keyed.read().inputFiles()) == 30 and len(keyed.lookup(change).inputFiles()) == 1
+
+    commit = keyed.upsert(keyed.newer(change, ["value"]))
+    assert tuples(keyed.replaced(commit)) == [(3_250, 0)]
+    assert [folder.name for folder in tmp_path.glob("copies/commit_no=2/key_range=*")] == ["key_range=2"]
+    keyed.upsert(keyed.read().where("key % 3000 < 100"), delete=True)
+    assert tuples(keyed.read().agg(F.count("*"), F.sum("value"))) == [(5_800, 7)]
+    assert keyed.superseded() == [f"{tmp_path}/changes/commit_no=1", f"{tmp_path}/copies/commit_no=1/key_range=2"]
+
+
+def test_an_append_without_rows_publishes_no_run(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    for scores in ([], [score(1, 1)], [], [score(1, 2)], []):
+        store.append_scores(frame(spark, SCORE, scores))
+    assert sorted(folder.name for folder in (tmp_path / "history").iterdir()) == ["run_seq=1", "run_seq=2"]
+
+
+def test_a_run_key_holds_until_its_own_metrics_get_newer_versions(spark, store):
+    key = uuid.uuid4()
+    assert not store.was_last_run(key, [CANCEL_RATE])
+    store.append_scores(frame(spark, SCORE, [score(1, 1)]), key)
+    store.append_scores(frame(spark, SCORE, [score(1, 1, metrics_id=1)]))
+    assert store.was_last_run(key, [CANCEL_RATE]) and not store.was_last_run(uuid.uuid4(), [CANCEL_RATE])
+    store.append_scores(frame(spark, SCORE, [score(1, 2)]))
+    assert not store.was_last_run(key, [CANCEL_RATE])
+
+
+@pytest.mark.parametrize("is_existing", [False, True])
+def test_a_database_hands_over_only_the_current_versions(spark, database, is_existing):
+    if is_existing:
+        columns = ", ".join(f"{each.name} {each.dataType.simpleString().removesuffix('_ntz')}" for each in VERSION)
+        database.execute(spark, f"CREATE TABLE score_history ({columns})")
+    store = DatabaseStore(spark, database)
+    store.create_tables()
+    for count in (5, 2):
+        store.append_scores(frame(spark, SCORE, [score(1, count), score(count, count), score(1, 9, metrics_id=1)]))
+    assert tuples(store.recent_history_of([CANCEL_RATE]), "writer_id", "observation_count") == [(1, 2), (2, 2), (5, 5)]
+    assert tuples(store.latest_observations([CANCEL_RATE, FINE_RATE])) == [(3, minute(5))]
+
+
 def test_appended_scores_get_unique_ids_that_rise_per_writer(spark, store):
     assert store.history().isEmpty()
     replayed = [(*score(writer, step), step) for step in (3, 1, 2) for writer in range(40)]
