@@ -2,29 +2,27 @@
 
 from scorewright.streaming.listeners import BandAlerts, keep_summary, record_history
 from scorewright.streaming.metrics import (
+    ORDER_METRICS,
     live_cancel_rate,
     live_customer_rating,
     live_fine_rate,
+    live_order_scores,
     live_plagiarism_rate,
     live_reassign_rate,
 )
 from scorewright.streaming.monitors import LiveTable, live_current_versions, live_hourly_cancellations
-from scorewright.streaming.scores import (
-    AccumulatingScores,
-    JoinedScores,
-    Listener,
-    LiveScores,
-    RevisableScores,
-    ScoreBatch,
-)
+from scorewright.streaming.revisions import OrderVersionScores, RevisableScores
+from scorewright.streaming.scores import AccumulatingScores, JoinedScores, Listener, LiveScores, ScoreBatch
 
 __all__ = [
+    "ORDER_METRICS",
     "AccumulatingScores",
     "BandAlerts",
     "JoinedScores",
     "Listener",
     "LiveScores",
     "LiveTable",
+    "OrderVersionScores",
     "RevisableScores",
     "ScoreBatch",
     "keep_summary",
@@ -33,6 +31,7 @@ __all__ = [
     "live_customer_rating",
     "live_fine_rate",
     "live_hourly_cancellations",
+    "live_order_scores",
     "live_plagiarism_rate",
     "live_reassign_rate",
     "record_history",

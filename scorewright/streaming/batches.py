@@ -17,6 +17,10 @@ _REACH = {
         ("ratings.receiver_id", "site_users.user_id"),
     ],
     "reassignments": [("reassignments.order_id", "work_orders.order_id")],
+    "work_orders": [
+        ("work_orders.order_id", "reassignments.order_id"),
+        ("work_orders.order_id", "balance_transactions.order_id"),
+    ],
     "reports": [
         ("reports.revision_id", "revisions.id"),
         ("revisions.order_id", "products.order_id"),

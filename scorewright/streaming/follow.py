@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewright.sinks import KeyedTable
@@ -18,13 +18,14 @@ def follow(
     to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     after_batch: Callable[[int], None] = lambda number: None,
     interval: timedelta | None = None,
+    delete: Column | bool = False,
 ) -> StreamingQuery:
     """Upsert ``to_rows`` of each batch into the table, as the commit with the batch's number.
 
     Of a streaming aggregation, a batch holds the groups that changed. Progress is saved in the table's folder.
     After a stop, Spark delivers the unfinished batch again: its commit is not repeated, but ``after_batch`` is
     called again and must tolerate that. The query looks for data every ``interval``, or without one stops when
-    it has worked off what is there.
+    it has worked off what is there. Rows that meet ``delete`` remove their key.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -33,7 +34,7 @@ def follow(
                 # Spark updates its own state only as far as the batch is consumed.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.upsert(to_rows(batch), number)
+                table.upsert(to_rows(batch), number, delete)
             after_batch(number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

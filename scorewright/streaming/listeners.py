@@ -11,7 +11,7 @@ from scorewright.metrics import Metric
 from scorewright.scoring import SCORE_KEY, mark_changes, summarise
 from scorewright.scoring.scores import direction, with_top_quantile
 from scorewright.scoring.summary import is_reliable, population_quantiles
-from scorewright.sinks import Commits, KeyedTable, ResultStore
+from scorewright.sinks import Commits, KeyedTable, KeyRanges, ResultStore
 from scorewright.sources.schemas import BIGINT, DOUBLE, INT, TIME, table
 from scorewright.storage import materialize
 from scorewright.streaming.scores import Listener, ScoreBatch
@@ -56,7 +56,7 @@ class BandAlerts:
         self._metrics = metrics
         self._min_obs_count = min_obs_count
         self._raised = Commits(spark, f"{folder}/raised", ALERT, "batch_no")
-        self._open = KeyedTable(spark, f"{folder}/open", ALERT, SCORE_KEY)
+        self._open = KeyedTable(spark, f"{folder}/open", ALERT, SCORE_KEY, KeyRanges("writer_id"))
 
     def __call__(self, batch: ScoreBatch) -> None:
         if batch.number in self._open.commits():

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from scorewright.config import DateRange, Rules
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE, PLAGIARISM_RATE, REASSIGN_RATE
+from scorewright.metrics.builtin import builtin_metrics
 from scorewright.metrics.cancellations import extract_cancellations
+from scorewright.metrics.definition import observe_all
 from scorewright.metrics.fines import extract_fines_from_streams
 from scorewright.metrics.plagiarism import CHECK_KEY, CHECK_ORDER, extract_plagiarism
 from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER, extract_ratings
@@ -18,7 +20,11 @@ from scorewright.metrics.reassignments import closures, removals
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
 from scorewright.streaming.batches import with_batch
-from scorewright.streaming.scores import AccumulatingScores, JoinedScores, LiveScores, RevisableScores
+from scorewright.streaming.revisions import OrderVersionScores, RevisableScores
+from scorewright.streaming.scores import AccumulatingScores, JoinedScores, LiveScores
+
+# The metrics that an order's own state and writer decide.
+ORDER_METRICS = ("reassign_rate", "cancel_rate", "fine_rate")
 
 
 def live_customer_rating(
@@ -55,7 +61,7 @@ def live_reassign_rate(
 def live_cancel_rate(
     sources: Sources, folder: str, work_orders: DataFrame, dates: DateRange = DateRange(), rules: Rules = Rules()
 ) -> LiveScores:
-    """Cancellation rates from a stream that delivers each closed order once."""
+    """Cancellation rates from a stream that delivers each closed order once. Else see ``live_order_scores``."""
     extracted = extract_cancellations(sources.with_tables(work_orders=work_orders), dates, rules)
     return AccumulatingScores(CANCEL_RATE.label(extracted), folder)
 
@@ -83,3 +89,15 @@ def live_fine_rate(
     """Fine rates from streams of orders and ledger entries. A fine may come before its order or long after."""
     streamed = sources.with_tables(work_orders=work_orders, balance_transactions=balance_transactions)
     return RevisableScores(extract_fines_from_streams(streamed, dates, rules), folder, FINE_RATE.label, ["order_id"])
+
+
+def live_order_scores(
+    sources: Sources, folder: str, order_versions: DataFrame, dates: DateRange = DateRange(), rules: Rules = Rules()
+) -> LiveScores:
+    """The ``ORDER_METRICS`` from a change feed in which orders are reopened, change hands or arrive more than once."""
+    metrics = [builtin_metrics(rules)[name] for name in ORDER_METRICS]
+
+    def observe(orders: DataFrame) -> DataFrame:
+        return observe_all(with_batch(sources, "work_orders", orders.drop("version")), metrics, dates)
+
+    return OrderVersionScores(order_versions, folder, observe)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewright.functions.times import hour_start
 from scorewright.scoring import SCORE_KEY, current_versions
-from scorewright.sinks import KeyedTable
+from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.sources.schemas import VERSION
 from scorewright.streaming.follow import follow
 
 
 class LiveTable:
-    """A streaming aggregation by ``key``, kept as a table in a folder."""
+    """A streaming aggregation by ``key``, kept as a table in a folder. ``layout`` goes to ``KeyedTable``."""
 
-    def __init__(self, updates: DataFrame, key: list[str], folder: str):
+    def __init__(self, updates: DataFrame, key: list[str], folder: str, **layout: Any):
         self._updates = updates
-        self._table = KeyedTable(updates.sparkSession, folder, updates.schema, key)
+        self._table = KeyedTable(updates.sparkSession, folder, updates.schema, key, **layout)
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
         """Follow the stream, every ``interval`` or else until what has arrived is worked off."""
@@ -30,10 +31,14 @@ class LiveTable:
         """The table as of the last batch."""
         return self._table.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier batches that a retention job may remove."""
+        return self._table.superseded()
+
 
 def live_current_versions(history: DataFrame, folder: str) -> LiveTable:
     """Each writer's current version, from the history as a stream. An older one that arrives late is ignored."""
-    return LiveTable(current_versions(history.select(*VERSION.names)), SCORE_KEY, folder)
+    return LiveTable(current_versions(history.select(*VERSION.names)), SCORE_KEY, folder, ranges=KeyRanges("writer_id"))
 
 
 def live_hourly_cancellations(cancellations: DataFrame, folder: str) -> LiveTable:
@@ -49,7 +54,3 @@ def live_hourly_cancellations(cancellations: DataFrame, folder: str) -> LiveTabl
         .withColumn("cancel_rate", F.col("cancelled_orders") / F.col("closed_orders"))
     )
     return LiveTable(hourly, ["site_id", "hour_start"], folder)
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier batches that a retention job may remove."""
-        return self._table.superseded()

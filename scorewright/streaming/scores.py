@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import StructType
 
-from scorewright.functions.numeric import or_zero
 from scorewright.jobs.loads import grown_tallies
-from scorewright.operators.joins import union_all
 from scorewright.scoring import SCORE_KEY
 from scorewright.scoring.scores import TALLY, tally, tally_statistics
-from scorewright.sinks import KeyedTable
-from scorewright.sources.schemas import BIGINT, INT, OBSERVATION, TIME, extended, table
+from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.storage import materialize
 from scorewright.streaming.follow import follow
 
 
 @dataclass(frozen=True)
 class ScoreBatch:
-    """What a batch did: the statistics of the writers that it touched, and those of all writers after it."""
+    """What a batch did: its number and the statistics of the writers that it touched."""
 
     number: int
     touched: DataFrame
-    everyone: DataFrame
+    read_everyone: Callable[[], DataFrame]
 
+    @cached_property
+    def everyone(self) -> DataFrame:
+        """All writers' statistics after the batch, as a stored table. Only a listener that asks for it pays for it."""
+        return materialize(self.read_everyone())
 
-# Called after each batch, and possibly again for the same batch after a stop.
+
+# Called after each batch that changed a score, and possibly again for the same batch after a stop.
 Listener = Callable[[ScoreBatch], None]
 
 
@@ -41,15 +43,14 @@ class LiveScores(ABC):
 
     def __init__(self, stream: DataFrame, folder: str, schema: StructType = TALLY):
         self._stream = stream
-        self._scores = KeyedTable(stream.sparkSession, f"{folder}/scores", schema, SCORE_KEY)
+        self._scores = KeyedTable(stream.sparkSession, f"{folder}/scores", schema, SCORE_KEY, KeyRanges("writer_id"))
 
     def start(self, listeners: Sequence[Listener] = (), interval: timedelta | None = None) -> StreamingQuery:
         """Follow the stream from where it last stopped, every ``interval`` or else until it is worked off."""
 
         def notify(number: int) -> None:
-            if listeners:
-                touched = self._as_statistics(self._scores.written(number))
-                batch = ScoreBatch(number, touched, materialize(self.statistics()))
+            if listeners and self._scores.has_changes(number):
+                batch = ScoreBatch(number, _as_statistics(self._scores.written(number)), self.statistics)
                 for listener in listeners:
                     listener(batch)
 
@@ -57,7 +58,7 @@ class LiveScores(ABC):
 
     def statistics(self) -> DataFrame:
         """One row per metric and writer that has an observation, as of the last batch."""
-        return self._as_statistics(self._scores.read())
+        return _as_statistics(self._scores.read())
 
     def superseded(self) -> list[str]:
         """The folders of earlier batches that a retention job may remove."""
@@ -67,9 +68,6 @@ class LiveScores(ABC):
     def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
         """Start a query that commits each batch to the scores table and then calls ``notify``."""
 
-    def _as_statistics(self, scores: DataFrame) -> DataFrame:
-        return tally_statistics(scores)
-
 
 class AccumulatingScores(LiveScores):
     """For a stream of observations that are final when they arrive. Spark's state is one tally per writer."""
@@ -95,104 +93,5 @@ class JoinedScores(LiveScores):
         return follow(self._stream, self._scores, to_tallies, notify, interval)
 
 
-# Sums from which an observation can be taken out again without a trace, as they have no rounding error.
-_EXACT_VALUE = DecimalType(18, 6)
-_SUMS = {
-    "row_count": BIGINT,
-    "observation_count": BIGINT,
-    "value_count": BIGINT,
-    "value_sum": DecimalType(38, 6),
-    "square_sum": DecimalType(38, 12),
-}
-_TOTALS = table(metrics_id=INT, writer_id=BIGINT, **_SUMS, date_observation=TIME)
-
-
-class RevisableScores(LiveScores):
-    """For observations that a later one with the same ``key`` replaces, even under another writer.
-
-    ``observe`` turns a batch into at most one observation per key. It replaces the stored one only if it is
-    greater in the ``order`` columns, or always if there are none. The replaced observations are taken out of
-    their writers' totals and the new ones added, so a writer's other observations are not scored again. Values
-    count to six decimals.
-    """
-
-    def __init__(
-        self,
-        stream: DataFrame,
-        folder: str,
-        observe: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-        order: Mapping[str, DataType] | None = None,
-    ):
-        super().__init__(stream, folder, _TOTALS)
-        self._observe = observe
-        self._order = order or {}
-        schema = extended(OBSERVATION, metrics_id=INT, **self._order)
-        self._observations = KeyedTable(stream.sparkSession, f"{folder}/observations", schema, ["metrics_id", *key])
-
-    def superseded(self) -> list[str]:
-        return [*super().superseded(), *self._observations.superseded()]
-
-    def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
-        def to_revisions(batch: DataFrame) -> DataFrame:
-            observed = self._observe(batch)
-            return self._observations.newer(observed, self._order) if self._order else observed
-
-        def after_batch(number: int) -> None:
-            if number not in self._scores.commits():
-                self._scores.upsert(self._revised_totals(number), number, delete=F.col("row_count") == 0)
-            notify(number)
-
-        return follow(self._stream, self._observations, to_revisions, after_batch, interval)
-
-    def _as_statistics(self, scores: DataFrame) -> DataFrame:
-        total = F.col("value_sum").cast("double")
-        deviations = F.col("square_sum").cast("double") - total * F.try_divide(total, "value_count")
-        tallies = scores.withColumns({"value_sum": total, "squared_deviations": F.greatest(deviations, F.lit(0.0))})
-        return tally_statistics(tallies.select(*TALLY.names))
-
-    def _revised_totals(self, number: int) -> DataFrame:
-        """The totals after a batch, for the writers who gained or lost an observation in it."""
-        added = self._observations.written(number)
-        withdrawn = self._observations.lookup(added, as_of=number - 1)
-        steps = materialize(_add_up([_contribution(added, "added"), _contribution(withdrawn, "withdrawn")]))
-        totals = materialize(_add_up([steps, self._scores.lookup(steps)]))
-
-        latest = F.greatest("date_observation", "added")
-        was_latest = F.col("withdrawn") == F.col("date_observation")
-        not_made_up_for = F.col("added").isNull() | (F.col("added") < F.col("withdrawn"))
-        uncertain = totals.where(was_latest & not_made_up_for & (F.col("row_count") > 0)).select(*SCORE_KEY)
-        if uncertain.isEmpty():
-            return totals.withColumn("date_observation", latest)
-        return totals.join(self._latest_times(uncertain), SCORE_KEY, "left").withColumn(
-            "date_observation", F.when(was_latest & not_made_up_for, F.col("looked_up")).otherwise(latest)
-        )
-
-    def _latest_times(self, writers: DataFrame) -> DataFrame:
-        """A maximum cannot be undone, so it is looked up afresh for writers who lost their latest observation."""
-        ever_theirs = self._observations.versions().join(writers, SCORE_KEY, "left_semi")
-        standing = self._observations.lookup(materialize(ever_theirs))
-        return standing.groupBy(*SCORE_KEY).agg(F.max("date_observation").alias("looked_up"))
-
-
-def _contribution(observations: DataFrame, role: str) -> DataFrame:
-    """What 'added' or 'withdrawn' observations do to the sums, with their time in a column named by that role."""
-    value = F.col("metrics_value").cast(_EXACT_VALUE)
-    terms: dict[str, Column] = {
-        "row_count": F.lit(1),
-        "observation_count": F.col("order_id").isNotNull().cast("int"),
-        "value_count": value.isNotNull().cast("int"),
-        "value_sum": or_zero(value),
-        "square_sum": or_zero(value * value),
-    }
-    signed = [(term if role == "added" else -term).alias(name) for name, term in terms.items()]
-    return observations.where(F.col("writer_id").isNotNull()).select(
-        *SCORE_KEY, *signed, F.col("date_observation").alias(role)
-    )
-
-
-def _add_up(parts: Sequence[DataFrame]) -> DataFrame:
-    """Per writer, the sum of each of the sums and the latest of each time."""
-    rows = union_all(parts)
-    columns = [name for name in rows.columns if name not in SCORE_KEY]
-    return rows.groupBy(*SCORE_KEY).agg(*((F.sum if name in _SUMS else F.max)(name).alias(name) for name in columns))
+def _as_statistics(scores: DataFrame) -> DataFrame:
+    return tally_statistics(scores.select(*TALLY.names))

@@ -6,19 +6,23 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scorewright import ParquetStore, parquet_sources, streaming
+from scorewright import ParquetStore, parquet_sources, streaming, writer_statistics
 from scorewright.metrics import CANCEL_RATE, REASSIGN_RATE
 from scorewright.metrics.cancellations import extract_cancellations
+from scorewright.metrics.events import EVENT_VALUE
 from scorewright.metrics.plagiarism import extract_plagiarism
 from scorewright.metrics.ratings import extract_ratings
 from scorewright.metrics.reassignments import removals
+from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.sources import read_feed
-from scorewright.sources.schemas import SCORE, TABLES, VERSION
+from scorewright.sources.schemas import FEEDS, SCORE, TABLES, VERSION
 from scorewright.streaming.batches import with_batch
+from scorewright.streaming.totals import LISTED_TIMES
 from tests.examples import minute, order
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows, frame, physical_plan, settings, small_sources, tuples
@@ -39,7 +43,7 @@ def state(tmp_path):
 
 class Feed:
     def __init__(self, spark, folder, name):
-        self._folder, self._schema = folder / name, TABLES[name]
+        self._folder, self._schema = folder / name, FEEDS[name]
         self._folder.mkdir()
         self.stream = read_feed(spark, name, str(self._folder))
 
@@ -101,6 +105,102 @@ def test_a_newer_rating_replaces_the_older_whenever_it_arrives(spark, tmp_path,
     assert tuples(live.statistics(), "std_error") == [(0.0,)]
 
 
+def follow_events(spark, tmp_path, state, *deliveries):
+    """Deliver events that replace those with the same id, and compare with the batch scores after each delivery."""
+    events, standing = Feed(spark, tmp_path, "events"), {}
+
+    def observe(rows):
+        return EVENT_VALUE.observe(small_sources(spark).with_tables(events=rows))
+
+    live = streaming.RevisableScores(events.stream, state, observe, ["order_id"], ranges=KeyRanges("order_id", 100))
+    for delivery in deliveries:
+        rows = {number: (number, minute(at), writer, None, value) for number, writer, at, value in delivery}
+        events.deliver(*rows.values())
+        standing |= rows
+        live.start().awaitTermination()
+        expected = tuples(writer_statistics(observe(frame(spark, TABLES["events"], standing.values()))))
+        for found, wanted in zip(tuples(live.statistics()), expected, strict=True):
+            np.testing.assert_allclose(np.array(found[:-1], float), np.array(wanted[:-1], float), rtol=1e-12)
+            assert found[-1] == wanted[-1]
+    return live
+
+
+def test_revised_values_of_any_size_leave_no_trace(spark, tmp_path, state):
+    values = {1: [2e9, 2e9 + 1, 2e9 + 2], 2: [1e-9, 3e-9, 1e13], 3: [1e13, -7.25, 1e300], 4: [0.0, 5e-324, None]}
+    first = [(10 * writer + at, writer, at, value) for writer in values for at, value in enumerate(values[writer])]
+    live = follow_events(spark, tmp_path, state, first, [(10, 1, 9, 2e9 + 3), (22, 2, 9, 2e-9), (32, 3, 0, 0.1)])
+    assert tuples(live.statistics(), "writer_id", "std_error")[0] == (1, pytest.approx(3**-0.5, rel=1e-15))
+
+
+def test_a_one_row_batch_reads_one_key_range_even_if_a_large_writer_loses_their_latest(spark, tmp_path, state):
+    opened, lookup = [], KeyedTable.lookup
+
+    def recording(table, keys):
+        rows = lookup(table, keys)
+        opened.extend(file for file in rows.inputFiles() if "observations/changes/commit_no=0/" in file)
+        return rows
+
+    with patch.object(KeyedTable, "versions", stop):
+        live = follow_events(spark, tmp_path, state, [(number, 1, number, number % 3) for number in range(3_000)])
+        pq.write_table(
+            arrow_table(TABLES["events"], [(2_999, minute(0), 2, None, 1.0)]), tmp_path / "events/moved.parquet"
+        )
+        with patch.object(KeyedTable, "lookup", recording):
+            assert caught_up(live) == [(1, 2_998 / 2_999, 2_999, minute(2_998)), (2, 1.0, 1, minute(0))]
+    assert len(opened) == 1 and len(list(tmp_path.glob("state/observations/changes/commit_no=0/*/*.parquet"))) == 30
+
+
+def test_the_latest_time_is_found_after_all_listed_ones_are_lost(spark, tmp_path, state):
+    first = [(number, 1, number // 2, 1.0) for number in range(100)]
+    listed = range(100 - 2 * LISTED_TIMES, 100)
+    moves = [[(number, 2, 0, 1.0) for number in some] for some in (listed[1:], listed[:1])]
+    follow_events(spark, tmp_path, state, first, [*moves[0], (200, 1, 3, 1.0)], moves[1])
+
+
+def test_only_an_orders_greatest_version_counts(spark, tmp_path, state):
+    orders = Feed(spark, tmp_path, "order_versions")
+    fine, removal = (1, 8, 2, 9, Decimal(5), minute(70)), (1, 7, None, minute(2))
+    sources = small_sources(spark, balance_transactions=[fine], reassignments=[removal, removal])
+    live = streaming.live_order_scores(sources, state, orders.stream)
+
+    def after(*versions):
+        orders.deliver(*versions)
+        live.start().awaitTermination()
+        return tuples(
+            live.statistics(), "metrics_id", "writer_id", "metrics_value", "observation_count", "date_observation"
+        )
+
+    first = order(1, version=1, date_state_change=minute(50))
+    assert after(first, first, order(2, version=1))[:3] == [
+        (2, 1, 0.0, 2, minute(50)),
+        (2, 7, 1.0, 2, minute(2)),
+        (3, 1, 0.0, 2, minute(50)),
+    ]
+    second_alone = [(2, 1, 0.0, 1, minute(5)), (3, 1, 0.0, 1, minute(5)), (5, 1, 0.0, 1, minute(0))]
+    assert after(order(1, version=3, state_id=2), order(1, version=2, state_id=CANCELLED)) == second_alone
+    assert after(first, order(1, version=None)) == second_alone
+
+
+def test_listeners_are_spared_a_batch_that_changes_nothing_and_pay_only_for_what_they_read(spark, tmp_path, state):
+    orders, numbers = Feed(spark, tmp_path, "work_orders"), []
+    live = streaming.live_cancel_rate(small_sources(spark), state, orders.stream)
+    for delivery in (order(1), order(2, test_order=1)):
+        orders.deliver(delivery)
+        with patch.object(live, "statistics", stop):
+            live.start([lambda batch: numbers.append(batch.number)]).awaitTermination()
+    assert numbers == [0]
+
+
+def test_a_live_table_lists_the_folders_that_it_no_longer_needs(spark, tmp_path, state):
+    orders = Feed(spark, tmp_path, "work_orders")
+    counts = streaming.LiveTable(orders.stream.groupBy("site_id").count(), ["site_id"], state, compact_after=1)
+    for number in range(3):
+        orders.deliver(order(number))
+        counts.start().awaitTermination()
+    assert counts.superseded() == [f"{state}/changes/commit_no=0", f"{state}/copies/commit_no=0"]
+    assert tuples(counts.read()) == [(1, 3)]
+
+
 def test_a_recheck_overturns_a_verdict_even_across_a_stop_between_the_two_tables(spark, tmp_path, state):
     reports = Feed(spark, tmp_path, "reports")
     sources = small_sources(spark, work_orders=[order(1)], products=[(1, 1, 1)], revisions=[(1, 1, 300, 1)])
