@@ -22,13 +22,14 @@ from scorewright.sinks import ParquetStore
 from scorewright.sources import read_feed
 from scorewright.sources.schemas import VERSION
 
-# Per metric, the job that follows it and the tables that the job reads as streams.
+# Per metric, or for all that a change feed of orders decides, the job that follows it and the feeds it reads.
 _LIVE_METRICS = {
     "customer_rating": (streaming.live_customer_rating, ["ratings"]),
     "reassign_rate": (streaming.live_reassign_rate, ["reassignments", "work_orders"]),
     "cancel_rate": (streaming.live_cancel_rate, ["work_orders"]),
     "plagiarism_rate": (streaming.live_plagiarism_rate, ["reports"]),
     "fine_rate": (streaming.live_fine_rate, ["work_orders", "balance_transactions"]),
+    "order_changes": (streaming.live_order_scores, ["order_versions"]),
 }
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -59,15 +60,22 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace, settings: Sett
         dates,
         arguments.period,
         arguments.min_obs_count,
+        ranked_standing(metrics) if arguments.ranked else config.DEFAULT_TOP_QUANTILE,
         resume=arguments.resume,
         include_tail=arguments.include_tail,
     )
     store.summaries().orderBy("metrics_id").show(truncate=False)
 
 
+def _rebuild(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
+    sources, store = settings.source.open(spark, arguments.source), settings.store.open(spark, arguments.store)
+    jobs.rebuild_history(sources, store, DateRange(arguments.start), arguments.period, settings.rules)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     follow, tables = _LIVE_METRICS[arguments.metric]
-    metrics, store = [METRICS_BY_NAME[arguments.metric]], settings.store.open(spark, arguments.store)
+    names = [arguments.metric] if arguments.metric in METRICS_BY_NAME else streaming.ORDER_METRICS
+    metrics, store = [METRICS_BY_NAME[name] for name in names], settings.store.open(spark, arguments.store)
     feeds = {name: read_feed(spark, name, f"{arguments.feeds}/{name}", arguments.files_per_batch) for name in tables}
     sources = settings.source.open(spark, arguments.source)
     live = follow(sources, arguments.state, **feeds, dates=DateRange(arguments.start), rules=settings.rules)
@@ -112,7 +120,8 @@ def _chosen_metrics(arguments: argparse.Namespace, settings: Settings) -> tuple[
         if not isinstance(metric, Metric):
             raise ValueError(f"{name!r} is neither one of {', '.join(builtin)} nor the module:ATTRIBUTE of a Metric")
         metrics.append(metric)
-        dates[metric.metrics_id] = DateRange(datetime.fromisoformat(start) if start else arguments.start, arguments.end)
+        common = arguments.start or metric.default_dates(arguments.usual_start).start
+        dates[metric.metrics_id] = DateRange(datetime.fromisoformat(start) if start else common, arguments.end)
     return metrics, dates
 
 
@@ -133,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME[=START]",
         help=f"{', '.join(METRICS_BY_NAME)} or module:ATTRIBUTE; can be repeated (default: all built-in metrics)",
     )
+    extract.add_argument("--start", type=datetime.fromisoformat, help="default: 2017 to refresh, 2018 to backfill")
+    extract.add_argument("--ranked", action="store_true", help="store each writer's real standing as top_quantile")
     extract.add_argument("--end", type=datetime.fromisoformat, help="first day to leave out")
     extract.add_argument(
         "--writer", action="append", type=int, default=[], metavar="ID", help="rate these writers, active or not"
@@ -144,21 +155,25 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser(
         "refresh", parents=[settings, source, store, extract], help="score all observations and store what changed"
     )
-    command.set_defaults(run=_refresh)
-    command.add_argument("--start", type=datetime.fromisoformat, default=config.REFRESH_START)
+    command.set_defaults(run=_refresh, usual_start=config.REFRESH_START)
     command.add_argument("--min-obs-count", type=int, help="cohort minimum (default: each metric's own)")
-    command.add_argument("--ranked", action="store_true", help="store each writer's real standing as top_quantile")
 
     command = commands.add_parser(
         "backfill", parents=[settings, source, store, extract], help="replay the past period by period"
     )
-    command.set_defaults(run=_backfill)
-    command.add_argument("--start", type=datetime.fromisoformat, default=config.SCORING_START)
+    command.set_defaults(run=_backfill, usual_start=config.SCORING_START)
     command.add_argument("--min-obs-count", type=int, default=config.BACKFILL_MIN_OBS_COUNT)
     command.add_argument("--period", type=_duration, default=config.REPLAY_PERIOD, help="such as 1h or 7d")
     command.add_argument("--include-tail", action="store_true", help="also score what follows the last cutoff")
     command.add_argument("--no-resume", dest="resume", action="store_false", help="replay what is stored again")
 
+    command = commands.add_parser(
+        "rebuild", parents=[settings, source, store], help="replay the past from what was known at each cutoff"
+    )
+    command.set_defaults(run=_rebuild)
+    command.add_argument("--start", type=datetime.fromisoformat, default=config.SCORING_START)
+    command.add_argument("--period", type=_duration, default=config.REPLAY_PERIOD, help="such as 1h or 7d")
+
     command = commands.add_parser("stream", parents=[settings, source, store], help="follow one metric as rows arrive")
     command.set_defaults(run=_stream)
     command.add_argument("--metric", required=True, choices=_LIVE_METRICS)

@@ -1,6 +1,7 @@
 """Batch jobs, from source tables to stored results."""
 
-from scorewright.jobs.backfill import backfill, store_final_summaries
+from scorewright.jobs.backfill import backfill, rebuild_history, store_final_summaries
+from scorewright.jobs.cases import plagiarism_cases
 from scorewright.jobs.compaction import compact_history
 from scorewright.jobs.exports import export_observations, export_scorecards, publish
 from scorewright.jobs.loads import IncrementalScores, RatingTable
@@ -14,7 +15,9 @@ __all__ = [
     "compact_history",
     "export_observations",
     "export_scorecards",
+    "plagiarism_cases",
     "publish",
+    "rebuild_history",
     "refresh",
     "refresh_summaries",
     "store_final_summaries",

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from scorewright.config import MIN_OBS_COUNT, DateRange
+from scorewright.config import MIN_OBS_COUNT, SCORING_START, DateRange
 from scorewright.functions.numeric import finite_sql
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
 from scorewright.sources.schemas import OBSERVATION, conform, extended
 
-# One date range for all metrics, or one for each ``metrics_id``.
-DateRanges = DateRange | Mapping[int, DateRange]
+# One date range for all metrics, one for each ``metrics_id``, or None for each metric's default.
+DateRanges = DateRange | Mapping[int, DateRange] | None
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Metric:
 
     ``extract`` returns one row per scored event, with ``order_id``, ``writer_id``, ``date_observation`` and
     ``metrics_value``; other columns are ignored. ``min_obs_count`` is the number of observations from which a
-    writer enters the signal-to-noise ratio of a refresh.
+    writer enters the signal-to-noise ratio of a refresh. ``default_start`` replaces a job's usual start date.
     """
 
     metrics_id: int
@@ -32,10 +33,15 @@ class Metric:
     ban_threshold: float = 1.0
     min_obs_count: int = MIN_OBS_COUNT
     higher_is_better: bool = False
+    default_start: datetime | None = None
 
-    def observe(self, sources: Sources, dates: DateRange = DateRange()) -> DataFrame:
+    def default_dates(self, usual_start: datetime = SCORING_START) -> DateRange:
+        """The range that applies where the caller names none."""
+        return DateRange(self.default_start or usual_start)
+
+    def observe(self, sources: Sources, dates: DateRange | None = None) -> DataFrame:
         """The metric's observations in the date range."""
-        return self.label(self.extract(sources, dates))
+        return self.label(self.extract(sources, dates or self.default_dates()))
 
     def label(self, extracted: DataFrame, *kept: str) -> DataFrame:
         """Check an extract and bring it into the common form, plus any ``kept`` columns.
@@ -53,11 +59,15 @@ class Metric:
         )
 
 
-def observe_all(sources: Sources, metrics: Sequence[Metric], dates: DateRanges = DateRange()) -> DataFrame:
+def observe_all(
+    sources: Sources, metrics: Sequence[Metric], dates: DateRanges = None, usual_start: datetime = SCORING_START
+) -> DataFrame:
     """The observations of several metrics in one table, so that a single plan scores them all."""
     ids = [metric.metrics_id for metric in metrics]
     if not ids or len(set(ids)) < len(ids):
         raise ValueError(f"expected one or more metrics with different ids, got {ids}")
-    if isinstance(dates, DateRange):
+    if dates is None:
+        dates = {metric.metrics_id: metric.default_dates(usual_start) for metric in metrics}
+    elif isinstance(dates, DateRange):
         dates = dict.fromkeys(ids, dates)
     return union_all(metric.observe(sources, dates[metric.metrics_id]) for metric in metrics)

@@ -1,21 +1,28 @@
 """Two metrics on the activity log, defined just as a user would define their own.
 
-Both take the whole log, untimed rows included, whatever the date range of the job.
+By default both take the whole log, untimed rows included. A start or an end keeps only the events timed from that
+moment on, or before that day.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.config import DateRange
 from scorewright.functions.numeric import indicator
+from scorewright.functions.times import before_day, moment
 from scorewright.metrics.definition import Metric
 from scorewright.sources import Sources
 
 
-def _each_event(sources: Sources, value: Column) -> DataFrame:
-    return sources["events"].select(
+def _each_event(sources: Sources, dates: DateRange, value: Column) -> DataFrame:
+    events = sources["events"].where(before_day(F.col("ts"), dates.end))
+    if dates.start > datetime.min:
+        events = events.where(F.col("ts") >= moment(dates.start))
+    return events.select(
         F.col("event_id").alias("order_id"),
         F.col("user_id").alias("writer_id"),
         F.col("ts").alias("date_observation"),
@@ -25,13 +32,13 @@ def _each_event(sources: Sources, value: Column) -> DataFrame:
 
 def extract_event_values(sources: Sources, dates: DateRange) -> DataFrame:
     """The value that each event reports."""
-    return _each_event(sources, F.col("value"))
+    return _each_event(sources, dates, F.col("value"))
 
 
 def extract_errors(sources: Sources, dates: DateRange) -> DataFrame:
     """1 for each error event and 0 for every other."""
-    return _each_event(sources, indicator(F.col("event_type") == "error"))
+    return _each_event(sources, dates, indicator(F.col("event_type") == "error"))
 
 
-EVENT_VALUE = Metric(6, "event value metric", extract_event_values, ban_threshold=1.0)
-ERROR_RATE = Metric(7, "error rate metric", extract_errors, ban_threshold=1.0)
+EVENT_VALUE = Metric(6, "event value metric", extract_event_values, ban_threshold=1.0, default_start=datetime.min)
+ERROR_RATE = Metric(7, "error rate metric", extract_errors, ban_threshold=1.0, default_start=datetime.min)

@@ -45,8 +45,8 @@ def extract_fines(sources: Sources, dates: DateRange = DateRange(), rules: Rules
     It belongs to whoever was fined last, at the time of that fine. An unfined order gives its writer a 0 at
     the order's date.
     """
-    fines = _settled_fines(sources, rules).groupBy("order_id").agg(*map(F.expr, _FINE_TOTALS))
-    return _order_observations(_concluded_orders(sources, dates, rules).join(fines, "order_id", "left"))
+    fines = settled_fines(sources, rules).groupBy("order_id").agg(*map(F.expr, _FINE_TOTALS))
+    return _order_observations(concluded_orders(sources, dates, rules).join(fines, "order_id", "left"))
 
 
 def extract_fines_from_streams(
@@ -56,9 +56,9 @@ def extract_fines_from_streams(
 
     A stream-stream outer join would need a watermark and would lose the fines that come after it.
     """
-    orders = _concluded_orders(sources, dates, rules)
+    orders = concluded_orders(sources, dates, rules)
     order_columns = [F.max(name).alias(name) for name in orders.columns if name != "order_id"]
-    both = union_all([orders, _settled_fines(sources, rules)])
+    both = union_all([orders, settled_fines(sources, rules)])
     totals = both.groupBy("order_id").agg(*order_columns, *map(F.expr, _FINE_TOTALS))
     return _order_observations(totals.where("order_date IS NOT NULL"))
 
@@ -66,7 +66,7 @@ def extract_fines_from_streams(
 def extract_fines_by_writer(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
     """One observation per order and fined user, so that nobody is charged with another writer's fines."""
     fines = (
-        _settled_fines(sources, rules)
+        settled_fines(sources, rules)
         .groupBy("order_id", "user_id")
         .agg(
             F.expr("max(fined_at) AS fined_at"),
@@ -76,7 +76,7 @@ def extract_fines_by_writer(sources: Sources, dates: DateRange = DateRange(), ru
         )
     )
     return (
-        fan_out(_concluded_orders(sources, dates, rules), fines, "order_id")
+        fan_out(concluded_orders(sources, dates, rules), fines, "order_id")
         .withColumn("writer_id", F.coalesce("user_id", "writer_id"))
         .where(has_writer())
         .groupBy("order_id", "writer_id")
@@ -89,12 +89,14 @@ def extract_fines_by_writer(sources: Sources, dates: DateRange = DateRange(), ru
     )
 
 
-def _concluded_orders(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:
+def concluded_orders(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:
+    """The orders that the metric covers, with the columns that a fine falls back on."""
     orders = sources["work_orders"].where(is_concluded(dates, rules))
     return orders.select("order_id", "writer_id", "order_date", "writer_total")
 
 
-def _settled_fines(sources: Sources, rules: Rules) -> DataFrame:
+def settled_fines(sources: Sources, rules: Rules) -> DataFrame:
+    """The ledger's settled fines, each with the time ``fined_at``."""
     is_fine = (F.col("state_id") == rules.settled_state) & (F.col("type") == rules.fine_type)
     return (
         sources["balance_transactions"]

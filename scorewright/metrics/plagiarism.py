@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.config import DateRange, Rules
@@ -22,8 +22,12 @@ CHECK_ORDER = {"date_observation": TIME, "revision_id": BIGINT, "external_percen
 def extract_plagiarism(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
     """One observation per order and uploader: 1 if the latest check of their complete drafts failed, else 0."""
     checks = complete_draft_checks(sources, dates, rules).select(*CHECK_KEY, *CHECK_ORDER)
-    failed = indicator(F.col("external_percent") >= rules.plagiarism_percent)
-    return keep_latest(checks, CHECK_KEY, CHECK_ORDER).withColumn("metrics_value", failed)
+    return keep_latest(checks, CHECK_KEY, CHECK_ORDER).withColumn("metrics_value", has_failed(rules))
+
+
+def has_failed(rules: Rules) -> Column:
+    """1 if a check found too much outside text, else 0."""
+    return indicator(F.col("external_percent") >= rules.plagiarism_percent)
 
 
 def complete_draft_checks(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:

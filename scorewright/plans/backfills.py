@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewright.jobs import backfill, store_final_summaries
-from scorewright.metrics import METRICS
+from scorewright.config import REFRESH_START, DateRange
+from scorewright.jobs import backfill, rebuild_history, store_final_summaries
+from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, METRICS
 from scorewright.metrics.events import ERROR_RATE
 from scorewright.plans import sql
-from scorewright.plans.inputs import Data, all_observations, checked_tables, stored_history, trial_store
-from scorewright.scoring import plan_replay
+from scorewright.plans.inputs import Data, all_observations, copy_of_store, tables, trial_store
+from scorewright.plans.replay import EXPANDING_SCORES_SQL
+from scorewright.scoring import plan_replay, ranked_standing
 from scorewright.sources.schemas import SCORE
 
 
-def _appended(spark: SparkSession, data: Data, history: DataFrame | None = None, **options: Any) -> DataFrame:
-    store = trial_store(spark, history)
-    backfill(checked_tables(spark, data), store, **options)
+def _appended(spark: SparkSession, data: Data, onto_history: bool = False, **options: Any) -> DataFrame:
+    store = copy_of_store(spark, data, options.get("metrics", METRICS)) if onto_history else trial_store(spark)
+    backfill(tables(spark, data), store, **options)
     return store.history().where("run_seq > 0").select(*SCORE.names, "snapshot_no", "cutoff")
 
 
@@ -34,7 +37,7 @@ BACKFILL_ALL_METRICS_SQL = f"""
 
 def backfill_resume(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The versions that the hourly replay appends when it continues from the stored history."""
-    return _appended(spark, data, stored_history(spark, data), **options)
+    return _appended(spark, data, onto_history=True, **options)
 
 
 BACKFILL_RESUME_SQL = f"""
@@ -48,7 +51,7 @@ BACKFILL_RESUME_SQL = f"""
 
 def backfill_rerun(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The versions appended when the whole past is replayed on top of the stored history, as after a source repair."""
-    return _appended(spark, data, stored_history(spark, data), resume=False, **options)
+    return _appended(spark, data, onto_history=True, resume=False, **options)
 
 
 BACKFILL_RERUN_SQL = f"""
@@ -58,6 +61,54 @@ BACKFILL_RERUN_SQL = f"""
 """
 
 
+def backfill_with_tail(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
+    """A backfill of ratings and cancellations since 2017 and the rest since 2018, closed so that scores are current."""
+    earlier = (CUSTOMER_RATING, CANCEL_RATE)
+    dates = {metric.metrics_id: DateRange(REFRESH_START) if metric in earlier else DateRange() for metric in METRICS}
+    return _appended(spark, data, **{"dates": dates, "include_tail": True, **options})
+
+
+_FROM_OWN_STARTS = sql.together(
+    sql.ratings("2017-01-01"), sql.reassignments(), sql.cancellations("2017-01-01"), sql.plagiarism(), sql.fines()
+)
+BACKFILL_WITH_TAIL_SQL = f"""
+    WITH {sql.replayed(_FROM_OWN_STARTS)},
+    closed AS (
+        FROM cutoffs
+        UNION ALL
+        SELECT metrics_id, count(cutoff) + 1, TIMESTAMP 'infinity'
+        FROM (SELECT DISTINCT metrics_id FROM timed) LEFT JOIN cutoffs USING (metrics_id)
+        GROUP BY metrics_id
+    )
+    SELECT {sql.SCORE_COLUMNS}, snapshot_no, nullif(cutoff, TIMESTAMP 'infinity') AS cutoff
+    FROM ({sql.real_changes(sql.statistics_at_gains("closed"), "cutoff")})
+"""
+
+
+def backfill_ranked_standings(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
+    """A weekly backfill that ranks the writers anew in every snapshot, to record how their standing moved."""
+    settings = {"period": timedelta(weeks=1), "top_quantile": ranked_standing(METRICS), "include_tail": True}
+    return _appended(spark, data, **{**settings, **options})
+
+
+_RANKED_PER_SNAPSHOT = f"""
+    SELECT *, CASE WHEN metrics_value IS NOT NULL THEN cume_dist() OVER (
+        PARTITION BY metrics_id, snapshot_no, metrics_value IS NULL ORDER BY metrics_value * {sql.DIRECTION}
+    ) END AS top_quantile
+    FROM ({EXPANDING_SCORES_SQL})
+"""
+BACKFILL_RANKED_STANDINGS_SQL = f"""
+    SELECT {sql.SCORE_COLUMNS}, snapshot_no, cutoff FROM ({sql.real_changes(_RANKED_PER_SNAPSHOT, "snapshot_no")})
+"""
+
+
+def point_in_time_replay(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
+    """The hourly history on what was known at each hour, so that later ratings, rechecks and fines leave it alone."""
+    store = trial_store(spark)
+    rebuild_history(tables(spark, data), store, **options)
+    return store.history().select(*SCORE.names, "snapshot_no", "cutoff")
+
+
 def backfill_metric_summaries(spark: SparkSession, data: Data) -> DataFrame:
     """The summary table that the hourly replay leaves, describing each metric's last snapshot."""
     store = trial_store(spark)

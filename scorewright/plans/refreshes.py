@@ -12,13 +12,12 @@ from scorewright.jobs import refresh, refresh_summaries
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE, PLAGIARISM_RATE, REASSIGN_RATE, Metric
 from scorewright.metrics.events import EVENT_VALUE
 from scorewright.plans import sql
-from scorewright.plans.inputs import Data, checked_tables, stored_history, trial_store
+from scorewright.plans.inputs import Data, copy_of_store, tables, trial_store
 from scorewright.sources.schemas import SCORE
 
 
 def _refresh_copy(spark: SparkSession, data: Data, metric: Metric, **options: Any) -> DataFrame:
-    store = trial_store(spark, stored_history(spark, data))
-    return refresh(checked_tables(spark, data), store, [metric], **options)
+    return refresh(tables(spark, data), copy_of_store(spark, data, [metric]), [metric], **options)
 
 
 def _marked_scores(observed: str) -> str:
@@ -72,9 +71,9 @@ def refresh_successive_runs(
     spark: SparkSession, data: Data, first_end: datetime = datetime(2018, 10, 1)
 ) -> DataFrame:
     """The history after three refreshes: one up to an earlier date, one on all data, and one that finds no change."""
-    sources, store = checked_tables(spark, data), trial_store(spark)
-    for end in (first_end, None, None):
-        refresh(sources, store, dates=DateRange(end=end), allow_empty=True)
+    sources, store = tables(spark, data), trial_store(spark)
+    for run_seq, end in enumerate((first_end, None, None), start=1):
+        refresh(sources, store, dates=DateRange(end=end), allow_empty=True, run_seq=run_seq)
     return store.history().select(*SCORE.names, "run_seq")
 
 
@@ -89,7 +88,7 @@ REFRESH_SUCCESSIVE_RUNS_SQL = sql.real_changes(_SCORES_OF_EACH_RUN, "run_seq")
 def custom_metric_refresh(spark: SparkSession, data: Data, **options: Any) -> DataFrame:
     """The history after one refresh of a user-defined metric, the mean event value of the activity log."""
     store = trial_store(spark)
-    refresh(checked_tables(spark, data), store, [EVENT_VALUE], **options)
+    refresh(tables(spark, data), store, [EVENT_VALUE], **options)
     return store.history().select(*SCORE.names)
 
 
@@ -98,7 +97,7 @@ CUSTOM_METRIC_REFRESH_SQL = sql.scores(sql.events(6, "CASE WHEN isfinite(value)
 
 def summary_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """The summary table after metrics 1 to 3 were summarised since 2018, and then metrics 3 to 5 since 2017."""
-    sources, store = checked_tables(spark, data), trial_store(spark)
+    sources, store = tables(spark, data), trial_store(spark)
     refresh_summaries(sources, store, [CUSTOMER_RATING, REASSIGN_RATE, CANCEL_RATE], DateRange(), MIN_OBS_COUNT)
     refresh_summaries(sources, store, [CANCEL_RATE, PLAGIARISM_RATE, FINE_RATE], DateRange(REFRESH_START))
     return store.summaries()

@@ -42,8 +42,9 @@ STATISTICS = table(
     date_observation=TIME,
 )
 
-# A constant, an expression on a writer's own statistics, or a function that adds the column to all of them.
-TopQuantileRule = float | Column | Callable[[DataFrame], DataFrame]
+# A constant, an expression on a writer's own statistics, or a function that adds the column to all of them. The
+# function is also given the columns that tell populations apart, and must compare writers only within one.
+TopQuantileRule = float | Column | Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def tally(observations: DataFrame, *more_keys: str) -> DataFrame:
@@ -52,22 +53,23 @@ def tally(observations: DataFrame, *more_keys: str) -> DataFrame:
     Rows without a writer are dropped. Rows without an order enter the mean but not ``observation_count``, and
     rows without a value enter that count but not the mean.
     """
-    return (
-        observations.where("writer_id IS NOT NULL")
-        .groupBy(*SCORE_KEY, *more_keys)
-        .agg(
-            *moments("metrics_value"),
-            F.count("order_id").alias("observation_count"),
-            F.max("date_observation").alias("date_observation"),
-        )
-    )
+    return observations.where("writer_id IS NOT NULL").groupBy(*SCORE_KEY, *more_keys).agg(*tally_aggregates())
 
 
-def merge_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
+def tally_aggregates() -> list[Column]:
+    """Aggregates over observations: the columns of ``TALLY`` after its key."""
+    return [
+        *moments("metrics_value"),
+        F.count("order_id").alias("observation_count"),
+        F.max("date_observation").alias("date_observation"),
+    ]
+
+
+def merge_tallies(first: DataFrame, second: DataFrame, *more_keys: str) -> DataFrame:
     """The tallies that the observations behind both tables would give together."""
     return pool_moments(
         first.unionByName(second),
-        SCORE_KEY,
+        [*SCORE_KEY, *more_keys],
         F.sum("observation_count").alias("observation_count"),
         F.max("date_observation").alias("date_observation"),
     )
@@ -88,11 +90,18 @@ def writer_statistics(observations: DataFrame, *more_keys: str) -> DataFrame:
     return tally_statistics(tally(observations, *more_keys))
 
 
-def with_top_quantile(statistics: DataFrame, rule: TopQuantileRule = DEFAULT_TOP_QUANTILE) -> DataFrame:
+def compares_writers(rule: TopQuantileRule) -> bool:
+    """Whether a rule needs the whole population, not just a writer's own statistics."""
+    return callable(rule) and not isinstance(rule, Column)
+
+
+def with_top_quantile(
+    statistics: DataFrame, rule: TopQuantileRule = DEFAULT_TOP_QUANTILE, population: Sequence[str] = ("metrics_id",)
+) -> DataFrame:
     """Add ``top_quantile`` by the caller's rule."""
-    if isinstance(rule, Column) or not callable(rule):
-        return statistics.withColumn("top_quantile", F.lit(rule).cast("double"))
-    return rule(statistics)
+    if compares_writers(rule):
+        return rule(statistics, population)
+    return statistics.withColumn("top_quantile", F.lit(rule).cast("double"))
 
 
 def score_writers(observations: DataFrame, top_quantile: TopQuantileRule = DEFAULT_TOP_QUANTILE) -> DataFrame:
@@ -114,8 +123,8 @@ def direction(metrics: Sequence[Metric]) -> Column:
 def ranked_standing(metrics: Sequence[Metric]) -> TopQuantileRule:
     """A rule for ``top_quantile``: the share of a metric's writers who do no better than this one."""
 
-    def rule(statistics: DataFrame) -> DataFrame:
-        ranked = with_ranks(materialize(statistics), ["metrics_id"], "metrics_value")
+    def rule(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ranked = with_ranks(materialize(statistics), keys, "metrics_value")
         ties, below, population = F.col("ties"), F.col("below"), F.col("population")
         no_better = F.when(direction(metrics) > 0, below + ties).otherwise(population - below)
         return ranked.select(*statistics.columns, (no_better / population).alias("top_quantile"))

@@ -5,15 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from scorewright import DateRange, Metric, ParquetStore, backfill, refresh, writer_statistics
-from scorewright.jobs import EmptyExtractError, IncrementalScores, RatingTable, export_scorecards
+from scorewright.jobs import EmptyExtractError, IncrementalScores, RatingTable, export_scorecards, plagiarism_cases
 from scorewright.jobs.loads import STORED_RATING
 from scorewright.metrics import CANCEL_RATE, FINE_RATE
+from scorewright.metrics.events import EVENT_VALUE
+from scorewright.plans import QUERIES
+from scorewright.scoring import ranked_standing
 from scorewright.sources import MissingColumnError
 from tests.examples import LABELLED, WORKED_EXAMPLE, minute, order, random_observations
-from tests.support import assert_rows, assert_same_rows, frame, small_sources, tuples
+from tests.support import assert_rows, assert_same_rows, frame, small_sources, tuples, write_tables
 
 EXAMPLE = Metric(1, "example", lambda sources, dates: sources["log"], ban_threshold=2, min_obs_count=2)
 
@@ -89,7 +93,78 @@ def test_the_tail_is_stored_once_and_the_past_again_only_on_request(spark, folde
     for resume in (True, True, False):
         backfill(sources, folder_store, [EXAMPLE], include_tail=True, resume=resume)
     # Writer 3 has a single version, which is still current when the past is replayed again.
-    assert tuples(folder_store.history().groupBy("run_seq").count()) == [(1, 9), (3, 8)]
+    assert tuples(folder_store.history().groupBy("run_seq").count()) == [(1, 9), (2, 8)]
+
+
+def test_a_replay_of_the_whole_past_can_be_restarted_and_repeated_after_a_repair(spark, store):
+    sources = logged(spark, WORKED_EXAMPLE)
+    with stopping_at(store, "upsert_summaries"), pytest.raises(OSError, match="stopped"):
+        backfill(sources, store, [EXAMPLE], resume=False)
+    backfill(sources, store, [EXAMPLE], resume=False)
+    assert (store.history().count(), store.summaries().count()) == (7, 1)
+    backfill(logged(spark, [row._replace(metrics_value=5.0) for row in WORKED_EXAMPLE]), store, [EXAMPLE], resume=False)
+    assert store.history().count() == 14
+
+
+def test_standings_are_ranked_within_each_snapshot(spark, folder_store):
+    rows = [(1, 1, 1, minute(0), 0.5), (1, 2, 2, minute(70), 0.0), (1, 3, 3, minute(130), 0.5)]
+    for _ in range(2):
+        backfill(
+            logged(spark, rows), folder_store, [EXAMPLE], top_quantile=ranked_standing([EXAMPLE]), include_tail=True
+        )
+    expected = [(1, 1, 1.0), (2, 1, 0.5), (2, 2, 1.0), (3, 1, 2 / 3), (3, 3, 2 / 3)]
+    assert tuples(folder_store.history(), "snapshot_no", "writer_id", "top_quantile") == expected
+
+
+def test_runs_keep_their_numbers_when_the_first_appends_nothing(spark):
+    late = order(1, order_date=datetime(2018, 11, 1), order_total_usd=None)
+    history = QUERIES["refresh_successive_runs"](spark, small_sources(spark, work_orders=[late]))
+    assert tuples(history, "metrics_id", "run_seq") == [(3, 2), (5, 2)]
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "column"),
+    [
+        ("refresh_cancel_rate", "score_history", "std_error"),
+        ("refresh_cancel_rate", "score_history", "id"),
+        ("refresh_cancel_rate", "work_orders", "test_order"),
+        ("backfill_resume", "score_history", "id"),
+        ("backfill_resume", "work_orders", "test_order"),
+        ("history_compaction", "score_history", "std_error"),
+        ("writer_scores", "work_orders", "test_order"),
+        ("backfill_metric_summaries", "work_orders", "test_order"),
+    ],
+)
+def test_a_missing_column_is_named_before_anything_is_written(spark, tmp_path, query, name, column):
+    folder, path = write_tables(tmp_path, work_orders=[order(1)]), tmp_path / f"{name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with patch("pyspark.sql.DataFrameWriter.parquet") as write, pytest.raises(MissingColumnError, match=f": {column}$"):
+        QUERIES[query](spark, folder)
+    write.assert_not_called()
+
+
+def test_the_activity_metrics_take_the_whole_log_unless_dates_are_given(spark):
+    times = [None, datetime(1999, 1, 1), minute(0), datetime(2019, 1, 1)]
+    sources = small_sources(spark, events=[(number, at, 1, "click", 1.0) for number, at in enumerate(times)])
+    assert EVENT_VALUE.observe(sources).count() == 4
+    assert tuples(EVENT_VALUE.observe(sources, DateRange(minute(0), datetime(2019, 1, 1))), "order_id") == [(2,)]
+
+
+def test_cases_are_the_standing_verdicts_of_writers_above_the_stored_percentile(spark, store):
+    checks = [
+        (1, 10.0, minute(1)), (2, 50.0, minute(1)), (2, 0.0, minute(2)), (3, 0.0, minute(1)), (4, 99.0, minute(1))
+    ]
+    sources = small_sources(
+        spark,
+        work_orders=[order(1), order(2)],
+        revisions=[(1, 1, 600), (2, 2, 600), (3, 1, 600), (4, 2, 600)],
+        files=[(1, 7), (2, 7), (3, 8)],
+        products=[(1, 1), (2, 1), (3, 1), (4, 2), (5, 1)],
+        essays=[(1, 1), (2, 2), (3, 3), (4, 1)],
+        reports=checks,
+    )
+    assert plagiarism_cases(small_sources(spark), store).isEmpty()
+    assert_rows(plagiarism_cases(sources.with_side_tables(), store), [(7, 1, 1, 10.0, minute(1), 600, 2, 0.5, 2, 0.4)])
 
 
 def test_after_a_refresh_no_cutoff_remains(spark, folder_store):
