@@ -199,7 +199,7 @@ def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def _held_out_grid(examples: DataFrame, features: FourierFeatures, prior: float, weights: np.ndarray) -> list[tuple]:
-    """(score, sum of labels, count) for each grid point, every example scored by the weights that leave out its fold."""
+    """(score, sum of labels, count) for each grid point, every example scored without its own fold."""
 
     @F.arrow_udf("double")
     def grid_point(statistics: pa.Array, fold: pa.Array) -> pa.Array:

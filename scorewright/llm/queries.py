@@ -37,7 +37,8 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle the documents into 16 shards of equal row counts, and list what the written files hold."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    shards = write_shards(read_table(spark, folder, "documents"), scratch_path(spark), SHARDS, keys=["doc_id"], size=size)
+    documents = read_table(spark, folder, "documents")
+    shards = write_shards(documents, scratch_path(spark), SHARDS, keys=["doc_id"], size=size)
     return shards.select(
         "doc_id",
         size.alias("size"),

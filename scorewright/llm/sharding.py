@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import record
-from scorewright.llm.tables import save
+from scorewright.llm.tables import ZSTD, save
 from scorewright.operators.scan import scan, total_before
 from scorewright.session import shuffle_partitions
 from scorewright.storage import scratch_scope
@@ -61,7 +61,7 @@ def write_shards(
         cut = placed.withColumn("shard", F.expr(f"position * {shards} div {max(count, 1)}"))
         slot = F.expr(f"position - (shard * {count} + {shards - 1}) div {shards}")
         sharded = cut.select("record.*", slot.alias("slot"), F.col("shard").cast("int"))
-        return save(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"], {"compression": "zstd"})
+        return save(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"], ZSTD)
 
 
 def _bucket_extents(scattered: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.literals import constant_rows
+from scorewright.functions.literals import translate
 from scorewright.llm.arrays import smallest_reachable
 from scorewright.llm.components import connected_components
 from scorewright.llm.tables import save, scratch_path
@@ -106,16 +106,15 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> Dat
     """
     crowded, masks, buckets = fingerprints.withColumn("fixed", F.lit(0).cast("long")), [0], []
     while masks:
-        family = [{"fixed": fixed, "mask": mask} for fixed in masks for mask in covering_masks(radius, fixed)]
-        # The number of masks depends on the radius alone.
-        masked = crowded.join(F.broadcast(constant_rows(fingerprints.sparkSession, family)), "fixed")
-        members = masked.select("node", "mask", F.col("node").bitwiseAND(F.col("mask")).alias("key"))
+        family = translate(F.col("fixed"), {fixed: covering_masks(radius, fixed) for fixed in masks})
+        members = crowded.select("node", F.explode(family).alias("mask")).withColumn("key", F.expr("node & mask"))
         sizes = members.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
         members = save(lookup(members, sizes, ["mask", "key"]))
 
         fits = F.col("size") <= bucket_size
         buckets.append(members.where(fits))
         crowded = members.where(~fits).select("node", F.col("mask").alias("fixed"))
+        # The number of masks depends on the radius alone.
         masks = [row.fixed for row in crowded.select("fixed").distinct().collect()]
 
     @F.arrow_udf("array<long>")

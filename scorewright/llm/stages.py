@@ -35,7 +35,8 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str
     cleaned = deduplicate_lines(documents.select(*DOCUMENT_COLUMNS))
     is_changed = F.col("n_exact_removed") + F.col("n_near_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorewright.storage import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+ZSTD = {"compression": "zstd"}
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

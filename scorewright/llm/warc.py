@@ -69,7 +69,7 @@ def write_archives(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in portions(pc.binary_length(batch["payload"]), _BUFFER_BYTES))
+        parts = (each[at] for each in batches for at in portions(pc.binary_length(each["payload"]), _BUFFER_BYTES))
         records = (page_record(**row, date=date) for part in parts for row in part.to_pylist())
         for number, first in enumerate(records):
             uri, written, size = f"{root}/pages-{TaskContext.get().partitionId():05}-{number:05}.warc.gz", 0, 0
@@ -94,7 +94,8 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     page = F.struct("page_id", "url", "content")
     originals = hashed.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("pages"))
     joined = lookup(hashed, originals.where("pages > 1").hint("merge"), "content", "left")
-    return joined.select(page.alias("page"), "payload", F.when(page < F.col("original"), F.col("original")).alias("original"))
+    original = F.when(page < F.col("original"), F.col("original"))
+    return joined.select(page.alias("page"), "payload", original.alias("original"))
 
 
 def find_archives(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame
 
+SYLLABLES = ["ba", "do", "ki", "lu", "me", "no", "ra", "si", "tu", "ve"]
+
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple], clashing: str = "") -> DataFrame:
     """The rows, beside a column of nonsense for each of the space-separated ``clashing`` names."""
@@ -24,7 +26,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: str = "") ->
 def prose(generator: random.Random, words: int, vocabulary: int = 300) -> list[str]:
     """Invented lower-case words whose frequencies fall off like a language's."""
     ranks = generator.choices(range(vocabulary), [1 / (rank + 1) for rank in range(vocabulary)], k=words)
-    return ["".join(["ba", "do", "ki", "lu", "me", "no", "ra", "si", "tu", "ve"][int(d)] for d in str(r)) for r in ranks]
+    return ["".join(SYLLABLES[int(digit)] for digit in str(rank)) for rank in ranks]
 
 
 def smallest_linked(links: Mapping[int, Iterable[int]]) -> dict[int, int]:

@@ -28,7 +28,9 @@ def test_links_and_groups_equal_brute_force(spark, width, threshold, cell_rows,
     links = dict(enumerate(map(np.flatnonzero, vectors @ vectors.T / np.outer(norms, norms) >= threshold)))
     roots = smallest_linked({node: others.tolist() for node, others in links.items()})
     found = embedding_components(embeddings(spark, enumerate(vectors.tolist())), threshold, cell_rows, 4096, block_rows)
-    assert tuples(found) == [(node, len(others) - 1, roots[node], roots[node] == node) for node, others in links.items()]
+    assert tuples(found) == [
+        (node, len(others) - 1, roots[node], roots[node] == node) for node, others in links.items()
+    ]
 
 
 def test_odd_vectors(spark):

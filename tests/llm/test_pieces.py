@@ -29,7 +29,9 @@ def field(number, value):
 
     if isinstance(value, bytes):
         return varint(number << 3 | 2) + varint(len(value)) + value
-    return varint(number << 3 | 5) + struct.pack("<f", value) if isinstance(value, float) else varint(number << 3) + varint(value)
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value)
 
 
 def invented_model(algorithm, fallback=True, prefix=True, collapse=False, extra=()):
@@ -58,7 +60,9 @@ def model(request):
 
 
 def test_whole_texts_get_the_ids_of_the_original_library(spark, model):
-    texts = [*awkward_texts(1500), *(f"a{' ' * size}b" for size in range(70)), " ".join(prose(random.Random(1), 20_000))]
+    texts = [
+        *awkward_texts(1500), *(f"a{' ' * size}b" for size in range(70)), " ".join(prose(random.Random(1), 20_000))
+    ]
     original = SentencePieceProcessor(model_proto=model.serialised)
     expected = [
         (doc_id, ids, len(ids), True, original.decode(ids) == texts[doc_id])

@@ -43,7 +43,9 @@ def test_held_out_documents_are_classified_and_calibrated(spark, corpus, model):
 
 def test_the_summed_equations_give_the_ridge_solution(spark, corpus, model):
     given = documents(spark, [row[:2] for row in corpus[:400]])
-    design = model.features(np.array([row[1] for row in tuples(given.select("doc_id", document_statistics(given.text)))]))
+    design = model.features(
+        np.array([row[1] for row in tuples(given.select("doc_id", document_statistics(given.text)))])
+    )
     centred = np.array([quality for _, _, quality in corpus[:400]]) - 0.75
     np.testing.assert_allclose(design.T @ (centred - design @ model.weights), 0.3 * model.weights, atol=1e-9)
 

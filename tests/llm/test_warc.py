@@ -92,7 +92,9 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
         normalise_archives(written, folder)
 
 
-@pytest.mark.parametrize("data", [gzip.compress(record(b"abc" * 99))[:-12], gzip.compress(record(b"abc")[:-6]), b"text"])
+@pytest.mark.parametrize(
+    "data", [gzip.compress(record(b"abc" * 99))[:-12], gzip.compress(record(b"abc")[:-6]), b"text"]
+)
 def test_a_damaged_archive_is_named_and_leaves_no_file(spark, tmp_path, data):
     (tmp_path / "bad.warc.gz").write_bytes(data)
     with pytest.raises(Exception, match="bad.warc.gz is not a sound gzip archive"):
