@@ -133,14 +133,16 @@ def test_leaderboard_ties_break_the_same_way_on_both_sides(report):
 
 
 def test_a_value_on_a_quantile_is_in_the_middle_band(report):
-    scores = [(0.0, 20, 1.0), (1.0, 20, 1.0), (2.0, 20, None), (3.0, 20, 0.25), (4.0, 20, 0.0), (5.0, 19, 0.1), (None, 20, 0.0)]
+    scores = [(0.0, 20, 1.0), (1.0, 20, 1.0), (2.0, 20, None), (3.0, 20, 0.25), (4.0, 20, 0.0)]
+    scores += [(5.0, 19, 0.1), (None, 20, 0.0)]
     found = report("writer_quantile_bands", score_history=history(*((1, n, *row, 0) for n, row in enumerate(scores))))
     bands = zip(["low", *["middle"] * 4, "high"], [True, False, False, True, True, False])
     assert_rows(found, [(1, writer, float(writer), 2.5, *band) for writer, band in enumerate(bands)])
 
 
 def test_the_ban_threshold_is_inclusive_in_each_metrics_direction(report):
-    scores = [(1, 1, 1.0, 20), (5, 1, 1.0, 19), (6, 1, 2.0, 20), (3, 2, 1.0, 1), (3, 2, 0.5, 2), (1, 2, 1.5, 2), (5, 2, 3.0, 1)]
+    scores = [(1, 1, 1.0, 20), (5, 1, 1.0, 19), (6, 1, 2.0, 20)]
+    scores += [(3, 2, 1.0, 1), (3, 2, 0.5, 2), (1, 2, 1.5, 2), (5, 2, 3.0, 1)]
     stored = history(*((*row, None, 0) for row in [*scores, *((3, writer, 1.0, 1) for writer in (3, 4, 5))]))
     users = [(1, 2, 0, 1), (2, None, 0, 1), (3, 2, None, 1), (4, 2, 0, 0)]
     expected = [(1, 1, 1.0, 20, True, 2), (5, 1, 1.0, 19, False, 2), (5, 2, 3.0, 1, False, 1)]
@@ -203,7 +205,8 @@ def test_the_backtest_counts_a_row_on_the_cutoff_as_later(report):
     orders = outcomes(
         *((*each, minute(5)) for each in earlier.items()), *((*each, july) for each in later.items()), (6, "1", None)
     )
-    expected = [(3, "low", 1, 0, 0, None), (3, "middle", 2, 1, 3, 1 / 3), (3, "high", 1, 1, 2, 1.0), (3, "unscored", 1, 1, 1, 0.0)]
+    expected = [(3, "low", 1, 0, 0, None), (3, "middle", 2, 1, 3, 1 / 3), (3, "high", 1, 1, 2, 1.0)]
+    expected += [(3, "unscored", 1, 1, 1, 0.0)]
     assert_rows(report("band_backtest", work_orders=orders).where("metrics_id = 3"), expected)
 
 
