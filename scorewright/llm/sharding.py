@@ -19,6 +19,9 @@ from scorewright.operators.scan import scan, total_before
 from scorewright.session import shuffle_partitions
 from scorewright.storage import scratch_scope
 
+# Chance alone never makes a bucket this many times as long as the average.
+_CROWDED = 3
+
 
 def write_shards(
     rows: DataFrame,
@@ -32,10 +35,11 @@ def write_shards(
 ) -> DataFrame:
     """Write the rows in random order to ``path/shard=N`` and return that table, with ``shard`` and ``slot`` added.
 
-    The shards' row counts are at most one apart, and slots count from 0 in each. The order follows from the seed
-    and the rows, not from their partitioning. ``keys`` are the columns that tell records apart, by default all;
-    rows with equal keys share a bucket. ``size`` gives a row's bytes, by default those of its JSON. There are
-    enough buckets to keep their average within ``bucket_bytes`` and ``bucket_rows``.
+    The shards' row counts are at most one apart, and slots count from 0 in each. ``size`` gives a row's bytes, by
+    default those of its JSON. There are enough buckets to keep their average within ``bucket_bytes`` and
+    ``bucket_rows``. ``keys`` are the columns that are hashed, by default all. The order follows from the seed and the
+    rows alone, unless so many rows have equal keys that they would overfill a bucket. They are then scattered by
+    their position in the input too, at the price of one more pass.
 
     Every row is written once and unchanged, whatever its nulls or length, and repeated rows get a slot each.
     Input columns named ``shard`` or ``slot`` are replaced. No rows give an empty table.
@@ -46,13 +50,21 @@ def write_shards(
     size = F.octet_length(F.to_json(F.struct("*"))) if size is None else size
     count, volume = rows.agg(F.count("*"), F.sum(size)).first()
     buckets = max(1, math.ceil(count / bucket_rows), math.ceil((volume or 0) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.struct(*(keys or "*"))), F.lit(buckets)).cast("int")
-    scattered = rows.select(bucket.alias("bucket"), F.struct("*").alias("record"))
+
+    def bucket(*values: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(buckets)).cast("int").alias("bucket")
 
     with scratch_scope():
+        scattered = rows.select(bucket(F.struct(*(keys or "*"))), F.struct("*").alias("record"))
+        extents = _bucket_extents(scattered)
+        if not extents.where(F.col("length") > _CROWDED * (count / buckets + 16)).isEmpty():
+            # Only their positions tell copies apart. Those may differ from one read to the next, so they are stored.
+            scattered = save(scattered.select(bucket(F.col("bucket"), F.monotonically_increasing_id()), "record"))
+            extents = _bucket_extents(scattered)
+
         # Both sides are dealt out alike, so the records cross the network once.
         tasks = shuffle_partitions(rows.sparkSession)
-        orders = _with_shuffled_places(_bucket_extents(scattered).repartitionById(tasks, "bucket"), seed)
+        orders = _with_shuffled_places(extents.repartitionById(tasks, "bucket"), seed)
         arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("record"))) - 1
         numbered = scattered.repartitionById(tasks, "bucket").withColumn("arrival", arrival)
         position = F.col("start") + F.get("places", F.col("arrival"))

@@ -50,3 +50,10 @@ def test_the_order_is_well_mixed_and_follows_from_the_seed_alone(spark, tmp_path
     assert np.array_equal(first, order("again", 5, 7))
     for other in (np.arange(4000), np.roll(first, 1), order("other", 1, 8)):
         assert abs(np.corrcoef(first, other)[0, 1]) < 0.06
+
+
+def test_a_third_of_the_rows_being_copies_are_spread_over_all_shards(spark, tmp_path):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, NULL, id) AS id")
+    written = write_shards(rows, f"{tmp_path}/out", 4, bucket_rows=100)
+    assert tuples(written, "shard", "slot") == list(product(range(4), range(1500)))
+    assert all(400 < copies < 600 for copies in Counter(tuples(written.where("id IS NULL"), "shard")).values())
