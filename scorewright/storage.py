@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +100,13 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scorewright-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="scorewright-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession) -> str:
