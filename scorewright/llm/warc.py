@@ -53,13 +53,18 @@ _BUFFER_BYTES = 1 << 20
 
 
 def write_archives(
-    pages: DataFrame, folder: str, fetched_at: datetime | None = None, file_bytes: int = 1 << 30, level: int = 1
+    pages: DataFrame,
+    folder: str,
+    fetched_at: datetime | None = None,
+    min_revisit_bytes: int = 0,
+    file_bytes: int = 1 << 30,
+    level: int = 1,
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into whole-file gzip archives in an empty folder.
 
-    Of the pages with equal payloads, that with the largest id is a response, and the others are revisits that
-    refer to it and carry no payload. A file is closed once it holds ``file_bytes`` before compression. The result
-    is the folder's manifest: each file's ``uri`` and number of ``records``.
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response, and
+    the others are revisits that refer to it and carry no payload. A file is closed once it holds ``file_bytes``
+    before compression. The result is the folder's manifest: each file's ``uri`` and number of ``records``.
 
     A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and a null id is the smallest and has no
     ``Page-ID`` header. Equal ids are ordered by URL, and a repeated row gives the same record again. Payloads of
@@ -82,17 +87,18 @@ def write_archives(
             yield pa.record_batch({"uri": [uri], "records": [written]})
 
     # Sorted, so that a second attempt at a partition fills its files in the same way.
-    ordered = _with_originals(pages).sortWithinPartitions("page")
+    ordered = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page")
     return save(ordered.mapInArrow(write, _MANIFEST), f"{folder}/manifest")
 
 
-def _with_originals(pages: DataFrame) -> DataFrame:
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each ``page`` and its ``payload``, and for a revisit the ``original`` page."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     # Pages with the same SHA-1 and different content exist, so equality is decided by SHA-256.
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
     page = F.struct("page_id", "url", "content")
-    originals = hashed.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("pages"))
+    large = hashed.where(F.length("payload") >= min_bytes)
+    originals = large.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("pages"))
     joined = lookup(hashed, originals.where("pages > 1").hint("merge"), "content", "left")
     original = F.when(page < F.col("original"), F.col("original"))
     return joined.select(page.alias("page"), "payload", original.alias("original"))

@@ -13,8 +13,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.llm.warc import INDEX_SUFFIX, find_archives, normalise_archives, read_index, read_records
-from scorewright.llm.warc import resolve_revisits, write_archives
+from scorewright.llm.warc import (
+    INDEX_SUFFIX,
+    find_archives,
+    normalise_archives,
+    read_index,
+    read_records,
+    resolve_revisits,
+    write_archives,
+)
 from tests.llm.support import table
 from tests.support import tuples
 
@@ -92,6 +99,13 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
         normalise_archives(written, folder)
 
 
+def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
+    rows = [(page_id, None, html) for page_id, html in enumerate(["ab", "ab", "abc", "abc"])]
+    write_archives(pages(spark, rows), str(tmp_path), min_revisit_bytes=3)
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
+    assert (written.count(b"WARC-Type: response"), written.count(b"WARC-Type: revisit")) == (3, 1)
+
+
 @pytest.mark.parametrize(
     "data", [gzip.compress(record(b"abc" * 99))[:-12], gzip.compress(record(b"abc")[:-6]), b"text"]
 )
