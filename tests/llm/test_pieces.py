@@ -7,15 +7,25 @@ from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-
-from scorewright.llm.piece_models import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
-from scorewright.llm.piece_models import build_tokenizer, parse_piece_model, read_piece_model
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+
+from scorewright.llm.piece_models import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    USER_DEFINED,
+    build_tokenizer,
+    parse_piece_model,
+    read_piece_model,
+)
 from scorewright.llm.pieces import decode_ids, encode_documents
 from tests.llm.support import documents, prose, table
 from tests.support import tuples
 
-FRAGMENTS = [*"abc  \n\t", "ab", "the", " " * 7, "▁", "é", "😀", "漢字", "\x00", "<s>", "<unk>", "12", "....", "�"]
+FRAGMENTS = [*"abc  \n\t", "ab", "the", " " * 7, "▁", "é", "😀", "漢字", "\x00", "<s>", "<unk>", "ａ", "1", "....", "�"]
 
 
 def awkward_texts(count):
@@ -34,14 +44,16 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def invented_model(algorithm, fallback=True, prefix=True, collapse=False, extra=()):
+def invented_model(algorithm, fallback=True, prefix=True, collapse=False, extra=(), rules=None):
     """A model file with a made-up vocabulary and random scores."""
     generator = random.Random(2)
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), *((f"<0x{byte:02X}>", BYTE) for byte in range(256 * fallback))]
     pieces += [(piece, NORMAL) for piece in ["▁", *words, *(f"▁{word}" for word in words[:12])]] + list(extra)
     entries = (field(1, piece.encode()) + field(2, -generator.uniform(2, 9)) + field(3, kind) for piece, kind in pieces)
-    specs = field(2, field(3, algorithm) + field(35, fallback)) + field(3, field(3, prefix) + field(4, collapse))
+    folding = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() if rules else b""
+    trainer, normaliser = field(3, algorithm) + field(35, fallback), folding + field(3, prefix) + field(4, collapse)
+    specs = field(2, trainer) + field(3, normaliser + field(5, True))
     return parse_piece_model(b"".join(field(1, entry) for entry in entries) + specs)
 
 
@@ -49,6 +61,7 @@ MODELS = {
     "supplied": read_piece_model,
     "unigram": lambda: invented_model(UNIGRAM),
     "unigram that collapses spaces": lambda: invented_model(UNIGRAM, fallback=False, collapse=True),
+    "unigram that folds characters": lambda: invented_model(UNIGRAM, collapse=True, rules="nmt_nfkc"),
     "pieces across words": lambda: invented_model(BPE, extra=[("a▁", NORMAL), ("a▁b", NORMAL)]),
     "no prefix": lambda: invented_model(BPE, fallback=False, prefix=False),
 }
