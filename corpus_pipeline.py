@@ -1,9 +1,15 @@
-"""From raw documents to training tokens: filter by quality, deduplicate, decontaminate and encode."""
+"""From raw documents to training tokens: filter by quality, deduplicate, decontaminate and encode.
+
+Run it as ``corpus_pipeline.py TABLES OUTPUT``, directly or under spark-submit.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewright import build_session
 from scorewright.llm import stages
 
 STAGES = [
@@ -18,3 +24,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The piece ids of the documents in a folder of tables that pass every stage."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the piece ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
