@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import record
+from scorewright.llm.bloom import possibly_in
 from scorewright.llm.tables import save
 from scorewright.operators.joins import join_null_safe
 
@@ -42,7 +43,6 @@ _SLOT_PATTERNS = {
     UNIT: rf" (?:{_SIGN}|(?<={NUMBER} )(?i:{'|'.join(UNIT_WORDS)})(?= ))",
     NAME: r" \p{Lu}\p{Ll}\S*",
 }
-_FILTER_CELL_BITS = 20
 
 
 def flag_contamination(
@@ -81,7 +81,7 @@ def find_leaks(
     items = save(_item_windows(benchmark, window))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     windows = _windows(_readings(texts), window).drop("template")
-    matches = _possibly_in(windows, items).join(items, ["key", "is_template"])
+    matches = possibly_in(windows, items, "key").join(items, ["key", "is_template"])
 
     def aligned(symbol: Column, index: Column) -> Column:
         values = {name: F.get(f"{name}s", index) for name in ("item_value", "value")}
@@ -109,9 +109,9 @@ def _readings(rows: DataFrame) -> DataFrame:
     for placeholder, pattern in _SLOT_PATTERNS.items():
         typed = F.regexp_replace(typed, pattern, f" {placeholder}")
     values, symbols = (F.split(F.lower(F.trim(each)), " ") for each in (F.col("text"), typed))
-    both = F.array(record(is_template=True, template=F.col("symbols")), record(is_template=False, template=F.col("values")))
+    both = record(is_template=True, template=F.col("symbols")), record(is_template=False, template=F.col("values"))
     read = rows.withColumn("text", spaced).withColumns({"values": values, "symbols": symbols})
-    return read.select("*", F.inline(both)).drop("text", "symbols")
+    return read.select("*", F.inline(F.array(*both))).drop("text", "symbols")
 
 
 def _windows(readings: DataFrame, window: int) -> DataFrame:
@@ -138,15 +138,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return telling.withColumnsRenamed({"start": "item_start", "values": "item_values"})
 
 
-def _possibly_in(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop nearly all windows that no item has before they are shuffled, with a Bloom filter of fixed size."""
-    cell = F.col("key").bitwiseAND((1 << _FILTER_CELL_BITS) - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (32, 40, 48)))
-    bloom = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(bloom), is_set, "left_semi")
-
-
 def _is_slot(symbol: Column) -> Column:
     return symbol.startswith("<")
 

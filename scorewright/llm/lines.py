@@ -13,18 +13,20 @@ become equal when each loses at most that many words, so they meet in a join of
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import record
+from scorewright.functions.numeric import or_zero
+from scorewright.llm.bloom import possibly_in
 from scorewright.llm.tables import row_key, save, scratch_path
-from scorewright.operators.joins import lookup, union_all
 from scorewright.storage import scratch_scope
 
 # Two independent hashes of a line's words.
 _DIGEST = ["digest_high", "digest_low"]
+_SPACE = r"[ \t\x0B\f\r]"
 
 
 def deduplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
@@ -34,20 +36,21 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int =
     pass through. Blank lines stay, a null text stays null, and a document that loses every line becomes empty.
     """
     found = duplicate_lines(documents, max_edits, min_words)
-    removals = found.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_list("place.line_no").alias("removed"),
-        F.count_if(F.col("distance") == 0).alias("n_exact_removed"),
-        F.count_if(F.col("distance") > 0).alias("n_near_removed"),
+    line_no, is_exact = F.col("place.line_no"), F.col("distance") == 0
+    # Spark sorts by a leading long much faster than by a struct.
+    removals = found.groupBy(F.col("place.document.text_hash").alias("hash"), F.col("place.document").alias("key")).agg(
+        F.collect_set(F.when(is_exact, line_no)).alias("exact"), F.collect_set(F.when(~is_exact, line_no)).alias("near")
     )
-    rows = documents.select(row_key().alias("document"), F.struct("*").alias("row"))
-    joined = rows.join(removals.hint("merge"), "document", "left").withColumn("lines", F.split("row.text", "\n"))
+    rows = documents.select(row_key()["text_hash"].alias("hash"), row_key().alias("key"), F.struct("*").alias("row"))
+    joined = rows.join(removals.hint("merge"), ["hash", "key"], "left")
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
-    row = F.col("row").withField("text", F.nvl2("removed", shortened, "row.text"))
-    for name in ("n_exact_removed", "n_near_removed"):
-        row = row.withField(name, F.coalesce(name, F.lit(0)))
-    return joined.select(row.alias("row")).select("row.*")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.concat("exact", "near"))
+    shortened = F.array_join(F.transform(kept, lambda index: F.get("lines", index)), "\n")
+    row = F.col("row").withField("text", F.nvl2("lines", shortened, "row.text"))
+    for kind in ("exact", "near"):
+        row = row.withField(f"n_{kind}_removed", or_zero(F.array_size(kind)))
+    split = joined.withColumn("lines", F.when(F.col("exact").isNotNull(), F.split("row.text", "\n")))
+    return split.select(row.alias("row")).select("row.*")
 
 
 def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
@@ -59,111 +62,148 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5
     and blank lines, like null and empty texts, repeat nothing.
 
     Lines and texts of any length are compared whole; a line of ``n`` words has about ``n ** max_edits`` variants.
-    Rows with the same id and text are one document. Other columns are ignored, and no documents give no rows.
+    Rows with the same id and text are one document, whose exact repeats are listed once per row. Other columns are
+    ignored, and no documents give no rows.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and below min_words")
     result = scratch_path(documents.sparkSession)
-    split = documents.select(row_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.where(F.col("line").rlike(r"\S")).select(F.struct("document", "line_no").alias("place"), "line")
-    words = F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("words")
-
+    texts = documents.select(row_key().alias("document"), "text")
     with scratch_scope():
-        digests = (F.xxhash64(F.lit(name), "words").alias(name) for name in _DIGEST)
-        segments = F.when(F.size("words") >= min_words, _segment_keys(F.col("words"), max_edits))
-        hashed = save(lines.select("place", words).select("place", *digests, segments.alias("segments")))
+        digests = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST)
+        spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+        segments = F.when(F.col("length") >= min_words, _segment_keys(max_edits)).alias("segments")
+        hashed = save(_lines(texts).withColumn("length", spaces + 1).select("place", *digests, segments))
         earliest = F.min("place").alias("place"), F.count("*").alias("copies"), F.first("segments").alias("segments")
         firsts = save(hashed.groupBy(*_DIGEST).agg(*earliest))
 
         repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("earlier"))
-        copies = lookup(hashed, repeated, _DIGEST).where("earlier < place")
-        found = copies.select("place", "earlier", F.lit(0).alias("distance")).distinct()
+        copies = hashed.join(repeated, _DIGEST).where("earlier < place")
+        found = copies.select("place", "earlier", F.lit(0).alias("distance"))
         if max_edits:
-            suspects = lines.join(_sharing_a_segment(firsts).hint("merge"), "place", "left_semi")
-            suspects = save(suspects.dropDuplicates(["place"]).select("place", words))
-            found = found.unionByName(_near_copies(suspects, max_edits))
+            found = found.unionByName(_near_copies(_suspects(texts, firsts), max_edits))
         return save(found, result)
 
 
-def _segment_keys(words: Column, max_edits: int) -> Column:
-    """Hashes of stretches of a line, of which any line within the bound has at least one too.
+def _lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` of each ``line`` that is not blank, its words separated by single spaces."""
+    tidy = F.regexp_replace("text", f"{_SPACE}(?:{_SPACE}+|(?<! ))", " ")
+    split = texts.select("document", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line"))
+    return split.selectExpr("struct(document, line_no) AS place", "trim(line) AS line").where("line != ''")
+
+
+def _segment_keys(max_edits: int) -> Column:
+    """Hashes of stretches of a ``line`` of ``length`` words, of which any line within the bound has one too.
 
     Of ``max_edits + 1`` disjoint segments, one is free of edits. The first then starts both lines, the last ends
-    both, and one in between has moved by at most the bound. The shorter line decides their width.
+    both, and one in between has moved by at most the bound. The shorter line decides their width, which is rounded
+    down so that lines of similar length mostly agree on it.
     """
-    length, parts = F.size(words), max_edits + 1
 
     def keys(width: Column) -> Column:
-        shifts = range(-max_edits, max_edits + 1)
-        inner = [(part, F.greatest(part * width + shift, F.lit(0))) for part in range(1, max_edits) for shift in shifts]
-        starts = [(0, F.lit(0)), *inner, (max_edits, length - width)]
-        return F.array(*(F.xxhash64(F.lit(part), F.slice(words, start + 1, width)) for part, start in starts))
+        def words(text: Column, count: Column) -> Column:
+            return F.call_function("substring_index", text, F.lit(" "), count)
+
+        line, moves = F.col("line"), product(range(1, max_edits), range(-max_edits, max_edits + 1))
+        inner = [(part, words(words(line, (part + 1) * width + shift), -width)) for part, shift in moves]
+        segments = [(0, words(line, width)), *inner, (max_edits, words(line, -width))]
+        return F.array(*(F.xxhash64(F.lit(part), segment) for part, segment in segments))
+
+    exact = (((F.col("length") - fewer) / (max_edits + 1)).cast("int") for fewer in (0, max_edits))
+    widths = F.array(*(F.when(width < 8, width).otherwise(width - width % 4) for width in exact))
+    return F.flatten(F.transform(F.array_distinct(widths), keys))
 
-    widths = F.sequence(((length - max_edits) / parts).cast("int"), (length / parts).cast("int"))
-    return F.array_distinct(F.flatten(F.transform(widths, keys)))
 
+def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``place`` and ``words`` of the distinct lines that share a segment with another."""
+    segments = firsts.select("place", F.explode("segments").alias("segment"))
+    place_hash = F.xxhash64("place").alias("place_hash")
+    wanted = save(_with_shared(segments, "segment").select(place_hash, "place", "place.document"))
+    lines = _lines(possibly_in(texts, wanted, "document.text_hash")).select(place_hash, "place", "line")
+    found = possibly_in(lines, wanted, "place_hash").join(wanted, ["place_hash", "place"], "left_semi")
+    return save(found.dropDuplicates(["place_hash", "place"]).select("place", F.split("line", " ").alias("words")))
 
-def _sharing_a_segment(lines: DataFrame) -> DataFrame:
-    segments = lines.select("place", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where("count > 1")
-    return lookup(segments, shared, "segment", "left_semi").select("place")
+
+def _with_shared(rows: DataFrame, key: str) -> DataFrame:
+    """The few rows of a stored table whose hash ``key`` is not unique."""
+    shared = save(rows.groupBy(key).count().where("count > 1").select(key))
+    return possibly_in(rows, shared, key).join(shared, key, "left_semi")
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """For distinct lines of ``place`` and ``words``, the earliest one before each that is within the bound."""
-    variants = _variant_keys(lines, max_edits)
+    variants = save(_with_gap_keys(_with_shared(save(_variants(lines, max_edits)), "variant"), max_edits))
     earliest = variants.groupBy("key", "unshared").agg(F.min("place").alias("earlier"))
-    matches = lookup(variants.drop("unshared"), earliest, "key")
+    matches = variants.drop("unshared").join(earliest, "key")
     is_candidate = (F.col("earlier") < F.col("place")) & (F.col("deleted") + F.col("unshared") <= max_edits)
     pairs = matches.where(is_candidate).select("place", "earlier").distinct()
 
     compared = pairs.join(lines.toDF("earlier", "earlier_words"), "earlier").join(lines, "place")
-    distance = edit_distance(F.col("words"), F.col("earlier_words"), max_edits)
-    verified = compared.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= max_edits)
-    return verified.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("match")).select("place", "match.*")
+    distance = edit_distance(F.col("words"), F.col("earlier_words"), max_edits).alias("distance")
+    verified = F.min(F.when(F.col("distance") <= max_edits, F.struct("earlier", "distance"))).alias("match")
+    matched = compared.select("place", "earlier", distance).groupBy("place").agg(verified)
+    return matched.where("match IS NOT NULL").select("place", "match.*")
 
 
-def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Every way to delete up to ``max_edits`` words from each line, as hashed keys.
+def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Every way to delete up to ``max_edits`` words from each line: the ``variant``'s hash and its ``gaps``.
 
-    Deletions that two lines make at the same gap of a variant are one replacement; any other is an edit of its
-    own. So a variant gets a ``key`` for each subset of its gaps, and two lines with the same key are no further
-    apart than the words ``deleted`` from one plus the other's gaps that the key leaves ``unshared``.
+    A sequence hashes to the XOR of its (word, position) hashes, so a variant takes constant time however long the
+    line. ``shifted[d]`` is the hash of the whole line moved ``d`` positions to the left. ``changes[d]`` has, for a
+    word that is deleted after ``d`` others, what takes it out and moves the words before it back by one.
     """
-    variants = save(_deletion_hashes(lines, max_edits)).withColumns({"change": F.lit(0), "position": F.lit(-1)})
-    gaps, keyed = [], []
-    for deleted in range(max_edits + 1):
-        if deleted:
-            gaps.append(f"gap_{deleted}")
-            later = F.slice("deletions", F.col("position") + 2, F.size("deletions"))
-            variants = variants.withColumn("deletion", F.explode(later)).withColumns(
-                {
-                    "change": F.col("change").bitwiseXOR(F.col("deletion.changes")[deleted - 1]),
-                    "position": F.col("deletion.position"),
-                    gaps[-1]: F.col("deletion.position") - (deleted - 1),
-                }
-            )
-        variant = F.col("change").bitwiseXOR(F.col("shifted")[deleted])
-        subsets = (subset for size in range(deleted + 1) for subset in combinations(gaps, size))
-        keys = (record(key=F.xxhash64(variant, *subset), unshared=deleted - len(subset)) for subset in subsets)
-        keyed.append(variants.select("place", F.lit(deleted).alias("deleted"), F.inline(F.array(*keys))))
-    return union_all(keyed)
-
-
-def _deletion_hashes(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The parts from which a variant's hash is put together in constant time, however long the line.
-
-    A sequence hashes to the XOR of its (word, position) hashes. ``shifted[d]`` is that of the whole line moved
-    ``d`` positions to the left. A word's ``changes[d]``, if it is deleted after ``d`` others, takes it out and
-    moves the words before it back by one.
+
+    def terms(shift: Column) -> Column:
+        return F.transform("words", lambda word, position: F.xxhash64(word, position - shift))
+
+    def changes(before: int) -> Column:
+        old, new = F.col("terms")[before], F.col("terms")[before + 1]
+        return F.zip_with(_running_xor(F.zip_with(old, new, _xor), F.size(old)), old, _xor)
+
+    variants = lines.withColumn("terms", F.transform(F.sequence(F.lit(0), F.lit(max_edits)), terms)).select(
+        "place",
+        F.transform("terms", lambda each: F.aggregate(each, F.lit(0).cast("long"), _xor)).alias("shifted"),
+        F.array(*map(changes, range(max_edits))).alias("changes"),
+        F.size("words").alias("length"),
+    )
+    # Each deletion in turn takes every later position, or the one past the end, which deletes nothing.
+    variant, position, length, gaps = F.col("shifted")[0], F.lit(-1), F.col("length"), []
+    for before in range(max_edits):
+        choices = F.explode(F.sequence(F.least(position + 1, length), length))
+        variants, position = variants.withColumn(f"position_{before}", choices), F.col(f"position_{before}")
+        moved = _xor(F.col("shifted")[before], F.col("shifted")[before + 1])
+        variant = _xor(variant, or_zero(_xor(F.get(F.col("changes")[before], position), moved)))
+        gaps.append(F.when(position < length, position - before).alias(f"gap_{before}"))
+    return variants.select("place", variant.alias("variant"), F.struct(*gaps).alias("gaps"))
+
+
+def _with_gap_keys(variants: DataFrame, max_edits: int) -> DataFrame:
+    """Give each variant a ``key`` for every subset of its gaps.
+
+    Deletions that two lines make at the same gap are one replacement; any other is an edit of its own. So two lines
+    with the same key are no further apart than the words ``deleted`` from one plus the other's ``unshared`` gaps.
     """
-    words = lines.select("place", F.posexplode("words").alias("position", "word"))
-    so_far = Window.partitionBy("place").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    terms = [F.xxhash64("word", F.col("position") - shift) for shift in range(max_edits + 1)]
-    changes = (F.bit_xor(old.bitwiseXOR(new)).over(so_far).bitwiseXOR(old) for old, new in zip(terms, terms[1:]))
-    deletions = F.sort_array(F.collect_list(F.struct("position", "changes"))).alias("deletions")
-    shifted = F.array(*map(F.bit_xor, terms)).alias("shifted")
-    return words.withColumn("changes", F.array(*changes)).groupBy("place").agg(deletions, shifted)
+    gaps, choices = [F.col(f"gaps.gap_{index}") for index in range(max_edits)], []
+    for deleted in range(max_edits + 1):
+        subsets = (subset for size in range(deleted + 1) for subset in combinations(gaps[:deleted], size))
+        keys = (record(key=F.xxhash64("variant", *subset), unshared=deleted - len(subset)) for subset in subsets)
+        choices.append(F.array(*keys))
+    counted = variants.withColumn("deleted", F.size(F.array_compact(F.array(*gaps))))
+    return counted.select("place", "deleted", F.inline(F.get(F.array(*choices), F.col("deleted"))))
+
+
+def _xor(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)
+
+
+def _running_xor(values: Column, length: Column) -> Column:
+    """Each value combined with all before it, by doubling the reach in every pass."""
+
+    def widen(sums: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(sums, lambda value, at: F.coalesce(_xor(value, F.get(sums, at - reach)), value))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(length).cast("int")), values, widen)
 
 
 def edit_distance(left: Column, right: Column, bound: int) -> Column:
