@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructType
 
 from scorewright.functions.numeric import or_zero
 from scorewright.operators.joins import join_null_safe
@@ -22,7 +22,7 @@ _HOLDERS = "_holders.json"
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """How a table is partitioned, for its whole life, by one integer column of its key.
+    """How a table is partitioned, for its whole life, by an integer column of its key or a SQL expression on it.
 
     Stretches of ``width`` consecutive values are dealt in turn to ``count`` partitions. Recent orders, which are the
     ones that change, thus lie together, and the number of partitions is bounded however sparse the values are.
@@ -33,7 +33,7 @@ class KeyRanges:
     count: int = 4096
 
     def partition(self) -> Column:
-        stretch = F.call_function("div", or_zero(self.column), F.lit(self.width))
+        stretch = F.call_function("div", or_zero(F.expr(self.column)), F.lit(self.width))
         return F.pmod(stretch, F.lit(self.count)).alias("key_range")
 
 
@@ -42,7 +42,7 @@ class KeyedTable:
 
     An upsert writes only the rows that it changes, and reading lays those over the last copy of each partition.
     Whenever ``compact_after`` upserts have gathered, the partitions that they touched are copied anew. A lookup
-    opens only the partitions of its keys. Without ``ranges``, the first column of the key decides them.
+    opens only the partitions of its keys. Without ``ranges``, the key's first integer column decides them, if any.
     """
 
     def __init__(
@@ -58,7 +58,8 @@ class KeyedTable:
         self.key = list(key)
         self._spark = spark
         self._row = table(**{each.name: each.dataType for each in schema})
-        self._ranges = ranges or KeyRanges(key[0])
+        integers = (name for name in key if isinstance(schema[name].dataType, IntegralType))
+        self._ranges = ranges or KeyRanges(next(integers, "0"))
         self._compact_after = compact_after
         copied = extended(schema, key_range=INT)
         changed = extended(copied, is_deleted=BooleanType(), stored=self._row)

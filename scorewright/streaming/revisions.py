@@ -30,10 +30,15 @@ class _StoredObservations(LiveScores):
     """
 
     def __init__(
-        self, stream: DataFrame, folder: str, key: Sequence[str], ranges: KeyRanges, columns: Mapping[str, DataType]
+        self,
+        stream: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        ranges: KeyRanges | None,
+        columns: Mapping[str, DataType],
     ):
         super().__init__(stream, folder, TOTALS)
-        schema, key = extended(OBSERVATION, metrics_id=INT, copies=BIGINT, **columns), ["metrics_id", *key]
+        schema, key = extended(OBSERVATION, metrics_id=INT, copies=BIGINT, **columns), [*key, "metrics_id"]
         self._observations = KeyedTable(stream.sparkSession, f"{folder}/observations", schema, key, ranges)
 
     def superseded(self) -> list[str]:
@@ -72,7 +77,7 @@ class RevisableScores(_StoredObservations):
     """For observations that a later one with the same ``key`` replaces, even under another writer.
 
     ``observe`` turns a batch into at most one observation per key. It replaces the stored one only if it is
-    greater in the ``order`` columns, or always if there are none. The key starts with an integer column.
+    greater in the ``order`` columns, or always if there are none.
     """
 
     def __init__(
@@ -86,7 +91,7 @@ class RevisableScores(_StoredObservations):
     ):
         self._observe = observe
         self._order = order or {}
-        super().__init__(stream, folder, key, ranges or KeyRanges(key[0]), self._order)
+        super().__init__(stream, folder, key, ranges, self._order)
 
     def _revisions(self, batch: DataFrame) -> DataFrame:
         return self._observations.newer(self._observe(batch).withColumn("copies", F.lit(1).cast("long")), self._order)

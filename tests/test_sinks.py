@@ -16,7 +16,7 @@ from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE
 from scorewright.scoring import current_versions
 from scorewright.sinks import KeyedTable, KeyRanges
 from scorewright.sources import Database
-from scorewright.sources.schemas import BIGINT, SCORE, SUMMARY, VERSION, extended, table
+from scorewright.sources.schemas import BIGINT, SCORE, STRING, SUMMARY, VERSION, extended, table
 from tests.examples import minute
 from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
@@ -65,6 +65,13 @@ def test_a_change_reads_and_rewrites_only_its_own_key_range(spark, tmp_path):
     assert keyed.superseded() == [f"{tmp_path}/changes/commit_no=1", f"{tmp_path}/copies/commit_no=1/key_range=2"]
 
 
+def test_a_key_without_an_integer_column_has_one_range(spark, tmp_path):
+    schema = table(name=STRING, value=BIGINT)
+    keyed, rows = KeyedTable(spark, str(tmp_path), schema, ["name"], compact_after=1), frame(spark, schema, [("a", 1)])
+    keyed.upsert(rows)
+    assert tuples(keyed.lookup(rows)) == [("a", 1)]
+
+
 def test_an_append_without_rows_publishes_no_run(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     for scores in ([], [score(1, 1)], [], [score(1, 2)], []):
