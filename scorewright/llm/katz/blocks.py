@@ -46,12 +46,14 @@ def pack(columns: Columns) -> bytes:
             header += [_DOUBLES, len(column), 8]
             planes.append(column)
             continue
-        steps = np.diff(column, prepend=0)
-        kind, values = (_STEPS, steps) if (steps >= 0).all() else (_INTEGERS, column)
-        width = -(-int(values.max(initial=0)).bit_length() // 8)
+        ascends = (column[1:] >= column[:-1]).all()
+        kind, values = (_STEPS, np.diff(column, prepend=0)) if ascends else (_INTEGERS, column)
+        width = -(-bit_width(values) // 8)
         header += [kind, len(values), width]
-        planes.extend(values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
-    stream, pieces = zstandard.ZstdCompressor(level=1).compressobj(), []
+        planes.extend(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T[:width])
+    # The bytes of ids are unevenly distributed but rarely repeat in sequence, so little effort goes into matching.
+    effort = zstandard.ZstdCompressionParameters.from_level(1, window_log=17, hash_log=10, min_match=7)
+    stream, pieces = zstandard.ZstdCompressor(compression_params=effort).compressobj(), []
     for plane in (np.array(header), *planes):
         pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join(pieces) + stream.flush()
@@ -115,13 +117,20 @@ def map_parts(
 def scatter(origin: int, shards: np.ndarray, columns: Columns) -> Iterator[Block]:
     """One block for each shard that some of the entries belong to. Their order is kept."""
     order = stable_order(shards)
-    for run in runs(shards[order]):
-        yield int(shards[order[run.start]]), origin, [column[order[run]] for column in columns]
+    shards, *columns = (column[order] for column in (shards, *columns))
+    return ((int(shards[run.start]), origin, [column[run] for column in columns]) for run in runs(shards))
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of ids. Sorting them with their positions in the low bits is three times faster."""
-    bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(values, kind="stable")
-    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+    """A stable argsort. Beyond NumPy's radix sort, sorting with the positions in the low bits is much faster."""
+    width, bits = bit_width(values), len(values).bit_length()
+    if width <= 16 or width + bits > 63:
+        return np.argsort(values.astype(np.uint16) if width <= 16 else values, kind="stable")
+    keys = values << bits | np.arange(len(values))
+    keys.sort()
+    return keys & (1 << bits) - 1
+
+
+def bit_width(values: np.ndarray) -> int:
+    """The bits that the greatest of some non-negative integers needs."""
+    return int(values.max(initial=0)).bit_length()

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import offsets, portions
 from scorewright.llm.katz.blocks import OWN, ROW, Columns, block_rows, pack, save_blocks, unpack
-from scorewright.llm.tables import save, scratch_path
-from scorewright.operators.scan import scan, total_before
+from scorewright.llm.tables import ZSTD, save, scratch_path
 from scorewright.storage import scratch_scope
 
 # The ids of the padding before a text, of every word outside the vocabulary, and of the most frequent word.
@@ -37,7 +36,8 @@ class Corpus:
     vocabulary: DataFrame
     # ``doc_id``, ``training``, and the ``position`` in the chunk numbered ``part``.
     documents: DataFrame
-    # One block per chunk: the ids, and each document's length and training flag.
+    # One block per chunk: its tokens, each document's length and training flag, and the ascending ids of the
+    # chunk's own words, which the tokens index.
     chunks: DataFrame
 
 
@@ -54,9 +54,8 @@ def index_corpus(
     """
     spark = documents.sparkSession
     paths = [scratch_path(spark) for _ in range(3)]
-    rows = documents.select(
-        "doc_id", F.coalesce(F.lit(training), F.lit(False)).alias("training"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    text = F.coalesce("text", F.lit("")).alias("text")
+    rows = documents.select("doc_id", F.lit(training).eqNullSafe(True).alias("training"), text)
     with scratch_scope():
         local = save_blocks(_tokenise(rows, chunk_bytes).withColumn("part", F.monotonically_increasing_id()))
         if vocabulary is None:
@@ -80,12 +79,11 @@ def preceding(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndar
 
 
 def frequency_classes(vocabulary: DataFrame) -> pa.Table:
-    """Each ``count`` that occurs, descending, with the number of ``words`` that have it and their ``first_id``.
+    """Each ``count`` that occurs, descending, with the number of ``words`` that have it.
 
     Different counts add up to at most the N tokens, so there are fewer than the square root of 2N rows.
     """
-    classes = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    return classes.append_column("first_id", pa.array(FIRST_WORD + offsets(classes["words"].to_numpy())[:-1]))
+    return vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
 
 
 def _tokenise(rows: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -115,23 +113,32 @@ def _tokenise(rows: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _number_words(local: DataFrame, path: str) -> DataFrame:
-    with scratch_scope():
-        uses = local.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
-        words = save(uses.groupBy("word").agg(F.sum("count").alias("count")))
-        classes = F.broadcast(local.sparkSession.createDataFrame(frequency_classes(words)))
-        placed = scan(words, ["count"], ["word"], place=total_before(F.lit(1))).join(classes, "count")
-        return save(placed.select("word", (F.col("first_id") + F.col("place")).alias("id"), "count"), path)
+    """Sort the training words by falling count, and continue each partition's numbers from the one before."""
+    uses = local.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
+    ordered = uses.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), F.xxhash64("word"))
+    # Spark's increasing id holds a row's place in its partition in the lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    words = save(ordered.withColumns({"range": F.spark_partition_id(), "place": place}), path, options=ZSTD)
+    ranges = words.groupBy("range").count().toArrow().sort_by("range")
+    firsts = pa.table({"range": ranges["range"], "first_id": FIRST_WORD + offsets(ranges["count"].to_numpy())[:-1]})
+    # One row per shuffle partition is broadcast.
+    numbered = words.join(F.broadcast(local.sparkSession.createDataFrame(firsts)), "range")
+    return numbered.selectExpr("word", "first_id + place AS id", "count")
 
 
 def _renumber(local: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace the chunks' own ids by the vocabulary's. A word is joined once per chunk, however frequent it is."""
+    """Replace the chunks' words by their ids. A word is joined once per chunk, however frequent it is.
+
+    Every chunk lists ``START`` and ``UNKNOWN``, so these are their own indexes.
+    """
 
     def renumber(chunk: pa.Table, known: pa.Table) -> pa.Table:
         tokens, *documents = unpack(chunk["block"][0].as_py())
         ids = np.full(tokens.max() + 1, UNKNOWN)
         ids[known["index"].to_numpy()] = known["id"].to_numpy()
-        return pa.table(block_rows([(chunk["part"][0].as_py(), OWN, [ids[tokens], *documents])]))
+        ascending, index = np.unique(np.append(ids, [START, UNKNOWN]), return_inverse=True)
+        return pa.table(block_rows([(chunk["part"][0].as_py(), OWN, [index[tokens], *documents, ascending])]))
 
     words = local.select(F.col("part").alias("chunk"), F.posexplode("words").alias("index", "word"))
-    known = words.join(vocabulary, "word").select("chunk", "index", "id")
+    known = words.join(vocabulary.hint("shuffle_hash"), "word").select("chunk", "index", "id")
     return local.select("part", "block").groupBy("part").cogroup(known.groupBy("chunk")).applyInArrow(renumber, ROW)

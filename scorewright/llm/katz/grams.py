@@ -6,21 +6,44 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from scorewright.llm.katz.blocks import Block, Columns, stable_order
+from scorewright.llm.katz.blocks import Block, Columns, bit_width, stable_order
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def distinct(grams: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct n-grams in sorted order, and for each given one its index among them."""
-    order = stable_order(grams[-1])
-    for words in reversed(grams[:-1]):
-        order = order[stable_order(words[order])]
-    ordered = [words[order] for words in grams]
-    is_new = starts(ordered)
-    index = np.empty_like(order)
+    lowest, *higher = digits = list(_digits(grams, 63 - len(grams[0]).bit_length()))
+    order = stable_order(lowest)
+    for digit in higher:
+        order = order[stable_order(digit[order])]
+    is_new = starts([digit[order] for digit in digits])
+    index, firsts = np.empty_like(order), order[is_new]
     index[order] = is_new.cumsum() - 1
-    return [words[is_new] for words in ordered], index
+    return [words[firsts] for words in grams], index
+
+
+def counted(grams: Columns) -> Columns:
+    """The distinct n-grams in sorted order, followed by their counts. With small ids this takes one plain sort."""
+    keys, *higher = _digits(grams, 63)
+    if higher:
+        return totals(grams, [np.ones_like(keys)])
+    keys, *columns = np.unique(keys, return_counts=True)
+    for width in map(bit_width, reversed(grams)):
+        keys, columns = keys >> width, [keys & (1 << width) - 1, *columns]
+    return columns
+
+
+def _digits(grams: Columns, room: int) -> Iterator[np.ndarray]:
+    """Each n-gram's ids written one after the other, and cut from the end into numbers of ``room`` bits."""
+    digit, used = 0, 0
+    for words in reversed(grams):
+        width = bit_width(words)
+        while width > (free := room - used):
+            yield digit | (words & (1 << free) - 1) << used
+            words, width, digit, used = words >> free, width - free, 0, 0
+        digit, used = digit | words << used, used + width
+    yield digit
 
 
 def starts(grams: Columns) -> np.ndarray:
@@ -40,32 +63,34 @@ def merged(blocks: Iterable[Block], order: int) -> Columns:
     return totals(columns[:order], columns[order:])
 
 
-def hash_shards(grams: Columns, shards: int) -> np.ndarray:
+def hash_shards(grams: Columns, shards: int, seed: int = 0) -> np.ndarray:
     """Spread n-grams evenly over the shards."""
-    mixed = np.zeros(len(grams[0]), np.uint64)
+    mixed = np.uint64(seed << 48)
     for words in grams:
-        mixed = (mixed ^ mixed >> np.uint64(29) ^ words.view(np.uint64)) * _MULTIPLIER
-    return ((mixed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+        mixed = (mixed ^ mixed >> 29 ^ words.view(np.uint64)) * _MULTIPLIER
+    return ((mixed >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
-class SuffixIndex:
-    """Finds n-grams, and their shorter suffixes, among sorted distinct ones."""
+class GramIndex:
+    """Finds n-grams among distinct ones. Those that lose their slot in one hash table go on to a smaller one."""
 
     def __init__(self, grams: Columns) -> None:
-        self._levels = []
-        suffix = 0
-        for words in grams:
-            base = words.max() + 2
-            keys = suffix * base + words
-            is_new = starts([keys])
-            self._levels.append((base, keys[is_new]))
-            suffix = is_new.cumsum() - 1
-
-    def find(self, grams: Columns) -> Iterator[np.ndarray]:
-        """For suffixes of one word, two words and so on: their index among the distinct ones, or -1."""
-        suffix = 0
-        for (base, known), words in zip(self._levels, grams):
-            keys = suffix * base + np.minimum(words, base - 1)
-            at = np.minimum(known.searchsorted(keys), len(known) - 1)
-            suffix = np.where(known[at] == keys, at, -1)
-            yield suffix
+        self._grams, self._tables = grams, []
+        pending = np.arange(len(grams[0]), dtype=np.int32)
+        while len(pending):
+            self._tables.append(table := np.full(3 * len(pending) + 4096, -1, np.int32))
+            slots = hash_shards(grams, len(table), len(self._tables))
+            table[slots] = pending
+            lost = np.flatnonzero(table[slots] != pending)
+            pending, grams = pending[lost], [words[lost] for words in grams]
+
+    def find(self, grams: Columns) -> np.ndarray:
+        """The index of each n-gram, or -1."""
+        found, pending = np.full(len(grams[0]), -1), np.arange(len(grams[0]))
+        for seed, table in enumerate(self._tables, start=1):
+            held = table[hash_shards(grams, len(table), seed)].astype(np.intp)
+            is_same = np.logical_and.reduce([known[held] == words for known, words in zip(self._grams, grams)])
+            found[pending] = np.where(is_same, held, -1)
+            displaced = np.flatnonzero(~is_same & (held >= 0))
+            pending, grams = pending[displaced], [words[displaced] for words in grams]
+        return found

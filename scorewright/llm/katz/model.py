@@ -14,17 +14,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm.katz.blocks import OWN, Block, Columns, block_rows, map_blocks, map_parts, read_blocks
-from scorewright.llm.katz.blocks import save_blocks, scatter
+from scorewright.llm.katz.blocks import Columns, read_blocks, save_blocks
 from scorewright.llm.katz.corpus import END, START, UNKNOWN, Corpus, frequency_classes, trigrams
-from scorewright.llm.katz.grams import hash_shards, merged, starts, totals
-from scorewright.llm.tables import save
+from scorewright.llm.katz.exchange import FAN_OUT, Sharding, sum_into_shards
+from scorewright.llm.katz.grams import counted, hash_shards, merged, starts, totals
+from scorewright.llm.tables import ZSTD, save
 
 # Pairs of ids below this are the frequent ones. Any other pair is rarer than one token in so many.
 FREQUENT_IDS = 512
@@ -39,6 +40,7 @@ class Parameters:
     """The small part of a model, which every task holds."""
 
     shards: int
+    fan_out: int
     n_tokens: int
     n_documents: int
     # The word counts as a step function of the id.
@@ -57,6 +59,12 @@ class Parameters:
         newest, middle, oldest = grams
         return hash_shards([newest, middle, oldest * _is_frequent(newest, middle)], self.shards)
 
+    def trigram_sharding(self) -> Sharding:
+        return Sharding(3, self.shards, self.trigram_shards, self.fan_out)
+
+    def context_sharding(self) -> Sharding:
+        return Sharding(2, self.shards, partial(hash_shards, shards=self.shards), self.fan_out)
+
     def pair_counts(self, newer: np.ndarray, older: np.ndarray, in_shard: np.ndarray) -> np.ndarray:
         """Bigram counts from their sums within one shard, which miss a part for the frequent pairs."""
         counts, is_frequent = in_shard.copy(), _is_frequent(newer, older)
@@ -84,19 +92,25 @@ class KatzModel:
     backoffs: DataFrame
 
 
-def fit_model(corpus: Corpus, path: str, max_discounted: int = 5, shard_tokens: int = 1_000_000) -> KatzModel:
+def fit_model(
+    corpus: Corpus, path: str, max_discounted: int = 5, shard_tokens: int = 1_000_000, fan_out: int = FAN_OUT
+) -> KatzModel:
     """Fit a model to the training documents of a corpus that has its own vocabulary, and store it in a new folder.
 
-    Counts up to ``max_discounted`` are discounted, and there is a shard per ``shard_tokens`` training tokens. A
-    model without training documents knows no word and gives every text probability one.
+    Counts up to ``max_discounted`` are discounted, and there is a shard per ``shard_tokens`` training tokens; neither
+    that nor the ``fan_out`` of the shuffles changes a score. A model without training documents knows no word and
+    gives every text probability one.
     """
+    if min(max_discounted, shard_tokens) < 1 or fan_out < 2:
+        raise ValueError("the settings must be positive, and the fan-out at least 2")
     spark = corpus.chunks.sparkSession
-    parameters = _word_parameters(corpus.vocabulary, shard_tokens)
+    parameters = _word_parameters(corpus.vocabulary, shard_tokens, fan_out)
     parameters = replace(parameters, frequent_pairs=_summed(corpus.chunks, _frequent_pairs, FREQUENT_IDS**2))
-    counts = save_blocks(_count_trigrams(corpus.chunks, parameters), f"{path}/counts")
+    counts = sum_into_shards(corpus.chunks, _trigram_counts, parameters.trigram_sharding())
+    counts = save_blocks(counts, f"{path}/counts")
     parameters = replace(parameters, discounts=_estimate_discounts(counts, parameters, max_discounted))
     save_blocks(_backoff_weights(counts, parameters), f"{path}/backoffs")
-    save(corpus.vocabulary, f"{path}/vocabulary", options={"compression": "zstd"})
+    save(corpus.vocabulary, f"{path}/vocabulary", options=ZSTD)
     # Written last, so a folder with parameters is complete.
     row = {name: [np.asarray(value).tolist()] for name, value in asdict(parameters).items()}
     save(spark.createDataFrame(pa.table(row)), f"{path}/parameters")
@@ -107,7 +121,8 @@ def load_model(spark: SparkSession, path: str) -> KatzModel:
     """Open a model that ``fit_model`` stored."""
     (row,) = spark.read.parquet(f"{path}/parameters").toArrow().to_pylist()
     parameters = Parameters(**{name: np.array(value)[()] for name, value in row.items()})
-    return KatzModel(parameters, *(spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "counts", "backoffs")))
+    tables = (spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "counts", "backoffs"))
+    return KatzModel(parameters, *tables)
 
 
 def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:
@@ -127,7 +142,7 @@ def _is_frequent(newer: np.ndarray, older: np.ndarray) -> np.ndarray:
     return np.maximum(newer, older) < FREQUENT_IDS
 
 
-def _word_parameters(vocabulary: DataFrame, shard_tokens: int) -> Parameters:
+def _word_parameters(vocabulary: DataFrame, shard_tokens: int, fan_out: int) -> Parameters:
     classes = frequency_classes(vocabulary)
     counts, words = classes["count"].to_numpy(), classes["words"].to_numpy()
     n_tokens = int(counts @ words)
@@ -135,7 +150,7 @@ def _word_parameters(vocabulary: DataFrame, shard_tokens: int) -> Parameters:
     # The steps are START, UNKNOWN, each frequency class, and the first id past the vocabulary.
     first_ids, class_counts = np.cumsum([START, 1, 1, *words]), np.array([n_documents, 0, *counts, 0])
     shards = max(math.ceil(n_tokens / shard_tokens), vocabulary.sparkSession.sparkContext.defaultParallelism)
-    return Parameters(shards, n_tokens, n_documents, first_ids, class_counts)
+    return Parameters(shards, fan_out, n_tokens, n_documents, first_ids, class_counts)
 
 
 def _summed(blocks: DataFrame, tally: Callable[[Columns], np.ndarray], size: int) -> np.ndarray:
@@ -152,22 +167,19 @@ def _summed(blocks: DataFrame, tally: Callable[[Columns], np.ndarray], size: int
 
 
 def _training_trigrams(chunk: Columns) -> Columns:
-    tokens, lengths, training = chunk
+    """The trigrams of a chunk's training documents, as indexes of its words."""
+    tokens, lengths, training, _ = chunk
     return trigrams(tokens[training.repeat(lengths) == 1], lengths[training == 1])
 
 
 def _frequent_pairs(chunk: Columns) -> np.ndarray:
-    newer, older, _ = _training_trigrams(chunk)
+    newer, older = map(chunk[-1].take, _training_trigrams(chunk)[:2])
     return np.bincount((newer * FREQUENT_IDS + older)[_is_frequent(newer, older)], minlength=FREQUENT_IDS**2)
 
 
-def _count_trigrams(chunks: DataFrame, parameters: Parameters) -> DataFrame:
-    def count(part: int, chunk: Columns) -> Iterator[Block]:
-        grams = _training_trigrams(chunk)
-        counted = totals(grams, [np.ones_like(grams[0])])
-        return scatter(part, parameters.trigram_shards(counted[:3]), counted)
-
-    return map_parts(map_blocks(chunks, count), lambda shard, blocks: [block_rows([(shard, OWN, merged(blocks, 3))])])
+def _trigram_counts(chunk: Columns) -> Columns:
+    *indexes, counts = counted(_training_trigrams(chunk))
+    return [*map(chunk[-1].take, indexes), counts]
 
 
 def _suffix_counts(shard: Columns, parameters: Parameters) -> np.ndarray:
@@ -195,20 +207,19 @@ def _estimate_discounts(counts: DataFrame, parameters: Parameters, max_discounte
 def _backoff_weights(counts: DataFrame, parameters: Parameters) -> DataFrame:
     """Per context: the mass that its seen words leave, over the mass that they leave in the shorter context."""
 
-    def sums_by_context(part: int, shard: Columns) -> Iterator[Block]:
+    def sums_by_context(shard: Columns) -> Columns:
         newest, middle, oldest, count = shard
         pair_count = _suffix_counts(shard, parameters)
-        word, pair = parameters.discounted(1, parameters.word_counts(newest)), parameters.discounted(2, pair_count)
+        single, pair = parameters.discounted(1, parameters.word_counts(newest)), parameters.discounted(2, pair_count)
         two_words = totals([middle, oldest], [count, count - parameters.discounted(3, count), pair])
         # The trigrams that end in a bigram each add their share of it.
         share = count / pair_count
-        older, *sums = totals([middle], [count, (pair_count - pair) * share, word * share])
-        columns = [np.concatenate(both) for both in zip(two_words, [older, np.full_like(older, UNKNOWN), *sums])]
-        return scatter(part, hash_shards(columns[:2], parameters.shards), columns)
+        word, *sums = totals([middle], [count, (pair_count - pair) * share, single * share])
+        return [np.concatenate(both) for both in zip(two_words, [word, np.full_like(word, UNKNOWN), *sums])]
 
-    def weights(shard: int, blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        newer, older, total, freed, seen_in_shorter = merged(blocks, 2)
+    def weights(sums: Columns) -> Columns:
+        newer, older, total, freed, seen_in_shorter = sums
         shorter_total = np.where(older == UNKNOWN, parameters.n_tokens, parameters.word_counts(newer))
-        yield block_rows([(shard, OWN, [newer, older, freed / total / (1 - seen_in_shorter / shorter_total)])])
+        return [newer, older, freed / total / (1 - seen_in_shorter / shorter_total)]
 
-    return map_parts(map_blocks(counts, sums_by_context), weights)
+    return sum_into_shards(counts, sums_by_context, parameters.context_sharding(), weights)

@@ -7,8 +7,7 @@ it occurs, so frequent words and shared passages weigh on no shard.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import offsets
-from scorewright.llm.katz.blocks import OWN, ROW, Block, Columns, block_rows, map_blocks, map_parts
-from scorewright.llm.katz.blocks import save_blocks, scatter, stable_order
+from scorewright.llm.katz.blocks import OWN, Columns, block_rows
 from scorewright.llm.katz.corpus import FIRST_WORD, UNKNOWN, Corpus, index_corpus, preceding, trigrams
-from scorewright.llm.katz.grams import SuffixIndex, distinct, hash_shards, starts
+from scorewright.llm.katz.exchange import ShardedTable
+from scorewright.llm.katz.grams import GramIndex, starts
 from scorewright.llm.katz.model import KatzModel, Parameters
 from scorewright.llm.tables import save, scratch_path
 from scorewright.storage import scratch_scope
@@ -43,77 +42,35 @@ def score_corpus(corpus: Corpus, model: KatzModel) -> DataFrame:
     and under the model (``score``). Both are finite for every text. See ``index_corpus`` for odd rows.
     """
     parameters = model.parameters
-    counts = _Lookup(model.counts, lambda chunk: trigrams(*chunk[:2]), parameters.trigram_shards, _count_finder, [0, 0])
-    weights = _Lookup(
-        model.backoffs, lambda chunk: chunk[:2], lambda keys: hash_shards(keys, parameters.shards), _weight_finder, [1.0]
-    )
+    counts = ShardedTable(model.counts, parameters.trigram_sharding(), _count_finder, [0, 0])
+    weights = ShardedTable(model.backoffs, parameters.context_sharding(), _weight_finder, [1.0])
 
     def recurse(part: int, chunk: Columns, found: Columns) -> pa.RecordBatch:
         return block_rows([(part, OWN, _back_off(chunk, found, parameters))])
 
     result = scratch_path(corpus.chunks.sparkSession)
     with scratch_scope():
-        unweighted = counts.apply(corpus.chunks, recurse, ROW)
-        scores = weights.apply(unweighted, _apply_weights, _SCORES).join(corpus.documents, ["part", "position"])
+        unweighted = counts.look_up(corpus.chunks, lambda chunk: trigrams(*chunk[:2]), recurse)
+        scores = weights.look_up(unweighted, lambda chunk: chunk[:2], _apply_weights, _SCORES)
         train_tokens = F.lit(int(parameters.n_tokens)).cast("long").alias("train_tokens")
-        return save(scores.select("doc_id", "training", "n_tokens", "n_known", train_tokens, "base_score", "score"), result)
-
-
-@dataclass(frozen=True)
-class _Lookup:
-    """A join of the n-grams in chunks with a sharded table."""
-
-    table: DataFrame
-    # The n-grams that a chunk needs, and the shards that hold them.
-    wanted: Callable[[Columns], Columns]
-    shards: Callable[[Columns], np.ndarray]
-    # Turns a shard of the table into a function from n-grams to columns of values.
-    finder: Callable[[Columns], Callable[[Columns], Columns]]
-    # The values where a shard is empty.
-    defaults: list[float]
-
-    def apply(self, chunks: DataFrame, use: Callable[[int, Columns, Columns], pa.RecordBatch], schema: str) -> DataFrame:
-        """Call ``use`` with each chunk's number, its columns and the values of its n-grams, and save the rows."""
-        wanted, shards, finder, defaults = self.wanted, self.shards, self.finder, self.defaults
-
-        def ask(part: int, chunk: Columns) -> Iterator[Block]:
-            keys, _ = distinct(wanted(chunk))
-            return scatter(part, shards(keys), keys)
-
-        def answer(shard: int, blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            find = None
-            for _, origin, columns in blocks:
-                if origin == OWN:
-                    find = finder(columns)
-                else:
-                    values = find(columns) if find else [np.full(len(columns[0]), value) for value in defaults]
-                    yield block_rows([(origin, shard, values)])
-
-        def receive(part: int, blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            chunk, *answers = (columns for _, _, columns in blocks)
-            # Answers carry no keys: they come in the order in which the chunk asked.
-            keys, index = distinct(wanted(chunk))
-            place = np.empty_like(keys[0])
-            place[stable_order(shards(keys))] = np.arange(len(place))
-            columns = zip(*answers, [np.array([value])[:0] for value in defaults])
-            yield use(part, chunk, [np.concatenate(pieces)[place[index]] for pieces in columns])
-
-        result = scratch_path(chunks.sparkSession)
-        with scratch_scope():
-            answers = save_blocks(map_parts(self.table.union(map_blocks(chunks, ask)), answer))
-            return save_blocks(map_parts(chunks.union(answers), receive, schema), result)
+        columns = "doc_id", "training", "n_tokens", "n_known", train_tokens, "base_score", "score"
+        return save(scores.join(corpus.documents, ["part", "position"]).select(*columns), result)
 
 
 def _count_finder(shard: Columns) -> Callable[[Columns], Columns]:
     """Gives the counts of trigrams' last two words in this shard, and of the trigrams."""
     *grams, counts = shard
-    index = SuffixIndex(grams)
-    # An absent n-gram has index -1, which is the added zero.
-    pairs, triples = np.append(np.add.reduceat(counts, np.flatnonzero(starts(grams[:2]))), 0), np.append(counts, 0)
+    is_new = starts(grams[:2])
+    triples, pairs = GramIndex(grams), GramIndex([words[is_new] for words in grams[:2]])
+    # An absent n-gram has index -1, which is the entry added at the end.
+    pair_of, triple_counts = np.append(is_new.cumsum() - 1, -1), np.append(counts, 0)
+    pair_counts = np.append(np.add.reduceat(counts, np.flatnonzero(is_new)), 0)
 
     def find(keys: Columns) -> Columns:
-        _, pair, triple = index.find(keys)
-        return [pairs[pair], triples[triple]]
+        triple = triples.find(keys)
+        pair, unseen = pair_of[triple], np.flatnonzero(triple < 0)
+        pair[unseen] = pairs.find([words[unseen] for words in keys[:2]])
+        return [pair_counts[pair], triple_counts[triple]]
 
     return find
 
@@ -121,20 +78,16 @@ def _count_finder(shard: Columns) -> Callable[[Columns], Columns]:
 def _weight_finder(shard: Columns) -> Callable[[Columns], Columns]:
     """Gives the backoff weights of contexts. Only seen ones are asked for."""
     *contexts, weights = shard
-    index = SuffixIndex(contexts)
-
-    def find(keys: Columns) -> Columns:
-        _, context = index.find(keys)
-        return [weights[context]]
-
-    return find
+    index = GramIndex(contexts)
+    return lambda keys: [weights[index.find(keys)]]
 
 
 def _back_off(chunk: Columns, found: Columns, parameters: Parameters) -> Columns:
-    """Score a chunk but for the weights: the contexts to weigh and their documents, then the documents' figures."""
-    tokens, lengths, _ = chunk
+    """Score a chunk but for the weights: the contexts to weigh, their documents, the documents' figures, the ids."""
+    tokens, lengths, _, ids = chunk
     _, middle, oldest = trigrams(tokens, lengths)
-    counts = {1: parameters.word_counts(tokens), 2: parameters.pair_counts(tokens, middle, found[0]), 3: found[1]}
+    word_counts = parameters.word_counts(ids)
+    counts = {1: word_counts[tokens], 2: parameters.pair_counts(ids[tokens], ids[middle], found[0]), 3: found[1]}
     # A context is the shorter n-gram that ends one token earlier.
     contexts = {order + 1: preceding(counts[order], lengths, parameters.n_documents) for order in (1, 2)}
     contexts[1] = np.broadcast_to(parameters.n_tokens, len(tokens))
@@ -152,16 +105,17 @@ def _back_off(chunk: Columns, found: Columns, parameters: Parameters) -> Columns
 
     logs = np.log10(probability(3, np.arange(len(tokens))))
     outcomes = parameters.first_ids[-1] - FIRST_WORD + 1
-    base_logs = np.log10((counts[1] + BASE_SMOOTHING) / (parameters.n_tokens + BASE_SMOOTHING * outcomes))
+    base_logs = np.log10((word_counts + BASE_SMOOTHING) / (parameters.n_tokens + BASE_SMOOTHING * outcomes))[tokens]
     figures = (np.add.reduceat(each, offsets(lengths)[:-1]) for each in (np.sign(counts[1]), base_logs, logs))
 
     at = np.concatenate([to_weigh[3], to_weigh[2]])
     older = np.concatenate([oldest[to_weigh[3]], np.full_like(to_weigh[2], UNKNOWN)])
-    return [middle[at], older, np.arange(len(lengths)).repeat(lengths)[at], lengths, *figures]
+    return [middle[at], older, np.arange(len(lengths)).repeat(lengths)[at], lengths, *figures, ids]
 
 
 def _apply_weights(part: int, chunk: Columns, found: Columns) -> pa.RecordBatch:
-    _, _, document, n_tokens, n_known, base_score, unweighted = chunk
+    _, _, document, n_tokens, n_known, base_score, unweighted, _ = chunk
     score = unweighted + np.bincount(document, np.log10(found[0]), len(n_tokens))
     place = {"part": np.full(len(score), part), "position": np.arange(len(score))}
-    return pa.record_batch({**place, "n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score})
+    figures = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score}
+    return pa.record_batch(place | figures)

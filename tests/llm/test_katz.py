@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.katz import fit_model, index_corpus, load_model, score_corpus, score_documents
 from scorewright.llm.katz.blocks import pack, unpack
 from scorewright.llm.katz.corpus import START, UNKNOWN
-from scorewright.llm.katz.grams import distinct
+from scorewright.llm.katz.grams import GramIndex, counted, distinct
 from scorewright.llm.katz.model import FREQUENT_IDS, good_turing_discounts
 from tests.llm.support import documents, prose
 from tests.support import assert_rows
@@ -91,12 +91,12 @@ def fitted(spark, rows, tmp_path_factory):
     given = documents(spark, rows, "training part block score")
     corpus = index_corpus(given, F.col("doc_id") % 5 != 0, chunk_bytes=8000)
     path = str(tmp_path_factory.mktemp("model"))
-    return corpus, fit_model(corpus, path, shard_tokens=1500), path
+    return corpus, fit_model(corpus, path, shard_tokens=1500, fan_out=2), path
 
 
 def test_scores_equal_the_textbook_model(rows, plain, fitted):
     corpus, model, _ = fitted
-    assert len(plain.after[()]) > 2 * FREQUENT_IDS
+    assert len(plain.after[()]) > 2 * FREQUENT_IDS and len(model.parameters.trigram_sharding().spans()) >= 3
     assert_rows(score_corpus(corpus, model), [(id, is_training(id), *plain.figures(text)) for id, text in rows])
 
 
@@ -147,7 +147,16 @@ def test_blocks_survive_packing(integers, doubles):
 
 
 @given(st.lists(st.tuples(*[st.integers(0, 3) | st.just(2**62)] * 3)))
-def test_distinct_grams_are_sorted_and_indexed(grams):
-    keys, index = distinct(list(np.array(grams, np.int64).reshape(-1, 3).T))
+def test_distinct_grams_are_sorted_counted_and_indexed(grams):
+    columns = list(np.array(grams, np.int64).reshape(-1, 3).T)
+    keys, index = distinct(columns)
+    assert list(zip(*counted(columns))) == [(*gram, count) for gram, count in sorted(Counter(grams).items())]
     listed = list(zip(*keys))
     assert listed == sorted(set(grams)) and [listed[each] for each in index] == grams
+
+
+def test_an_index_finds_its_own_grams_and_no_others():
+    grams, _ = distinct(list(np.random.default_rng(1).integers(500, size=(2, 200_000))))
+    place = np.arange(len(grams[0]))
+    found = GramIndex([words[::2] for words in grams]).find(grams)
+    assert np.array_equal(found, np.where(place % 2, -1, place // 2))
