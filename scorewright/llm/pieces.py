@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -18,11 +17,10 @@ from tokenizers import Tokenizer
 from scorewright.llm.arrays import offsets, portions
 from scorewright.llm.piece_models import MARKER, PieceModel, build_tokenizer, surfaces
 
-_BYTES_AT_ONCE = 8 << 20
-_IDS_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 32 << 20
+_IDS_AT_ONCE = 1 << 20
 _WORD_BYTES_AT_ONCE = 128 << 10
-# The first space after a word. The prefix that the model adds to the next word stands in for it.
-_WORD_BREAK = re.compile(f" (?<=[^ {MARKER}] )(?=.)", re.DOTALL)
+_NEVER_IN_TEXT = b"\xff"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
@@ -39,7 +37,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, threads: int = 2)
     """
     definition = build_tokenizer(model).to_str(), model.serialised, _decoding_table(model)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    by_word = model.words_are_independent
+    split = _words if model.words_are_independent else _whole
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
@@ -48,7 +46,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, threads: int = 2)
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
                 texts = batch["text"][part]
-                ids, parity = _encode(texts, tokenizer, original, by_word)
+                ids, parity = _encode(split(texts), tokenizer, original)
                 round_trip = pc.equal(_decode(ids, *table), texts)
                 yield pa.record_batch([batch["doc_id"][part], ids, parity, round_trip], names=list(schema))
 
@@ -68,24 +66,20 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = portions(pc.list_value_length(lists), _IDS_AT_ONCE)
-        return pa.concat_arrays([_decode(lists[part], *table) for part in parts])
+        return _decode(lists, *table)
 
     is_valid = F.forall(ids, lambda each: each.between(0, len(model.pieces) - 1))
     return F.when(is_valid, decode(F.when(is_valid, ids).otherwise(F.array())))
 
 
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, original: SentencePieceProcessor, by_word: bool
+    words: pa.ListArray, tokenizer: Tokenizer, original: SentencePieceProcessor
 ) -> tuple[pa.ListArray, np.ndarray]:
-    """The texts' ids, and whether both libraries agree on them."""
-    split = _WORD_BREAK.split if by_word else lambda text: [text]
-    words = pa.concat_arrays([pa.array([split(text.as_py())], pa.list_(pa.string())) for text in texts])
+    """The ids of each list of words, and whether both libraries agree on them."""
     uses = words.flatten().dictionary_encode()
-
     encoded, agrees = [], []
     for part in portions(pc.binary_length(uses.dictionary), _WORD_BYTES_AT_ONCE):
-        some = uses.dictionary[part].to_pylist()
+        some = uses.dictionary[part].to_numpy(zero_copy_only=False).tolist()
         ids = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         agrees += map(list.__eq__, ids, original.encode(some, num_threads=1))
         encoded.append(pa.array(ids, pa.list_(pa.int32())))
@@ -95,6 +89,24 @@ def _encode(
     return pa.ListArray.from_arrays(by_use.offsets.take(words.offsets), by_use.values), parity
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts at the first space after each word. The prefix that the model gives the next word stands in for it."""
+    edges = offsets(pc.binary_length(texts).to_numpy())
+    data = np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, edges[-1]).copy()
+    is_break = np.zeros(len(data) + 1, bool)
+    # A literal marker counts as a space. To spare a space after any character with the same last byte does no harm.
+    is_break[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (data[:-1] != MARKER.encode()[-1])
+    is_break[edges] = is_break[edges - 1] = False
+    data[is_break[:-1]] = _NEVER_IN_TEXT[0]
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    marked = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+    return pc.split_pattern(marked, _NEVER_IN_TEXT).view(pa.list_(pa.string()))
+
+
+def _whole(texts: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+
+
 def _decoding_table(model: PieceModel) -> tuple[pa.Array, list[bytes | None]]:
     """Each id's bytes inside a text, and at its start; None where the text has still not started after it."""
     inside = surfaces(model)
@@ -105,6 +117,11 @@ def _decoding_table(model: PieceModel) -> tuple[pa.Array, list[bytes | None]]:
 
 
 def _decode(ids: pa.ListArray, inside: pa.Array, at_start: list[bytes | None]) -> pa.Array:
+    parts = portions(pc.list_value_length(ids), _IDS_AT_ONCE)
+    return pa.concat_arrays([_decode_portion(ids[part], inside, at_start) for part in parts])
+
+
+def _decode_portion(ids: pa.ListArray, inside: pa.Array, at_start: list[bytes | None]) -> pa.Array:
     flat, edges = ids.flatten(), offsets(pc.list_value_length(ids).to_numpy())
     spelled, values = inside.take(flat), flat.to_numpy()
     data, ends = spelled.buffers()[2], offsets(pc.binary_length(spelled).to_numpy())
