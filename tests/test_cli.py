@@ -7,7 +7,8 @@ import pytest
 
 from scorewright import DatabaseStore, ParquetStore
 from scorewright.cli import main
-from scorewright.sources.schemas import TABLES, VERSION
+from scorewright.jobs import EmptyExtractError
+from scorewright.sources.schemas import FEEDS, TABLES, VERSION
 from tests.examples import minute, order
 from tests.support import arrow_table, frame, tuples, write_tables
 
@@ -77,3 +78,26 @@ def test_mistakes_are_reported(tables, results, tmp_path):
     (tmp_path / "settings.toml").write_text("rules.fine_typo = 9\n")
     with pytest.raises(ValueError, match="fine_typo"):
         main(["refresh", *locations, "--settings", f"{tmp_path}/settings.toml"])
+
+
+def test_dates_apply_to_a_metric_that_takes_everything_by_default(tables, results):
+    command = ["refresh", "--source", tables, "--store", results, "--metric", "scorewright.metrics.events:ERROR_RATE"]
+    for dates in (["--start", "2018-05-02"], ["--end", "2018-05-01"]):
+        with pytest.raises(EmptyExtractError):
+            main(command + dates)
+
+
+def test_rebuild_counts_its_cutoffs_from_the_start(spark, tables, results):
+    main(["rebuild", "--source", tables, "--store", results, "--start", "2018-05-01"])
+    cancellations = ParquetStore(spark, results).history().where("metrics_id = 3")
+    assert tuples(cancellations, "snapshot_no", "metrics_value") == [(10, 0.0), (11, 0.5)]
+
+
+def test_a_change_feed_of_orders_keeps_three_metrics_current(spark, tables, results, tmp_path):
+    (feed := tmp_path / "feeds" / "order_versions").mkdir(parents=True)
+    versions = [order(1, version=2, state_id=4), order(1, version=1)]
+    pq.write_table(arrow_table(FEEDS["order_versions"], versions), feed / "0.parquet")
+    folders = ["--source", tables, "--store", results, "--feeds", str(feed.parent), "--state", f"{tmp_path}/state"]
+    main(["stream", "--metric", "order_changes", *folders])
+    stored = ParquetStore(spark, results).history()
+    assert tuples(stored, "metrics_id", "metrics_value") == [(2, 0.0), (3, 1.0), (5, 0.0)]
