@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.numeric import or_zero
 from scorewright.llm.arrays import offsets, portions, smallest_reachable
 from scorewright.llm.components import connected_components
 from scorewright.llm.tables import save, scratch_path
@@ -50,33 +51,33 @@ def embedding_components(
     """
     if not -1 <= threshold <= 1 or min(cell_rows, max_pivots, block_rows) < 1:
         raise ValueError("the threshold must be a cosine, and the sizes positive")
-    rows = embeddings.select("vec_id", "embedding")
-    is_usable = _has_direction(F.col("embedding"))
+    # Spark sorts and joins by a leading long much faster than by an array.
+    rows = embeddings.select("vec_id", F.xxhash64("embedding").alias("hash"), "embedding")
     result = scratch_path(rows.sparkSession)
     with scratch_scope():
-        equals = rows.where(is_usable).groupBy("embedding")
+        equals = rows.where(_has_direction(F.col("embedding"))).groupBy("hash", "embedding")
         classes = equals.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         classes = save(classes.withColumn("node", F.monotonically_increasing_id()))
         pivots = _choose_pivots(classes, min(max_pivots, math.ceil(classes.count() / cell_rows)))
-        placed = save(_place(classes.drop("first_id"), pivots, reach=math.sqrt(2 - 2 * threshold) / 2))
+        placed = save(_place(classes.drop("first_id", "hash"), pivots, reach=math.sqrt(2 - 2 * threshold) / 2))
         found = save(_join_tiles(_tiles(placed, block_rows), threshold))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         joined = classes.join(degrees, "node", "left").join(connected_components(found), "node", "left")
-        members = joined.withColumn("component", F.coalesce("component", "node"))
+        counted = joined.withColumn("n_links", or_zero("links") + F.col("copies") - 1)
+        members = counted.where("n_links > 0").withColumn("component", F.coalesce("component", "node"))
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-        labels = lookup(members, names, "component").select("embedding", n_links.alias("n_links"), "component_id")
+        labels = save(lookup(members, names, "component").select("hash", "embedding", "n_links", "component_id"))
 
-        linked = lookup(rows.where(is_usable), labels, "embedding").drop("embedding")
-        alone = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-        return save(linked.unionByName(alone).withColumn("kept", kept), result)
+        component_id = F.nvl2("n_links", "component_id", "vec_id")
+        kept = F.coalesce(F.col("vec_id") == component_id, F.lit(False))
+        columns = or_zero("n_links").alias("n_links"), component_id.alias("component_id"), kept.alias("kept")
+        return save(rows.join(labels, ["hash", "embedding"], "left").select("vec_id", *columns), result)
 
 
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
+    return is_finite & F.exists(vector, lambda value: value != 0)
 
 
 def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +91,7 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _choose_pivots(classes: DataFrame, count: int) -> np.ndarray:
     """The directions of ``count`` vectors, drawn by hash."""
-    drawn = classes.select("embedding").orderBy(F.xxhash64("embedding")).limit(count)
+    drawn = classes.orderBy("hash").limit(count).select("embedding")
     rows, norms = _scaled(drawn.toArrow()["embedding"].combine_chunks())
     return rows / norms[:, None]
 
@@ -158,8 +159,11 @@ def _tile_links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarra
     block, home = tile["block"].to_numpy(), tile["home"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
     rows, norms = _scaled(tile["embedding"].combine_chunks())
-    cosines = rows[left] @ rows[right].T
-    cosines /= np.outer(norms[left], norms[right])
+    # Single precision, allowing for its worst error, sets aside the rows that link with nothing here.
+    rough = (rows / norms[:, None]).astype(np.float32)
+    is_close = rough[left] @ rough[right].T >= threshold - _SLACK * rows.shape[1]
+    left, right = left[is_close.any(axis=1)], right[is_close.any(axis=0)]
+    cosines = rows[left] @ rows[right].T / np.outer(norms[left], norms[right])
     at_left, at_right = np.nonzero(cosines >= threshold)
     left, right = left[at_left], right[at_right]
 
