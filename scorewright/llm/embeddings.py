@@ -11,7 +11,6 @@ data in many dimensions, a fixed share of all pairs is still compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

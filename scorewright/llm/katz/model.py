@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.katz.blocks import Columns, read_blocks, save_blocks
 from scorewright.llm.katz.corpus import END, START, UNKNOWN, Corpus, frequency_classes, trigrams
 from scorewright.llm.katz.exchange import FAN_OUT, Sharding, sum_into_shards
-from scorewright.llm.katz.grams import counted, hash_shards, merged, starts, totals
+from scorewright.llm.katz.grams import counted, hash_shards, starts, totals
 from scorewright.llm.tables import ZSTD, save
 
 # Pairs of ids below this are the frequent ones. Any other pair is rarer than one token in so many.
