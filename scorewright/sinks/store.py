@@ -57,7 +57,8 @@ class ResultStore(ABC):
         """Store scores as the newest versions. Several for one writer must be ordered by a ``snapshot_no``.
 
         No scores write nothing. A ``run_key`` is stored in the same step, for ``was_last_run``. A store that numbers
-        its runs uses ``run_seq`` if it is given, and else the next number.
+        its runs uses ``run_seq`` if it is given, and else the next number. A run that is restarted, and finds nothing
+        left to append, may repeat its number.
         """
 
     @abstractmethod
@@ -127,6 +128,8 @@ class ParquetStore(ResultStore):
             if run_key:
                 write_note(self._spark, f"{draft}/{_RUN_KEY}", run_key.hex)
 
+        if run_seq is not None and run_seq in self._runs.numbers() and scores.isEmpty():
+            return
         run = self._runs.write(as_versions(scores, self._greatest_id()), run_seq, finish)
         if run and len(self._runs_after_digest()) >= self._digest_after:
             self._digests.write(current_versions(self._recent_history()), run)

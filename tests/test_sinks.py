@@ -76,6 +76,7 @@ def test_an_append_without_rows_publishes_no_run(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     for scores in ([], [score(1, 1)], [], [score(1, 2)], []):
         store.append_scores(frame(spark, SCORE, scores))
+    store.append_scores(frame(spark, SCORE, []), run_seq=2)
     assert sorted(folder.name for folder in (tmp_path / "history").iterdir()) == ["run_seq=1", "run_seq=2"]
 
 
