@@ -16,10 +16,12 @@ from tokenizers import Tokenizer
 
 from scorewright.llm.arrays import offsets, portions
 from scorewright.llm.piece_models import MARKER, PieceModel, build_tokenizer, surfaces
+from scorewright.llm.tables import limit_arrow_batches
 
-_BYTES_AT_ONCE = 32 << 20
-_IDS_AT_ONCE = 1 << 20
-_WORD_BYTES_AT_ONCE = 128 << 10
+_BYTES_AT_ONCE = 2 << 20
+_REMEMBERED_BYTES = 12 << 20
+_IDS_AT_ONCE = 1 << 18
+_WORD_BYTES_AT_ONCE = 32 << 10
 _NEVER_IN_TEXT = b"\xff"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -29,26 +31,28 @@ def encode_documents(documents: DataFrame, model: PieceModel, threads: int = 2)
 
     ``parity`` says that ``sentencepiece`` gives the same ids for every word of the text, and ``round_trip`` that
     the ids decode to the text; a normalising model, or a literal marker in the text, loses information. Where the
-    model allows it, a batch's distinct words are encoded instead of its texts, on ``threads`` threads per task.
+    model allows it, a task encodes batches of its distinct words instead of texts, on ``threads`` threads.
 
     A null or empty text has no ids, and passes both checks. Nothing is truncated, no control ids are added, and a
     control piece's spelling is ordinary text. Rows are independent, so null ids and repeats are returned as they
     come. Other columns are ignored, and no documents give no rows.
     """
-    definition = build_tokenizer(model).to_str(), model.serialised, _decoding_table(model)
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    limit_arrow_batches(documents.sparkSession)
+    # A worker unpickles a broadcast once. Every tokenizer that it built anew would leave its caches behind.
+    libraries = build_tokenizer(model), SentencePieceProcessor(model_proto=model.serialised)
+    shared = documents.sparkSession.sparkContext.broadcast((libraries, _decoding_table(model)))
     split = _words if model.words_are_independent else _whole
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
-        rebuilt, serialised, table = shared.value
-        tokenizer, original = Tokenizer.from_str(rebuilt), SentencePieceProcessor(model_proto=serialised)
+        encoder, table = _WordEncoder(*shared.value[0]), shared.value[1]
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
                 texts = batch["text"][part]
-                ids, parity = _encode(split(texts), tokenizer, original)
+                ids, parity = encoder.encode(split(texts))
                 round_trip = pc.equal(_decode(ids, *table), texts)
                 yield pa.record_batch([batch["doc_id"][part], ids, parity, round_trip], names=list(schema))
+                pa.default_memory_pool().release_unused()
 
     rows = documents.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     schema = {"doc_id": rows.dtypes[0][1], "ids": "array<int>", "parity": "boolean", "round_trip": "boolean"}
@@ -72,21 +76,31 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     return F.when(is_valid, decode(F.when(is_valid, ids).otherwise(F.array())))
 
 
-def _encode(
-    words: pa.ListArray, tokenizer: Tokenizer, original: SentencePieceProcessor
-) -> tuple[pa.ListArray, np.ndarray]:
-    """The ids of each list of words, and whether both libraries agree on them."""
-    uses = words.flatten().dictionary_encode()
-    encoded, agrees = [], []
-    for part in portions(pc.binary_length(uses.dictionary), _WORD_BYTES_AT_ONCE):
-        some = uses.dictionary[part].to_numpy(zero_copy_only=False).tolist()
-        ids = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        agrees += map(list.__eq__, ids, original.encode(some, num_threads=1))
-        encoded.append(pa.array(ids, pa.list_(pa.int32())))
-
-    by_use = pa.concat_arrays(encoded).take(uses.indices)
-    parity = np.logical_and.reduceat(np.array(agrees)[uses.indices.to_numpy()], words.offsets.to_numpy()[:-1])
-    return pa.ListArray.from_arrays(by_use.offsets.take(words.offsets), by_use.values), parity
+class _WordEncoder:
+    """Encodes words with both libraries, and remembers a bounded number of results for the next portion of texts."""
+
+    def __init__(self, tokenizer: Tokenizer, original: SentencePieceProcessor) -> None:
+        self._tokenizer, self._original = tokenizer, original
+        self._known = self._encode_new(pa.array([], pa.string()))
+
+    def encode(self, words: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each list of words, and whether both libraries agree on them."""
+        # The words that were met first are mostly the frequent ones.
+        known = self._known[: len(self._known) * _REMEMBERED_BYTES // max(self._known.nbytes, 1)]
+        uses = pa.concat_arrays([known["word"], words.flatten()]).dictionary_encode()
+        new, at = uses.dictionary[len(known) :], uses.indices[len(known) :]
+        parts = portions(pc.binary_length(new), _WORD_BYTES_AT_ONCE)
+        self._known = pa.concat_batches([known, *(self._encode_new(new[part]) for part in parts)])
+
+        ids, agrees = self._known["ids"].take(at), self._known["agrees"].take(at).to_numpy(zero_copy_only=False)
+        parity = np.logical_and.reduceat(agrees, words.offsets.to_numpy()[:-1])
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values), parity
+
+    def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids = [each.ids for each in self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)]
+        agrees = pa.array(map(list.__eq__, ids, self._original.encode(listed, num_threads=1)), pa.bool_())
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.list_(pa.int32())), "agrees": agrees})
 
 
 def _words(texts: pa.Array) -> pa.ListArray:

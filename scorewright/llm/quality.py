@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.tables import save
+from scorewright.llm.tables import limit_arrow_batches, save
 from scorewright.storage import scratch_scope
 
 CHARACTER_CLASSES = ("upper_case", "other_letter", "digit", "white_space", "punctuation", "symbol")
@@ -102,6 +102,7 @@ def fit_quality_model(
     """
     if folds < 2 or min(n_features, bandwidth, ridge) <= 0:
         raise ValueError("at least two folds are needed, and the other settings must be positive")
+    limit_arrow_batches(documents.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     with scratch_scope():
         measured = save(documents.select("doc_id", document_statistics(F.col("text")).alias("statistics")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.literals import translate
 from scorewright.llm.arrays import smallest_reachable
 from scorewright.llm.components import connected_components
-from scorewright.llm.tables import save, scratch_path
+from scorewright.llm.tables import limit_arrow_batches, save, scratch_path
 from scorewright.operators.joins import lookup, union_all
 from scorewright.storage import scratch_scope
 
@@ -44,6 +44,7 @@ def simhash_components(
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 2**radius:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS}, and the bucket size at least 2 ** radius")
+    limit_arrow_batches(documents.sparkSession)
     result = scratch_path(documents.sparkSession)
     with scratch_scope():
         rows = save(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("node")))

@@ -13,6 +13,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ZSTD = {"compression": "zstd"}
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +26,15 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on hand texts to Python in batches of a few megabytes, unless the session has chosen a size itself.
+
+    A task holds a batch several times over, all outside the heap, where Spark's default of 64 MB adds up.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "7m")
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. Take it before a ``scratch_scope`` for a result that outlives the scope."""
     return f"{scratch_folder(spark)}/rows"
