@@ -67,7 +67,7 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and below min_words")
-    result = scratch_path(documents.sparkSession)
+    exact_path, near_path = (scratch_path(documents.sparkSession) for _ in range(2))
     texts = documents.select(row_key().alias("document"), "text")
     with scratch_scope():
         digests = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST)
@@ -79,10 +79,11 @@ def duplicate_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5
 
         repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("earlier"))
         copies = hashed.join(repeated, _DIGEST).where("earlier < place")
-        found = copies.select("place", "earlier", F.lit(0).alias("distance"))
+        # This join is a stage of its own, so that adaptive execution splits a very frequent line.
+        found = save(copies.select("place", "earlier", F.lit(0).alias("distance")), exact_path)
         if max_edits:
-            found = found.unionByName(_near_copies(_suspects(texts, firsts), max_edits))
-        return save(found, result)
+            found = found.unionByName(save(_near_copies(_suspects(texts, firsts), max_edits), near_path))
+        return found
 
 
 def _lines(texts: DataFrame) -> DataFrame:
