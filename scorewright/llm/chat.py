@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import record
+from scorewright.session import shuffle_partitions
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -25,9 +26,9 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False, exampl
 
     An example has ``conv_id``, ``n_turns``, the formatted ``text`` of the reply and all turns before it, and the
     loss mask ``loss_start`` to ``loss_end``: code points from 0, end excluded, covering just the reply's text.
-    With ``keep_unanswered``, a conversation that does not end in a reply also gives one example of all its turns
-    with an empty mask, so that no turn is lost. Examples grow with the square of a conversation's length, so those
-    of a long one are built by many tasks, ``examples_per_slice`` at a time.
+    ``is_whole`` marks an example of all turns. With ``keep_unanswered``, a conversation that does not end in a reply
+    has one too, with an empty mask, so that no turn is lost. A conversation must thus fit in a row. Its examples grow
+    with the square of its length, so those of a long one are built by many tasks, ``examples_per_slice`` at a time.
 
     A null role or text is empty. Turns are ordered by ``turn``, nulls first, then by role and text, and a repeated
     row is a turn of its own. Rows without a ``conv_id`` form one conversation. Nothing is truncated, other columns
@@ -47,7 +48,8 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False, exampl
     spread = (
         planned.where(is_long)
         .withColumn("first", F.explode(firsts))
-        .repartition("conv_id", "first")
+        # Merged by their size, the slices would all end up in one task again.
+        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
         .select("conv_id", "blocks", F.slice("ends", F.col("first"), examples_per_slice).alias("ends"))
     )
     return _examples(planned.where(~is_long)).unionByName(_examples(spread))
@@ -64,7 +66,8 @@ def _examples(conversations: DataFrame) -> DataFrame:
         conversations.withColumn("n_turns", F.explode("ends"))
         .withColumn("text", F.array_join(F.slice("blocks", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("text") - len(TURN_END))
-        .select("conv_id", "n_turns", "text", (F.col("loss_end") - reply_length).alias("loss_start"), "loss_end")
+        .withColumns({"loss_start": F.col("loss_end") - reply_length, "is_whole": F.col("n_turns") == F.size("blocks")})
+        .select("conv_id", "n_turns", "text", "loss_start", "loss_end", "is_whole")
     )
 
 

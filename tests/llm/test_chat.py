@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.chat import TURN_START, expand_conversations, parse_turns, trainable_text
 from tests.llm.support import table
-from tests.support import settings, tuples
+from tests.support import tuples
 
 
 def turns(spark, rows):
@@ -27,8 +27,8 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     first = "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
     second = first + "<|im_start|>assistant\nBye<|im_end|>\n"
     assert tuples(expand_conversations(turns(spark, rows))) == [
-        (1, 2, first, first.index("Hello"), first.index("Hello") + 5),
-        (1, 3, second, second.index("Bye"), second.index("Bye") + 3),
+        (1, 2, first, first.index("Hello"), first.index("Hello") + 5, False),
+        (1, 3, second, second.index("Bye"), second.index("Bye") + 3, False),
     ]
 
 
@@ -61,8 +61,7 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     rows = [(1, turn, *each) for turn, each in enumerate(chat)] + [(2, turn, "user", "hello?") for turn in range(9)]
     examples = expand_conversations(turns(spark, rows), examples_per_slice=4)
     assert read_back(examples) == [(1, chat[:end], f"turn {end - 1}") for end in range(2, 61, 2)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert len(set(tuples(examples.select(F.spark_partition_id())))) > 2
+    assert len(set(tuples(examples.select(F.spark_partition_id())))) > 2
 
 
 def test_no_turns_give_no_examples(spark):
