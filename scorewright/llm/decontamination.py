@@ -1,8 +1,8 @@
 """Benchmark items in documents, also when their numbers, names and units were changed. Spark SQL functions only.
 
-Every text is read twice. In its *template*, numbers, units and capitalised words are typed placeholders, so
-"Ann buys 3 kg" equals "Bob buys 12 pounds". Its *literal* reading has no placeholders, and catches copies whose
-case was changed. Both ignore punctuation, spacing and the case of the fixed words.
+Every text is read twice. In its *template*, each number, unit and name is one typed placeholder however many words
+it has, so "Ann pays $3" equals "Mary Jane pays twenty-five euros". Its *literal* reading has no placeholders, and
+catches copies whose case was changed. Both ignore punctuation, spacing and the case of the fixed words.
 
 Windows of both readings are hash-joined with the benchmark's. Matches that lie at the same offset between a
 document and an item form an alignment, which counts if it is long enough and fills its slots consistently.
@@ -34,14 +34,30 @@ seconds? secs? minutes? mins? hours? hrs? days? weeks? months? years?
 dollars? euros? cents? yen rupees? usd eur gbp
 percent degrees? mph kph acres? hectares? watts? volts? joules? calories? [kmgt]b
 """.split()
+# English words that often open a sentence, where their capital does not make them a name or part of one.
+OPENING_WORDS = """
+The An This That These Those Each Every All Some He She It We They You His Her Their There
+How What When Where Which Who Why Is Are Was Were Do Does Did Can Has Have Had
+If And But Or So Then Now Since Because While After Before At In On For From To With By Of
+Find Calculate Compute Solve Suppose Let Given Today Yesterday
+""".split()
 
 _SIGN = r"[\p{Sc}%°]"
-_TOKEN = rf"\p{{L}}[\p{{L}}\p{{M}}]*+|\p{{N}}++(?:[.,/]\p{{N}}++)*+|{_SIGN}"
-# Applied in this order to tokens that each have a space on both sides.
+_LETTER = r"[\p{L}\p{M}]"
+# A look at the first letters spares most words the comparison with every number.
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_SPELLED = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
+_CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENING_WORDS)})(?!{_LETTER})){_LETTER}++"
+_WHOLE_NUMBER = rf"(?:\p{{N}}++(?:[.,/]\p{{N}}++)*+|{_SPELLED})(?:(?:[ -]|(?<=hundred) and ){_SPELLED})*+"
+_WHOLE_NAME = rf"(?:(?:Mrs?|Ms|Dr|Prof)\. )?{_CAPITALISED}(?:[ -](?!{_SPELLED}){_CAPITALISED})*+"
+_TOKEN = rf"{_WHOLE_NUMBER}|{_WHOLE_NAME}|\p{{L}}{_LETTER}*+|{_SIGN}"
+_WITHIN_TOKEN = r"\.? |-"
+# These work on tokens that each have a tab on both sides. The slot patterns are applied in this order.
+_SIGN_BEFORE_AMOUNT = r"(\t\p{Sc})(?<!\p{N}\t.)(\t\p{N}[^\t]*)"
 _SLOT_PATTERNS = {
-    NUMBER: rf" (?:\p{{N}}\S*|(?i:{'|'.join(NUMBER_WORDS)})(?= ))",
-    UNIT: rf" (?:{_SIGN}|(?<={NUMBER} )(?i:{'|'.join(UNIT_WORDS)})(?= ))",
-    NAME: r" \p{Lu}\p{Ll}\S*",
+    NUMBER: rf"\t(?:\p{{N}}|{_SPELLED})[^\t]*",
+    UNIT: rf"\t(?:{_SIGN}|(?<={NUMBER}\t)(?i:{'|'.join(UNIT_WORDS)})(?=\t))",
+    NAME: rf"\t{_CAPITALISED}[^\t]*",
 }
 
 
@@ -70,7 +86,7 @@ def find_leaks(
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one. A template
     must also keep ``min_fixed_words`` and fill its slots consistently: wherever the item repeats a value the
-    document repeats its own, and different names stay different.
+    document repeats its own, and different names stay different. In a template, a slot counts as one token.
 
     A text shorter than a window matches only a text that it equals. Null and empty texts match nothing, and long
     ones are searched whole. Items that read alike are reported under their smallest id. Null ids are reported as
@@ -104,14 +120,20 @@ def find_leaks(
 
 def _readings(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by two rows of lower-case tokens ``values`` and the ``template`` symbols that stand for them."""
-    spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "), F.lit(" "))
-    typed = F.col("text")
+    tab = F.lit("\t")
+    tokens = F.concat(tab, F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), "\t"), tab)
+    typed = F.col("ordered")
     for placeholder, pattern in _SLOT_PATTERNS.items():
-        typed = F.regexp_replace(typed, pattern, f" {placeholder}")
-    values, symbols = (F.split(F.lower(F.trim(each)), " ") for each in (F.col("text"), typed))
-    both = record(is_template=True, template=F.col("symbols")), record(is_template=False, template=F.col("values"))
-    read = rows.withColumn("text", spaced).withColumns({"values": values, "symbols": symbols})
-    return read.select("*", F.inline(F.array(*both))).drop("text", "symbols")
+        typed = F.regexp_replace(typed, pattern, f"\t{placeholder}")
+    strings = {"symbols": typed, "fillings": F.col("ordered"), "words": F.regexp_replace("text", _WITHIN_TOKEN, "\t")}
+    read = (
+        rows.withColumn("text", tokens)
+        .withColumn("ordered", F.regexp_replace("text", _SIGN_BEFORE_AMOUNT, "$2$1"))
+        .withColumns({name: F.split(F.lower(F.trim(each, tab)), "\t") for name, each in strings.items()})
+    )
+    template = record(is_template=True, template=F.col("symbols"), values=F.col("fillings"))
+    literal = record(is_template=False, template=F.col("words"), values=F.col("words"))
+    return read.select("*", F.inline(F.array(template, literal))).drop("text", "ordered", *strings)
 
 
 def _windows(readings: DataFrame, window: int) -> DataFrame:
@@ -143,9 +165,18 @@ def _is_slot(symbol: Column) -> Column:
 
 
 def _is_consistent(slots: Column) -> Column:
-    def count(tokens: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(tokens, lambda token: F.array(*(token[name] for name in fields)))))
+    """Whether each of the item's values has one counterpart in the document, and each of the document's names too."""
+
+    def decides(tokens: Column, given: str, counterpart: str) -> Column:
+        def pair(token: Column) -> Column:
+            # A title or a heading may run into a name, so it also equals a name that ends with it.
+            backwards = F.concat(F.reverse(token[counterpart]), F.when(token["symbol"] == NAME, " ").otherwise("\t"))
+            return record(given=F.concat(token["symbol"], token[given]), ending=backwards)
+
+        def follow(last: Column, this: Column) -> Column:
+            return F.when((last["given"] != this["given"]) | this["ending"].startswith(last["ending"]), this)
+
+        return F.aggregate(F.sort_array(F.transform(tokens, pair)), record(given="", ending=""), follow).isNotNull()
 
     names = F.filter(slots, lambda token: token["symbol"] == NAME)
-    repeats_follow = count(slots, "symbol", "item_value") == count(slots, "symbol", "item_value", "value")
-    return repeats_follow & (count(names, "value") == count(names, "item_value"))
+    return decides(slots, "item_value", "value") & decides(names, "value", "item_value")

@@ -33,6 +33,8 @@ CASES = {
     "only numbers": ("4 5 6 " * 20, None, False),
     "at the end of a long text": (" ".join(prose(random.Random(1), 60_000)) + " " + ORIGINAL, 7, False),
     "one huge token": ("1," * 100_000, None, False),
+    "one huge name": ("Ba " * 100_000, None, False),
+    "one huge number": ("ten " * 100_000, None, False),
     "null": (None, None, False),
     "empty": ("", None, False),
     "no tokens": ("?!", None, False),
@@ -67,6 +69,31 @@ def test_slots_must_be_filled_consistently(spark):
     assert tuples(leaks) == [(doc_id, None, True, 2, len(story.split())) for doc_id in (0, 1)]
 
 
+def test_a_slot_may_be_filled_with_several_words(spark):
+    story = "{} pays {} for {} boxes. If {} takes {} of them, how many does {} keep?"
+    leaked = [
+        ("Mary Jane", "twenty-five euros", "one hundred and six", "Dr. Jean-Luc Roy", "forty two", "Mary Jane"),
+        ("Kim Lee", "£2.5 million", "3 thousand", "Sam Lee", "Seventy-One", "Kim Lee"),
+        ("Homework Kim", "4 €", "sixty-six", "Mrs. Lee", "thirty-one", "Kim"),
+    ]
+    inconsistent = [
+        ("Mary Jane", "$4", "9", "Sam Lee", "2", "Sam Lee"),
+        ("Mary Jane", "$4", "9", "Mary Jane", "2", "Mary Jane"),
+    ]
+    given = documents(spark, enumerate(story.format(*each) for each in leaked + inconsistent))
+    originals = [("Ann", "$3", "12", "Bob", "5", "Ann"), ("Jo Ray", "six hundred yen", "8", "Al Ray", "1", "Jo Ray")]
+    for filling in originals:
+        leaks = find_leaks(given, benchmark(spark, [(1, story.format(*filling))]))
+        assert tuples(leaks) == [(doc_id, 1, True, 0, 18) for doc_id in range(len(leaked))]
+
+
+def test_the_literal_reading_takes_long_slots_word_by_word(spark):
+    item = "Dr. Mary Jane Roy-Lee sold one hundred and twenty-five pears for $2.5 million"
+    given = documents(spark, enumerate([item.upper(), item.lower(), item.title(), item.replace(" ", "\t")]))
+    leaks = find_leaks(given, benchmark(spark, [(1, item)])).where("NOT is_template")
+    assert tuples(leaks, "doc_id", "n_tokens") == [(doc_id, 16) for doc_id in range(4)]
+
+
 def test_literal_overlaps_equal_brute_force(spark):
     generator = random.Random(2)
     items, texts = ([prose(generator, size, 4) for _ in range(count)] for size, count in ((20, 6), (40, 80)))
