@@ -43,20 +43,21 @@ Find Calculate Compute Solve Suppose Let Given Today Yesterday
 """.split()
 
 _SIGN = r"[\p{Sc}%°]"
-_LETTER = r"[\p{L}\p{M}]"
+_LETTER = r"[a-z\p{L}\p{M}]"
 # A look at the first letters spares most words the comparison with every number.
 _NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
 _SPELLED = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENING_WORDS)})(?!{_LETTER})){_LETTER}++"
 _WHOLE_NUMBER = rf"(?:\p{{N}}++(?:[.,/]\p{{N}}++)*+|{_SPELLED})(?:(?:[ -]|(?<=hundred) and ){_SPELLED})*+"
 _WHOLE_NAME = rf"(?:(?:Mrs?|Ms|Dr|Prof)\. )?{_CAPITALISED}(?:[ -](?!{_SPELLED}){_CAPITALISED})*+"
-_TOKEN = rf"{_WHOLE_NUMBER}|{_WHOLE_NAME}|\p{{L}}{_LETTER}*+|{_SIGN}"
-_WITHIN_TOKEN = r"\.? |-"
-# These work on tokens that each have a tab on both sides. The slot patterns are applied in this order.
-_SIGN_BEFORE_AMOUNT = r"(\t\p{Sc})(?<!\p{N}\t.)(\t\p{N}[^\t]*)"
+_PLAIN_WORD = rf"(?!(?i:{_NUMBER_START}))[a-z]++{_LETTER}*+"
+_TOKEN = rf" ?+({_PLAIN_WORD}|{_WHOLE_NUMBER}|{_WHOLE_NAME}|\p{{L}}{_LETTER}*+|{_SIGN})"
+_WITHIN_TOKEN = (". ", " ", "-")
+# These work on tokens that each follow a tab. The slot patterns are applied in this order.
+_SIGN_BEFORE_AMOUNT = r"\t(\p{Sc})(?<!\p{N}\t.)\t(\p{N}[^\t]*)"
 _SLOT_PATTERNS = {
     NUMBER: rf"\t(?:\p{{N}}|{_SPELLED})[^\t]*",
-    UNIT: rf"\t(?:{_SIGN}|(?<={NUMBER}\t)(?i:{'|'.join(UNIT_WORDS)})(?=\t))",
+    UNIT: rf"\t(?:{_SIGN}|(?<={NUMBER}\t)(?i:{'|'.join(UNIT_WORDS)})(?![^\t]))",
     NAME: rf"\t{_CAPITALISED}[^\t]*",
 }
 
@@ -96,11 +97,11 @@ def find_leaks(
         raise ValueError("the window must be from 1 to min_tokens")
     items = save(_item_windows(benchmark, window))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    windows = _windows(_readings(texts), window).drop("template")
+    windows = _promising_windows(_readings(texts), items, window).drop("template")
     matches = possibly_in(windows, items, "key").join(items, ["key", "is_template"])
 
     def aligned(symbol: Column, index: Column) -> Column:
-        values = {name: F.get(f"{name}s", index) for name in ("item_value", "value")}
+        values = {name: F.lower(F.get(f"{name}s", index)) for name in ("item_value", "value")}
         return record(position=F.col("start") + index, symbol=symbol, **values)
 
     alignment = ["doc_id", "text_hash", "item_id", "item_hash", "item_length", "is_template", "offset"]
@@ -119,34 +120,56 @@ def find_leaks(
 
 
 def _readings(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by two rows of lower-case tokens ``values`` and the ``template`` symbols that stand for them."""
-    tab = F.lit("\t")
-    tokens = F.concat(tab, F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), "\t"), tab)
-    typed = F.col("ordered")
+    """Replace ``text`` by two rows of tokens ``values`` and the lower-case ``template`` symbols that stand for them."""
+    tab, typed, words = F.lit("\t"), F.col("ordered"), F.col("text")
     for placeholder, pattern in _SLOT_PATTERNS.items():
         typed = F.regexp_replace(typed, pattern, f"\t{placeholder}")
-    strings = {"symbols": typed, "fillings": F.col("ordered"), "words": F.regexp_replace("text", _WITHIN_TOKEN, "\t")}
+    for separator in _WITHIN_TOKEN:
+        words = F.replace(words, F.lit(separator), tab)
+    strings = {"symbols": F.lower(typed), "fillings": F.col("ordered"), "words": F.lower(words)}
     read = (
-        rows.withColumn("text", tokens)
-        .withColumn("ordered", F.regexp_replace("text", _SIGN_BEFORE_AMOUNT, "$2$1"))
-        .withColumns({name: F.split(F.lower(F.trim(each, tab)), "\t") for name, each in strings.items()})
+        rows.withColumn("text", F.concat(tab, F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 1), "\t")))
+        .withColumn("ordered", F.regexp_replace("text", _SIGN_BEFORE_AMOUNT, "\t$2\t$1"))
+        .withColumns({name: F.split(F.ltrim(each, tab), "\t") for name, each in strings.items()})
     )
     template = record(is_template=True, template=F.col("symbols"), values=F.col("fillings"))
     literal = record(is_template=False, template=F.col("words"), values=F.col("words"))
     return read.select("*", F.inline(F.array(template, literal))).drop("text", "ordered", *strings)
 
 
-def _windows(readings: DataFrame, window: int) -> DataFrame:
-    """Cut ``template`` and ``values`` down to each window in turn, with its ``start`` and hashed ``key``."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - window, F.lit(0)))
+def _last_start(window: int) -> Column:
+    return F.greatest(F.size("template") - window, F.lit(0))
+
+
+def _windows(readings: DataFrame, window: int, first: Column, last: Column) -> DataFrame:
+    """Cut ``template`` and ``values`` down to the window at each ``start`` from first to last, with its ``key``."""
     cut = {name: F.slice(name, F.col("start") + 1, window) for name in ("template", "values")}
-    return readings.withColumn("start", F.explode(starts)).withColumns(cut).withColumn("key", F.xxhash64("template"))
+    started = readings.withColumn("start", F.explode(F.sequence(first, last)))
+    return started.withColumns(cut).withColumn("key", F.xxhash64("template"))
+
+
+def _promising_windows(readings: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """All windows that equal one of the items', and some others, without hashing a window at every token.
+
+    Probes of just over half a window are taken at such a stride that each window holds exactly one of them whole.
+    It can equal an item's window only if that probe occurs in an item too.
+    """
+    stride = max(window // 2, 1)
+
+    def probes(rows: DataFrame, places: Column) -> DataFrame:
+        probe = F.xxhash64(*(F.get("template", F.col("at") + step) for step in range(window - stride + 1)))
+        return rows.withColumn("at", F.explode(places)).withColumn("probe", probe)
+
+    known = probes(items, F.sequence(F.lit(0), F.lit(stride - 1)))
+    taken = probes(readings, F.sequence(F.lit(0), _last_start(window) + stride - 1, F.lit(stride)))
+    first, last = F.greatest(F.col("at") - stride + 1, F.lit(0)), F.least("at", _last_start(window))
+    return _windows(possibly_in(taken, known, "probe"), window, first, last)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of the items. Items that are re-parameterisations of each other share one template."""
     readings = _readings(benchmark.select("item_id", "text").where(F.col("text").rlike(_TOKEN)))
-    filled = F.zip_with("template", "values", lambda symbol, value: F.concat(symbol, value))
+    filled = F.zip_with("template", "values", lambda symbol, value: F.concat(symbol, F.lower(value)))
     first_uses = F.transform("filled", lambda token: F.when(_is_slot(token), F.array_position("filled", token)))
     distinct = (
         readings.withColumn("filled", filled)
@@ -156,7 +179,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .drop("first_uses")
     )
     # Placeholders alone, as in a table of numbers, say nothing about where a text came from.
-    telling = _windows(distinct, window).where(~F.forall("template", _is_slot))
+    telling = _windows(distinct, window, F.lit(0), _last_start(window)).where(~F.forall("template", _is_slot))
     return telling.withColumnsRenamed({"start": "item_start", "values": "item_values"})
 
 

@@ -94,13 +94,15 @@ def test_the_literal_reading_takes_long_slots_word_by_word(spark):
     assert tuples(leaks, "doc_id", "n_tokens") == [(doc_id, 16) for doc_id in range(4)]
 
 
-def test_literal_overlaps_equal_brute_force(spark):
+@pytest.mark.parametrize("window", [3, 6])
+def test_literal_overlaps_equal_brute_force(spark, window):
     generator = random.Random(2)
     items, texts = ([prose(generator, size, 4) for _ in range(count)] for size, count in ((20, 6), (40, 80)))
 
     def covered(text, item, offset):
-        starts = [at for at in range(len(item) - 5) if at + offset >= 0 and text[at + offset :][:6] == item[at:][:6]]
-        return len({at + step for at in starts for step in range(6)})
+        places = range(max(-offset, 0), len(item) - window + 1)
+        starts = [at for at in places if text[at + offset :][:window] == item[at:][:window]]
+        return len({at + step for at in starts for step in range(window)})
 
     expected = [
         (doc_id, item_id, count)
@@ -110,7 +112,7 @@ def test_literal_overlaps_equal_brute_force(spark):
         if (count := covered(text, item, offset)) >= 8
     ]
     given = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
-    leaks = find_leaks(*given, window=6, min_tokens=8).where("NOT is_template")
+    leaks = find_leaks(*given, window=window, min_tokens=8).where("NOT is_template")
     assert expected and tuples(leaks, "doc_id", "item_id", "n_tokens") == sorted(expected)
 
 
