@@ -1,7 +1,7 @@
 """Result tables in Parquet folders or a SQL database, with writes that are safe to repeat after a stop."""
 
 from scorewright.sinks.commits import Commits
-from scorewright.sinks.keyed import KeyedTable, KeyRanges
+from scorewright.sinks.keyed import GroupedTable, KeyedTable, KeyRanges
 from scorewright.sinks.store import DatabaseStore, ParquetStore, ResultStore
 
-__all__ = ["Commits", "DatabaseStore", "KeyRanges", "KeyedTable", "ParquetStore", "ResultStore"]
+__all__ = ["Commits", "DatabaseStore", "KeyRanges", "GroupedTable", "KeyedTable", "ParquetStore", "ResultStore"]

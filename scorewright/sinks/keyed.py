@@ -105,8 +105,7 @@ class KeyedTable:
         ``on`` may name just a part of the key, which must include the column of the ranges.
         """
         on = on or self.key
-        # There are at most ``count`` partitions.
-        partitions = set(keys.agg(F.collect_set(self._ranges.partition())).first()[0])
+        partitions = self._partitions_of(keys)
         return self._merged(None, partitions, lambda layer: join_null_safe(layer, keys.select(*on), on, "left_semi"))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
@@ -138,10 +137,18 @@ class KeyedTable:
             folders += [f"{folder}/key_range={each}" for each in outdated] if number in holders.values() else [folder]
         return folders
 
-    def versions(self) -> DataFrame:
-        """All rows that a read would consider, superseded ones included. Unlike a read, it needs no shuffle."""
-        holders, numbers = self._layers(None)
-        return self._copied(holders).unionByName(self._live(self._changes.read(numbers)))
+    def versions(self, near: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """All rows that a read would consider, superseded ones included. Unlike a read, it needs no shuffle.
+
+        With ``near``, only the partitions in which those rows' keys lie are opened.
+        """
+        partitions = range(self._ranges.count) if near is None else self._partitions_of(near)
+        holders, changed = self._layers_of(as_of, partitions)
+        return self._copied(holders).unionByName(self._live(self._changed(changed)))
+
+    def _partitions_of(self, keys: DataFrame) -> set[int]:
+        # There are at most ``count`` partitions.
+        return set(keys.agg(F.collect_set(self._ranges.partition())).first()[0])
 
     def _layers(self, as_of: int | None) -> tuple[dict[int, int], list[int]]:
         """The copy that holds each partition as of the last compaction, and the upserts after that."""
@@ -172,20 +179,40 @@ class KeyedTable:
     def _merged(
         self, as_of: int | None, partitions: Collection[int], narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        holders, numbers = self._layers(as_of)
-        holders = {each: holder for each, holder in holders.items() if each in partitions}
-        changed = [(each, number) for number in numbers for each in self._touched(number) if each in partitions]
-        folders = [f"{self._changes.folder(number)}/key_range={each}" for each, number in changed]
-        changes = narrow(self._changes.read_folders(folders).drop("stored", "key_range"))
-        latest = keep_latest(changes, self.key, ["commit_no"]) if len(dict(changed)) < len(changed) else changes
+        holders, changed = self._layers_of(as_of, partitions)
+        changes = narrow(self._changed(changed))
+        latest = self._latest(changes) if len(dict(changed)) < len(changed) else changes
         if not holders:
             return self._live(latest)
         untouched = join_null_safe(narrow(self._copied(holders)), changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(self._live(latest))
 
+    def _layers_of(
+        self, as_of: int | None, partitions: Collection[int]
+    ) -> tuple[dict[int, int], list[tuple[int, int]]]:
+        """The copy that holds each of these partitions, and each pair of one of them and an upsert that touched it."""
+        holders, numbers = self._layers(as_of)
+        changed = [(each, number) for number in numbers for each in self._touched(number) if each in partitions]
+        return {each: holder for each, holder in holders.items() if each in partitions}, changed
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return keep_latest(changes, self.key, ["commit_no"])
+
+    def _changed(self, changed: list[tuple[int, int]]) -> DataFrame:
+        folders = [f"{self._changes.folder(number)}/key_range={each}" for each, number in changed]
+        return self._changes.read_folders(folders).drop("stored", "key_range")
+
     def _copied(self, holders: dict[int, int]) -> DataFrame:
         folders = [f"{self._copies.folder(holder)}/key_range={each}" for each, holder in holders.items()]
         return self._copies.read_folders(folders).select(*self._row.names)
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("is_deleted")).select(*self._row.names)
+
+
+class GroupedTable(KeyedTable):
+    """A keyed table with any number of rows per key. An upsert replaces all rows of the keys that it brings."""
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.key).agg(F.max("commit_no").alias("commit_no"))
+        return join_null_safe(changes, newest, newest.columns, "left_semi")

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
-from scorewright.operators.joins import union_all
+from scorewright.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
 from scorewright.operators.latest import keep_latest
 from scorewright.scoring import SCORE_KEY
-from scorewright.sinks import KeyedTable, KeyRanges
+from scorewright.sinks import GroupedTable, KeyedTable, KeyRanges
 from scorewright.sources.schemas import BIGINT, INT, OBSERVATION, extended
-from scorewright.storage import materialize
+from scorewright.storage import list_folder, materialize
 from scorewright.streaming.follow import follow
 from scorewright.streaming.scores import LiveScores
 from scorewright.streaming.totals import TOTALS, latest_times, newest_time, revised_totals
 
+_STORED = extended(OBSERVATION, metrics_id=INT, copies=BIGINT)
+
 
 class _StoredObservations(LiveScores):
     """Keeps the standing observations, and applies what each batch changes among them to their writers' totals.
@@ -29,24 +31,27 @@ class _StoredObservations(LiveScores):
     the latest times that their totals list.
     """
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        folder: str,
-        key: Sequence[str],
-        ranges: KeyRanges | None,
-        columns: Mapping[str, DataType],
-    ):
+    def __init__(self, stream: DataFrame, folder: str, observations: KeyedTable):
+        tables = {f"{folder}/{name}" for name in list_folder(stream.sparkSession, folder)}
+        if f"{folder}/scores" in tables and observations.path not in tables:
+            raise ValueError(f"the state in {folder} has another layout; read the stream again into a new folder")
         super().__init__(stream, folder, TOTALS)
-        schema, key = extended(OBSERVATION, metrics_id=INT, copies=BIGINT, **columns), [*key, "metrics_id"]
-        self._observations = KeyedTable(stream.sparkSession, f"{folder}/observations", schema, key, ranges)
+        self._observations = observations
 
     def superseded(self) -> list[str]:
         return [*super().superseded(), *self._observations.superseded()]
 
     @abstractmethod
     def _revisions(self, batch: DataFrame) -> DataFrame:
-        """The rows that a batch changes, each beside the ``stored`` one. A row without ``copies`` is removed."""
+        """The rows that a batch changes, with what ``_replaced`` needs. A row without ``copies`` is removed."""
+
+    def _replaced(self, number: int) -> DataFrame:
+        """The observations that a batch replaced or withdrew, as a stored table."""
+        return self._observations.replaced(number)
+
+    def _standing(self, versions: DataFrame) -> DataFrame:
+        """Current observations, among them all of these versions that are not superseded."""
+        return self._observations.lookup(versions)
 
     def _follow(self, notify: Callable[[int], None], interval: timedelta | None) -> StreamingQuery:
         def after_batch(number: int) -> None:
@@ -59,14 +64,16 @@ class _StoredObservations(LiveScores):
 
     def _revised_totals(self, number: int) -> DataFrame:
         """The totals after a batch, for the writers who gained or lost an observation in it."""
-        withdrawn = self._observations.replaced(number).withColumn("copies", -F.col("copies"))
-        changes = self._observations.written(number).unionByName(withdrawn).where("writer_id IS NOT NULL")
-        totals = materialize(revised_totals(self._scores.lookup(changes), changes))
+        withdrawn = self._replaced(number).withColumn("copies", -F.col("copies"))
+        changes = union_all([self._observations.written(number), withdrawn]).where("writer_id IS NOT NULL")
+        writers = materialize(changes.select(*SCORE_KEY).distinct())
+        totals = materialize(revised_totals(self._scores.lookup(writers), changes))
 
         exhausted = totals.where(newest_time().isNull() & (F.col("timed_count") > 0)).select(*SCORE_KEY)
         if not exhausted.isEmpty():
+            exhausted = broadcast_if_small(exhausted)
             ever_theirs = materialize(self._observations.versions().join(exhausted, SCORE_KEY, "left_semi"))
-            standing = self._observations.lookup(ever_theirs).join(exhausted, SCORE_KEY, "left_semi")
+            standing = self._standing(ever_theirs).join(exhausted, SCORE_KEY, "left_semi")
             refilled = latest_times(standing).withColumnRenamed("latest_times", "refilled")
             totals = totals.join(refilled, SCORE_KEY, "left")
             totals = totals.withColumn("latest_times", F.coalesce("refilled", "latest_times"))
@@ -91,7 +98,8 @@ class RevisableScores(_StoredObservations):
     ):
         self._observe = observe
         self._order = order or {}
-        super().__init__(stream, folder, key, ranges, self._order)
+        schema, key = extended(_STORED, **self._order), [*key, "metrics_id"]
+        super().__init__(stream, folder, KeyedTable(stream.sparkSession, f"{folder}/observations", schema, key, ranges))
 
     def _revisions(self, batch: DataFrame) -> DataFrame:
         return self._observations.newer(self._observe(batch).withColumn("copies", F.lit(1).cast("long")), self._order)
@@ -111,23 +119,51 @@ class OrderVersionScores(_StoredObservations):
         observe: Callable[[DataFrame], DataFrame],
         ranges: KeyRanges = KeyRanges("order_id"),
     ):
-        super().__init__(stream, folder, OBSERVATION.names, ranges, {"version": BIGINT})
+        schema = extended(_STORED, edition=BIGINT, version=BIGINT, replaces=BIGINT)
+        orders = GroupedTable(stream.sparkSession, f"{folder}/orders", schema, ["order_id"], ranges)
+        super().__init__(stream, folder, orders)
         self._observe = observe
 
     def _revisions(self, batch: DataFrame) -> DataFrame:
-        """Beside its observations, an order has one row without a metric that remembers its version."""
-        table = self._observations
-        arrived = materialize(keep_latest(batch.dropna(subset=["order_id", "version"]), ["order_id"], ["version"]))
-        known = materialize(table.lookup(arrived, on=["order_id"]))
-        seen = known.where("metrics_id IS NULL").selectExpr("order_id", "version AS seen")
-        newer = arrived.join(seen, "order_id", "left").where("seen IS NULL OR version > seen")
-        orders = materialize(newer.drop("seen"))
-
-        fresh = union_all([self._observe(orders), orders.select("order_id", "version")]).withColumn("copies", F.lit(1))
-        replaced = table.as_stored(known.join(orders, "order_id", "left_semi"))
-        return (
-            union_all([fresh, replaced])
-            .groupBy(*table.key)
-            .agg(F.sum("copies").alias("copies"), F.max("version").alias("version"), F.max("stored").alias("stored"))
-            .where("version IS NOT NULL OR copies IS DISTINCT FROM stored.copies")
+        """A new ``edition`` of each order whose version rose. The earlier observations are not read for it.
+
+        Beside its observations, an edition has a head: one row without a metric, which remembers the ``version`` and
+        the edition that it ``replaces``.
+        """
+        orders = batch.dropna(subset=["order_id", "version"])
+        arrivals = orders.count()
+        known = self._heads(orders).selectExpr("order_id", "version AS seen", "edition AS replaces")
+        if arrivals <= MAX_BROADCAST_ROWS:
+            known = known.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
+        heads = materialize(
+            union_all([orders.select("order_id", "version"), known])
+            .groupBy("order_id")
+            .agg(*(F.max(name).alias(name) for name in ("version", "seen", "replaces")))
+            .where("version IS NOT NULL AND (seen IS NULL OR version > seen)")
+            .drop("seen")
         )
+
+        # Whole rows are shuffled only if some of them count and others do not.
+        if not (risen := heads.count()):
+            orders = orders.limit(0)
+        elif risen < arrivals:
+            newest = orders.join(heads, ["order_id", "version"], "left_semi").select(*orders.columns)
+            orders = materialize(keep_latest(newest, ["order_id"], ["version"]))
+        edition = max(self._observations.commits(), default=-1) + 1
+        return union_all([self._observe(orders), heads]).withColumns({"edition": F.lit(edition), "copies": F.lit(1)})
+
+    def _replaced(self, number: int) -> DataFrame:
+        heads = self._observations.written(number).where("replaces IS NOT NULL")
+        editions = heads.selectExpr("order_id", "replaces AS edition")
+        before = self._observations.versions(near=editions, as_of=number - 1).where("writer_id IS NOT NULL")
+        if editions.count() <= MAX_BROADCAST_ROWS:
+            editions = F.broadcast(editions)
+        return materialize(before.join(editions, editions.columns, "left_semi").select(*_STORED.names))
+
+    def _standing(self, versions: DataFrame) -> DataFrame:
+        heads = self._heads(versions).join(versions, "order_id", "left_semi")
+        current = heads.groupBy("order_id").agg(F.max("edition").alias("edition"))
+        return versions.join(current, current.columns, "left_semi")
+
+    def _heads(self, near: DataFrame) -> DataFrame:
+        return self._observations.versions(near).where("metrics_id IS NULL")

@@ -48,7 +48,7 @@ def revised_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return add_exactly(before, terms, counts)
 
     listed = stored.select(*SCORE_KEY, F.inline("latest_times"))
-    times = latest_times(listed.unionByName(changes.select(*listed.columns)))
+    times = latest_times(_contenders(listed.unionByName(changes.select(*listed.columns))))
     totals = (
         _net_changes(changes)
         .join(stored.select(*SCORE_KEY, F.struct("*").alias("before")), SCORE_KEY, "left")
@@ -89,6 +89,16 @@ def newest_time() -> Column:
     return F.get("latest_times", 0)["date_observation"]
 
 
+def _contenders(times: DataFrame) -> DataFrame:
+    """The rows at the times that can make a writer's list. Each task drops the others before the shuffle.
+
+    Within the stretch that the list covers, only the listed times can be lost, so twice their number is enough.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*SCORE_KEY).orderBy(F.desc("date_observation")))
+    timed = times.where("date_observation IS NOT NULL")
+    return timed.withColumn("place", place).where(F.col("place") <= 2 * LISTED_TIMES).drop("place")
+
+
 def _net_changes(changes: DataFrame) -> DataFrame:
     """Per writer, the changes of the counts, and one of ``terms`` for each binary exponent among the values."""
     value, copies = or_zero("metrics_value"), F.col("copies")

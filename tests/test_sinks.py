@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorewright import DatabaseStore, ParquetStore
 from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE
 from scorewright.scoring import current_versions
-from scorewright.sinks import KeyedTable, KeyRanges
+from scorewright.sinks import GroupedTable, KeyedTable, KeyRanges
 from scorewright.sources import Database
 from scorewright.sources.schemas import BIGINT, SCORE, STRING, SUMMARY, VERSION, extended, table
 from tests.examples import minute
@@ -65,6 +65,15 @@ def test_a_change_reads_and_rewrites_only_its_own_key_range(spark, tmp_path):
     assert keyed.superseded() == [f"{tmp_path}/changes/commit_no=1", f"{tmp_path}/copies/commit_no=1/key_range=2"]
 
 
+def test_a_grouped_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path):
+    grouped = GroupedTable(spark, str(tmp_path), PAIRS, ["key"], KeyRanges("key", width=10), compact_after=2)
+    for rows in ([(1, 1), (1, 2), (2, 3), (2, 3), (None, 4), (50, 5)], [(1, 6), (None, 7), (None, 8)], [(1, 9)]):
+        grouped.upsert(frame(spark, PAIRS, rows))
+    assert tuples(grouped.read()) == [(None, 7), (None, 8), (1, 9), (2, 3), (2, 3), (50, 5)]
+    before = grouped.versions(near=frame(spark, PAIRS, [(1, 0)]), as_of=2)
+    assert tuples(before) == [(None, 7), (None, 8), (1, 6), (2, 3), (2, 3)]
+
+
 def test_a_key_without_an_integer_column_has_one_range(spark, tmp_path):
     schema = table(name=STRING, value=BIGINT)
     keyed, rows = KeyedTable(spark, str(tmp_path), schema, ["name"], compact_after=1), frame(spark, schema, [("a", 1)])

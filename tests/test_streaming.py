@@ -181,6 +181,27 @@ def test_only_an_orders_greatest_version_counts(spark, tmp_path, state):
     assert after(first, order(1, version=None)) == second_alone
 
 
+def test_a_new_version_stores_no_copy_of_the_observations_that_it_withdraws(spark, tmp_path, state):
+    orders = Feed(spark, tmp_path, "order_versions")
+    live = streaming.live_order_scores(small_sources(spark), state, orders.stream)
+    orders.deliver(*(order(at, version=1, order_date=minute(at), date_state_change=minute(at)) for at in range(100)))
+    assert caught_up(live) == [(1, 0.0, 100, minute(99))] * 3
+    orders.deliver(*(order(number, version=2, state_id=2) for number in range(10, 100)))
+    with patch.object(live, "_revised_totals", stop), pytest.raises(StreamingQueryException, match="stopped"):
+        caught_up(live)
+    assert caught_up(live) == [(1, 0.0, 10, minute(9))] * 3
+
+    written = tmp_path.glob("state/*/changes/commit_no=1/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 90 + 3
+
+
+def test_state_of_another_layout_is_refused(spark, tmp_path, state):
+    for name in ("scores", "observations"):
+        (tmp_path / "state" / name).mkdir(parents=True)
+    with pytest.raises(ValueError, match="another layout"):
+        streaming.live_order_scores(small_sources(spark), state, Feed(spark, tmp_path, "order_versions").stream)
+
+
 def test_listeners_are_spared_a_batch_that_changes_nothing_and_pay_only_for_what_they_read(spark, tmp_path, state):
     orders, numbers = Feed(spark, tmp_path, "work_orders"), []
     live = streaming.live_cancel_rate(small_sources(spark), state, orders.stream)
