@@ -19,7 +19,7 @@ from scorewright.operators.moving_quantiles import moving_quantiles
 from scorewright.operators.quantiles import exact_quantiles
 from scorewright.operators.ranks import with_ranks
 from scorewright.operators.scan import first_after, last_before, scan, total, total_before
-from scorewright.operators.spans import aggregate_spans, each_step
+from scorewright.operators.spans import aggregate_spans, aggregate_spans_at, each_step
 from scorewright.sources.schemas import BIGINT, DOUBLE, table
 from scorewright.storage import materialize
 from tests.support import assert_rows, assert_same_rows, frame, tuples
@@ -145,6 +145,16 @@ def test_span_blocks_cover_each_step_exactly_once(spark):
     assert_rows(parts.groupBy("key", "start").sum("count", "sum"), expected)
 
 
+def test_the_parts_at_a_point_cover_each_span_that_holds_there_exactly_once(spark):
+    spans = random_spans(300)
+    aggregates = [F.count("value").alias("count"), F.sum("value").alias("sum")]
+    expected = [(*at, len(values), sum(values)) for at, values in values_by_step(spans).items() if at[1] % 3 == 0]
+    points = frame(spark, SPANS, [(key, step, None, None) for key, step, *_ in [*expected, (1, 10**6)]])
+    found = aggregate_spans_at(frame(spark, SPANS, spans).dropna(), points, ["key"], "start", "stop", aggregates)
+    assert found.count() == len(expected) + 1
+    assert_rows(found.select("key", "start", F.inline("parts")).groupBy("key", "start").sum("count", "sum"), expected)
+
+
 def test_long_and_empty_spans_are_expanded(spark):
     spans = frame(spark, SPANS, [(1, 5, 25_005, None), (2, 5, 5, None), (3, 5, 4, None), (4, 5, None, None)])
     steps = each_step(spans, F.col("start"), F.col("stop"), "step")
