@@ -7,10 +7,12 @@ with very many entries costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.config import DateRange, Rules
+from scorewright.functions.literals import record
+from scorewright.functions.numeric import or_zero
 from scorewright.metrics.orders import has_writer, is_concluded
 from scorewright.operators.joins import fan_out, union_all
 from scorewright.sources import Sources
@@ -38,6 +40,16 @@ _LAST_FINE = """
     )
 """
 
+_OBSERVED = (
+    "last_fine.user_id AS writer_id",
+    "last_fine.fined_at AS date_observation",
+    "double(coalesce(IF(writer_id IS NULL, named_fines, fines), 0)) AS metrics_value",
+)
+
+# The totals that decide an order's observation, by how those of two batches are combined.
+_MAXIMA = ("writer_id", "order_date", "last_complete", "untimed_user", "unnamed_time", "has_blank")
+_COUNTS = ("named_fines", "fines")
+
 
 def extract_fines(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
     """One observation per concluded order: its number of fines, with ``writer_total`` and ``total_fine_usd``.
@@ -56,11 +68,34 @@ def extract_fines_from_streams(
 
     A stream-stream outer join would need a watermark and would lose the fines that come after it.
     """
-    orders = concluded_orders(sources, dates, rules)
-    order_columns = [F.max(name).alias(name) for name in orders.columns if name != "order_id"]
-    both = union_all([orders, settled_fines(sources, rules)])
-    totals = both.groupBy("order_id").agg(*order_columns, *map(F.expr, _FINE_TOTALS))
-    return _order_observations(totals.where("order_date IS NOT NULL"))
+    return _order_observations(_order_totals(orders_and_fines(sources, dates, rules)).where("order_date IS NOT NULL"))
+
+
+def orders_and_fines(sources: Sources, dates: DateRange, rules: Rules) -> DataFrame:
+    """The concluded orders and the settled fines as rows of one table or stream."""
+    return union_all([concluded_orders(sources, dates, rules), settled_fines(sources, rules)])
+
+
+def fine_evidence(entries: DataFrame) -> DataFrame:
+    """Per order, the ``evidence`` that some of the ``orders_and_fines`` give, as a struct of fixed size."""
+    return _order_totals(entries).select("order_id", F.struct(*_MAXIMA, *_COUNTS).alias("evidence"))
+
+
+def merge_fine_evidence(first: Column, second: Column) -> Column:
+    """The evidence of two batches together. Either may be null."""
+    return record(
+        **{name: F.greatest(first[name], second[name]) for name in _MAXIMA},
+        **{name: or_zero(first[name]) + or_zero(second[name]) for name in _COUNTS},
+    )
+
+
+def with_fine_observation(orders: DataFrame) -> DataFrame:
+    """Add the observation that each order's ``evidence`` gives. Its writer is null as long as there is none."""
+    return (
+        orders.select("*", "evidence.*")
+        .withColumn("last_fine", F.expr(f"IF(order_date IS NULL, NULL, {_LAST_FINE})"))
+        .selectExpr(*orders.columns, *_OBSERVED)
+    )
 
 
 def extract_fines_by_writer(sources: Sources, dates: DateRange = DateRange(), rules: Rules = Rules()) -> DataFrame:
@@ -111,6 +146,11 @@ def settled_fines(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
+def _order_totals(entries: DataFrame) -> DataFrame:
+    order_columns = [F.max(name).alias(name) for name in ("writer_id", "order_date", "writer_total")]
+    return entries.groupBy("order_id").agg(*order_columns, *map(F.expr, _FINE_TOTALS))
+
+
 def _order_observations(orders: DataFrame) -> DataFrame:
     """Apply each order's writer and date to the totals of its fines, which are null if it has none."""
     return (
@@ -118,9 +158,7 @@ def _order_observations(orders: DataFrame) -> DataFrame:
         .withColumn("last_fine", F.expr(_LAST_FINE))
         .selectExpr(
             "order_id",
-            "last_fine.user_id AS writer_id",
-            "last_fine.fined_at AS date_observation",
-            "double(coalesce(IF(writer_id IS NULL, named_fines, fines), 0)) AS metrics_value",
+            *_OBSERVED,
             "writer_total",
             "CAST(coalesce(IF(writer_id IS NULL, named_amount, amount), 0) AS DECIMAL(28, 2)) AS total_fine_usd",
         )

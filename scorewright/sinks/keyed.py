@@ -78,7 +78,7 @@ class KeyedTable:
         added = {"is_deleted": F.lit(delete).eqNullSafe(True), "key_range": self._ranges.partition()}
         if "stored" not in rows.columns:
             added["stored"] = F.lit(None)
-        commit = self._changes.write(rows.withColumns(added).hint("rebalance", "key_range"), commit)
+        commit = self._changes.write(_by_range(rows.withColumns(added)), commit)
         if len(self._layers(commit)[1]) >= self._compact_after:
             self._compact(commit)
         return commit
@@ -174,7 +174,7 @@ class KeyedTable:
             write_note(self._spark, f"{draft}/{_HOLDERS}", json.dumps(untouched + copied))
 
         rows = self._merged(commit, touched, lambda layer: layer).select("*", self._ranges.partition())
-        self._copies.write(rows.hint("rebalance", "key_range"), commit, note_holders)
+        self._copies.write(_by_range(rows), commit, note_holders)
 
     def _merged(
         self, as_of: int | None, partitions: Collection[int], narrow: Callable[[DataFrame], DataFrame]
@@ -216,3 +216,13 @@ class GroupedTable(KeyedTable):
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max("commit_no").alias("commit_no"))
         return join_null_safe(changes, newest, newest.columns, "left_semi")
+
+
+def _by_range(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a file for every partition.
+
+    Spark ignores the hint without adaptive execution, as in the batches of a stateful stream.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", "key_range")
+    return rows.repartition("key_range")

@@ -11,13 +11,14 @@ from scorewright.streaming.metrics import (
     live_reassign_rate,
 )
 from scorewright.streaming.monitors import LiveTable, live_current_versions, live_hourly_cancellations
-from scorewright.streaming.revisions import OrderVersionScores, RevisableScores
+from scorewright.streaming.revisions import EvidenceScores, OrderVersionScores, RevisableScores
 from scorewright.streaming.scores import AccumulatingScores, JoinedScores, Listener, LiveScores, ScoreBatch
 
 __all__ = [
     "ORDER_METRICS",
     "AccumulatingScores",
     "BandAlerts",
+    "EvidenceScores",
     "JoinedScores",
     "Listener",
     "LiveScores",

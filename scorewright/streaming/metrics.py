@@ -13,14 +13,14 @@ from scorewright.metrics import CANCEL_RATE, CUSTOMER_RATING, FINE_RATE, PLAGIAR
 from scorewright.metrics.builtin import builtin_metrics
 from scorewright.metrics.cancellations import extract_cancellations
 from scorewright.metrics.definition import observe_all
-from scorewright.metrics.fines import extract_fines_from_streams
+from scorewright.metrics.fines import fine_evidence, merge_fine_evidence, orders_and_fines, with_fine_observation
 from scorewright.metrics.plagiarism import CHECK_KEY, CHECK_ORDER, extract_plagiarism
 from scorewright.metrics.ratings import RATING_KEY, RATING_ORDER, extract_ratings
 from scorewright.metrics.reassignments import closures, removals
 from scorewright.operators.joins import union_all
 from scorewright.sources import Sources
 from scorewright.streaming.batches import with_batch
-from scorewright.streaming.revisions import OrderVersionScores, RevisableScores
+from scorewright.streaming.revisions import EvidenceScores, OrderVersionScores, RevisableScores
 from scorewright.streaming.scores import AccumulatingScores, JoinedScores, LiveScores
 
 # The metrics that an order's own state and writer decide.
@@ -88,7 +88,11 @@ def live_fine_rate(
 ) -> LiveScores:
     """Fine rates from streams of orders and ledger entries. A fine may come before its order or long after."""
     streamed = sources.with_tables(work_orders=work_orders, balance_transactions=balance_transactions)
-    return RevisableScores(extract_fines_from_streams(streamed, dates, rules), folder, FINE_RATE.label, ["order_id"])
+
+    def observe(orders: DataFrame) -> DataFrame:
+        return FINE_RATE.label(with_fine_observation(orders), *orders.columns)
+
+    return EvidenceScores(orders_and_fines(streamed, dates, rules), folder, fine_evidence, merge_fine_evidence, observe)
 
 
 def live_order_scores(

@@ -6,12 +6,12 @@ from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
-from scorewright.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
+from scorewright.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_null_safe, union_all
 from scorewright.operators.latest import keep_latest
 from scorewright.scoring import SCORE_KEY
 from scorewright.sinks import GroupedTable, KeyedTable, KeyRanges
@@ -105,6 +105,35 @@ class RevisableScores(_StoredObservations):
         return self._observations.newer(self._observe(batch).withColumn("copies", F.lit(1).cast("long")), self._order)
 
 
+class EvidenceScores(_StoredObservations):
+    """For one observation per order, which is decided by rows that can arrive in any number of batches.
+
+    ``gather`` reduces a batch to one struct of ``evidence`` per order, ``merge`` combines it with the stored one, and
+    ``observe`` adds the observation and its ``metrics_id``. The evidence is stored beside the observation: as state
+    of the query it would hold every order on the executors, and turn adaptive execution off for all steps of a batch.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: str,
+        gather: Callable[[DataFrame], DataFrame],
+        merge: Callable[[Column, Column], Column],
+        observe: Callable[[DataFrame], DataFrame],
+    ):
+        schema = extended(_STORED, evidence=gather(stream).schema["evidence"].dataType.toNullable())
+        super().__init__(stream, folder, KeyedTable(stream.sparkSession, f"{folder}/evidence", schema, ["order_id"]))
+        self._gather = gather
+        self._merge = merge
+        self._observe = observe
+
+    def _revisions(self, batch: DataFrame) -> DataFrame:
+        table, added = self._observations, materialize(self._gather(batch))
+        paired = join_null_safe(added, table.as_stored(table.lookup(added)), table.key, "left")
+        merged = paired.withColumn("evidence", self._merge(F.col("evidence"), F.col("stored.evidence")))
+        return self._observe(merged).withColumn("copies", F.lit(1))
+
+
 class OrderVersionScores(_StoredObservations):
     """For a change feed of orders, each row with its ``version``. Only an order's greatest version so far counts.
 

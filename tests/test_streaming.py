@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorewright import ParquetStore, parquet_sources, streaming, writer_statistics
-from scorewright.metrics import CANCEL_RATE, REASSIGN_RATE
+from scorewright.metrics import CANCEL_RATE, FINE_RATE, REASSIGN_RATE
 from scorewright.metrics.cancellations import extract_cancellations
 from scorewright.metrics.events import EVENT_VALUE
 from scorewright.metrics.plagiarism import extract_plagiarism
@@ -250,6 +250,29 @@ def test_a_fine_can_come_first_and_can_move_an_order_to_another_writer(spark, tm
     assert caught_up(live) == [(1, 2.0, 1, minute(3)), (2, 1.0, 2, minute(70))]
 
 
+@pytest.mark.parametrize("metric", ["fine_rate", "cancel_rate"])
+def test_a_batch_writes_one_file_per_key_range_not_one_per_task(spark, tmp_path, state, metric):
+    orders, ledger = Feed(spark, tmp_path, "work_orders"), Feed(spark, tmp_path, "balance_transactions")
+    feeds = [orders.stream, ledger.stream] if metric == "fine_rate" else [orders.stream]
+    live = getattr(streaming, f"live_{metric}")(small_sources(spark), state, *feeds)
+    orders.deliver(*(order(number << 13, writer_id=number) for number in range(100)))
+    assert len(caught_up(live)) == 100
+    assert {len(list(each.glob("*.parquet"))) for each in tmp_path.glob("state/*/changes/*/key_range=*")} == {1}
+
+
+def test_odd_fines_over_several_batches_give_the_batch_scores_without_state_on_the_executors(spark, tmp_path, state):
+    tables = odd_tables(orders=400)
+    orders, ledger = Feed(spark, tmp_path, "work_orders"), Feed(spark, tmp_path, "balance_transactions")
+    live = streaming.live_fine_rate(small_sources(spark), state, orders.stream, ledger.stream)
+    for part in range(3):
+        orders.deliver(*tables["work_orders"][part::3])
+        ledger.deliver(*tables["balance_transactions"][part::3])
+        query = live.start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert_same_rows(live.statistics(), writer_statistics(FINE_RATE.observe(small_sources(spark, **tables))))
+
+
 def test_reassignments_and_orders_are_followed_together(spark, tmp_path, state):
     reassigned, orders = Feed(spark, tmp_path, "reassignments"), Feed(spark, tmp_path, "work_orders")
     sources = small_sources(spark, work_orders=[order(1), order(2, test_order=1)])
